@@ -26,7 +26,11 @@ def misfit(value: Column, target: DataType) -> Column:
     """Whether storing the value would lose more than the rounding of a decimal. Never null."""
     if isinstance(target, VarcharType):
         return value.isNotNull() & (F.length(value) > target.length)
-    present = nan_to_null(value) if isinstance(target, (DecimalType, IntegerType)) else value
+    if isinstance(target, DecimalType):
+        # The least magnitude that rounds out of range. Comparing is far cheaper than converting.
+        too_large = float(f"{'9' * target.precision}5E-{target.scale + 1}")
+        return F.coalesce(F.abs(nan_to_null(value)) >= too_large, F.lit(False))
+    present = nan_to_null(value) if isinstance(target, IntegerType) else value
     return present.isNotNull() & convert(value, target).isNull()
 
 

@@ -5,9 +5,8 @@ Training rows must have a label of 0 or 1 and finite features; see :func:`usable
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -21,13 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import quoted
-from lotledger.operators.scaling import Scale, fit_scales, scaling_stage
+from lotledger.operators.scaling import fit_scales, scaling_stage
 from lotledger.operators.splitting import SEED, balanced_weights, class_sizes
-from lotledger.sources.folders import shared_folder
+from lotledger.session import concurrently
+from lotledger.sources.folders import checkpoint
+from lotledger.sources.inputs import has_few_files
 
-# Fitting runs hundreds of short jobs. Tasks smaller than this cost more to start than to run,
-# and larger ones no longer cache comfortably.
-MIN_TASK_ROWS = 10_000
+# A tree level is a job of its own. Tasks with fewer rows than this per tree cost more to start than
+# to run, and very large ones no longer cache comfortably.
+MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 1_000_000
 
 # Tells MLlib that there are two classes, even if the rows happen to show only one.
@@ -49,8 +50,8 @@ def usable_rows(rows: DataFrame, features: Sequence[str], label: str) -> DataFra
 class Trainer:
     """Fits models on one training set, whose class sizes and scales it measures only once.
 
-    ``keys`` identify the rows. They fix the rows' partition and order, which seeded sampling
-    depends on, so a partition rebuilt after an executor is lost gives the same samples again.
+    ``keys`` identify the rows. They fix the rows' partition and order, which the trees' seeded
+    sampling depends on, so the same rows give the same model however they are stored.
     """
 
     def __init__(
@@ -66,14 +67,14 @@ class Trainer:
         self.label = label
         self.keys = list(keys)
         self.seed = seed
-        self.sizes = {0: 0, 1: 0} | class_sizes(training, label)
+        sizes, self.scales = concurrently(
+            training.sparkSession,
+            partial(class_sizes, training, label),
+            partial(fit_scales, training, features),
+        )
+        self.sizes = {0: 0, 1: 0} | sizes
         self.row_count = sum(self.sizes.values())
 
-    @cached_property
-    def scales(self) -> list[Scale]:
-        """The training set's mean and deviation of each feature."""
-        return fit_scales(self.training, self.features)
-
     def logistic_regression(self, max_iterations: int = 1000) -> PipelineModel:
         """Standardized and class-balanced, with an L2 penalty that spares the intercept.
 
@@ -87,12 +88,17 @@ class Trainer:
             tol=1e-10,
             **_COLUMNS,
         )
-        return self._fit(estimator, balanced_weights(self.sizes), scaled=True)
+        # A sum over rows doesn't care for their order, so a large table is used where it lies.
+        rows = self._arranged(10 * MIN_TASK_ROWS) if has_few_files(self.training) else self.training
+        return self._fit(estimator, rows, balanced_weights(self.sizes), scaled=True)
 
     def decision_tree(self, max_bins: int = 64) -> PipelineModel:
         """One standardized, class-balanced Gini tree, as deep as MLlib allows."""
-        estimator = DecisionTreeClassifier(maxDepth=30, maxBins=max_bins, seed=self.seed, **_COLUMNS)
-        return self._fit(estimator, balanced_weights(self.sizes), scaled=True)
+        estimator = DecisionTreeClassifier(
+            maxDepth=30, maxBins=max_bins, seed=self.seed, **_COLUMNS
+        )
+        rows = self._arranged(MIN_TASK_ROWS)
+        return self._fit(estimator, rows, balanced_weights(self.sizes), scaled=True)
 
     def random_forest(self, trees: int = 100, depth: int = 10) -> PipelineModel:
         """Unscaled, unweighted Gini trees on bootstrap samples. A split leaves two rows a side."""
@@ -101,10 +107,11 @@ class Trainer:
             maxDepth=depth,
             minInstancesPerNode=2,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=self.seed,
             **_COLUMNS,
         )
-        return self._fit(estimator, {}, scaled=False)
+        return self._fit(estimator, self._arranged(MIN_TASK_ROWS / trees), {}, scaled=False)
 
     def boosted_trees(
         self, trees: int = 100, depth: int = 6, learning_rate: float = 0.3
@@ -114,38 +121,31 @@ class Trainer:
             maxIter=trees, maxDepth=depth, stepSize=learning_rate, seed=self.seed, **_COLUMNS
         )
         weights = {1: self.sizes[0] / self.sizes[1]} if all(self.sizes.values()) else {}
-        return self._fit(estimator, weights, scaled=True)
+        return self._fit(estimator, self._arranged(MIN_TASK_ROWS), weights, scaled=True)
 
-    def _fit(self, estimator: Estimator, weights: Mapping[int, float], scaled: bool) -> PipelineModel:
+    def _fit(
+        self, estimator: Estimator, rows: DataFrame, weights: Mapping[int, float], scaled: bool
+    ) -> PipelineModel:
         if not self.row_count:
             raise ValueError("There are no rows to train on")
-        # Boosting cuts its growing lineage with checkpoints, once the session has a folder for them.
-        shared_folder(self.training.sparkSession)
         inputs = [f"_scaled_{n}" for n in range(len(self.features))] if scaled else self.features
-        stages = [scaling_stage(self.scales, inputs)] if scaled else []
-        stages.append(VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep"))
+        assembler = VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")
+        stages = [scaling_stage(self.scales, inputs), assembler] if scaled else [assembler]
         label = F.col(self.label)
-        examples = (
-            PipelineModel(stages)
-            .transform(self._arranged())
-            .select(
-                "_features",
-                label.cast("double").alias("_label", metadata=_BINARY_LABEL),
-                F.when(label == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0)).alias("_weight"),
-            )
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        weight = F.when(label == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
+        prepared = PipelineModel(stages).transform(rows)
+        examples = prepared.select(
+            "_features",
+            label.cast("double").alias("_label", metadata=_BINARY_LABEL),
+            weight.alias("_weight"),
         )
-        try:
-            return PipelineModel([*stages, estimator.fit(examples)])
-        finally:
-            examples.unpersist()
+        # MLlib reads its input several times, and sends the lineage with each of its many jobs.
+        return PipelineModel([*stages, estimator.fit(checkpoint(examples))])
 
-    def _arranged(self) -> DataFrame:
+    def _arranged(self, min_task_rows: float) -> DataFrame:
         cores = self.training.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, math.ceil(self.row_count / MIN_TASK_ROWS)),
-            math.ceil(self.row_count / MAX_TASK_ROWS),
-        )
+        worthwhile = min(cores, math.ceil(self.row_count / min_task_rows))
+        tasks = max(worthwhile, math.ceil(self.row_count / MAX_TASK_ROWS), 1)
         return self.training.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)
 
 

@@ -1,7 +1,7 @@
 """Changing which columns a table has and what they are called."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,16 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
+def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast those columns that have another type than ``types`` gives them, as inferred ones may."""
+    casts = {
+        name: F.col(quoted(name)).cast(types[name])
+        for name, kind in rows.dtypes
+        if types.get(name, kind) != kind
+    }
+    return rows.withColumns(casts) if casts else rows
+
+
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop columns. Unlike with ``DataFrame.drop``, a misspelled name is an error."""
     require_columns(rows, names)

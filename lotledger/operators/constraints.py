@@ -4,7 +4,7 @@ Parquet enforces neither narrow types nor keys. Each check here returns what bre
 load can refuse to go on and say why. Text in keys is compared without regard to case.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -40,18 +40,22 @@ class TableSpec:
             ]
         )
 
-    def converted(self) -> list[Column]:
+    def converted(self, names: Iterable[str] | None = None) -> list[Column]:
         """The columns in their types. A number that doesn't fit is null; text is left whole."""
-        return [narrowing.convert(F.col(n), kind).alias(n) for n, kind in self.columns.items()]
+        return self._apply(narrowing.convert, names)
 
-    def forced(self) -> list[Column]:
+    def forced(self, names: Iterable[str] | None = None) -> list[Column]:
         """The columns in their types, with text cut and numbers clamped to fit."""
-        return [narrowing.force(F.col(n), kind).alias(n) for n, kind in self.columns.items()]
+        return self._apply(narrowing.force, names)
 
-    def misfit_count(self) -> Column:
+    def misfit_count(self, names: Iterable[str] | None = None) -> Column:
         """How many of a row's values don't fit their column."""
-        misfits = (narrowing.misfit(F.col(n), kind).cast("int") for n, kind in self.columns.items())
-        return sum(misfits, F.lit(0))
+        return sum(misfit.cast("int") for misfit in self._apply(narrowing.misfit, names))
+
+    def _apply(
+        self, rule: Callable[[Column, DataType], Column], names: Iterable[str] | None
+    ) -> list[Column]:
+        return [rule(F.col(name), self.columns[name]).alias(name) for name in names or self.columns]
 
 
 def type_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:

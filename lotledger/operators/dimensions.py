@@ -1,7 +1,7 @@
 """Dimension tables: distinct members, surrogate keys, and swapping natural keys for those."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ class Dimension(TableSpec):
 
     Facts find their member by ``match_on``, which need not identify one. Among several matches
     the member that is least in ``prefer`` wins, null first, and then the lowest id. A ``lenient``
-    dimension cuts and clamps values that don't fit, where a strict one refuses them.
+    dimension cuts and clamps values that don't fit, where a strict one refuses them. One that
+    ``grows`` gains members as the data does, where others repeat the same few.
     """
 
     match_on: tuple[str, ...] = ()
     prefer: tuple[str, ...] = ()
     lenient: bool = False
+    grows: bool = False
 
     @property
     def attributes(self) -> list[str]:
@@ -32,35 +34,38 @@ class Dimension(TableSpec):
 
     def typed(self, members: DataFrame) -> DataFrame:
         """The members as the table stores them. Rounding and cutting can make rows look alike."""
-        return members.select(self.forced() if self.lenient else self.converted())
+        narrowed = self.forced if self.lenient else self.converted
+        return members.select(narrowed(members.columns))
 
+    def shrunken(self) -> "Dimension":
+        """The dimension with only the attributes that decide which member a fact gets."""
+        needed = (self.primary_key, *self.match_on, *self.prefer)
+        return replace(self, columns={name: self.columns[name] for name in needed})
 
-def distinct_members(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Distinct tuples, ignoring case. Each text column shows its group's least spelling."""
-    types = dict(rows.dtypes)
-    texts = [name for name in attributes if types[name] == "string"]
-    # Exact repeats go first: that is a hash aggregate, while min() of text has to sort.
-    spellings = rows.select(*attributes).distinct()
-    if not texts:
-        return spellings
-    groups = spellings.groupBy(case_blind(rows, attributes))
-    return groups.agg(*(F.min(name).alias(name) for name in texts)).select(*attributes)
+
+def distinct_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Distinct attribute tuples, ignoring case. Each text shows its group's least spelling."""
+    attributes, types = dimension.attributes, dict(rows.dtypes)
+    folded = case_blind(rows, attributes)
+    # Taking the least text makes Spark sort the groups, and a leading hash makes that sort cheap.
+    spellings = rows.select(*attributes, F.xxhash64(*folded).alias("_hash"))
+    if not dimension.grows:
+        spellings = spellings.distinct().repartition("_hash")
+    least = (F.min(name).alias(name) for name in attributes if types[name] == "string")
+    return spellings.groupBy("_hash", *folded).agg(F.count("*"), *least).select(attributes)
 
 
 def build_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """The members found in ``rows``, numbered from 1 and not yet rounded or cut."""
-    return number_rows(distinct_members(rows, dimension.attributes), dimension.primary_key)
+    return number_rows(distinct_members(rows, dimension), dimension.primary_key)
 
 
 def new_members(rows: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The members found in ``rows`` but not in ``stored``, numbered on from its highest id."""
-    identity = F.struct(
-        *(
-            value.alias(name)
-            for value, name in zip(case_blind(rows, dimension.attributes), dimension.attributes)
-        )
-    ).alias("_identity")
-    offered = distinct_members(rows, dimension.attributes).select("*", identity)
+    folded = zip(case_blind(rows, dimension.attributes), dimension.attributes)
+    # Inside a struct, null equals null.
+    identity = F.struct(*(value.alias(name) for value, name in folded)).alias("_identity")
+    offered = distinct_members(rows, dimension).select("*", identity)
     unseen = offered.join(stored.select(identity), "_identity", "left_anti").drop("_identity")
     highest = stored.agg(F.max(dimension.primary_key)).first()[0] or 0
     return number_rows(unseen, dimension.primary_key, first=highest + 1)

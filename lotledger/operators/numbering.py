@@ -54,7 +54,8 @@ def _with_slots(rows: DataFrame) -> DataFrame:
 
 def _close_gaps(stored: DataFrame, name: str, first: int) -> DataFrame:
     part = F.shiftright(_SLOT, _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(part).count().collect())
+    in_one_piece = len(stored.inputFiles()) == 1
+    sizes = {} if in_one_piece else dict(stored.groupBy(part).count().collect())
     number = _sum_before(sizes, part) + F.col(_SLOT).bitwiseAND(2**_ROW_BITS - 1) + first
     return stored.select(number.alias(name), "*").drop(_SLOT)
 

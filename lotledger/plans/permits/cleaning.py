@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import in_years, parse_timestamp
 from lotledger.functions.numbers import nan_to_null, plain_digits, whole_number
-from lotledger.operators.columns import normalize_headers, require_columns
+from lotledger.operators.columns import cast_columns, normalize_headers, require_columns
 from lotledger.operators.ranking import keep_last
 from lotledger.plans import job
 from lotledger.plans.permits.export import (
@@ -35,9 +35,9 @@ FIRST_YEAR = 2012
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export, under normalized column names."""
-    export = normalize_headers(read_table(spark, data_dir, EXPORT_TABLE))
-    return export.withColumnsRenamed(HEADER_ALIASES)
+    """The raw export, under normalized column names and in its declared types."""
+    export = normalize_headers(read_table(spark, data_dir, EXPORT_TABLE, multiline=True))
+    return cast_columns(export.withColumnsRenamed(HEADER_ALIASES), EXPORT_COLUMNS)
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,13 +45,12 @@ def profile_schema(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = (EXPORT_TABLE, TRANSACTIONS_TABLE)
 ) -> DataFrame:
     """The shape of each input table, and every column's type and filled count."""
-    summaries = (
-        profiling.column_summary(read_table(spark, data_dir, name)).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in tables
-    )
-    return reduce(DataFrame.unionByName, summaries)
+
+    def summary(name: str) -> DataFrame:
+        table = read_table(spark, data_dir, name, multiline=name == EXPORT_TABLE)
+        return profiling.column_summary(table).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(summary, tables))
 
 
 @job

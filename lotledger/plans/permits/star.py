@@ -32,6 +32,7 @@ LOCATION = Dimension(
     primary_key="location_id",
     match_on=("project_address",),
     prefer=("neighborhood",),
+    grows=True,
 )
 ZONING = Dimension(
     "zoning_dim",
@@ -165,12 +166,17 @@ def build_star(
 ) -> Star:
     """An unchecked star in scratch space, with only the tables that a question needs.
 
-    Leaving a dimension out doesn't change which permits are facts.
+    The dimensions are shrunken. Neither that nor leaving one out changes which permits are facts,
+    or the labels that they get.
     """
-    frozen = freeze_staging(staged, dimensions, dates)
-    builds = (partial(build_members, frozen, dimension) for dimension in dimensions)
-    members = concurrently(staged.sparkSession, *builds)
-    star = {dimension: dimension.typed(rows) for dimension, rows in zip(dimensions, members)}
+    shrunken = [dimension.shrunken() for dimension in dimensions]
+    frozen = freeze_staging(staged, shrunken, dates)
+
+    def build(dimension: Dimension) -> DataFrame:
+        return dimension.typed(build_members(frozen, dimension))
+
+    members = concurrently(staged.sparkSession, *(partial(build, each) for each in shrunken))
+    star = dict(zip(dimensions, members))
     if dates:
         star[DATES] = date_rows(frozen)
     return star | {FACTS: fact_rows(frozen, star)}

@@ -9,6 +9,7 @@ from lotledger.plans import job
 from lotledger.plans.permits.cleaning import read_export, read_updates
 from lotledger.plans.permits.export import RENAMES
 from lotledger.plans.permits.star import DIMENSIONS, DWELLING_UNIT, LOCATION
+from lotledger.plans.permits.warehouse import NAMESPACE
 from lotledger.sources.folders import output_folder
 from lotledger.sources.typed import TypedTable
 
@@ -51,14 +52,16 @@ def strict_load_violations(
 
 
 @job
-def lenient_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lenient_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = NAMESPACE
+) -> DataFrame:
     """Append updates to a narrow table, cutting and clamping values instead of refusing them.
 
     Returns the table. ``warning_count`` says how many of a row's values had to be altered.
     """
     table = TypedTable(spark, output_folder(spark, output_dir), NARROWED_UPDATES)
     updates = read_updates(spark, data_dir).withColumnsRenamed(RENAMES)
-    unwarned = updates.withColumn("warning_count", F.lit(0))
-    table.insert_forced(unwarned.withColumn("warning_count", NARROWED_UPDATES.misfit_count()))
-    table.declare()
+    warnings = NARROWED_UPDATES.misfit_count([*DWELLING_UNIT.attributes, *_DECIMALS])
+    table.insert_forced(updates.withColumn("warning_count", warnings))
+    table.declare(namespace)
     return table.read()

@@ -29,7 +29,6 @@ from lotledger.plans.permits.star import (
     with_labels,
 )
 from lotledger.session import concurrently
-from lotledger.sources.catalog import create_namespace
 from lotledger.sources.folders import output_folder
 from lotledger.sources.stored import VersionedFolder, replace_table
 from lotledger.sources.typed import TypedTable
@@ -104,7 +103,6 @@ def load_warehouse(staged: DataFrame, output_dir: str, namespace: str = NAMESPAC
         log.warning("The warehouse in %s is withheld. %s", draft, "; ".join(failures))
     else:
         versions.publish(draft)
-        create_namespace(spark, namespace, versions.path)
         for spec in TABLES:
             TypedTable(spark, draft, spec).declare(namespace)
     return Load(draft, failures)

@@ -94,7 +94,8 @@ def permit_workbooks_to_staging(
 @job
 def workbook_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every cell of the uploaded workbooks with its type, assuming nothing of their layout."""
-    return sheet_cells(_readable_blocks(spark, data_dir, output_dir), "file_id")
+    blocks = scan_workbooks(read_table(spark, data_dir, WORKBOOKS_TABLE))
+    return sheet_cells(_readable(blocks, output_dir), "file_id")
 
 
 @job
@@ -102,7 +103,8 @@ def workbook_scan_dates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the permit number and its three dates from every row of the uploaded workbooks."""
-    blocks = _readable_blocks(spark, data_dir, output_dir)
+    files = read_table(spark, data_dir, WORKBOOKS_TABLE)
+    blocks = _readable(scan_workbooks(files, only=DATED_HEADERS), output_dir)
     rows = sheet_columns(blocks, DATED_HEADERS, header_names(name_key), keep=["file_id"])
     return normalize_headers(rows)
 
@@ -110,7 +112,7 @@ def workbook_scan_dates(
 @job
 def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the staging name that each uploaded header gets, and which collide within a file."""
-    entries = file_entries(scan_workbooks(read_table(spark, data_dir, WORKBOOKS_TABLE)))
+    entries = file_entries(scan_workbooks(read_table(spark, data_dir, WORKBOOKS_TABLE), only=()))
     finals = header_names(lambda header: renamed(export_name(header), RENAMES)).alias("finals")
     headers = entries.select("file_id", finals, "header").select(
         "file_id", "finals", F.posexplode(header_names()).alias("index", "raw_header")
@@ -135,9 +137,9 @@ def workbook_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_workbooks(spark, path, cleaned.select(*READ_BACK_COLUMNS).schema)
 
 
-def _readable_blocks(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    blocks = scan_workbooks(read_table(spark, data_dir, WORKBOOKS_TABLE))
-    return set_aside_refused(blocks, f"{output_folder(spark, output_dir)}/unreadable_workbooks")
+def _readable(blocks: DataFrame, output_dir: str | None) -> DataFrame:
+    folder = output_folder(blocks.sparkSession, output_dir)
+    return set_aside_refused(blocks, f"{folder}/unreadable_workbooks")
 
 
 def _complaint(verb: str, names: Column) -> Column:

@@ -4,16 +4,19 @@ Regions and neighborhoods match without case or outer spaces; blank names are ig
 permits are each summed up before they meet, so repeated price rows never multiply permits.
 """
 
+from collections import defaultdict
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import finite
-from lotledger.functions.text import name_key
+from lotledger.functions.text import name_key, quoted
 from lotledger.operators.correlation import moments, pearson_r
 from lotledger.operators.joins import lookup
 from lotledger.plans import job
 from lotledger.plans.permits.cleaning import staged_permits
-from lotledger.plans.prices.series import REGION, lengthen_prices, read_prices
+from lotledger.plans.prices.series import REGION, header_dates, lengthen_prices, read_prices
 from lotledger.sources.folders import materialize
 
 
@@ -29,6 +32,24 @@ def dated_prices(wide: DataFrame) -> DataFrame:
     return cells.select(REGION, month, "price_year", finite(F.col("price")).alias("price"))
 
 
+def prices_by_year(wide: DataFrame) -> DataFrame:
+    """One row per wide row and year: ``region``, ``price_year``, then a column per month.
+
+    Grouping this shape touches a twelfth of the rows that the long series has.
+    """
+    years = defaultdict(list)
+    for header in header_dates(wide).dropna().collect():
+        years[header.price_date.year].append(f"try_cast({quoted(header.header)} AS double)")
+    width = max(map(len, years.values()))
+
+    def entry(year: int, prices: list[str]) -> str:
+        padded = [*prices, *["double(NULL)"] * (width - len(prices))]
+        months = ", ".join(f"{price} AS month_{place}" for place, price in enumerate(padded))
+        return f"struct({year} AS price_year, {months})"
+
+    return wide.selectExpr(REGION, f"inline(array({', '.join(starmap(entry, years.items()))}))")
+
+
 def monthly_supply(staged: DataFrame) -> DataFrame:
     """Permits and their net new homes per neighborhood, as ``region``, and issue month."""
     month = F.trunc(F.col("permit_issued_date").cast("date"), "month").alias("price_month")
@@ -44,11 +65,17 @@ def yearly_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The median is exact: it is taken after averaging repeated rows, over twelve values at most.
     """
-    priced = dated_prices(regional_prices(spark, data_dir)).dropna(subset="price")
-    months = priced.groupBy(REGION, "price_year", "price_month").agg(F.avg("price").alias("price"))
-    years = months.groupBy(REGION, "price_year").agg(
-        F.count("*").cast("int").alias("months_priced"), F.median("price").alias("median_price")
+    by_year = prices_by_year(regional_prices(spark, data_dir))
+    means = [F.avg(finite(F.col(month))) for month in by_year.columns[2:]]
+    months = by_year.groupBy(REGION, "price_year").agg(
+        sum(mean.isNotNull().cast("int") for mean in means).alias("months_priced"),
+        F.sort_array(F.array(means), asc=False).alias("nulls_last"),
     )
+    count = F.col("months_priced")
+    upper, lower = (F.get("nulls_last", (place / 2).cast("int")) for place in (count - 1, count))
+    median = (upper + lower) / 2
+    priced = months.where(count > 0)
+    years = priced.select(REGION, "price_year", "months_priced", median.alias("median_price"))
     year_before = Window.partitionBy(REGION).orderBy("price_year").rangeBetween(-1, -1)
     ratio = F.try_divide("median_price", F.max("median_price").over(year_before))
     return years.withColumn("ratio_to_prior", ratio)

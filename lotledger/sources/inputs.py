@@ -6,27 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators.numbering import number_sorted
+from lotledger.session import tune_for_wide_tables
 from lotledger.sources import folders
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, multiline: bool = False) -> DataFrame:
     """Read the input table ``name``, in whichever of three forms ``data_dir`` has it.
 
     These are ``name.parquet``, ``name.csv``, and a folder ``name`` of uploaded files.
     """
+    tune_for_wide_tables(spark)
     base = f"{data_dir.rstrip('/')}/{name}"
     if folders.find(spark, f"{base}.parquet"):
         return spark.read.parquet(f"{base}.parquet")
     if folders.find(spark, f"{base}.csv"):
-        return read_csv(spark, f"{base}.csv")
+        return read_csv(spark, f"{base}.csv", multiline=multiline)
     if folders.find(spark, base):
         return read_uploads(spark, base)
     raise FileNotFoundError(f"No {name}.parquet, {name}.csv or {name}/ in {data_dir}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read well-formed CSV with a header. Without a schema, one extra pass infers the types."""
-    return spark.read.csv(path, schema, header=True, inferSchema=schema is None, escape='"')
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False
+) -> DataFrame:
+    """Read well-formed CSV with a header. Without a schema, one extra pass infers the types.
+
+    ``multiline`` allows line breaks in quoted fields, at the price of one task per file.
+    """
+    reader = spark.read.options(header=True, escape='"', multiLine=multiline, mode="FAILFAST")
+    return reader.csv(path, schema, inferSchema=schema is None)
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger.operators.constraints import TableSpec, type_violations
 from lotledger.session import empty_table
 from lotledger.sources import folders
-from lotledger.sources.catalog import declare_table
+from lotledger.sources.catalog import create_namespace, declare_table
 
 
 class TypedTable:
@@ -17,6 +17,7 @@ class TypedTable:
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
+        self.folder = folder
         self.path = f"{folder}/{spec.name}"
 
     def read(self) -> DataFrame:
@@ -25,10 +26,10 @@ class TypedTable:
             return empty_table(self.spark, self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(self.path)
 
-    def declare(self, namespace: str | None = None) -> None:
-        """Show the table in the catalog, with its declared types."""
-        name = f"{namespace}.{self.spec.name}" if namespace else self.spec.name
-        declare_table(self.spark, name, self.spec.columns, self.path)
+    def declare(self, namespace: str) -> None:
+        """Show the table, with its declared types, in a catalog namespace that is made if needed."""
+        create_namespace(self.spark, namespace, f"{self.folder}/{namespace}.db")
+        declare_table(self.spark, f"{namespace}.{self.spec.name}", self.spec.columns, self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be new and in the table's types."""

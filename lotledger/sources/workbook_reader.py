@@ -5,8 +5,7 @@ row, so matching headers and typing cells are plain Spark expressions that need
 every file may have its own layout.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotledger.functions.dates import parse_timestamp
-from lotledger.functions.numbers import literal_array, whole_number
 from lotledger.session import ship_with_tasks
 from lotledger.sources import xlsx
 from lotledger.sources.folders import checkpoint
@@ -31,27 +29,28 @@ BLOCK_COLUMNS = f"""
 """
 
 BLOCK_CELLS = 20_000
-# A task holds this many blocks of a file while it finds out whether the rest is readable.
-HELD_BLOCKS = 100
 
 ship_with_tasks(__name__, xlsx.__name__)
 
 
-def scan_workbooks(files: DataFrame) -> DataFrame:
+def scan_workbooks(files: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
     """Replace each file's ``content`` with ``BLOCK_COLUMNS``; its other columns are passed on.
 
     Every file has a block 0. ``header`` is sheet row 1, and ``rows`` are the later rows that hold
     a value. A damaged file has no rows at all, and says why in ``refusal``.
+
+    Spark can't prune columns inside a file. Naming the headers that will be read, as ``only``, does
+    it: the cells under other headers are then left empty.
     """
+    headers = None if only is None else {header.strip().lower() for header in only}
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(BLOCK_COLUMNS)])
-    record = pa.struct(to_arrow_schema(schema))
+    arrow_schema = to_arrow_schema(schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passed_on = batch.drop_columns("content").to_pylist()
             for file, content in zip(passed_on, batch["content"]):
-                for block in _file_blocks(content.as_py() or b""):
-                    yield pa.RecordBatch.from_struct_array(pa.array([(*file.values(), *block)], record))
+                yield from _file_batches(file, content.as_py() or b"", headers, arrow_schema)
 
     return spread(files).mapInArrow(unpack, schema)
 
@@ -114,54 +113,61 @@ def sheet_columns(
 
     A column is the leftmost one with its name in ``headers``. A file that lacks it gives nulls.
     """
-    places = F.transform(
-        literal_array(list(columns), "string"),
-        lambda name: F.array_position("headers", name).cast("int") - 1,
-    )
+    places = F.array(*(F.array_position("headers", name) for name in columns)).cast("array<int>")
     rows = sheet_rows(blocks.withColumn("headers", headers), *keep, places.alias("places"))
-    cells = (f"get(cells, places[{index}]) AS cell_{index}" for index in range(len(columns)))
+    cells = (f"get(cells, places[{index}] - 1) AS cell_{index}" for index in range(len(columns)))
     typed = (
-        cell_as(f"cell_{index}", data_type).alias(name)
+        _cell_as(f"cell_{index}", data_type).alias(name)
         for index, (name, data_type) in enumerate(columns.items())
     )
-    return rows.selectExpr(*keep, "sheet_row", *cells).select(*keep, "sheet_row", *typed)
+    origin = [name for name in (*keep, "sheet_row") if name not in columns]
+    return rows.selectExpr(*origin, *cells).select(*origin, *typed)
 
 
-def cell_as(cell: str, data_type: str) -> Column:
+def _cell_as(cell: str, data_type: str) -> Column:
     """The value of the cell column named ``cell`` in a Spark type; null if it holds another kind.
 
     Anything can be read as a string, and dates may be written as text.
     """
-
-    def part(kind: str) -> Column:
-        return F.col(f"{cell}.{kind}")
-
+    whole = f"if({cell}.number % 1 = 0, {cell}.number, NULL)"
     if data_type == "string":
-        others = (whole_number(part("number")), part("number"), part("date"), part("boolean"))
-        return F.coalesce(part("text"), *(value.cast("string") for value in others))
+        others = (f"try_cast({whole} AS bigint)", f"{cell}.number", f"{cell}.date", f"{cell}.boolean")
+        return F.expr(f"coalesce({cell}.text, {', '.join(f'string({value})' for value in others)})")
     if data_type == "boolean":
-        return part("boolean")
+        return F.col(f"{cell}.boolean")
     if data_type in ("date", "timestamp", "timestamp_ntz"):
-        return F.coalesce(part("date"), parse_timestamp(part("text"))).cast(data_type)
-    if data_type in ("tinyint", "smallint", "int", "bigint"):
-        return whole_number(part("number"), data_type)
-    return part("number").try_cast(data_type)
+        return F.coalesce(f"{cell}.date", parse_timestamp(f"{cell}.text")).cast(data_type)
+    number = whole if data_type.endswith("int") else f"{cell}.number"
+    return F.expr(f"try_cast({number} AS {data_type})")
+
+
+def _file_batches(
+    file: dict, content: bytes, headers: set[str] | None, schema: pa.Schema
+) -> Iterable[pa.RecordBatch]:
+    """A file's blocks, or only its refusal.
+
+    Damage may show at the very end, so the blocks are held back until then. They are held
+    compressed, which takes about as much memory as the file itself.
+    """
 
+    def batch(block: tuple) -> pa.RecordBatch:
+        record = pa.array([(*file.values(), *block)], pa.struct(schema))
+        return pa.RecordBatch.from_struct_array(record)
 
-def _file_blocks(content: bytes) -> Iterator[tuple]:
-    """A file's blocks, or only its refusal. A file too large to hold is read twice instead."""
-    blocks = _cut_into_blocks(content)
+    held = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
     try:
-        held = list(islice(blocks, HELD_BLOCKS))
-        overflow = sum(1 for _ in blocks)
+        with pa.ipc.new_stream(held, schema, options=options) as stream:
+            for block in _cut_into_blocks(content, headers):
+                stream.write_batch(batch(block))
     except xlsx.DAMAGE as error:
-        return iter([(f"unreadable: {error}", 0, [], [])])
-    return _cut_into_blocks(content) if overflow else iter(held)
+        return [batch((f"unreadable: {error}", 0, [], []))]
+    return pa.ipc.open_stream(held.getvalue(), options=pa.ipc.IpcReadOptions(use_threads=False))
 
 
-def _cut_into_blocks(content: bytes) -> Iterator[tuple]:
+def _cut_into_blocks(content: bytes, headers: set[str] | None) -> Iterator[tuple]:
     block_no, header, rows, size = 0, [], [], 0
-    for row_no, cells in xlsx.read_rows(content):
+    for row_no, cells in xlsx.read_rows(content, headers):
         if row_no == 1:
             header = cells
             continue
@@ -169,5 +175,5 @@ def _cut_into_blocks(content: bytes) -> Iterator[tuple]:
             yield None, block_no, header, rows
             block_no, rows, size = block_no + 1, [], 0
         rows.append((row_no, cells))
-        size += len(cells)
+        size += len(cells) + 1
     yield None, block_no, header, rows

@@ -10,7 +10,7 @@ from itertools import chain, islice
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -22,7 +22,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from lotledger.functions.dates import epoch_seconds
 from lotledger.functions.text import quoted
 from lotledger.session import ship_with_tasks, small_table
 from lotledger.sources import folders, xlsx
@@ -31,11 +30,13 @@ from lotledger.sources.workbook_reader import header_names, scan_workbooks, shee
 
 ROWS_PER_FILE = 250_000
 
-# A number cell is a double, which holds integers exactly up to here.
+# A number cell is a double, which holds every integer below this exactly.
 _EXACT_LIMIT = 2**53
-_EMPTY_CELL = "<c/>"
 _TEXT_START, _TEXT_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
-_XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "_x": "_x005F_x"}
+# Characters that XML takes only as entities, and those that a workbook spells like _x0007_.
+_MARKUP, _CONTROL = r"[&<>\r]", r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
+# A quick test for text that may hold any of those, or something that reads like such a spelling.
+_MAY_NEED_ESCAPES = r"[&<>_\p{Cntrl}\x{fffe}-\x{ffff}]"
 # The text writer ends each record with this. The archive declares it as its closing comment.
 _RECORD_END = "\n"
 
@@ -56,16 +57,17 @@ def write_workbooks(
     export = VersionedFolder(spark, path)
     if export.is_at(label):
         return export.latest()
-    header = f"<row>{''.join(_TEXT_START + escape(n) + _TEXT_END for n in rows.columns)}</row>"
+    headings = "".join(_TEXT_START + escape(name) + _TEXT_END for name in rows.columns)
+    header = f"<row>{headings}</row>".encode()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rendered = chain.from_iterable(batch[0].to_pylist() for batch in batches)
-        for first in rendered:
-            sheet = chain([header, first], islice(rendered, rows_per_file - 1))
+        waiting = chain.from_iterable(batch[0].to_numpy(zero_copy_only=False) for batch in batches)
+        for first in waiting:
+            sheet = chain([header, first], islice(waiting, rows_per_file - 1))
             yield pa.record_batch({"content": [_workbook_record(sheet)]})
 
-    cells = (_cell_xml(F.col(quoted(field.name)), field.dataType) for field in rows.schema)
-    rendered = rows.select(F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("row"))
+    cells = (f"coalesce({_cell_sql(quoted(f.name), f.dataType)}, '<c/>')" for f in rows.schema)
+    rendered = rows.selectExpr(f"binary(concat('<row>', {', '.join(cells)}, '</row>')) AS row")
     draft = export.draft(label)
     if not _write_files(rendered.mapInArrow(pack, "content binary"), draft):
         _write_files(small_table(spark, [[_workbook_record([header])]], "content binary"), draft)
@@ -76,7 +78,7 @@ def write_workbooks(
 def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read columns of the export at ``path`` back. A damaged file fails the read."""
     files = spark.read.format("binaryFile").load(VersionedFolder(spark, path).latest())
-    blocks = scan_workbooks(files.select("path", "content"))
+    blocks = scan_workbooks(files.select("path", "content"), only=schema.names)
     intact = F.assert_true(F.isnull("refusal"), F.concat_ws(" is ", "path", "refusal")).isNull()
     numbers = {f.name: f.dataType for f in schema if isinstance(f.dataType, NumericType)}
     # Numbers are read by way of text, because the very large ones were written as text.
@@ -85,27 +87,34 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return rows.select([F.col(quoted(f.name)).cast(f.dataType) for f in schema])
 
 
-def _cell_xml(value: Column, data_type: DataType) -> Column:
-    def wrapped(start: str, inner: Column, end: str = "</v></c>") -> Column:
-        return F.concat(F.lit(start), inner.cast("string"), F.lit(end))
-
+def _cell_sql(value: str, data_type: DataType) -> str:
+    """SQL that renders a value as a cell element, or as null if it is missing."""
     if isinstance(data_type, BooleanType):
-        cell = wrapped('<c t="b"><v>', value.cast("int"))
-    elif isinstance(data_type, (DateType, TimestampType, TimestampNTZType)):
-        serial = epoch_seconds(value) / xlsx.SECONDS_PER_DAY + xlsx.EPOCH_SERIAL_1900
-        cell = wrapped('<c s="1"><v>', serial - (serial < xlsx.PHANTOM_LEAP_DAY + 1).cast("int"))
-    elif isinstance(data_type, NumericType):
-        cell = F.when(value.between(-_EXACT_LIMIT, _EXACT_LIMIT), wrapped("<c><v>", value))
-        cell = cell.when(~F.isnan(value), wrapped(_TEXT_START, value, _TEXT_END))
-    else:
-        text = value.cast("string")
-        for plain, escaped in _XML_ESCAPES.items():
-            text = F.replace(text, F.lit(plain), F.lit(escaped))
-        cell = wrapped(_TEXT_START, text, _TEXT_END)
-    return F.coalesce(cell, F.lit(_EMPTY_CELL))
-
-
-def _workbook_record(rows: Iterable[str]) -> bytes:
+        return f"""concat('<c t="b"><v>', int({value}), '</v></c>')"""
+    if isinstance(data_type, (DateType, TimestampType, TimestampNTZType)):
+        seconds = f"bigint(CAST({value} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01')"
+        days = f"({seconds} / {xlsx.SECONDS_PER_DAY} + {xlsx.EPOCH_SERIAL_1900})"
+        serial = f"{days} - int({days} < {xlsx.PHANTOM_LEAP_DAY + 1})"
+        return f"""concat('<c s="1"><v>', {serial}, '</v></c>')"""
+    if isinstance(data_type, NumericType):
+        return f"""CASE
+            WHEN abs(double({value})) < {_EXACT_LIMIT} THEN concat('<c><v>', {value}, '</v></c>')
+            WHEN NOT isnan({value}) THEN concat('{_TEXT_START}', {value}, '{_TEXT_END}')
+        END"""
+    text = f"string({value})"
+    escaped = f"""transform(split(replace({text}, '_x', '_x005F_x'), ''), letter -> CASE
+        WHEN letter RLIKE r'{_MARKUP}' THEN format_string('&#%d;', ascii(letter))
+        WHEN letter RLIKE r'{_CONTROL}' THEN format_string('_x%04X_', ascii(letter))
+        ELSE letter
+    END)"""
+    return f"""CASE
+        WHEN {text} = trim({text}) AND {text} NOT RLIKE r'{_MAY_NEED_ESCAPES}'
+            THEN concat('<c t="inlineStr"><is><t>', {text}, '{_TEXT_END}')
+        ELSE concat('{_TEXT_START}', array_join({escaped}, ''), '{_TEXT_END}')
+    END"""
+
+
+def _workbook_record(rows: Iterable[bytes]) -> bytes:
     ending = _RECORD_END.encode()
     return xlsx.zip_rows(rows, comment=ending).removesuffix(ending)
 

@@ -9,9 +9,12 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from datetime import datetime, timedelta
+from functools import cache
+from typing import IO
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
@@ -41,12 +44,12 @@ DAMAGE = (
 # (text, number, date in microseconds since 1970, boolean), of which exactly one is set.
 Cell = tuple[str | None, float | None, int | None, bool | None]
 
+_CHUNK_BYTES = 32_768
 _EPOCH = datetime(1970, 1, 1)
 _SECOND = timedelta(seconds=1)
 _CALENDAR = range((datetime.min - _EPOCH) // _SECOND, (datetime.max - _EPOCH) // _SECOND + 1)
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
-_NOT_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
@@ -79,37 +82,39 @@ _FIXED_PARTS = {
 }
 
 
-def read_rows(content: bytes) -> Iterator[tuple[int, list[Cell | None]]]:
+def read_rows(
+    content: bytes, headers: Container[str] | None = None
+) -> Iterator[tuple[int, list[Cell | None]]]:
     """Yield ``(row number, cells)`` for each row of the first sheet that holds a value.
 
-    Empty cells, error cells and empty text are None. A formula counts by its stored result. The
-    sheet is streamed, so one of ``DAMAGE`` can be raised after rows have been yielded.
+    Empty cells, error cells and empty text are None. A formula counts by its stored result. With
+    ``headers``, only the columns whose trimmed, lower-cased text in row 1 is among them are decoded.
+    The sheet is streamed, so one of ``DAMAGE`` can be raised after rows have been yielded.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = _Book(archive)
-        row_no = 0
-        for _, element in ElementTree.iterparse(archive.open(book.first_sheet)):
-            if element.tag.endswith("}row"):
-                row_no = int(element.get("r", row_no + 1))
-                if not 0 < row_no <= MAX_SHEET_ROWS:
-                    raise ValueError(f"A sheet has no row {row_no}")
-                cells = book.cells(element)
-                element.clear()
-                if cells:
-                    yield row_no, cells
-
-
-def zip_rows(rows: Iterable[str], comment: bytes = b"") -> bytes:
-    """A one-sheet workbook from ``<row>`` elements, with control characters escaped."""
+        row_no, wanted = 0, None if headers is None else set()
+        for row in _row_elements(archive.open(book.first_sheet)):
+            row_no = int(row.get("r", row_no + 1))
+            if not 0 < row_no <= MAX_SHEET_ROWS:
+                raise ValueError(f"A sheet has no row {row_no}")
+            cells = dict(book.cells(row, None if row_no == 1 else wanted))
+            if row_no == 1 and headers is not None:
+                wanted = {n for n, cell in cells.items() if str(cell[0]).strip().lower() in headers}
+            if cells or any(book.cells(row, None)):
+                yield row_no, list(map(cells.get, range(max(cells, default=-1) + 1)))
+
+
+def zip_rows(rows: Iterable[bytes], comment: bytes = b"") -> bytes:
+    """A one-sheet workbook from runs of ``<row>`` elements."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         archive.comment = comment
         for name, part in _FIXED_PARTS.items():
             archive.writestr(name, part)
-        with archive.open(_SHEET_PART, "w") as sheet:
+        with io.BufferedWriter(archive.open(_SHEET_PART, "w"), _CHUNK_BYTES) as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            for row in rows:
-                sheet.write(_NOT_XML.sub(lambda found: f"_x{ord(found[0]):04X}_", row).encode())
+            sheet.writelines(rows)
             sheet.write(b"</sheetData></worksheet>")
     return content.getvalue()
 
@@ -118,7 +123,7 @@ class _Book:
     """What a workbook's cells are read against: shared strings, date styles and date system."""
 
     def __init__(self, archive: zipfile.ZipFile):
-        def parse(part: str | None) -> ElementTree.Element:
+        def parse(part: str | None) -> Element:
             return ElementTree.fromstring(archive.read(part) if part else "<absent/>")
 
         def links(part: str) -> dict[str, str]:
@@ -136,24 +141,21 @@ class _Book:
         self.first_sheet = parts[{key.split("}")[-1]: text for key, text in tab.items()}["id"]]
         settings = book.findall("{*}workbookPr")
         self.from_1904 = any(entry.get("date1904") in ("1", "true") for entry in settings)
-        self.strings = [_text(entry) for entry in parse(parts.get("sharedStrings")).findall("{*}si")]
+        self.strings = list(map(_text, parse(parts.get("sharedStrings")).findall("{*}si")))
         self.date_styles = _date_styles(parse(parts.get("styles")))
+        self.column_index = cache(_column_index)
 
-    def cells(self, row: ElementTree.Element) -> list[Cell | None]:
-        """A row's cells by column, up to the last one that holds a value."""
-        namespace = row.tag.removesuffix("row")
-        value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
-        found, column = {}, -1
+    def cells(self, row: Element, wanted: Container[int] | None) -> Iterator[tuple[int, Cell]]:
+        """Yield ``(column from 0, cell)`` for a row's non-empty cells, or just the wanted ones."""
+        value_tag, column = row.tag.removesuffix("row") + "v", -1
         for element in row:
-            address, kind = element.get("r"), element.get("t", "n")
-            column = _column_index(address.rstrip("0123456789")) if address else column + 1
-            if kind == "inlineStr":
-                stored = "".join(map(_text, element.findall(inline_tag)))
-            else:
-                stored = element.findtext(value_tag)
-            if stored and (cell := self._cell(kind, stored, element.get("s", "0"))):
-                found[column] = cell
-        return list(map(found.get, range(max(found, default=-1) + 1)))
+            address = element.get("r")
+            column = self.column_index(address.rstrip("0123456789")) if address else column + 1
+            if wanted is None or column in wanted:
+                kind = element.get("t", "n")
+                stored = _text(element) if kind == "inlineStr" else element.findtext(value_tag)
+                if stored and (cell := self._cell(kind, stored, element.get("s", "0"))):
+                    yield column, cell
 
     def _cell(self, kind: str, stored: str, style: str) -> Cell | None:
         if kind == "n":
@@ -176,6 +178,20 @@ class _Book:
         return _date((serial + (serial < PHANTOM_LEAP_DAY) - EPOCH_SERIAL_1900) * SECONDS_PER_DAY)
 
 
+def _row_elements(sheet: IO[bytes]) -> Iterator[Element]:
+    """Parse a sheet a chunk at a time, handing over and forgetting the rows that are complete."""
+    builder = ElementTree.TreeBuilder()
+    # Opening an element of our own gives access to the tree while it is still being built.
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    while chunk := sheet.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        for rows in document.findall("*/{*}sheetData"):
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from document.findall("*/{*}sheetData/*")
+
+
 def _date(seconds: float) -> Cell | None:
     """A date cell to the nearest second, or None outside the years 1 to 9999."""
     nearest = (seconds + 0.5) // 1
@@ -183,7 +199,7 @@ def _date(seconds: float) -> Cell | None:
     return (None, None, int(nearest) * 1_000_000, None) if in_calendar else None
 
 
-def _date_styles(styles: ElementTree.Element) -> set[str]:
+def _date_styles(styles: Element) -> set[str]:
     """The numbers of the cell styles that show a number as a date."""
     shows_date = {str(format_id): True for format_id in DATE_FORMAT_IDS}
     for custom in styles.findall("{*}numFmts/{*}numFmt"):
@@ -193,13 +209,13 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     return {str(style) for style, format_id in enumerate(formats) if shows_date.get(format_id)}
 
 
-def _text(entry: ElementTree.Element) -> str:
+def _text(entry: Element) -> str:
     """A string's text, joined from its formatted runs and without phonetic hints."""
     text = ""
     for child in entry:
         if child.tag.endswith("}t"):
             text += _unescape(child.text or "")
-        elif child.tag.endswith("}r"):
+        elif child.tag.endswith(("}is", "}r")):
             text += _text(child)
     return text
 

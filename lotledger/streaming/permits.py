@@ -64,8 +64,7 @@ class LiveWarehouse:
         changes = materialize(with_reject_reason(self.dates.changes(offered).drop("previous")))
 
         def extend(table: TypedTable) -> None:
-            unnumbered = changes.withColumn(table.spec.primary_key, F.lit(None))
-            append_members(table, table.spec.typed(unnumbered))
+            append_members(table, table.spec.typed(changes.select(table.spec.attributes)))
 
         concurrently(self.spark, *(partial(extend, table) for table in self.dimensions))
         keyed = with_surrogate_keys(changes, self._members())

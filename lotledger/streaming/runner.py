@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.sources.inputs import read_table
+
 MAX_FILES_PER_BATCH = 10_000
 
 
@@ -11,7 +13,7 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet table ``name``, which is one file or a folder that files arrive in."""
-    schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
+    schema = read_table(spark, data_dir, name).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
     # A plain path would have to be a folder. As a glob pattern, it may be either.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

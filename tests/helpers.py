@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from lotledger.expected import expected_sql
 from lotledger.plans.fraud.transactions import FEATURES
 from lotledger.plans.permits.export import EXPORT_COLUMNS
+from lotledger.sources.stored import VersionedFolder
 
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
@@ -126,3 +129,26 @@ def _close(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-7, abs_tol=1e-9)
     return got == wanted
+
+
+class Stop(Exception):
+    """A failure brought about by a test."""
+
+
+@contextmanager
+def stopping(owner, name, when=lambda *arguments: True):
+    """Make a function raise ``Stop`` in place of the calls whose arguments pass ``when``."""
+    original = getattr(owner, name)
+
+    def replacement(*arguments):
+        if when(*arguments):
+            raise Stop("stopped by the test")
+        return original(*arguments)
+
+    with mock.patch.object(owner, name, replacement):
+        yield
+
+
+def stopping_before(table):
+    """Stop just before a version of the named table would be published."""
+    return stopping(VersionedFolder, "publish", lambda folder, _: folder.path.endswith(table))
