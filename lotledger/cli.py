@@ -54,7 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    listing = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
+    listing = (f"  {name}\n      {summary}" for name, summary in summaries.items())
     parser = argparse.ArgumentParser(
         prog="lotledger",
         description="Run a permit, price or fraud job on Spark.",

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import quoted
+from lotledger.operators.partitions import core_count, has_few_files
 from lotledger.operators.scaling import fit_scales, scaling_stage
 from lotledger.operators.splitting import SEED, balanced_weights, class_sizes
 from lotledger.session import concurrently
 from lotledger.sources.folders import checkpoint
-from lotledger.sources.inputs import has_few_files
 
 # A tree level is a job of its own. Tasks with fewer rows than this per tree cost more to start than
 # to run, and very large ones no longer cache comfortably.
@@ -114,11 +114,19 @@ class Trainer:
         return self._fit(estimator, self._arranged(MIN_TASK_ROWS / trees), {}, scaled=False)
 
     def boosted_trees(
-        self, trees: int = 100, depth: int = 6, learning_rate: float = 0.3
+        self, trees: int = 100, depth: int = 6, learning_rate: float = 0.3, leaf_rows: int = 10
     ) -> PipelineModel:
-        """Standardized gradient boosting, with positives weighted by negatives per positive."""
+        """Standardized gradient boosting, with positives weighted by negatives per positive.
+
+        MLlib doesn't shrink the values of small leaves, so a least leaf size curbs overfitting.
+        """
         estimator = GBTClassifier(
-            maxIter=trees, maxDepth=depth, stepSize=learning_rate, seed=self.seed, **_COLUMNS
+            maxIter=trees,
+            maxDepth=depth,
+            stepSize=learning_rate,
+            minInstancesPerNode=leaf_rows,
+            seed=self.seed,
+            **_COLUMNS,
         )
         weights = {1: self.sizes[0] / self.sizes[1]} if all(self.sizes.values()) else {}
         return self._fit(estimator, self._arranged(MIN_TASK_ROWS), weights, scaled=True)
@@ -143,8 +151,7 @@ class Trainer:
         return PipelineModel([*stages, estimator.fit(checkpoint(examples))])
 
     def _arranged(self, min_task_rows: float) -> DataFrame:
-        cores = self.training.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.row_count / min_task_rows))
+        worthwhile = min(core_count(self.training), math.ceil(self.row_count / min_task_rows))
         tasks = max(worthwhile, math.ceil(self.row_count / MAX_TASK_ROWS), 1)
         return self.training.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import literal_array
 from lotledger.functions.text import header_name, quoted
+from lotledger.session import small_table
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -62,3 +63,16 @@ def melt(
     long = rows.selectExpr(*kept, f"posexplode(array({cells})) AS (column_index, {quoted(value)})")
     column_name = F.get(literal_array(columns, "string"), "column_index")
     return long.select(*kept, "column_index", column_name.alias(name), quoted(value))
+
+
+def name_columns(
+    summary: DataFrame, columns: Sequence[str], empty: Mapping[str, object]
+) -> DataFrame:
+    """Swap ``column_index`` for ``column_name`` in a summary of melted columns.
+
+    A table without rows melts into nothing. Its columns still get a row each, of nulls but for the
+    values in ``empty``.
+    """
+    schema = "column_index int, column_name string"
+    names = small_table(summary.sparkSession, enumerate(columns), schema).coalesce(1)
+    return names.join(summary, "column_index", "left").drop("column_index").fillna(dict(empty))

@@ -91,7 +91,8 @@ def foreign_key_violations(child: DataFrame, parent: DataFrame, keys: Sequence[s
     """The child rows whose key no parent row has. A key with a null part is exempt."""
     folded = [f"_key_{place}" for place in range(len(keys))]
     known = parent.select(case_blind(parent, keys)).toDF(*folded).distinct()
-    checked = child.dropna(subset=list(keys)).withColumns(dict(zip(folded, case_blind(child, keys))))
+    complete = child.dropna(subset=list(keys))
+    checked = complete.withColumns(dict(zip(folded, case_blind(child, keys))))
     return lookup(checked, known, folded, "left_anti").drop(*folded)
 
 

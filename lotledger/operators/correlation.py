@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import is_finite, literal_array
 from lotledger.functions.text import quoted
-from lotledger.operators.columns import melt
+from lotledger.operators.columns import melt, name_columns
 from lotledger.session import ship_with_tasks
 
 MOMENTS = """
@@ -81,9 +81,7 @@ def target_moments(rows: DataFrame, columns: Sequence[str], target: str) -> Data
     """Per ``column_name``, the moments of that column with the target."""
     cells = melt(rows.withColumn("_target", F.col(quoted(target))), columns, keep=["_target"])
     by_column = cells.groupBy("column_index").agg(*moments("value", "_target"))
-    return by_column.select(_name(columns, "column_index").alias("column_name"), "*").drop(
-        "column_index"
-    )
+    return name_columns(by_column, columns, {"pair_count": 0})
 
 
 def rank_by_correlation(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
@@ -152,7 +150,8 @@ def _matrix_moments(values: np.ndarray) -> pa.RecordBatch:
     present = np.isfinite(values)
     values = np.where(present, values, np.nan)
     # Sums are taken around each variable's median, which keeps their differences accurate.
-    centre = np.array([[np.median(v[has]) if has.any() else 0.0] for v, has in zip(values, present)])
+    medians = [np.median(row[has]) if has.any() else 0.0 for row, has in zip(values, present)]
+    centre = np.array(medians)[:, None]
     shifted, mask = np.where(present, values - centre, 0.0), present.astype(float)
 
     # Entry [i, j] of each matrix describes variable i over the rows that also have variable j.
@@ -165,10 +164,8 @@ def _matrix_moments(values: np.ndarray) -> pa.RecordBatch:
     low, high = _extremes(values, present, np.fmin), _extremes(values, present, np.fmax)
 
     i, j = np.triu_indices(len(values))
-    matrices = {
-        **{"mean_x": mean, "mean_y": mean.T, "sxx": squares, "syy": squares.T, "sxy": products},
-        **{"min_x": low, "max_x": high, "min_y": low.T, "max_y": high.T},
-    }
+    matrices = {"mean_x": mean, "mean_y": mean.T, "sxx": squares, "syy": squares.T, "sxy": products}
+    matrices |= {"min_x": low, "max_x": high, "min_y": low.T, "max_y": high.T}
     cells = {name: pa.array(m[i, j], mask=count[i, j] == 0) for name, m in matrices.items()}
     return pa.record_batch({"i": i, "j": j, "pair_count": count[i, j].astype("int64"), **cells})
 

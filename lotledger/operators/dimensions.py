@@ -1,6 +1,5 @@
 """Dimension tables: distinct members, surrogate keys, and swapping natural keys for those."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import literal_array
+from lotledger.operators.partitions import core_count
 from lotledger.sources.folders import checkpoint, materialize
 
 _SLOT = "_slot"
@@ -36,7 +37,8 @@ def running_totals(rows: DataFrame, order_by: Sequence[str], counts: Sequence[st
     The running total includes the row itself. ``order_by`` must identify the rows, as it does
     after grouping by it; that also keeps the ranges even.
     """
-    ranged = checkpoint(rows.repartitionByRange(*order_by).withColumn(_PART, F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order_by)
+    ranged = checkpoint(in_ranges.withColumn(_PART, F.spark_partition_id()))
     subtotals = ranged.groupBy(_PART).agg(*(F.sum(name).alias(name) for name in counts)).collect()
     so_far = Window.partitionBy(_PART).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     added = {}
@@ -45,7 +47,9 @@ def running_totals(rows: DataFrame, order_by: Sequence[str], counts: Sequence[st
         within = F.sum(F.zeroifnull(name)).over(so_far)
         added[f"running_{name}"] = _sum_before(sizes, F.col(_PART)) + within
         added[f"total_{name}"] = F.lit(sum(sizes.values())).cast("bigint")
-    return ranged.withColumns(added).drop(_PART)
+    # Left to hash the range numbers, the window would give some tasks several ranges.
+    tasks = max([core_count(rows), *(row[_PART] + 1 for row in subtotals)])
+    return ranged.repartitionById(tasks, _PART).withColumns(added).drop(_PART)
 
 
 def _with_slots(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql.types import NumericType
 from lotledger.functions.dates import epoch_seconds, from_epoch_seconds, parse_timestamp
 from lotledger.functions.numbers import finite, literal_array
 from lotledger.functions.text import quoted
-from lotledger.operators.columns import melt
+from lotledger.operators.columns import melt, name_columns
+from lotledger.operators.partitions import spread
 from lotledger.operators.quantiles import summarize_exactly
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -63,16 +64,17 @@ def uniqueness(rows: DataFrame) -> DataFrame:
         return f"struct({index} AS column_index, {', '.join(fields)})"
 
     cells = ", ".join(cell(index, *column) for index, column in enumerate(rows.dtypes))
-    values = rows.selectExpr(f"inline(array({cells}))").groupBy("column_index", *slots.values())
+    values = spread(rows).selectExpr(f"inline(array({cells}))")
     repeated = F.count_if(F.col("count") > 1)
-    by_column = values.count().groupBy("column_index")
+    by_column = values.groupBy(values.columns).count().groupBy("column_index")
     summary = by_column.agg(
         (repeated == 0).alias("is_unique"),
         F.count("*").alias("distinct_count"),
         repeated.alias("repeated_values"),
         F.max("count").alias("max_occurrences"),
     )
-    return _named(summary, rows.columns)
+    counts = dict.fromkeys(["distinct_count", "repeated_values", "max_occurrences"], 0)
+    return name_columns(summary, rows.columns, {"is_unique": True, **counts})
 
 
 def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -91,7 +93,7 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    return _named(summary, columns).select(
+    return name_columns(summary, columns, {"value_count": 0}).select(
         "column_name", "value_count", "mean", "stddev", "min_value", *QUARTILES, "max_value"
     )
 
@@ -99,7 +101,7 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
 def describe_approximately(
     rows: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Exact counts and extremes in one pass, with quartiles off by at most ``rank_error * n`` ranks."""
+    """In one pass: exact counts and extremes, and quartiles within ``rank_error * n`` ranks."""
     columns = columns or _number_columns(rows)
     sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
     by_column = _finite_values(rows, columns).groupBy("column_index")
@@ -109,7 +111,7 @@ def describe_approximately(
         *(sketch[index].alias(name) for index, name in enumerate(QUARTILES)),
         F.max("value").alias("max_value"),
     )
-    return _named(summary, columns)
+    return name_columns(summary, columns, {"value_count": 0})
 
 
 def describe_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -117,7 +119,7 @@ def describe_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The mean and the exact quartiles are rounded down to the second.
     """
-    cells = melt(rows, columns, value="text", value_type="string")
+    cells = melt(spread(rows), columns, value="text", value_type="string")
     seconds = cells.withColumn("value", epoch_seconds(parse_timestamp("text")))
     # Whole-number arithmetic: a double would lose seconds in a large sum.
     total, parsed = F.sum(F.col("value").cast("decimal(20,0)")), F.count("value")
@@ -132,13 +134,10 @@ def describe_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("latest"),
         F.when(parsed > 0, (total - F.pmod(total, parsed)) / parsed).cast("bigint").alias("mean"),
     )
+    counts = dict.fromkeys(["null_count", "parsed_count", "bad_count"], 0)
     moments = ["earliest", *QUARTILES, "latest", "mean"]
-    return _named(summary, columns).select(
-        "column_name",
-        "null_count",
-        "parsed_count",
-        "bad_count",
-        *(from_epoch_seconds(F.col(name)).alias(name) for name in moments),
+    return name_columns(summary, columns, counts).select(
+        "column_name", *counts, *(from_epoch_seconds(F.col(name)).alias(name) for name in moments)
     )
 
 
@@ -166,9 +165,5 @@ def _number_columns(rows: DataFrame) -> list[str]:
 
 
 def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return melt(rows, columns).select("column_index", finite(F.col("value")).alias("value"))
-
-
-def _named(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    name = F.get(literal_array(columns, "string"), "column_index")
-    return summary.select(name.alias("column_name"), "*").drop("column_index")
+    cells = melt(spread(rows), columns)
+    return cells.select("column_index", finite(F.col("value")).alias("value"))

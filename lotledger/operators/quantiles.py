@@ -5,6 +5,7 @@ interpolated linearly. It is read off a histogram with running counts.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,14 @@ def summarize_exactly(
         F.percentile_approx(value, edges, SKETCH_ACCURACY).alias("_edges"),
         *aggregates,
     )
-    summary = small_table(values.sparkSession, sketched.collect(), sketched.schema.toDDL())
+    # One row per series. Its start is the number of values in the series before it.
+    collected = sorted(sketched.collect())
+    starts = accumulate((row["_size"] for row in collected), initial=0)
+    summary = small_table(
+        values.sparkSession,
+        [(*row, start) for row, start in zip(collected, starts)],
+        f"{sketched.schema.toDDL()}, _start bigint",
+    )
 
     edge = F.col("_edges")
     snapped = F.when(F.col("_size") < MIN_BRACKETED, value)
@@ -52,12 +60,10 @@ def summarize_exactly(
     histogram = bracketed.groupBy(series, snapped.otherwise(F.element_at(edge, -1)).alias("value"))
     ranked = running_totals(histogram.count(), [series, "value"], ["count"])
 
-    earlier_series = Window.orderBy(series).rowsBetween(Window.unboundedPreceding, -1)
-    starts = summary.select(series, "_size", F.sum("_size").over(earlier_series).alias("_start"))
-    running = F.col("running_count") - F.zeroifnull("_start")
-    found = ranked.join(F.broadcast(starts), series).groupBy(series)
-    exact = found.agg(*_interpolated(quantiles, running, F.col("_size")))
-    return summary.drop("_size", "_edges").join(exact, series, "left")
+    running = F.col("running_count") - F.col("_start")
+    by_series = ranked.join(F.broadcast(summary), series).groupBy(series)
+    exact = by_series.agg(*_interpolated(quantiles, running, F.col("_size")))
+    return summary.drop("_size", "_edges", "_start").join(exact, series, "left")
 
 
 def quantiles_by_group(

@@ -27,7 +27,7 @@ _DRAW_BITS = 60
 
 
 class _Search(NamedTuple):
-    """A class's cut-off is the ``rank``-th lowest of the ``size`` draws that begin with ``prefix``."""
+    """A cut-off is the ``rank``-th lowest of the ``size`` draws that begin with ``prefix``."""
 
     prefix: int
     rank: int

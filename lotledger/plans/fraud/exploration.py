@@ -1,19 +1,23 @@
 """What the payment features look like, and how they go with each other and with fraud."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotledger.operators.columns import drop_columns
+from lotledger.functions.numbers import nan_to_null
+from lotledger.operators.columns import drop_columns, melt, name_columns
 from lotledger.operators.correlation import (
     pairwise_correlation,
     rank_by_correlation,
     top_correlation_cells,
 )
 from lotledger.operators.profiling import describe_approximately
+from lotledger.operators.scaling import fit_scales, standardize
 from lotledger.plans import job
 from lotledger.plans.fraud.transactions import (
     FEATURES,
     ID,
     LABEL,
+    read_feed,
     read_transactions,
     uploaded_transactions,
 )
@@ -55,3 +59,40 @@ def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every feature in a single pass, with quartiles from a sketch."""
     summary = describe_approximately(read_transactions(spark, data_dir), FEATURES)
     return summary.withColumnRenamed("column_name", "feature")
+
+
+@job
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each feature of the new payments has moved from what the models learned on.
+
+    The feed is standardized by the labelled payments. Without drift, ``mean_shift`` is near 0 and
+    ``spread_ratio`` near 1.
+    """
+    scales = fit_scales(read_transactions(spark, data_dir), FEATURES)
+    cells = melt(standardize(read_feed(spark, data_dir), scales), FEATURES)
+    drift = cells.groupBy("column_index").agg(
+        F.count("value").alias("value_count"),
+        F.avg("value").alias("mean_shift"),
+        F.stddev_pop("value").alias("spread_ratio"),
+    )
+    named = name_columns(drift, FEATURES, {"value_count": 0})
+    return named.withColumnRenamed("column_name", "feature")
+
+
+@job
+def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the payments that occur under several ids, equal in every feature.
+
+    Such copies can land on both sides of a split and flatter the test scores. Where
+    ``labels_conflict``, they also contradict each other.
+    """
+    copies = read_transactions(spark, data_dir).groupBy(*map(nan_to_null, FEATURES))
+    figures = {
+        "first_id": F.min(ID),
+        "last_id": F.max(ID),
+        "payment_count": F.count("*"),
+        "fraud_count": F.count_if(F.col(LABEL) == 1),
+        "labels_conflict": F.min(LABEL) != F.max(LABEL),
+    }
+    counted = copies.agg(*(figure.alias(name) for name, figure in figures.items()))
+    return counted.where(F.col("payment_count") > 1).select(*figures)

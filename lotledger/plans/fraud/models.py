@@ -3,7 +3,7 @@
 Scaling, class weights and the choice of features always come from training rows only.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.classifiers import Trainer, odds_ratios, predict, usable_rows
 from lotledger.operators.correlation import rank_by_correlation
-from lotledger.operators.evaluation import outcome_counts, with_scores
+from lotledger.operators.evaluation import (
+    confusion_cells,
+    outcome_counts,
+    sweep_thresholds,
+    with_scores,
+)
+from lotledger.operators.partitions import spread
 from lotledger.operators.splitting import SEED, TEST, TRAIN, split_by_class
 from lotledger.plans import job
 from lotledger.plans.fraud.exploration import HEATMAP_SIZE
@@ -31,14 +37,12 @@ from lotledger.sources.folders import materialize, output_folder
 from lotledger.sources.models import has_model, load_model, save_model
 from lotledger.sources.stored import replace_table
 
-MODELS = (
-    Trainer.logistic_regression,
-    Trainer.decision_tree,
-    Trainer.random_forest,
-    Trainer.boosted_trees,
-)
-LOGISTIC_MODEL_FOLDER = "models/logistic_regression"
-FOREST_MODEL_FOLDER = "models/random_forest"
+MODELS = {
+    "logistic_regression": Trainer.logistic_regression,
+    "decision_tree": Trainer.decision_tree,
+    "random_forest": Trainer.random_forest,
+    "boosted_trees": Trainer.boosted_trees,
+}
 SCORE_COLUMNS = ("scored", "fraud_probability", "prediction")
 
 
@@ -47,7 +51,9 @@ def usable_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_rows(read_transactions(spark, data_dir), FEATURES, LABEL)
 
 
-def fraud_trainer(payments: DataFrame, features: Sequence[str] = FEATURES, seed: int = SEED) -> Trainer:
+def fraud_trainer(
+    payments: DataFrame, features: Sequence[str] = FEATURES, seed: int = SEED
+) -> Trainer:
     """A trainer over usable payments. Neither the id nor the class is ever a feature."""
     return Trainer(payments, features, LABEL, [ID], seed)
 
@@ -71,28 +77,68 @@ def judge_model(
     return with_scores(outcomes, SCORE_PREFIX)
 
 
+def label_payments(payments: DataFrame, model: str, seed: int = SEED) -> DataFrame:
+    """Split usable payments, fit one of ``MODELS`` on the training side, and score both sides."""
+    split = split_by_class(payments, LABEL, [ID], seed=seed)
+    fitted = MODELS[model](fraud_trainer(_side(split, TRAIN), seed=seed))
+    scored = score_payments(fitted, spread(split))
+    return scored.select(ID, LABEL, "split", "fraud_probability", "prediction")
+
+
+def model_path(output_dir: str, model: str) -> str:
+    """Where the versions of one of ``MODELS`` are stored."""
+    return f"{output_dir}/models/{model}"
+
+
+def stored_model(spark: SparkSession, data_dir: str, output_dir: str, model: str) -> PipelineModel:
+    """Load the newest version of a model. If there is none, fit one on all labelled payments."""
+    path = model_path(output_dir, model)
+    if not has_model(spark, path):
+        save_model(spark, MODELS[model](fraud_trainer(usable_transactions(spark, data_dir))), path)
+    return load_model(spark, path)
+
+
 @job
 def fraud_logistic_regression(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Label all payments with a logistic regression that has not seen the test rows."""
-    return _label_payments(usable_transactions(spark, data_dir), Trainer.logistic_regression, seed)
+    return label_payments(usable_transactions(spark, data_dir), "logistic_regression", seed)
 
 
 @job
 def fraud_decision_tree(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Label all payments with a decision tree that has not seen the test rows."""
-    return _label_payments(usable_transactions(spark, data_dir), Trainer.decision_tree, seed)
+    return label_payments(usable_transactions(spark, data_dir), "decision_tree", seed)
 
 
 @job
 def fraud_random_forest(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Label all payments with a random forest that has not seen the test rows."""
-    return _label_payments(usable_transactions(spark, data_dir), Trainer.random_forest, seed)
+    return label_payments(usable_transactions(spark, data_dir), "random_forest", seed)
 
 
 @job
 def fraud_boosted_trees(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Label all payments with gradient-boosted trees that have not seen the test rows."""
-    return _label_payments(usable_transactions(spark, data_dir), Trainer.boosted_trees, seed)
+    return label_payments(usable_transactions(spark, data_dir), "boosted_trees", seed)
+
+
+@job
+def model_confusion_matrix(
+    spark: SparkSession, data_dir: str, model: str = "logistic_regression", seed: int = SEED
+) -> DataFrame:
+    """The cells of a trained model's confusion heatmap on the held-out payments."""
+    held_out = _side(label_payments(usable_transactions(spark, data_dir), model, seed), TEST)
+    return confusion_cells(held_out, F.col(LABEL), F.col("prediction"))
+
+
+@job
+def model_threshold_sweep(
+    spark: SparkSession, data_dir: str, model: str = "logistic_regression", seed: int = SEED
+) -> DataFrame:
+    """A model's held-out scores when it flags from each probability up, for choosing a cut-off."""
+    held_out = _side(label_payments(usable_transactions(spark, data_dir), model, seed), TEST)
+    counts = sweep_thresholds(held_out, -F.col("fraud_probability"), F.col(LABEL))
+    return with_scores(counts.withColumn("threshold", F.abs("threshold")), SCORE_PREFIX)
 
 
 @job
@@ -101,10 +147,10 @@ def compare_fraud_models(spark: SparkSession, data_dir: str, seed: int = SEED) -
     payments = materialize(usable_rows(uploaded_transactions(spark, data_dir), FEATURES, LABEL))
     split = split_by_class(payments, LABEL, LINE_KEY, seed=seed)
     trainer = Trainer(_side(split, TRAIN), FEATURES, LABEL, LINE_KEY, seed)
-    fitted = concurrently(spark, *(partial(fit, trainer) for fit in MODELS))
+    fitted = concurrently(spark, *(partial(fit, trainer) for fit in MODELS.values()))
     verdicts = (
-        judge_model(model, split).select(F.lit(fit.__name__).alias("model"), "*")
-        for fit, model in zip(MODELS, fitted)
+        judge_model(model, split).select(F.lit(name).alias("model"), "*")
+        for name, model in zip(MODELS, fitted)
     )
     return reduce(DataFrame.unionByName, verdicts)
 
@@ -171,14 +217,14 @@ def refit_with_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     fits = concurrently(spark, partial(fit, known), partial(fit, known.union(confirmed)))
     models, sizes = zip(*fits)
-    folder = f"{output_folder(spark, output_dir)}/{LOGISTIC_MODEL_FOLDER}"
+    folder = model_path(output_folder(spark, output_dir), "logistic_regression")
     for model in filter(None, models):
         save_model(spark, model, folder)
     old, new = (odds_ratios(model, FEATURES) if model else {} for model in models)
     return small_table(
         spark,
         [(term, old.get(term), new.get(term), *sizes) for term in (*FEATURES, "intercept")],
-        "term string, old_odds_ratio double, new_odds_ratio double, old_rows bigint, new_rows bigint",
+        "term string, old_odds_ratio double, new_odds_ratio double, old_rows long, new_rows long",
     )
 
 
@@ -186,27 +232,10 @@ def refit_with_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
 def score_card_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the new payments with the stored forest, training it first if there is none yet."""
     folder = output_folder(spark, output_dir)
-    model = stored_model(spark, data_dir, f"{folder}/{FOREST_MODEL_FOLDER}", Trainer.random_forest)
+    model = stored_model(spark, data_dir, folder, "random_forest")
     scores = score_payments(model, read_feed(spark, data_dir)).select(ID, *SCORE_COLUMNS)
     return replace_table(scores, f"{folder}/card_feed_scores")
 
 
-def stored_model(
-    spark: SparkSession, data_dir: str, path: str, fit: Callable[[Trainer], PipelineModel]
-) -> PipelineModel:
-    """Load the model at ``path``. If there is none, fit it on all labelled payments and store it."""
-    if not has_model(spark, path):
-        save_model(spark, fit(fraud_trainer(usable_transactions(spark, data_dir))), path)
-    return load_model(spark, path)
-
-
 def _side(split: DataFrame, side: str) -> DataFrame:
     return split.where(F.col("split") == side)
-
-
-def _label_payments(
-    payments: DataFrame, fit: Callable[[Trainer], PipelineModel], seed: int
-) -> DataFrame:
-    split = split_by_class(payments, LABEL, [ID], seed=seed)
-    model = fit(fraud_trainer(_side(split, TRAIN), seed=seed))
-    return score_payments(model, split).select(ID, LABEL, "split", "fraud_probability", "prediction")

@@ -16,5 +16,6 @@ SELECT
   quota::BIGINT AS test_rows,
   sum(train_rows) OVER () / nullif(count_if(train_rows > 0) OVER () * train_rows, 0)
     AS balanced_weight,
-  if(class = 1, sum(if(class = 0, train_rows, 0)) OVER () / nullif(train_rows, 0), 1) AS boost_weight
+  if(class = 1, sum(if(class = 0, train_rows, 0)) OVER () / nullif(train_rows, 0), 1)
+    AS boost_weight
 FROM quotas

@@ -20,7 +20,8 @@ SELECT
   *,
   CASE
     WHEN field = '' THEN 'empty'
-    WHEN regexp_full_match(field, '[+-]?\d+') AND try_cast(field AS BIGINT) IS NOT NULL THEN 'integer'
+    WHEN regexp_full_match(field, '[+-]?\d+') AND try_cast(field AS BIGINT) IS NOT NULL
+      THEN 'integer'
     WHEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'decimal'
     ELSE 'text'
   END AS kind

@@ -10,7 +10,8 @@ ranks AS (
   WHERE row_name = 'class'
   QUALIFY place <= 15
 )
-SELECT row_name, column_name, down.place::INTEGER AS row_rank, across.place::INTEGER AS column_rank, r
+SELECT
+  row_name, column_name, down.place::INTEGER AS row_rank, across.place::INTEGER AS column_rank, r
 FROM matrix
 JOIN ranks AS down ON down.name = row_name
 JOIN ranks AS across ON across.name = column_name

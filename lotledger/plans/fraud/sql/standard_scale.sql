@@ -4,7 +4,8 @@ WITH cells AS (
   SELECT 'feed', * FROM ({{feed_cells}})
 ),
 scales AS (
-  SELECT column_name, avg(value) AS mean, if(min(value) = max(value), 1, stddev_pop(value)) AS divisor
+  SELECT
+    column_name, avg(value) AS mean, if(min(value) = max(value), 1, stddev_pop(value)) AS divisor
   FROM cells
   WHERE dataset = 'train'
   GROUP BY ALL

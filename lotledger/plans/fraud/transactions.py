@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators.columns import normalize_headers
+from lotledger.operators.columns import cast_columns, normalize_headers
 from lotledger.plans import job
 from lotledger.sources.csv_files import OK, infer_types, numbered_lines, parse_lines
 from lotledger.sources.folders import output_folder
@@ -27,7 +27,8 @@ SCORE_PREFIX = "fraud_"
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled payments; class 1 is fraud."""
-    return normalize_headers(read_table(spark, data_dir, TRANSACTIONS_TABLE))
+    payments = normalize_headers(read_table(spark, data_dir, TRANSACTIONS_TABLE))
+    return cast_columns(payments, CSV_COLUMNS)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_transaction_files(files: DataFrame) -> DataFrame:
     """Every line of the uploads with its ``status``, and its values if that is ``ok``."""
-    return parse_lines(numbered_lines(files), CSV_COLUMNS, F.isnotnull(ID) & F.col(LABEL).isin(0, 1))
+    identified_and_labelled = F.isnotnull(ID) & F.col(LABEL).isin(0, 1)
+    return parse_lines(numbered_lines(files), CSV_COLUMNS, accept=identified_and_labelled)
 
 
 def uploaded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

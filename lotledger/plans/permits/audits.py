@@ -11,6 +11,7 @@ from lotledger.operators.constraints import (
     primary_key_violations,
     unique_violations,
 )
+from lotledger.operators.dimensions import build_members
 from lotledger.operators.joins import lookup
 from lotledger.plans import job
 from lotledger.plans.permits.cleaning import (
@@ -23,7 +24,14 @@ from lotledger.plans.permits.cleaning import (
     unit_difference,
 )
 from lotledger.plans.permits.export import UNIT_COUNTS
-from lotledger.plans.permits.star import DATES, DIMENSIONS, LOCATION
+from lotledger.plans.permits.star import (
+    DATES,
+    DIMENSIONS,
+    LOCATION,
+    freeze_staging,
+    with_labels,
+    with_surrogate_keys,
+)
 
 # For each date, the columns that repeat its year, its quarter, and both together.
 DERIVED_COLUMNS = {
@@ -137,6 +145,27 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.where(F.col("location_rows") > 1)
 
 
+@job
+def neighborhood_relabelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the permits and homes that the reports credit to another neighborhood than their own.
+
+    A fact finds its location by address alone, so all permits at an address get one neighborhood.
+    """
+    places = LOCATION.shrunken()
+    staged = freeze_staging(staged_permits(spark, data_dir), [places], dates=False)
+    star = {LOCATION: build_members(staged, places)}
+    facts = with_surrogate_keys(staged.where(F.isnull("reject_reason")), star)
+    own = facts.select(
+        "location_id", F.lower("neighborhood").alias("own_neighborhood"), "new_units_permitted"
+    )
+    labelled = with_labels(own, star, ["neighborhood"])
+    moved = labelled.where(~F.col("own_neighborhood").eqNullSafe(F.col("neighborhood")))
+    pairs = moved.groupBy("own_neighborhood", F.col("neighborhood").alias("reported_neighborhood"))
+    return pairs.agg(
+        F.count("*").alias("permit_count"), F.sum("new_units_permitted").alias("new_units")
+    )
+
+
 def _natural_keys(records: DataFrame, *keep: str, as_stored: bool = False) -> DataFrame:
     """Each record's five keys as rows of one shape, so that a single join checks them all."""
     keys = {DATES.name: [F.col(DATES.primary_key).cast("string")]}

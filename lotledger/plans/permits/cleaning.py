@@ -35,9 +35,10 @@ FIRST_YEAR = 2012
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export, under normalized column names and in its declared types."""
+    """The raw export, under normalized column names and types. Codes may be numbers or text."""
     export = normalize_headers(read_table(spark, data_dir, EXPORT_TABLE, multiline=True))
-    return cast_columns(export.withColumnsRenamed(HEADER_ALIASES), EXPORT_COLUMNS)
+    types = {name: kind for name, kind in EXPORT_COLUMNS.items() if name not in CENSUS_CODES}
+    return cast_columns(export.withColumnsRenamed(HEADER_ALIASES), types)
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +136,8 @@ def staging_replace(
     Returns each permit's identifying columns as read back, to show what arrived.
     """
     folder = f"{output_folder(spark, output_dir)}/{STAGING_TABLE}"
-    stored = replace_named_table(clean_export(read_export(spark, data_dir)), table, folder, database)
-    return stored.select(
+    cleaned = clean_export(read_export(spark, data_dir))
+    return replace_named_table(cleaned, table, "permit_number", folder, database).select(
         "permit_number",
         "permit_stage",
         "project_address",

@@ -127,7 +127,8 @@ def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         sketches.append(F.hll_sketch_agg(key, SKETCH_REGISTER_BITS).alias(name))
     year = F.year(parse_timestamp("issued_date")).cast("string").alias("year")
     yearly = records.groupBy(year).agg(F.count("*").alias("row_count"), *sketches)
-    periods = yearly.withColumn("period", F.explode(F.array("year", F.lit("all")))).groupBy("period")
+    counted_twice = yearly.withColumn("period", F.explode(F.array("year", F.lit("all"))))
+    periods = counted_twice.groupBy("period")
     return periods.agg(
         F.sum("row_count").alias("row_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in SIZED_KEYS),
@@ -137,6 +138,7 @@ def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_hot_addresses(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """The addresses that hold a large share of the export, and so would skew a join on them."""
-    addresses = read_export(spark, data_dir).select(F.lower("project_address").alias("project_address"))
+    address = F.lower("project_address").alias("project_address")
+    addresses = read_export(spark, data_dir).select(address)
     frequent = profiling.frequent_values(addresses, "project_address", min_share)
     return frequent.withColumnRenamed("row_count", "approx_rows")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotledger.plans import job
 from lotledger.plans.permits import reports
 from lotledger.plans.permits.cleaning import clean_export, read_export
-from lotledger.plans.permits.export import STAGING_TABLE
+from lotledger.plans.permits.export import EXPORT_TABLE, STAGING_TABLE
 from lotledger.plans.permits.star import FACTS, with_reject_reason
 from lotledger.plans.permits.warehouse import NAMESPACE, load_warehouse, read_star, rejected_permits
 from lotledger.session import concurrently, small_table
@@ -56,7 +56,7 @@ def permit_refresh_run(
     """
     folder = output_folder(spark, output_dir)
     export = read_export(spark, data_dir)
-    label = fingerprint(export)
+    label = fingerprint(spark, data_dir, EXPORT_TABLE)
 
     def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         table = StoredTable(spark, f"{folder}/{name}")

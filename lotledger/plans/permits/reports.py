@@ -102,7 +102,8 @@ def demolition_totals(star: Star) -> DataFrame:
 def permits_per_month(staged: DataFrame, year: int = MONTHLY_REPORT_YEAR) -> DataFrame:
     """Staged permits per issue month of one year. Months without permits are absent."""
     issued = F.col("permit_issued_date")
-    months = staged.where(in_years(issued, year, year)).groupBy(year_month(issued).alias("year_month"))
+    of_year = staged.where(in_years(issued, year, year))
+    months = of_year.groupBy(year_month(issued).alias("year_month"))
     # Twelve rows at most, which belong in one file.
     counts = months.agg(F.count("*").alias("permit_count")).coalesce(1)
     return counts.sortWithinPartitions("year_month")

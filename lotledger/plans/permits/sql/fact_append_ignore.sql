@@ -17,6 +17,9 @@ SELECT
   permit_number,
   coalesce(
     refusal,
-    if(update_id = min(update_id) OVER (PARTITION BY permit_number, refusal), 'inserted', 'duplicate')
+    CASE update_id
+      WHEN min(update_id) OVER (PARTITION BY permit_number, refusal) THEN 'inserted'
+      ELSE 'duplicate'
+    END
   ) AS outcome
 FROM judged

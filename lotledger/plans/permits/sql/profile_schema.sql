@@ -17,7 +17,8 @@ SELECT
   table_name,
   position,
   column_name,
-  CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END
+  lower(CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+    ELSE column_type END)
     AS data_type,
   count(cell) AS non_null_count,
   count(*) AS row_count,

@@ -10,7 +10,8 @@ SELECT
   date_trunc('quarter', moment)::DATE AS quarter_start,
   sum(issued)::BIGINT AS issued_units,
   sum(completed)::BIGINT AS completed_units,
-  sum(issued_units - completed_units) OVER (PARTITION BY neighborhood ORDER BY quarter_start)::BIGINT
+  sum(issued_units - completed_units)
+    OVER (PARTITION BY neighborhood ORDER BY quarter_start)::BIGINT
     AS outstanding_units
 FROM events
 GROUP BY neighborhood, quarter_start

@@ -54,7 +54,8 @@ def quarterly_net_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The running balance is taken after summing, over one row per quarter.
     """
-    issued, final = (F.col(name).cast("date") for name in ("permit_issued_date", "permit_final_date"))
+    issued = F.col("permit_issued_date").cast("date")
+    final = F.col("permit_final_date").cast("date")
     units, none = F.zeroifnull("net_units_permitted"), F.lit(0)
 
     def event(day: Column, issued_units: Column, completed_units: Column) -> Column:
@@ -84,7 +85,8 @@ def demolition_new_units_correlation(spark: SparkSession, data_dir: str) -> Data
     neighborhoods = (
         staged_permits(spark, data_dir)
         .dropna(subset="neighborhood")
-        .groupBy(F.lower("zoning_classification").alias("zoning_classification"), F.lower("neighborhood"))
+        .withColumn("zoning_classification", F.lower("zoning_classification"))
+        .groupBy("zoning_classification", F.lower("neighborhood"))
         .agg(
             F.zeroifnull(F.sum("demolished_units_permitted")).alias("demolished"),
             F.zeroifnull(F.sum("new_units_permitted")).alias("added"),

@@ -1,7 +1,6 @@
 """Appending to tables with narrow column types: strictly, or by making values fit."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from lotledger.operators.constraints import TableSpec

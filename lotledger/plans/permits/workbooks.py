@@ -11,6 +11,7 @@ from lotledger.plans.permits.cleaning import clean_export, read_export
 from lotledger.plans.permits.export import (
     CENSUS_CODES,
     EXPORT_COLUMNS,
+    EXPORT_TABLE,
     HEADER_ALIASES,
     RENAMES,
     STAGING_TABLE,
@@ -29,6 +30,7 @@ from lotledger.sources.workbook_reader import (
     sheet_columns,
 )
 from lotledger.sources.workbook_writer import read_workbooks, write_workbooks
+from lotledger.sources.xlsx import MAX_SHEET_ROWS
 
 REFUSED_TABLE = "refused_permit_workbooks"
 CLEANED_WORKBOOKS = "cleaned_permit_workbooks"
@@ -91,6 +93,21 @@ def permit_workbooks_to_staging(
     return staged
 
 
+@job
+def permit_workbooks_to_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the uploaded workbooks as a raw export table, which every other permit job can read.
+
+    Each file numbers its own rows, so ``objectid`` is replaced by one that follows upload order.
+    """
+    folder = output_folder(spark, output_dir)
+    files = read_table(spark, data_dir, WORKBOOKS_TABLE)
+    export = export_from_workbooks(files, f"{folder}/{REFUSED_TABLE}")
+    in_order = export.withColumn("objectid", F.col("file_id") * MAX_SHEET_ROWS + F.col("sheet_row"))
+    return replace_table(in_order.select(*EXPORT_COLUMNS), f"{folder}/{EXPORT_TABLE}")
+
+
 @job
 def workbook_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every cell of the uploaded workbooks with its type, assuming nothing of their layout."""
@@ -143,4 +160,5 @@ def _readable(blocks: DataFrame, output_dir: str | None) -> DataFrame:
 
 
 def _complaint(verb: str, names: Column) -> Column:
-    return F.when(F.size(names) > 0, F.concat(F.lit(f"{verb} headers: "), F.array_join(names, ", ")))
+    listed = F.concat(F.lit(f"{verb} headers: "), F.array_join(names, ", "))
+    return F.when(F.size(names) > 0, listed)

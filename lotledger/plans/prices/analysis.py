@@ -103,7 +103,8 @@ def supply_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(keys)
         .agg(F.sum("net_units").alias("net_units"))
     )
-    years = prices.groupBy(keys).agg(F.avg("price").alias("price")).join(yearly_supply, keys, "left")
+    yearly_prices = prices.groupBy(keys).agg(F.avg("price").alias("price"))
+    years = yearly_prices.join(yearly_supply, keys, "left")
     added = F.when(F.isnotnull("price"), F.zeroifnull("net_units"))
     regions = years.groupBy(REGION).agg(
         F.zeroifnull(F.sum(added)).alias("total"), *moments(added, "price")

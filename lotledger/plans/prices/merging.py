@@ -32,8 +32,8 @@ FILE_LOG_SCHEMA = "file_id bigint, file_name string, refusal string"
 class PriceSeries:
     """A stored series, and the log of the files merged into it.
 
-    A load logs its files under a label of its own, and then writes the series with that label.
-    Log entries count only once the series has their label, so a load that fails in between has
+    A load writes the extended log under a label of its own, and then the series with that label.
+    The log that counts is the one that the series names, so a load that fails in between has
     merged nothing and can be repeated.
     """
 
@@ -47,18 +47,19 @@ class PriceSeries:
 
     def file_log(self) -> DataFrame:
         """Every file taken in so far. ``refusal`` says why one was set aside."""
-        loads = {f"{self.log_folder}/{version.label}" for version in self.table.versions()}
-        if not loads:
+        versions = self.table.versions()
+        if not versions:
             return empty_table(self.spark, FILE_LOG_SCHEMA)
-        return self.spark.read.schema(FILE_LOG_SCHEMA).parquet(*loads)
+        reader = self.spark.read.schema(FILE_LOG_SCHEMA)
+        return reader.parquet(f"{self.log_folder}/{versions[-1].label}")
 
     def merge(self, files: DataFrame) -> None:
         """Take in the files not seen before. Their order and grouping into loads don't matter."""
-        label = uuid.uuid4().hex
-        blocks = checkpoint(scan_price_workbooks(files.join(self.file_log(), "file_id", "left_anti")))
-        entries = file_entries(blocks).select("file_id", "file_name", "refusal")
-        entries.write.parquet(f"{self.log_folder}/{label}")
-        offered = latest_prices(observations(blocks.where(F.isnull("refusal"))))
+        label, log = uuid.uuid4().hex, self.file_log()
+        blocks = checkpoint(scan_price_workbooks(files.join(log, "file_id", "left_anti")))
+        extended = log.union(file_entries(blocks).select(log.columns))
+        extended.hint("rebalance").write.parquet(f"{self.log_folder}/{label}")
+        offered = observations(blocks.where(F.isnull("refusal")))
         self.table.apply(latest_prices(offered.unionByName(self.table.matching(offered))), label)
 
 
@@ -89,7 +90,7 @@ def price_series_upsert(
 ) -> DataFrame:
     """Merge the downloaded workbooks into the stored monthly series; the latest figure wins.
 
-    The files go in as ``loads`` batches in upload order, each of which is kept if a later one fails.
+    The files go in as ``loads`` batches in upload order. Each is kept, even if a later one fails.
     """
     series = PriceSeries(spark, output_folder(spark, output_dir))
     waiting = read_table(spark, data_dir, WORKBOOKS_TABLE)
@@ -100,3 +101,18 @@ def price_series_upsert(
         waiting = waiting.where(F.col("file_id") > last_id)
     series.merge(waiting)
     return series.table.read().select(*SERIES_KEY, "price", "file_id", "observation_count")
+
+
+@job
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the regions and months on which downloads disagree, with the first and last price."""
+    blocks = scan_price_workbooks(read_table(spark, data_dir, WORKBOOKS_TABLE))
+    found = F.struct(*ORIGIN, "price")
+    months = observations(blocks.where(F.isnull("refusal"))).groupBy(*SERIES_KEY)
+    histories = months.agg(
+        F.count("*").alias("observation_count"),
+        F.min(found)["price"].alias("first_price"),
+        F.max(found)["price"].alias("last_price"),
+        (F.max("price") - F.min("price")).alias("price_spread"),
+    )
+    return histories.where(F.col("price_spread") > 0)

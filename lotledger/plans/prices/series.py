@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import parse_period
 from lotledger.functions.numbers import nan_to_null
 from lotledger.operators.columns import melt, normalize_headers
+from lotledger.operators.partitions import spread
 from lotledger.plans import job
 from lotledger.session import small_table
 from lotledger.sources.folders import output_folder
-from lotledger.sources.inputs import read_table, spread
+from lotledger.sources.inputs import read_table
 from lotledger.sources.stored import replace_table
 from lotledger.sources.workbook_reader import (
     header_names,

@@ -4,7 +4,9 @@ WITH supply AS (
   GROUP BY ALL
 ),
 prices AS (SELECT region, price_year, avg(price) AS y FROM ({{regional_prices}}) GROUP BY ALL),
-years AS (SELECT *, if(y IS NULL, NULL, units) AS x FROM supply JOIN prices USING (region, price_year))
+years AS (
+  SELECT *, if(y IS NULL, NULL, units) AS x FROM supply JOIN prices USING (region, price_year)
+)
 SELECT
   region,
   count(y)::INTEGER AS year_count,

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lotledger.functions.text import quoted
@@ -37,15 +38,15 @@ def declare_table(
     The table is external: it shows the rows that the folder already has, and dropping it leaves
     them there.
     """
-    listed = ", ".join(f"{quoted(column)} {kind.simpleString()}" for column, kind in columns.items())
+    listed = ", ".join(f"{quoted(n)} {kind.simpleString()}" for n, kind in columns.items())
     spark.sql(f"DROP TABLE IF EXISTS {_name(name)}")
     spark.sql(f"CREATE TABLE {_name(name)} ({listed}) USING parquet LOCATION {_text(location)}")
 
 
 def replace_named_table(
-    rows: DataFrame, name: str, folder: str, database: Database | None = None
+    rows: DataFrame, name: str, key: str, folder: str, database: Database | None = None
 ) -> DataFrame:
-    """Replace a table's rows and columns, and return it as read back.
+    """Replace a table's rows and columns, and return it as read back. ``key`` is a number column.
 
     The rows are stored in ``folder`` first, so the old table stands until the new rows have all
     been computed. Without a database, the catalog's table is then pointed at them.
@@ -53,14 +54,24 @@ def replace_named_table(
     spark = rows.sparkSession
     stored = StoredTable(spark, folder, rows.schema)
     stored.replace(rows)
-    if database is None:
-        columns = {column.name: column.dataType for column in rows.schema}
-        declare_table(spark, name, columns, stored.latest())
-        return spark.table(_name(name))
-    properties = dict(database.properties)
-    writing = {"batchsize": str(INSERT_BATCH_ROWS), "numPartitions": str(database.connections)}
-    stored.read().write.jdbc(database.url, name, "overwrite", {**writing, **properties})
-    return spark.read.jdbc(database.url, name, properties={"preferTimestampNTZ": "true", **properties})
+    if database:
+        return _copy_to_database(stored.read(), name, key, database)
+    declare_table(spark, name, {f.name: f.dataType for f in rows.schema}, stored.latest())
+    return spark.table(_name(name))
+
+
+def _copy_to_database(rows: DataFrame, name: str, key: str, database: Database) -> DataFrame:
+    options = {"batchsize": str(INSERT_BATCH_ROWS), "numPartitions": str(database.connections)}
+    options |= database.properties
+    size, lowest, highest = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+    rows.write.jdbc(database.url, name, "overwrite", options)
+    ranges = {"partitionColumn": key, "lowerBound": lowest or 0, "upperBound": highest or 0}
+    reader = rows.sparkSession.read.options(preferTimestampNTZ=True, **ranges)
+    copied = reader.jdbc(database.url, name, properties=options)
+    # A task whose executor is lost just after its commit is run again, and inserts its rows twice.
+    if (arrived := copied.count()) != size:
+        raise RuntimeError(f"{name} has {arrived} rows instead of {size}; load it again")
+    return copied
 
 
 def _name(dotted: str) -> str:

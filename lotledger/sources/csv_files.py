@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import quoted
+from lotledger.operators.partitions import core_count, has_few_files
 from lotledger.session import small_table
-from lotledger.sources.inputs import has_few_files
 
 OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
 
@@ -24,7 +24,7 @@ INTEGER = r"[+-]?+\d++"
 NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _GRAMMARS = {"int": INTEGER, "bigint": INTEGER, "double": NUMBER}
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = r"\x{feff}"
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def numbered_lines(files: DataFrame) -> DataFrame:
         return body.select("file_id", (F.col("index") + 1).alias("line_no"), "line")
 
     def dealt_out(lines: DataFrame) -> DataFrame:
-        return lines.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id", "line_no")
+        return lines.repartition(core_count(files), "file_id", "line_no")
 
     if has_few_files(files):
         return dealt_out(lines_of(files))
@@ -72,14 +72,16 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], accept: Column) ->
     # Filters can't be pushed through inline(), where they would split the line again per column.
     split = lines.select("*", F.inline(F.array(checked)))
     values = (
-        f"if(well_formed AND fields[{n}] != '', try_cast(fields[{n}] AS {kind}), NULL) AS {quoted(name)}"
+        f"if(well_formed AND fields[{n}] != '', try_cast(fields[{n}] AS {kind}), NULL)"
+        f" AS {quoted(name)}"
         for n, (name, kind) in enumerate(columns.items())
     )
     valid = F.col("well_formed") & accept
     for n, (name, kind) in enumerate(columns.items()):
         if _GRAMMARS.get(kind) == INTEGER:
             valid &= F.isnotnull(quoted(name)) | (F.col("fields")[n] == "")
-    status = F.when(F.size("fields") != len(kinds), FIELD_COUNT).when(valid, OK).otherwise(BAD_VALUE)
+    verdict = F.when(valid, OK).otherwise(BAD_VALUE)
+    status = F.when(F.size("fields") == len(kinds), verdict).otherwise(FIELD_COUNT)
     judged = split.selectExpr("*", *values).withColumn("status", status)
     kept = (f"if(status = '{OK}', {name}, NULL) AS {name}" for name in map(quoted, columns))
     return judged.selectExpr(*lines.columns, "status", *kept)
@@ -90,8 +92,13 @@ def first_header(files: DataFrame) -> list[str]:
     text = F.col("content").cast("string")
     line = F.regexp_replace(F.substring_index(text, "\n", 1), rf"^{_BYTE_ORDER_MARK}|\r\z", "")
     headers = files.where(text != "").select("file_id", line.alias("line"))
-    first = headers.orderBy("file_id").limit(1).select(split_fields(F.col("line"))).first()
-    return first[0] if first else []
+    lowest = files.agg(F.min("file_id")).first()[0]
+    # Trying the lowest id alone spares reading every file, unless that one is empty.
+    for candidates in (headers.where(F.col("file_id") == lowest), headers):
+        first = candidates.orderBy("file_id").limit(1).select(split_fields(F.col("line"))).first()
+        if first:
+            return first[0]
+    return []
 
 
 def infer_types(files: DataFrame) -> DataFrame:
@@ -101,7 +108,8 @@ def infer_types(files: DataFrame) -> DataFrame:
     any text or only empty fields, else ``double`` if it has any decimal, else ``bigint``.
     """
     names = first_header(files)
-    split = numbered_lines(files).select(F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
+    split_once = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
+    split = numbered_lines(files).select(split_once)
     records = split.where((F.size("fields") == len(names)) & ~F.get("fields", 0).isin(names[:1]))
     field = F.col("field")
     kind = (

@@ -1,31 +1,40 @@
 """Finding a job's input tables in a data folder."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators.numbering import number_sorted
 from lotledger.session import tune_for_wide_tables
 from lotledger.sources import folders
+from lotledger.sources.stored import VersionedFolder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, multiline: bool = False) -> DataFrame:
-    """Read the input table ``name``, in whichever of three forms ``data_dir`` has it.
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """The form and the path of the input table ``name``.
 
-    These are ``name.parquet``, ``name.csv``, and a folder ``name`` of uploaded files.
+    It may be ``name.parquet``, ``name.csv``, a table ``name`` that a job stored, or a folder
+    ``name`` of uploaded files.
     """
-    tune_for_wide_tables(spark)
     base = f"{data_dir.rstrip('/')}/{name}"
-    if folders.find(spark, f"{base}.parquet"):
-        return spark.read.parquet(f"{base}.parquet")
-    if folders.find(spark, f"{base}.csv"):
-        return read_csv(spark, f"{base}.csv", multiline=multiline)
+    for form in ("parquet", "csv"):
+        if folders.find(spark, f"{base}.{form}"):
+            return form, f"{base}.{form}"
+    if versions := VersionedFolder(spark, base).versions():
+        return "parquet", versions[-1].path
     if folders.find(spark, base):
-        return read_uploads(spark, base)
+        return "uploads", base
     raise FileNotFoundError(f"No {name}.parquet, {name}.csv or {name}/ in {data_dir}")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str, multiline: bool = False) -> DataFrame:
+    """Read an input table, in whichever form ``data_dir`` has it."""
+    tune_for_wide_tables(spark)
+    form, path = locate_table(spark, data_dir, name)
+    if form == "csv":
+        return read_csv(spark, path, multiline=multiline)
+    return read_uploads(spark, path) if form == "uploads" else spark.read.parquet(path)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False
 ) -> DataFrame:
@@ -44,27 +53,15 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").load(folder)
     order = ["modificationTime", "path"]
-    ids = number_sorted(files.select(order), "file_id", order).select("path", "file_id")
+    numbered = number_sorted(files.select(order), "file_id", order)
+    ids = folders.materialize(numbered.select("path", "file_id"))
     file_name = F.substring_index("path", "/", -1).alias("file_name")
     return files.join(ids, "path").select("file_id", file_name, "content")
 
 
-def has_few_files(rows: DataFrame) -> bool:
-    """Whether the rows come from too few files to be sure of keeping every core busy."""
-    return len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows from a few files before costly per-row work. Large inputs aren't shuffled."""
-    if has_few_files(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
-
-
-def fingerprint(table: DataFrame) -> str:
-    """A short digest of the names, sizes and times of the files that a table was read from."""
-    files = table.select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    ).distinct()
-    digest = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
-    return hashlib.sha256(str(digest).encode()).hexdigest()[:16]
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short digest of the names, sizes and times of a table's files, which aren't opened."""
+    _, path = locate_table(spark, data_dir, name)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.zeroifnull(digest))).first()[0]

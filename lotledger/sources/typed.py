@@ -27,7 +27,7 @@ class TypedTable:
         return self.spark.read.schema(self.spec.schema).parquet(self.path)
 
     def declare(self, namespace: str) -> None:
-        """Show the table, with its declared types, in a catalog namespace that is made if needed."""
+        """Show the table with its declared types in a catalog namespace, made if need be."""
         create_namespace(self.spark, namespace, f"{self.folder}/{namespace}.db")
         declare_table(self.spark, f"{namespace}.{self.spec.name}", self.spec.columns, self.path)
 

@@ -14,10 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotledger.functions.dates import parse_timestamp
+from lotledger.operators.partitions import spread
 from lotledger.session import ship_with_tasks
 from lotledger.sources import xlsx
 from lotledger.sources.folders import checkpoint
-from lotledger.sources.inputs import spread
 from lotledger.sources.stored import replace_table
 
 CELL = "struct<text: string, number: double, date: timestamp_ntz, boolean: boolean>"
@@ -131,7 +131,8 @@ def _cell_as(cell: str, data_type: str) -> Column:
     """
     whole = f"if({cell}.number % 1 = 0, {cell}.number, NULL)"
     if data_type == "string":
-        others = (f"try_cast({whole} AS bigint)", f"{cell}.number", f"{cell}.date", f"{cell}.boolean")
+        others = [f"try_cast({whole} AS bigint)"]
+        others += [f"{cell}.{kind}" for kind in ("number", "date", "boolean")]
         return F.expr(f"coalesce({cell}.text, {', '.join(f'string({value})' for value in others)})")
     if data_type == "boolean":
         return F.col(f"{cell}.boolean")

@@ -88,7 +88,7 @@ def read_rows(
     """Yield ``(row number, cells)`` for each row of the first sheet that holds a value.
 
     Empty cells, error cells and empty text are None. A formula counts by its stored result. With
-    ``headers``, only the columns whose trimmed, lower-cased text in row 1 is among them are decoded.
+    ``headers``, a column is decoded only if its trimmed, lower-cased text in row 1 is among them.
     The sheet is streamed, so one of ``DAMAGE`` can be raised after rows have been yielded.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:

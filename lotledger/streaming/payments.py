@@ -11,16 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators.classifiers import Trainer
 from lotledger.operators.correlation import MOMENTS, merge_moments, pearson_r, target_moments
 from lotledger.operators.evaluation import OUTCOMES, outcome_counts, with_scores
 from lotledger.plans import job
-from lotledger.plans.fraud.models import (
-    LOGISTIC_MODEL_FOLDER,
-    SCORE_COLUMNS,
-    score_payments,
-    stored_model,
-)
+from lotledger.plans.fraud.models import SCORE_COLUMNS, score_payments, stored_model
 from lotledger.plans.fraud.transactions import FEATURES, FEED_TABLE, ID, LABEL, SCORE_PREFIX
 from lotledger.session import empty_table
 from lotledger.sources import folders
@@ -94,10 +88,10 @@ def stream_fraud_scoring(
     output_dir: str | None = None,
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """Score arriving payments with the newest stored logistic model, fitting one if there is none."""
+    """Score arriving payments with the newest stored logistic model, or else with a new one."""
     root = folders.output_folder(spark, output_dir)
-    model_path, scores = f"{root}/{LOGISTIC_MODEL_FOLDER}", f"{root}/live_scores/scores"
-    model = stored_model(spark, data_dir, model_path, Trainer.logistic_regression)
+    model = stored_model(spark, data_dir, root, "logistic_regression")
+    scores = f"{root}/live_scores/scores"
 
     def handle(batch: DataFrame, _label: str) -> None:
         scored = score_payments(model, unseen_payments(batch, scores))
@@ -119,7 +113,7 @@ def stream_daily_fraud_metrics(
     signal: str = "v3",
     threshold: float = -2.0,
 ) -> DataFrame:
-    """Track per day how well it works to flag the payments whose ``signal`` is below a threshold."""
+    """Track per day how well it works to flag payments whose ``signal`` is below a threshold."""
 
     def update(figures: DataFrame, unseen: DataFrame) -> DataFrame:
         together = figures.unionByName(daily_counts(unseen, F.col(signal) < threshold))

@@ -10,9 +10,12 @@ from tests.awkward import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # Every task gets a second attempt, as it would on a cluster.
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, on which the optimizing compiler is wasted.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/Los_Angeles",

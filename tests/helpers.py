@@ -15,7 +15,7 @@ from lotledger.plans.fraud.transactions import FEATURES
 from lotledger.plans.permits.export import EXPORT_COLUMNS
 from lotledger.sources.stored import VersionedFolder
 
-ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
+ARROW_TYPES = {"bigint": "int64", "int": "int32", "double": "float64", "string": "string"}
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 EXPORT_FIELDS = [(name, ARROW_TYPES[kind]) for name, kind in EXPORT_COLUMNS.items()]

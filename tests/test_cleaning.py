@@ -1,8 +1,10 @@
+from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 from lotledger.plans.permits.cleaning import (
     clean_export,
@@ -14,7 +16,10 @@ from lotledger.plans.permits.export import STAGING_COLUMNS, STAGING_TABLE
 from lotledger.plans.permits.profiles import drop_sparse_columns
 from lotledger.sources.catalog import Database
 from lotledger.sources.stored import StoredTable
-from tests.helpers import add_file, permit, rows_of
+from tests.helpers import add_file, assert_matches_sql, permit, rows_of
+
+# The address and credentials are made up for the tests, and nothing is connected to.
+DATABASE = Database("jdbc:mysql://db.invalid/city", {"user": "loader", "password": "made-up"})
 
 
 def test_the_last_recent_row_in_the_file_stands_not_the_latest_date(spark, tmp_path):
@@ -75,21 +80,34 @@ def test_staging_replaces_a_catalog_table_of_another_shape(spark, tmp_path, outp
     assert rows_of(table, "permit_number", "project_address") == [(1, ""), (2, "1 Main St")]
 
 
-def test_staging_goes_to_the_callers_database_in_batches(spark, tmp_path):
-    # The address and credentials are made up for the test, and nothing is connected to.
-    database = Database("jdbc:mysql://db.invalid/city", {"user": "loader", "password": "made-up"})
-    data_dir = add_file(tmp_path, "permits_raw", [permit(1), permit(2)])
+@contextmanager
+def stand_in_database(copies=1):
+    """Record JDBC writes instead of connecting, and read back what was written ``copies`` times."""
+
+    def read_back(*_arguments, **_options):
+        return reduce(DataFrame.union, [write.call_args.args[0]._df] * copies)
+
     with (
         mock.patch.object(DataFrameWriter, "jdbc", autospec=True) as write,
-        mock.patch.object(DataFrameReader, "jdbc", autospec=True) as read,
+        mock.patch.object(DataFrameReader, "jdbc", read_back),
     ):
-        staging_replace(spark, data_dir, database=database)
+        yield write
+
+
+def test_staging_goes_to_the_callers_database_in_batches(spark, small_dir):
+    with stand_in_database() as write:
+        arrived = staging_replace(spark, small_dir, database=DATABASE)
     writer, url, table, mode, properties = write.call_args.args
-    assert (url, table, mode) == (database.url, STAGING_TABLE, "overwrite")
-    assert properties.items() >= {"batchsize": "5000", **database.properties}.items()
-    assert (writer._df.count(), writer._df.columns) == (2, list(STAGING_COLUMNS))
-    assert read.call_args.args[1:] == (url, table)
-    assert "made-up" not in repr(database)
+    assert (url, table, mode) == (DATABASE.url, STAGING_TABLE, "overwrite")
+    assert properties.items() >= {"batchsize": "5000", **DATABASE.properties}.items()
+    assert writer._df.columns == list(STAGING_COLUMNS)
+    assert_matches_sql(arrived, "staging_replace", small_dir)
+    assert "made-up" not in repr(DATABASE)
+
+
+def test_rows_that_reach_the_database_twice_fail_the_load(spark, small_dir):
+    with stand_in_database(copies=2), pytest.raises(RuntimeError, match="load it again"):
+        staging_replace(spark, small_dir, database=DATABASE)
 
 
 def test_only_unprotected_columns_above_the_limit_are_dropped(spark, tmp_path, output_dir):

@@ -26,13 +26,15 @@ def narrowed(spark, values, kind, target):
 
 def test_only_the_three_date_formats_are_read(spark):
     good = ["2012-01-02", " 1/2/2012 ", "01/02/2012", "2012-01-02 00:00:00"]
-    bad = ["2012-1-2", "2012-01-02 1:00", "2013-02-29", "0000-01-01", "2012-01-02Z", "now", "", None]
+    bad = ["2012-1-2", "2012-01-02 1:00", "2013-02-29", "0000-01-01", "2012-01-02Z"]
+    bad += ["now", "", None]
     parsed = apply(spark, dates.parse_timestamp, good + bad, "string")
     assert parsed == [datetime(2012, 1, 2)] * len(good) + [None] * len(bad)
 
 
 def test_periods_are_full_month_names_or_iso_dates(spark):
-    good, bad = ["May 2012", " MAY 2012 ", "2012-05-01"], ["Sep 2012", "May  2012", "5/1/2012", None]
+    good = ["May 2012", " MAY 2012 ", "2012-05-01"]
+    bad = ["Sep 2012", "May  2012", "5/1/2012", None]
     parsed = apply(spark, dates.parse_period, good + bad, "string")
     assert parsed == [datetime(2012, 5, 1)] * len(good) + [None] * len(bad)
 

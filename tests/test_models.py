@@ -16,7 +16,8 @@ COLUMNS = list(FEATURES)
 
 
 def payments(data_dir, table="card_transactions"):
-    return pd.DataFrame(read_rows(data_dir, table)).drop_duplicates("id").set_index("id").sort_index()
+    rows = pd.DataFrame(read_rows(data_dir, table))
+    return rows.drop_duplicates("id").set_index("id").sort_index()
 
 
 def usable(table):
@@ -69,7 +70,8 @@ def test_each_model_finds_held_out_fraud(spark, sample_dir, job, least_f1):
     assert labelled["class"].to_dict() == known["class"].to_dict()
     assert labelled.fraud_probability.between(0, 1).all()
     assert (labelled.prediction == (labelled.fraud_probability > 0.5)).all()
-    assert known.join(labelled.fraud_probability).groupby(COLUMNS).fraud_probability.nunique().max() == 1
+    equal_features = known.join(labelled.fraud_probability).groupby(COLUMNS)
+    assert equal_features.fraud_probability.nunique().max() == 1
     test = labelled[labelled.split == "test"]
     assert len(test) == math.ceil(len(known) / 5)
     assert f1(test["class"], test.prediction) >= least_f1
@@ -79,7 +81,24 @@ def test_logistic_regression_learns_from_training_rows_only(spark, data_dir):
     labelled = by_id(models.fraud_logistic_regression(spark, data_dir))
     known = usable(payments(data_dir))
     exact = ExactLogistic(known[labelled.split == "train"])
-    assert labelled.fraud_probability.to_numpy() == pytest.approx(exact.probability(known), abs=1e-4)
+    expected = exact.probability(known)
+    assert labelled.fraud_probability.to_numpy() == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_models_matrix_and_sweep_count_its_held_out_labels(spark, awkward_dir):
+    labelled = by_id(models.fraud_decision_tree(spark, awkward_dir)).query("split == 'test'")
+
+    def cells(flagged):
+        outcomes = list(zip(labelled["class"], flagged))
+        return [outcomes.count((label, flag)) for label in (0, 1) for flag in (0, 1)]
+
+    matrix = models.model_confusion_matrix(spark, awkward_dir, "decision_tree")
+    assert [count for _, _, count in rows_of(matrix)] == cells(labelled.prediction)
+    sweep = models.model_threshold_sweep(spark, awkward_dir, "decision_tree")
+    assert rows_of(sweep, "threshold", "tn", "fp", "fn", "tp") == [
+        (cutoff, *cells(labelled.fraud_probability >= cutoff))
+        for cutoff in sorted(set(labelled.fraud_probability))
+    ]
 
 
 def test_odds_ratios_are_those_of_the_exact_optimum(spark, data_dir):
@@ -98,7 +117,7 @@ def test_a_refit_equals_a_fit_from_scratch_and_keeps_the_old_model(spark, data_d
     for rows, ratios in ((old, moved.old_odds_ratio), (new, moved.new_odds_ratio)):
         assert ratios.to_numpy() == pytest.approx(np.exp(ExactLogistic(rows).terms), rel=1e-5)
     assert set(zip(moved.old_rows, moved.new_rows)) == {(len(old), len(new))}
-    path = f"{output_dir}/{models.LOGISTIC_MODEL_FOLDER}"
+    path = models.model_path(output_dir, "logistic_regression")
     assert len(VersionedFolder(spark, path).versions()) == 2
     newest = load_model(spark, path).stages[-1]
     assert math.exp(newest.intercept) == moved.new_odds_ratio.iloc[-1]
@@ -107,7 +126,8 @@ def test_a_refit_equals_a_fit_from_scratch_and_keeps_the_old_model(spark, data_d
 def test_without_both_classes_there_are_no_odds(spark, small_dir, tmp_path):
     honest = [row for row in read_rows(small_dir, "card_transactions") if row["class"] == 0]
     data_dir = add_file(tmp_path, "card_transactions", honest)
-    add_file(tmp_path, "card_feed", [row | {"class": 1} for row in read_rows(small_dir, "card_feed")])
+    frauds = [row | {"class": 1} for row in read_rows(small_dir, "card_feed")]
+    add_file(tmp_path, "card_feed", frauds)
     assert models.logistic_odds_ratios(spark, data_dir).isEmpty()
     moved = models.refit_with_feed(spark, data_dir).toPandas()
     assert moved.old_odds_ratio.isna().all() and moved.new_odds_ratio.notna().all()
@@ -133,14 +153,15 @@ def test_the_loaded_forest_scores_like_a_fitted_one(spark, sample_dir, output_di
     assert f1(judged["class"], judged.prediction) >= 0.6
 
     models.score_card_feed(spark, sample_dir, output_dir)
-    assert len(VersionedFolder(spark, f"{output_dir}/{models.FOREST_MODEL_FOLDER}").versions()) == 1
+    stored = VersionedFolder(spark, models.model_path(output_dir, "random_forest"))
+    assert len(stored.versions()) == 1
 
 
 def test_all_four_models_are_compared_on_one_split(spark, sample_dir):
     _, lines = run_sql("transactions_csv_ingest", sample_dir)
     size = sum(None not in line for line in lines)
     verdicts = models.compare_fraud_models(spark, sample_dir).toPandas()
-    assert list(verdicts.model) == [fit.__name__ for fit in models.MODELS]
+    assert list(verdicts.model) == list(models.MODELS)
     assert set(verdicts.test_rows) == {math.ceil(size / 5)} and verdicts.test_frauds.nunique() == 1
     assert (verdicts.eval("tn + fp + fn + tp == test_rows and tp + fn == test_frauds")).all()
     assert verdicts.fraud_f1.min() >= 0.4

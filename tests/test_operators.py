@@ -28,7 +28,8 @@ def test_headers_that_collide_and_unknown_columns_are_errors(spark):
 
 
 def test_melt_keeps_empty_cells_and_takes_any_name(spark):
-    wide = spark.createDataFrame([("a", 1, None, "n/a")], "`x.y` string, `$` int, `a``b` double, t string")
+    schema = "`x.y` string, `$` int, `a``b` double, t string"
+    wide = spark.createDataFrame([("a", 1, None, "n/a")], schema)
     long = columns.melt(wide, ["$", "a`b", "t"], keep=["x.y"], name="Date", value="Price $")
     assert rows_of(long) == [("a", 0, "$", 1.0), ("a", 1, "a`b", None), ("a", 2, "t", None)]
 
@@ -57,7 +58,7 @@ def test_numbering_has_no_gaps_across_uneven_and_empty_partitions(spark):
 
 
 def test_sorted_numbering_and_running_totals_span_partitions(spark):
-    rows = spark.range(30_000).withColumn("size", F.nullif(F.col("id") % 3, F.lit(0))).repartition(5)
+    rows = spark.range(30_000).selectExpr("id", "nullif(id % 3, 0) AS size").repartition(5)
     numbered = number_sorted(rows, "n", [F.desc("id")])
     assert numbered.rdd.getNumPartitions() > 1 and numbered.where("n + id != 30000").isEmpty()
     totals = rows_of(running_totals(rows, ["id"], ["size"]), "id", "running_size", "total_size")
@@ -143,7 +144,8 @@ def test_correlation_stays_accurate_far_from_zero_and_across_chunks(spark, monke
 
 
 def test_scaling_uses_the_population_deviation(spark):
-    training = spark.createDataFrame([(1.0, 5.0, None), (3.0, 5.0, None)], "a double, b double, c double")
+    schema = "a double, b double, c double"
+    training = spark.createDataFrame([(1.0, 5.0, None), (3.0, 5.0, None)], schema)
     scales = fit_scales(training, [*"abc"])
     assert rows_of(standardize(training, scales)) == [(-1.0, 0.0, None), (1.0, 0.0, None)]
     later = spark.createDataFrame([(math.inf, 7.0, 1.0)], training.schema)
@@ -160,3 +162,18 @@ def test_scores_are_for_the_positive_class(spark):
     assert scores(F.lit(False)) == (3, 0, 2, 0, 0.0, 0.0, 0.0)
     cells = confusion_cells(rows, rows.label, rows.guess)
     assert rows_of(cells) == [(0, 0, 3), (0, 1, 0), (1, 0, 1), (1, 1, 1)]
+
+
+@pytest.mark.parametrize(
+    "profile",
+    [
+        profiling.column_summary,
+        profiling.rank_missing,
+        profiling.uniqueness,
+        profiling.describe,
+        profiling.describe_approximately,
+    ],
+)
+def test_an_empty_table_still_has_a_profile_of_each_column(spark, profile):
+    nothing = spark.createDataFrame([], "a int, b double")
+    assert rows_of(profile(nothing), "column_name") == [("a",), ("b",)]

@@ -1,8 +1,10 @@
+import os
 from datetime import datetime
 
 import pytest
 
 from lotledger.plans.permits import workbooks
+from lotledger.plans.permits.cleaning import clean_permits
 from lotledger.plans.permits.export import CENSUS_CODES, EXPORT_COLUMNS, STAGING_TABLE
 from lotledger.sources.stored import StoredTable
 from lotledger.sources.workbook_writer import read_workbooks
@@ -39,7 +41,9 @@ def test_scan_agrees_with_a_slow_reader(spark, sample_dir, sheets):
             return "boolean", str(value).lower(), None, None
         if isinstance(value, str):
             return "text", value, None, None
-        return ("number", None, value, None) if isinstance(value, float) else ("date", None, None, value)
+        if isinstance(value, float):
+            return "number", None, value, None
+        return "date", None, None, value
 
     expected = [
         (file_id, row, column, header.get(column), *described(value))
@@ -58,7 +62,8 @@ def test_dated_scan_agrees_with_a_slow_reader(spark, sample_dir, sheets, output_
             number, *dates = (cells.get(leftmost.get(name)) for name in workbooks.DATED_HEADERS)
             parsed = (as_date(d, "%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%m/%d/%Y") for d in dates)
             expected.append((file_id, row, number and int(number), *parsed))
-    assert_same_rows(workbooks.workbook_scan_dates(spark, sample_dir, output_dir).collect(), expected)
+    scanned = workbooks.workbook_scan_dates(spark, sample_dir, output_dir)
+    assert_same_rows(scanned.collect(), expected)
     unreadable = StoredTable(spark, f"{output_dir}/unreadable_workbooks").read().count()
     assert unreadable == len(read_rows(sample_dir, "permit_workbooks")) - len(sheets)
 
@@ -121,6 +126,19 @@ def test_staging_takes_the_last_row_and_refuses_bad_headers(spark, tmp_path, out
     assert rows_of(exported) == rows_of(stored) == rows_of(staged)
 
 
+def test_a_folder_of_workbooks_becomes_an_export_that_other_jobs_read(
+    spark, sample_dir, tmp_path, output_dir
+):
+    (tmp_path / "permit_workbooks").mkdir()
+    for file in read_rows(sample_dir, "permit_workbooks"):
+        path = tmp_path / "permit_workbooks" / f"{file['file_id']}.xlsx"
+        path.write_bytes(file["content"])
+        os.utime(path, (file["file_id"], file["file_id"]))
+    workbooks.permit_workbooks_to_export(spark, str(tmp_path), output_dir)
+    direct = workbooks.permit_workbooks_to_staging(spark, sample_dir)
+    assert rows_of(clean_permits(spark, output_dir)) == rows_of(direct)
+
+
 def test_header_audit_renames_and_finds_collisions(spark, tmp_path):
     headers = [f" {CONDO_HEADER} ", "Issued Date", 5, None, "PERMIT/issued date", "Zoning Class"]
     files = uploads(workbook(headers), workbook(["Zoning Class"]), b"made-up junk")

@@ -2,7 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
-from lotledger.plans.prices.merging import PriceSeries, price_series_upsert
+from lotledger.plans.prices.merging import PriceSeries, price_revisions, price_series_upsert
 from lotledger.plans.prices.series import price_workbooks_to_long
 from lotledger.sources.stored import KeyedTable, StoredTable
 from lotledger.sources.workbook_writer import read_workbooks
@@ -31,24 +31,40 @@ def test_long_series_agrees_with_a_slow_reader(spark, sample_dir, slow_series, o
     assert rows_of(exported) == slow_series
 
 
-@pytest.mark.parametrize("loads", [1, 3])
-def test_merged_series_agrees_with_a_slow_merge(spark, sample_dir, slow_series, loads):
-    latest = {}
+@pytest.fixture(scope="module")
+def histories(slow_series):
+    """Each region and month with its ``(price, file id)`` observations in order."""
+    found = {}
     for file_id, _, _, region, day, price, _ in slow_series:
         if (region or "").strip(" ") and day and price is not None:
             key = region.strip(" ").lower(), day.date().replace(day=1)
-            latest[key] = price, file_id, latest.get(key, [0])[-1] + 1
-    merged = price_series_upsert(spark, sample_dir, loads=loads)
-    assert_same_rows(merged.collect(), [(*key, *values) for key, values in latest.items()])
+            found.setdefault(key, []).append((price, file_id))
+    return found
+
+
+@pytest.mark.parametrize("loads", [1, 3])
+def test_merged_series_agrees_with_a_slow_merge(spark, sample_dir, histories, loads):
+    expected = [(*key, *seen[-1], len(seen)) for key, seen in histories.items()]
+    assert_same_rows(price_series_upsert(spark, sample_dir, loads=loads).collect(), expected)
+
+
+def test_revisions_are_the_months_with_several_prices(spark, sample_dir, histories):
+    prices = {key: [price for price, _ in seen] for key, seen in histories.items()}
+    expected = [(*key, len(p), p[0], p[-1], max(p) - min(p)) for key, p in prices.items()]
+    revisions = price_revisions(spark, sample_dir).collect()
+    assert revisions
+    assert_same_rows(revisions, [row for row in expected if row[-1]])
 
 
 def test_odd_headers_and_cells_keep_their_rows(spark, tmp_path, output_dir):
-    header = [" MARCH 2020 ", "Region", None, datetime(2021, 1, 15, 6), "Mar 2020", 2020, "2020-02-30"]
+    header = [" MARCH 2020 ", "Region", None, datetime(2021, 1, 15, 6)]
+    header += ["Mar 2020", 2020, "2020-02-30"]
     files = uploads(
         workbook(header, [1, " A", 2, "$415K", 4], [], [None, None, 5]),
         workbook(["region", "2020-01-01"], ["B", 1]),
     )
-    series = price_workbooks_to_long(spark, add_file(tmp_path, "price_workbooks", files), output_dir)
+    data_dir = add_file(tmp_path, "price_workbooks", files)
+    series = price_workbooks_to_long(spark, data_dir, output_dir)
     assert rows_of(series.where("sheet_row = 2")) == [
         (1, 2, 1, " A", datetime(2020, 3, 1), 1.0, 2020),
         (1, 2, 4, " A", datetime(2021, 1, 15, 6), None, 2021),

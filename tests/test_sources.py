@@ -109,7 +109,8 @@ def test_a_large_file_among_many_is_parsed_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(csv_files, "has_few_files", lambda files: False)
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
     contents = [(1, b"n\r\n1\r\n\r\n2"), (2, b"n\n" + b"7\n" * 500)]
-    lines = csv_files.numbered_lines(spark.createDataFrame(contents, "file_id long, content binary"))
+    files = spark.createDataFrame(contents, "file_id long, content binary")
+    lines = csv_files.numbered_lines(files)
     assert rows_of(lines) == [(1, 2, "1"), (1, 4, "2"), *((2, n, "7") for n in range(2, 502))]
     tasks = lines.select("file_id", F.spark_partition_id()).distinct().where("file_id = 2")
     assert tasks.count() == spark.sparkContext.defaultParallelism

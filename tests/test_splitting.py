@@ -40,7 +40,8 @@ def test_quotas_add_up_and_stay_proportional(sizes):
 def test_the_split_equals_ranking_each_class_by_its_draws(spark, monkeypatch, finalists):
     monkeypatch.setattr(splitting, "FINALISTS", finalists)
     rows = labelled(spark, 20_000)
-    by_draw = Window.partitionBy("label").orderBy(F.shiftrightunsigned(F.xxhash64(F.lit(42), "id"), 4))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(42), "id"), 4)
+    by_draw = Window.partitionBy("label").orderBy(draw)
     ranked = rows.withColumn("split", F.when(F.ntile(5).over(by_draw) == 1, "test"))
     assert held_out(split_by_class(rows, "label", ["id"])) == held_out(ranked)
 

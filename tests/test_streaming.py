@@ -81,12 +81,15 @@ def test_an_incomplete_update_removes_the_fact_and_a_late_one_does_not_restore_i
 
 def test_a_month_that_its_last_permit_leaves_has_no_row(spark, tmp_path, output_dir):
     for update_id, issued in [(1, "2022-01-05"), (3, "2022-03-05"), (2, "2022-02-05"), (4, "tbd")]:
-        data_dir = add_file(tmp_path, "permit_updates", [update(update_id, None, issued_date=issued)])
+        revision = update(update_id, None, issued_date=issued)
+        data_dir = add_file(tmp_path, "permit_updates", [revision])
         counts = permits.stream_monthly_permit_counts(spark, data_dir, output_dir)
     assert rows_of(counts) == [("2022-03", 1, 2)]
 
 
-@pytest.mark.parametrize("job", [payments.stream_daily_fraud_metrics, payments.stream_target_correlation])
+@pytest.mark.parametrize(
+    "job", [payments.stream_daily_fraud_metrics, payments.stream_target_correlation]
+)
 @pytest.mark.parametrize("figures_written", [False, True])
 def test_payment_figures_match_the_batch_answer(spark, awkward_dir, tmp_path, job, figures_written):
     stop = stopping(payments, "record_payments") if figures_written else stopping_before("figures")
@@ -110,7 +113,7 @@ def test_each_workbook_lands_exactly_once(spark, sample_dir, tmp_path, stop_at):
     for file in files:
         sheet = read_slowly(file["content"])
         header = (sheet or {}).pop(1, {})
-        columns = [n for n, title in header.items() if title.strip().lower() == "new units permitted"]
+        columns = [n for n, text in header.items() if text.strip().lower() == "new units permitted"]
         units = [cells.get(min(columns, default=0)) for cells in (sheet or {}).values()]
         total = sum(value for value in units if isinstance(value, float))
         status = "unreadable" if sheet is None else "loaded"

@@ -153,7 +153,8 @@ def test_a_refresh_resumes_after_each_stop_and_redoes_nothing(spark, small_dir,
     tables = [marker.parents[1] for marker in published(output_dir)]
     assert len(tables) == len(set(tables)) == 10
     for name in STAR_REPORTS:
-        assert_matches_sql(StoredTable(spark, f"{output_dir}/reports/{name}").read(), name, small_dir)
+        report = StoredTable(spark, f"{output_dir}/reports/{name}").read()
+        assert_matches_sql(report, name, small_dir)
 
 
 def test_a_refresh_takes_a_changed_export_from_the_start(spark, tmp_path, output_dir):
@@ -212,6 +213,7 @@ def test_appended_facts_get_keys_and_dates_and_displace_nothing(spark, tmp_path,
 
     path = VersionedFolder(spark, f"{output_dir}/{warehouse.WORKING_STAR_FOLDER}").latest()
     star = warehouse.read_star(spark, path)
-    assert rows_of(star[FACTS], "permit_number", "new_units_permitted") == [(1, 2), (2, 20), (3, 40)]
+    units = rows_of(star[FACTS], "permit_number", "new_units_permitted")
+    assert units == [(1, 2), (2, 20), (3, 40)]
     assert rows_of(star[DATES], F.year("issued_date")) == [(2023,)] * 3
     assert star[LOCATION].count() == 2 and key_violation_counts(star).isEmpty()

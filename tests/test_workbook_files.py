@@ -30,7 +30,8 @@ def scan(spark, *contents, only=None):
 
 def test_every_way_of_storing_a_cell_is_read(spark):
     strings = """<si><t>Name</t></si><si><t/></si>
-        <si><r><rPr/><t xml:space="preserve"> two </t></r><r><t>runs</t></r><rPh><t>x</t></rPh></si>"""
+        <si><r><rPr/><t xml:space="preserve"> two </t></r><r><t>runs</t></r>
+        <rPh><t>x</t></rPh></si>"""
     content = workbook_from_xml(
         """<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1"><v>7</v></c></row>
         <row r="3"><c r="A3" t="s"><v>2</v></c><c r="B3" t="b"><v>0</v></c>
@@ -89,7 +90,9 @@ def test_damaged_files_give_no_rows_even_if_the_damage_comes_last(spark):
 def test_columns_are_found_by_header_in_any_layout(spark, only):
     blocks = scan(
         spark,
-        workbook(["other", "n", "n", "when"], ["x", 1, 9, " 1/2/2020"], ["y"], [None, 2.5, 9, 44000]),
+        workbook(
+            ["other", "n", "n", "when"], ["x", 1, 9, " 1/2/2020"], ["y"], [None, 2.5, 9, 44000]
+        ),
         workbook(["when"], [datetime(2021, 3, 4, 5, 6, 7)], [], ["2021-02-30"]),
         workbook(["n"]),
         only=only,
@@ -106,7 +109,7 @@ def test_columns_are_found_by_header_in_any_layout(spark, only):
 
 def test_export_reads_back_without_loss(spark, output_dir):
     columns = {
-        "`a <b> & c.d` string": [text for text in TEXTS if text] + ["_x005F_", "￿\x00", "a_x"],
+        "`a <b> & c.d` string": [text for text in TEXTS if text] + ["_x005F_", "\uffff\x00", "a_x"],
         "`Price $` double": [0.1, -0.0, 1e-300, 1e300, math.inf, -math.inf, 530330001001000.0],
         "n long": [0, -5, 2**53 + 1, -(2**63)],
         "exact decimal(10,7)": [Decimal("-122.1234567")],
