@@ -95,7 +95,7 @@ class Trainer:
     def decision_tree(self, max_bins: int = 64) -> PipelineModel:
         """One standardized, class-balanced Gini tree, as deep as MLlib allows."""
         estimator = DecisionTreeClassifier(
-            maxDepth=30, maxBins=max_bins, seed=self.seed, **_COLUMNS
+            impurity="gini", maxDepth=30, maxBins=max_bins, seed=self.seed, **_COLUMNS
         )
         rows = self._arranged(MIN_TASK_ROWS)
         return self._fit(estimator, rows, balanced_weights(self.sizes), scaled=True)

@@ -74,5 +74,5 @@ def name_columns(
     values in ``empty``.
     """
     schema = "column_index int, column_name string"
-    names = small_table(summary.sparkSession, enumerate(columns), schema).coalesce(1)
+    names = small_table(summary.sparkSession, enumerate(columns), schema)
     return names.join(summary, "column_index", "left").drop("column_index").fillna(dict(empty))

@@ -42,6 +42,7 @@ def missing_counts(rows: DataFrame) -> DataFrame:
 
 def rank_missing(rows: DataFrame) -> DataFrame:
     """The columns from most to fewest missing values. Ties share a rank."""
+    # The window sees one row per column.
     ranked = missing_counts(rows).select(
         "column_name",
         "missing_count",
@@ -151,6 +152,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     candidates = values.freqItems([column], min_share / 2).first()[0]
     candidate = F.when(F.col(column).isin(candidates), F.col(column)).alias(column)
     counted = values.groupBy(candidate).agg(F.count("*").alias("row_count"))
+    # The window sees one row per candidate, and one for all other values together.
     totalled = counted.withColumn("total_rows", F.sum("row_count").over(Window.partitionBy()))
     return totalled.dropna().where(F.col("row_count") / F.col("total_rows") >= min_share)
 

@@ -67,4 +67,4 @@ def transactions_csv_ingest(
 @job
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the uploads' column types from all their lines, and show the evidence."""
-    return infer_types(read_table(spark, data_dir, FILES_TABLE))
+    return infer_types(read_table(spark, data_dir, FILES_TABLE), width=len(CSV_COLUMNS))

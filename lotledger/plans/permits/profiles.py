@@ -83,6 +83,7 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first and last rows of the export in file order."""
     export = read_export(spark, data_dir).select(*PREVIEW_COLUMNS)
+    # Numbered after the limit, so the window sees only the picked rows.
     position = F.row_number().over(Window.orderBy("objectid")).alias("position")
     first, last = (
         pick(export, ["objectid"], count).select(F.lit(side).alias("side"), position, "*")
@@ -128,7 +129,8 @@ def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     year = F.year(parse_timestamp("issued_date")).cast("string").alias("year")
     yearly = records.groupBy(year).agg(F.count("*").alias("row_count"), *sketches)
     counted_twice = yearly.withColumn("period", F.explode(F.array("year", F.lit("all"))))
-    periods = counted_twice.groupBy("period")
+    even_if_empty = small_table(spark, [("all", 0)], "period string, row_count bigint")
+    periods = counted_twice.unionByName(even_if_empty, allowMissingColumns=True).groupBy("period")
     return periods.agg(
         F.sum("row_count").alias("row_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in SIZED_KEYS),

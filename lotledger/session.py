@@ -48,7 +48,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     if not records:
         return empty_table(spark, struct)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lotledger.functions.text import quoted
+from lotledger.sources.folders import make_folder, qualified
 from lotledger.sources.stored import StoredTable
 
 INSERT_BATCH_ROWS = 5000
@@ -27,7 +28,7 @@ class Database:
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create a catalog namespace, unless it exists."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} LOCATION {_text(location)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} {_at(spark, location)}")
 
 
 def declare_table(
@@ -39,8 +40,9 @@ def declare_table(
     them there.
     """
     listed = ", ".join(f"{quoted(n)} {kind.simpleString()}" for n, kind in columns.items())
+    make_folder(spark, location)
     spark.sql(f"DROP TABLE IF EXISTS {_name(name)}")
-    spark.sql(f"CREATE TABLE {_name(name)} ({listed}) USING parquet LOCATION {_text(location)}")
+    spark.sql(f"CREATE TABLE {_name(name)} ({listed}) USING parquet {_at(spark, location)}")
 
 
 def replace_named_table(
@@ -78,5 +80,7 @@ def _name(dotted: str) -> str:
     return ".".join(quoted(part) for part in dotted.split("."))
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _at(spark: SparkSession, path: str) -> str:
+    """A LOCATION clause. The catalog would resolve a relative path against its own folder."""
+    escaped = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

@@ -16,6 +16,7 @@ from lotledger.operators.partitions import core_count, has_few_files
 from lotledger.session import small_table
 
 OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
+FIELD_KINDS = ["empty", "integer", "decimal", "text"]
 
 # The lines of a larger file are dealt out to all cores, rather than parsed where the file was read.
 LARGE_FILE_BYTES = 16 * 2**20
@@ -101,39 +102,50 @@ def first_header(files: DataFrame) -> list[str]:
     return []
 
 
-def infer_types(files: DataFrame) -> DataFrame:
+def infer_types(files: DataFrame, width: int | None = None) -> DataFrame:
     """Each column's type as all lines suggest it, with the counts of field kinds behind that.
 
-    Lines of the wrong length and repeated headers are left out. A column is ``string`` if it has
-    any text or only empty fields, else ``double`` if it has any decimal, else ``bigint``.
+    Repeated headers are left out, as are lines without ``width`` fields, by default the header's.
+    A column is ``string`` if it has any text or only empty fields, else ``double`` if it has any
+    decimal, else ``bigint``.
     """
-    names = first_header(files)
+    names = dict(enumerate(first_header(files)))
+    width = width or len(names)
     split_once = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
-    split = numbered_lines(files).select(split_once)
-    records = split.where((F.size("fields") == len(names)) & ~F.get("fields", 0).isin(names[:1]))
-    field = F.col("field")
-    kind = (
-        F.when(field == "", "empty")
-        .when(~field.rlike(rf"^{NUMBER}\z"), "text")
-        .when(field.contains(".") | ~field.rlike(rf"^{INTEGER}\z"), "decimal")
-        .when(field.try_cast("bigint").isNull(), "decimal")
-        .otherwise("integer")
+    is_record = (F.size("fields") == width) & ~F.get("fields", 0).eqNullSafe(names.get(0))
+    counts = (
+        numbered_lines(files)
+        .select(split_once)
+        .where(is_record)
+        .select(F.posexplode("fields").alias("index", "field"))
+        .withColumn("kind", _field_kind(F.col("field")))
+        .groupBy("index")
+        .pivot("kind", FIELD_KINDS)
+        .count()
     )
-    fields = records.select(F.posexplode("fields").alias("index", "field"))
-    kinds = ["empty", "integer", "decimal", "text"]
-    counts = fields.withColumn("kind", kind).groupBy("index").pivot("kind", kinds).count()
-    header = small_table(files.sparkSession, enumerate(names), "index int, column_name string")
+    positions = [(index, names.get(index)) for index in range(width)]
+    header = small_table(files.sparkSession, positions, "index int, column_name string")
     inferred = (
         F.when((F.col("text") > 0) | (F.col("integer") + F.col("decimal") == 0), "string")
         .when(F.col("decimal") > 0, "double")
         .otherwise("bigint")
     )
-    evidence = header.join(counts, "index", "left").fillna(0, kinds)
+    evidence = header.join(counts, "index", "left").fillna(0, FIELD_KINDS)
     return evidence.select(
         (F.col("index") + 1).alias("position"),
         "column_name",
         inferred.alias("inferred_type"),
-        *(F.col(name).alias(f"{name}_count") for name in kinds),
+        *(F.col(kind).alias(f"{kind}_count") for kind in FIELD_KINDS),
+    )
+
+
+def _field_kind(field: Column) -> Column:
+    return (
+        F.when(field == "", "empty")
+        .when(~field.rlike(rf"^{NUMBER}\z"), "text")
+        .when(field.contains(".") | ~field.rlike(rf"^{INTEGER}\z"), "decimal")
+        .when(field.try_cast("bigint").isNull(), "decimal")
+        .otherwise("integer")
     )
 
 

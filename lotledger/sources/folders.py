@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder."""
     if output_dir:
-        return output_dir.rstrip("/")
+        return qualified(spark, output_dir)
     return f"{shared_folder(spark)}/lotledger-output-{uuid.uuid4().hex}"
 
 
@@ -52,6 +52,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, so that it means the same place to everyone."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def find(spark: SparkSession, pattern: str, min_bytes: int = 0) -> list[str]:
     """The files and folders that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
@@ -74,4 +86,4 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -1,3 +1,4 @@
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -66,6 +67,12 @@ def test_a_failed_check_leaves_the_earlier_warehouse_in_place(
     assert spark.table("kept.fact_permits").count() == 1
 
 
+def test_the_catalog_finds_a_warehouse_under_a_relative_path_with_odd_characters(spark, tmp_path):
+    relative = os.path.relpath(tmp_path / "the city's output")
+    warehouse.build_warehouse(spark, export_dir(tmp_path, permit(1)), relative, namespace="near")
+    assert spark.table("near.fact_permits").count() == 1
+
+
 def test_null_zones_and_long_dwelling_text_do_not_withhold_the_warehouse(spark, tmp_path):
     data_dir = export_dir(
         tmp_path,
