@@ -15,6 +15,7 @@ from lotledger.functions.text import quoted
 from lotledger.operators.columns import melt, name_columns
 from lotledger.operators.partitions import spread
 from lotledger.operators.quantiles import summarize_exactly
+from lotledger.session import small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -52,6 +53,18 @@ def rank_missing(rows: DataFrame) -> DataFrame:
     return ranked.orderBy("missing_rank", "column_name")
 
 
+def dense_columns(rows: DataFrame, max_missing: int, protect: Sequence[str] = ()) -> DataFrame:
+    """:func:`missing_counts` of the columns that are protected or miss few enough values.
+
+    ``position`` counts these columns only. The result is computed at once and kept.
+    """
+    counts = missing_counts(rows)
+    wanted = (F.col("missing_count") <= max_missing) | F.col("column_name").isin(*protect)
+    kept = sorted(counts.where(wanted).collect())
+    renumbered = [(position, *column[1:]) for position, column in enumerate(kept, 1)]
+    return small_table(rows.sparkSession, renumbered, counts.schema.toDDL())
+
+
 def uniqueness(rows: DataFrame) -> DataFrame:
     """How far each column is from being a key. Missing is a value, so it too can repeat."""
     # One slot per type lets all columns share a shuffle without turning numbers into text.

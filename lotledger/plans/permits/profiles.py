@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import parse_timestamp
-from lotledger.functions.text import case_blind
+from lotledger.functions.text import case_blind, quoted
 from lotledger.operators import profiling
-from lotledger.operators.columns import drop_columns
 from lotledger.operators.ranking import head, tail
 from lotledger.plans import job
 from lotledger.plans.fraud.transactions import TRANSACTIONS_TABLE
@@ -102,16 +101,10 @@ def drop_sparse_columns(
 ) -> DataFrame:
     """Store the export without its columns that miss over ``max_missing`` values; list the rest."""
     export = read_export(spark, data_dir)
-    columns = profiling.missing_counts(export).collect()
-    sparse = {c.column_name for c in columns if c.missing_count > max_missing} - set(protect)
-    dense = drop_columns(export, sorted(sparse))
+    columns = profiling.dense_columns(export, max_missing, protect)
+    dense = export.select([quoted(column.column_name) for column in columns.collect()])
     replace_table(dense, f"{output_folder(spark, output_dir)}/permits_dense")
-    kept = (column for column in sorted(columns) if column.column_name not in sparse)
-    return small_table(
-        spark,
-        [(position, *column[1:]) for position, column in enumerate(kept, 1)],
-        "position int, column_name string, missing_count bigint, row_count bigint",
-    )
+    return columns
 
 
 @job

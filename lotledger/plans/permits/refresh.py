@@ -5,6 +5,7 @@ output already labelled so skips that stage. Thus a stopped run resumes where it
 new export is processed in full.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -30,6 +31,8 @@ STAR_REPORTS = {
     "demolitions_by_zoning": reports.demolition_totals,
 }
 
+log = logging.getLogger(__name__)
+
 
 def control_totals(**stages: DataFrame) -> DataFrame:
     """The rows and the units at each stage, for reconciling one stage with the next."""
@@ -60,7 +63,9 @@ def permit_refresh_run(
 
     def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         table = StoredTable(spark, f"{folder}/{name}")
-        if not table.is_at(label):
+        if table.is_at(label):
+            log.info("%s is already up to date with this export", name)
+        else:
             table.replace(compute(), label)
         return table.read()
 

@@ -1,8 +1,8 @@
 """Housing reports over the star schema. Text is compared and shown lower-cased.
 
-Each report is a function of a star, so it runs as well on the published warehouse (see
-``warehouse.open_warehouse``). The jobs build just the tables that their report reads from the
-export, so they answer even when a failed check withholds the warehouse.
+Each report is a function of a star. With ``published``, a job reads the warehouse that was
+published in its data folder. Otherwise it builds just the tables that it needs from the export,
+and so answers even when a failed check would withhold the warehouse.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import in_years, year_month
+from lotledger.operators.constraints import TableSpec
 from lotledger.operators.numbering import number_sorted
 from lotledger.operators.ranking import top_per_group
 from lotledger.plans import job
@@ -28,6 +29,7 @@ from lotledger.plans.permits.star import (
     owners,
     with_labels,
 )
+from lotledger.plans.permits.warehouse import open_warehouse
 from lotledger.sources.folders import checkpoint, output_folder
 from lotledger.sources.stored import replace_table
 from lotledger.sources.workbook_writer import write_workbooks
@@ -125,35 +127,38 @@ def flatten_star(star: Star) -> DataFrame:
 
 
 @job
-def top_neighborhoods(spark: SparkSession, data_dir: str, top: int = TOP_RANKS) -> DataFrame:
+def top_neighborhoods(
+    spark: SparkSession, data_dir: str, published: bool = False, top: int = TOP_RANKS
+) -> DataFrame:
     """Report where each type of home is being added most."""
-    star = build_star(staged_permits(spark, data_dir), [LOCATION, DWELLING_UNIT], dates=False)
-    return rank_neighborhoods(star, top)
+    return rank_neighborhoods(_star(spark, data_dir, published, [LOCATION, DWELLING_UNIT]), top)
 
 
 @job
 def commercial_development(
     spark: SparkSession,
     data_dir: str,
+    published: bool = False,
     pattern: str = COMMERCIAL_CLASS,
     years: tuple[int, int] = COMMERCIAL_YEARS,
 ) -> DataFrame:
     """Report which neighborhoods have lately built the most in commercial zones."""
-    star = build_star(staged_permits(spark, data_dir), [LOCATION, ZONING])
+    star = _star(spark, data_dir, published, [LOCATION, ZONING, DATES])
     return development_in_zoning(star, pattern, years)
 
 
 @job
-def units_by_zoning_dwelling(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_by_zoning_dwelling(
+    spark: SparkSession, data_dir: str, published: bool = False
+) -> DataFrame:
     """Report how new homes spread over zoning classes and dwelling types."""
-    star = build_star(staged_permits(spark, data_dir), [ZONING, DWELLING_UNIT], dates=False)
-    return unit_distribution(star)
+    return unit_distribution(_star(spark, data_dir, published, [ZONING, DWELLING_UNIT]))
 
 
 @job
-def demolitions_by_zoning(spark: SparkSession, data_dir: str) -> DataFrame:
+def demolitions_by_zoning(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Report which zoning classes lose the most homes, beside the homes that they gain."""
-    return demolition_totals(build_star(staged_permits(spark, data_dir), [ZONING], dates=False))
+    return demolition_totals(_star(spark, data_dir, published, [ZONING]))
 
 
 @job
@@ -171,9 +176,17 @@ def monthly_permit_counts(
 
 @job
 def permit_star_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, published: bool = False
 ) -> DataFrame:
     """Store the star as one flat table for dashboards, newest permits first."""
-    extract = flatten_star(build_star(staged_permits(spark, data_dir)))
+    extract = flatten_star(_star(spark, data_dir, published, FACTS.parents))
     replace_table(extract, f"{output_folder(spark, output_dir)}/permit_star_extract")
     return extract
+
+
+def _star(
+    spark: SparkSession, data_dir: str, published: bool, parents: Sequence[TableSpec]
+) -> Star:
+    if published:
+        return open_warehouse(spark, data_dir)
+    return build_star(staged_permits(spark, data_dir), parents)

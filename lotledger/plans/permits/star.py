@@ -161,14 +161,13 @@ def fact_rows(staged: DataFrame, star: Star) -> DataFrame:
     return keyed.select([name for name in FACTS.columns if name in present])
 
 
-def build_star(
-    staged: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS, dates: bool = True
-) -> Star:
-    """An unchecked star in scratch space, with only the tables that a question needs.
+def build_star(staged: DataFrame, parents: Sequence[TableSpec] = FACTS.parents) -> Star:
+    """An unchecked star in scratch space: the facts, and only the parents that a question needs.
 
     The dimensions are shrunken. Neither that nor leaving one out changes which permits are facts,
     or the labels that they get.
     """
+    dimensions, dates = [each for each in DIMENSIONS if each in parents], DATES in parents
     shrunken = [dimension.shrunken() for dimension in dimensions]
     frozen = freeze_staging(staged, shrunken, dates)
 

@@ -40,9 +40,9 @@ def test_the_published_warehouse_is_typed_and_answers_the_reports(spark, sample_
     )
     types = dict(rows_of(spark.sql("DESCRIBE city.location_dim"), "col_name", "data_type"))
     assert (types["project_address"], types["longitude"]) == ("varchar(255)", "decimal(10,7)")
-    star = warehouse.open_warehouse(spark, output_dir)
-    for name, report in STAR_REPORTS.items():
-        assert_matches_sql(report(star), name, sample_dir)
+    for name in (*STAR_REPORTS, "permit_star_extract"):
+        report = getattr(reports, name)(spark, output_dir, published=True)
+        assert_matches_sql(report, name, sample_dir)
 
 
 @pytest.mark.parametrize(
