@@ -88,7 +88,7 @@ class Trainer:
             tol=1e-10,
             **_COLUMNS,
         )
-        # A sum over rows doesn't care for their order, so a large table is used where it lies.
+        # This fit doesn't depend on row order, so rows that fill the cores already stay put.
         rows = self._arranged(10 * MIN_TASK_ROWS) if has_few_files(self.training) else self.training
         return self._fit(estimator, rows, balanced_weights(self.sizes), scaled=True)
 

@@ -99,7 +99,8 @@ def permit_workbooks_to_export(
 ) -> DataFrame:
     """Store the uploaded workbooks as a raw export table, which every other permit job can read.
 
-    Each file numbers its own rows, so ``objectid`` is replaced by one that follows upload order.
+    Each file numbers its own rows, so ``objectid`` is replaced by one made of the file id and the
+    sheet row. It follows upload order, and stays the same when other files come or go.
     """
     folder = output_folder(spark, output_dir)
     files = read_table(spark, data_dir, WORKBOOKS_TABLE)
