@@ -30,7 +30,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, store its result under the output folder, and show its first rows."""
+    """Run one job, and show the first rows of its result."""
     jobs = find_jobs()
     parser = _parser(jobs)
     given = parser.parse_args(arguments)
@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     signature = inspect.signature(job)
 
     options = dict(given.set)
-    if "output_dir" in signature.parameters:
+    if given.output:
         options["output_dir"] = given.output
     if given.jdbc_url:
         found = {key: os.environ.get(name) for key, name in CREDENTIAL_VARIABLES.items()}
@@ -48,8 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{given.job} has no option {', '.join(unknown)}")
 
     result = job(build_session(given.master), given.data, **options)
-    if given.output:
-        result = replace_table(result, f"{given.output}/results/{given.job}")
+    if given.result:
+        result = replace_table(result, given.result)
     result.show(given.show, truncate=40)
 
 
@@ -64,7 +64,8 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     )
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, help="folder with the input tables")
-    parser.add_argument("--output", help="folder for the job's tables and its result")
+    parser.add_argument("--output", help="folder for the tables of a job that writes any")
+    parser.add_argument("--result", help="path of a table to store the returned rows in")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--jdbc-url", help="SQL database to load, for staging_replace")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")

@@ -35,6 +35,15 @@ def plain_digits(code: Column) -> Column:
     return code.try_cast("decimal(38,0)").cast("string")
 
 
+def respell_code(text: Column) -> Column:
+    """A code that was printed as a double, like ``4005.0`` or ``9.9E14``, in plain digits.
+
+    Other text stays as it is, leading zeros included.
+    """
+    printed_double = text.rlike(r"^[1-9](?:\d*\.0+|(?:\.\d+)?[eE]\+?\d+)\z")
+    return F.when(printed_double, plain_digits(text)).otherwise(text)
+
+
 def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array that stays one node in the plan, however many values it has."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -3,10 +3,10 @@
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.numbers import literal_array
+from lotledger.functions.numbers import literal_array, whole_number
 from lotledger.functions.text import header_name, quoted
 from lotledger.session import small_table
 
@@ -29,13 +29,21 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast those columns that have another type than ``types`` gives them, as inferred ones may."""
-    casts = {
-        name: F.col(quoted(name)).cast(types[name])
-        for name, kind in rows.dtypes
-        if types.get(name, kind) != kind
-    }
-    return rows.withColumns(casts) if casts else rows
+    """Give columns the types that they should have, as those read from CSV may not.
+
+    A value that isn't of its type, such as 2.7 for an integer, fails the job.
+    """
+
+    def exactly(name: str, kind: str) -> Column:
+        value = F.col(quoted(name))
+        cast = value.try_cast(kind)
+        if kind.endswith("int"):
+            cast = whole_number(value.try_cast("decimal(38,18)"), kind)
+        refusal = F.raise_error(F.concat(F.lit(f"{name} must be of type {kind}, not "), value))
+        return F.when(value.isNotNull(), F.coalesce(cast, refusal))
+
+    wrong = [name for name, kind in rows.dtypes if types.get(name, kind) != kind]
+    return rows.withColumns({name: exactly(name, types[name]) for name in wrong}) if wrong else rows
 
 
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

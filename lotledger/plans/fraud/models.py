@@ -204,8 +204,8 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_with_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit the logistic model with the feed's confirmed payments, and show how effects moved.
 
-    Both models are stored, the refitted one as the newer version. Where the rows lack a class
-    there is no model, and its odds ratios are null.
+    The refitted model is stored as a new version, after the old one if nothing was stored yet.
+    Where the rows lack a class there is no model, and its odds ratios are null.
     """
     known = usable_transactions(spark, data_dir).select(ID, *FEATURES, LABEL)
     confirmed = usable_rows(read_feed(spark, data_dir), FEATURES, LABEL).select(known.columns)
@@ -218,7 +218,8 @@ def refit_with_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
     fits = concurrently(spark, partial(fit, known), partial(fit, known.union(confirmed)))
     models, sizes = zip(*fits)
     folder = model_path(output_folder(spark, output_dir), "logistic_regression")
-    for model in filter(None, models):
+    unstored = models[1:] if has_model(spark, folder) else models
+    for model in filter(None, unstored):
         save_model(spark, model, folder)
     old, new = (odds_ratios(model, FEATURES) if model else {} for model in models)
     return small_table(

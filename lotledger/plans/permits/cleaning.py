@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import in_years, parse_timestamp
-from lotledger.functions.numbers import nan_to_null, plain_digits, whole_number
+from lotledger.functions.numbers import nan_to_null, plain_digits, respell_code, whole_number
 from lotledger.operators.columns import cast_columns, normalize_headers, require_columns
 from lotledger.operators.ranking import keep_last
 from lotledger.plans import job
@@ -36,9 +36,11 @@ FIRST_YEAR = 2012
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export, under normalized column names and types. Codes may be numbers or text."""
-    export = normalize_headers(read_table(spark, data_dir, EXPORT_TABLE, multiline=True))
-    types = {name: kind for name, kind in EXPORT_COLUMNS.items() if name not in CENSUS_CODES}
-    return cast_columns(export.withColumnsRenamed(HEADER_ALIASES), types)
+    raw = read_table(spark, data_dir, EXPORT_TABLE, multiLine=True, inferSchema=False)
+    export = normalize_headers(raw).withColumnsRenamed(HEADER_ALIASES)
+    text_codes = [name for name, kind in export.dtypes if name in CENSUS_CODES and kind == "string"]
+    typed = cast_columns(export, EXPORT_COLUMNS | dict.fromkeys(text_codes, "string"))
+    return typed.withColumns({name: respell_code(F.col(name)) for name in text_codes})
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def profile_schema(
     """The shape of each input table, and every column's type and filled count."""
 
     def summary(name: str) -> DataFrame:
-        table = read_table(spark, data_dir, name, multiline=name == EXPORT_TABLE)
+        table = read_table(spark, data_dir, name, multiLine=name == EXPORT_TABLE)
         return profiling.column_summary(table).select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.unionByName, map(summary, tables))

@@ -17,7 +17,14 @@ from lotledger.plans.permits import reports
 from lotledger.plans.permits.cleaning import clean_export, read_export
 from lotledger.plans.permits.export import EXPORT_TABLE, STAGING_TABLE
 from lotledger.plans.permits.star import FACTS, with_reject_reason
-from lotledger.plans.permits.warehouse import NAMESPACE, load_warehouse, read_star, rejected_permits
+from lotledger.plans.permits.warehouse import (
+    NAMESPACE,
+    Load,
+    load_warehouse,
+    read_star,
+    rejected_permits,
+    show_in_catalog,
+)
 from lotledger.session import concurrently, small_table
 from lotledger.sources.folders import output_folder
 from lotledger.sources.inputs import fingerprint
@@ -70,8 +77,8 @@ def permit_refresh_run(
         return table.read()
 
     def load() -> DataFrame:
-        outcome = load_warehouse(with_reject_reason(staging), folder, namespace)
-        return small_table(spark, [outcome], "path string, failures array<string>")
+        loaded = load_warehouse(with_reject_reason(staging), folder, label)
+        return small_table(spark, [loaded], "path string, failures array<string>")
 
     def export_monthly_counts() -> None:
         counts = reports.permits_per_month(staging)
@@ -84,7 +91,9 @@ def permit_refresh_run(
         partial(stage, "rejected_permits", partial(rejected_permits, staging)),
         export_monthly_counts,
     )
-    star = read_star(spark, loads.first().path)
+    outcome = Load(*loads.first())
+    show_in_catalog(spark, outcome, namespace)
+    star = read_star(spark, outcome.path)
     concurrently(
         spark,
         *(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, VarcharType
 
-from lotledger.operators.dimensions import new_members
+from lotledger.operators.dimensions import Dimension, new_members
 from lotledger.operators.ranking import keep_first
 from lotledger.plans import job
 from lotledger.plans.permits.cleaning import (
@@ -36,7 +36,7 @@ from lotledger.plans.permits.star import (
 )
 from lotledger.plans.permits.warehouse import WORKING_STAR_FOLDER, read_star, store_working_star
 from lotledger.sources.folders import materialize, output_folder
-from lotledger.sources.stored import KeyedTable, VersionedFolder
+from lotledger.sources.stored import COMPACT_AFTER, AppendedTable, KeyedTable, VersionedFolder
 from lotledger.sources.typed import TypedTable
 
 # A dimension that is appended to has to recognize its members, so it neither rounds nor cuts them.
@@ -51,9 +51,16 @@ EXACT_LOCATION = replace(
 )
 
 
-def append_members(table: TypedTable, rows: DataFrame) -> None:
-    """Add the members in ``rows`` that a stored dimension lacks. Stored ids never change."""
-    table.append(new_members(rows, table.read(), table.spec))
+class GrowingDimension(AppendedTable):
+    """A stored dimension that takes in new members and never changes an id."""
+
+    def __init__(self, spark: SparkSession, folder: str, dimension: Dimension):
+        super().__init__(spark, f"{folder}/{dimension.name}", dimension.schema, COMPACT_AFTER)
+        self.dimension = dimension
+
+    def extend(self, rows: DataFrame) -> None:
+        """Add the members in ``rows`` that aren't stored yet."""
+        self.append(new_members(rows, self.read(), self.dimension))
 
 
 def append_facts(updates: DataFrame, star_path: str) -> DataFrame:
@@ -119,14 +126,11 @@ def dim_location_append(
 
     Returns the whole dimension, in which ``is_new`` marks what this run added.
     """
-    versions = VersionedFolder(spark, f"{output_folder(spark, output_dir)}/locations")
-    if not versions.versions():
-        draft = versions.draft()
-        append_members(TypedTable(spark, draft, EXACT_LOCATION), staged_permits(spark, data_dir))
-        versions.publish(draft)
-    table = TypedTable(spark, versions.latest(), EXACT_LOCATION)
+    table = GrowingDimension(spark, output_folder(spark, output_dir), EXACT_LOCATION)
+    if not table.versions():
+        table.extend(staged_permits(spark, data_dir))
     stored_before = table.read().count()
-    append_members(table, type_records(recent_records(read_updates(spark, data_dir))))
+    table.extend(type_records(recent_records(read_updates(spark, data_dir))))
     return table.read().select(
         "location_id",
         (F.col("location_id") > stored_before).alias("is_new"),

@@ -29,6 +29,7 @@ from lotledger.plans.permits.star import (
     with_labels,
 )
 from lotledger.session import concurrently
+from lotledger.sources.catalog import drop_table
 from lotledger.sources.folders import output_folder
 from lotledger.sources.stored import VersionedFolder, replace_table
 from lotledger.sources.typed import TypedTable
@@ -88,26 +89,38 @@ def failed_checks(star: Star, members: dict[Dimension, DataFrame]) -> list[str]:
     return sorted(f"{table}: {count} violations of {rule}" for table, rule, count in failing)
 
 
-def load_warehouse(staged: DataFrame, output_dir: str, namespace: str = NAMESPACE) -> Load:
+def load_warehouse(staged: DataFrame, output_dir: str, label: str | None = None) -> Load:
     """Load a new version of the warehouse from stored permits with reject reasons.
 
-    If every check holds, all six tables are published together and the namespace shows them.
-    Otherwise readers keep the earlier version, and the draft stays behind for inspection.
+    If every check holds, all six tables are published together. Otherwise readers keep the earlier
+    version, and the draft stays behind for inspection.
     """
     spark = staged.sparkSession
     versions = VersionedFolder(spark, f"{output_dir}/{WAREHOUSE_FOLDER}")
-    draft = versions.draft()
+    if versions.is_at(label):
+        return Load(versions.latest(), [])
+    draft = versions.draft(label)
     members = write_star(staged, draft)
     failures = failed_checks(read_star(spark, draft), members)
     if failures:
         log.warning("The warehouse in %s is withheld. %s", draft, "; ".join(failures))
     else:
         versions.publish(draft)
-        for spec in TABLES:
-            TypedTable(spark, draft, spec).declare(namespace)
     return Load(draft, failures)
 
 
+def show_in_catalog(spark: SparkSession, load: Load, namespace: str) -> None:
+    """Point the namespace's six typed tables at a load, unless that was withheld.
+
+    The catalog changes one table at a time. The facts go first and come back last, so that nobody
+    joins them to another load's ids.
+    """
+    if not load.failures:
+        drop_table(spark, f"{namespace}.{FACTS.name}")
+        for spec in TABLES:
+            TypedTable(spark, load.path, spec).declare(namespace)
+
+
 def store_working_star(staged: DataFrame, versions: VersionedFolder) -> str:
     """Store the six tables as a new version without checking them, and return its path."""
     draft = versions.draft()
@@ -127,7 +140,8 @@ def build_warehouse(
 ) -> DataFrame:
     """Build, check and publish the star schema. Returns each table's size and the verdict."""
     staged = freeze_staging(staged_permits(spark, data_dir))
-    load = load_warehouse(staged, output_folder(spark, output_dir), namespace)
+    load = load_warehouse(staged, output_folder(spark, output_dir))
+    show_in_catalog(spark, load, namespace)
     sizes = (
         rows.agg(F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count"))
         for spec, rows in read_star(spark, load.path).items()

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from lotledger.functions.numbers import literal_array
 from lotledger.functions.text import name_key, normalize_header, renamed
 from lotledger.operators.columns import normalize_headers
+from lotledger.operators.joins import lookup
+from lotledger.operators.numbering import number_sorted
 from lotledger.plans import job
 from lotledger.plans.permits.cleaning import clean_export, read_export
 from lotledger.plans.permits.export import (
@@ -17,7 +19,7 @@ from lotledger.plans.permits.export import (
     STAGING_TABLE,
     WORKBOOKS_TABLE,
 )
-from lotledger.sources.folders import output_folder
+from lotledger.sources.folders import materialize, output_folder
 from lotledger.sources.inputs import read_table
 from lotledger.sources.stored import replace_table
 from lotledger.sources.workbook_reader import (
@@ -99,13 +101,15 @@ def permit_workbooks_to_export(
 ) -> DataFrame:
     """Store the uploaded workbooks as a raw export table, which every other permit job can read.
 
-    Each file numbers its own rows, so ``objectid`` is replaced by one made of the file id and the
-    sheet row. It follows upload order, and stays the same when other files come or go.
+    Each file numbers its own rows, so ``objectid`` is replaced by one made of the file's place in
+    upload order and the sheet row.
     """
     folder = output_folder(spark, output_dir)
     files = read_table(spark, data_dir, WORKBOOKS_TABLE)
     export = export_from_workbooks(files, f"{folder}/{REFUSED_TABLE}")
-    in_order = export.withColumn("objectid", F.col("file_id") * MAX_SHEET_ROWS + F.col("sheet_row"))
+    places = materialize(number_sorted(files.select("file_id"), "place", ["file_id"]))
+    objectid = F.col("place") * MAX_SHEET_ROWS + F.col("sheet_row")
+    in_order = lookup(export, places, ["file_id"]).withColumn("objectid", objectid)
     return replace_table(in_order.select(*EXPORT_COLUMNS), f"{folder}/{EXPORT_TABLE}")
 
 

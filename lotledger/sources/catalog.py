@@ -31,6 +31,11 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} {_at(spark, location)}")
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Take a table out of the catalog, if it is there."""
+    spark.sql(f"DROP TABLE IF EXISTS {_name(name)}")
+
+
 def declare_table(
     spark: SparkSession, name: str, columns: Mapping[str, DataType], location: str
 ) -> None:
@@ -41,7 +46,7 @@ def declare_table(
     """
     listed = ", ".join(f"{quoted(n)} {kind.simpleString()}" for n, kind in columns.items())
     make_folder(spark, location)
-    spark.sql(f"DROP TABLE IF EXISTS {_name(name)}")
+    drop_table(spark, name)
     spark.sql(f"CREATE TABLE {_name(name)} ({listed}) USING parquet {_at(spark, location)}")
 
 
@@ -51,7 +56,8 @@ def replace_named_table(
     """Replace a table's rows and columns, and return it as read back. ``key`` is a number column.
 
     The rows are stored in ``folder`` first, so the old table stands until the new rows have all
-    been computed. Without a database, the catalog's table is then pointed at them.
+    been computed. Without a database, the catalog's table is then pointed at them. A database's
+    table is dropped and refilled, so it is incomplete until the load has succeeded.
     """
     spark = rows.sparkSession
     stored = StoredTable(spark, folder, rows.schema)

@@ -12,15 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import quoted
-from lotledger.operators.partitions import core_count, has_few_files
 from lotledger.session import small_table
 
 OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
 FIELD_KINDS = ["empty", "integer", "decimal", "text"]
 
-# The lines of a larger file are dealt out to all cores, rather than parsed where the file was read.
-LARGE_FILE_BYTES = 16 * 2**20
-
 INTEGER = r"[+-]?+\d++"
 NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -29,21 +25,15 @@ _BYTE_ORDER_MARK = r"\x{feff}"
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
-    """``(file_id, line_no, line)`` for each non-empty line after the header, which is line 1."""
-
-    def lines_of(chosen: DataFrame) -> DataFrame:
-        text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
-        lines = chosen.select("file_id", F.posexplode(F.split(text, "\n")).alias("index", "line"))
-        body = lines.where((F.col("index") > 0) & (F.col("line") != ""))
-        return body.select("file_id", (F.col("index") + 1).alias("line_no"), "line")
+    """``(file_id, line_no, line)`` for each non-empty line after the header, which is line 1.
 
-    def dealt_out(lines: DataFrame) -> DataFrame:
-        return lines.repartition(core_count(files), "file_id", "line_no")
-
-    if has_few_files(files):
-        return dealt_out(lines_of(files))
-    large = F.octet_length("content") > LARGE_FILE_BYTES
-    return lines_of(files.where(~large)).union(dealt_out(lines_of(files.where(large))))
+    The lines are dealt out evenly before the costly parsing, however uneven the files are.
+    """
+    text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
+    lines = files.select("file_id", F.posexplode(F.split(text, "\n")).alias("index", "line"))
+    body = lines.where((F.col("index") > 0) & (F.col("line") != ""))
+    numbered = body.select("file_id", (F.col("index") + 1).alias("line_no"), "line")
+    return numbered.repartition("file_id", "line_no")
 
 
 def split_fields(line: Column) -> Column:

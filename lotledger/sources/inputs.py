@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators.numbering import number_sorted
 from lotledger.session import tune_for_wide_tables
 from lotledger.sources import folders
 from lotledger.sources.stored import VersionedFolder
 
+_IDS_PER_SECOND = 2**30
+
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """The form and the path of the input table ``name``.
@@ -20,43 +21,48 @@ def locate_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
         if folders.find(spark, f"{base}.{form}"):
             return form, f"{base}.{form}"
     if versions := VersionedFolder(spark, base).versions():
-        return "parquet", versions[-1].path
+        return "stored", versions[-1].path
     if folders.find(spark, base):
         return "uploads", base
     raise FileNotFoundError(f"No {name}.parquet, {name}.csv or {name}/ in {data_dir}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, multiline: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, **csv_options: object) -> DataFrame:
     """Read an input table, in whichever form ``data_dir`` has it."""
     tune_for_wide_tables(spark)
     form, path = locate_table(spark, data_dir, name)
     if form == "csv":
-        return read_csv(spark, path, multiline=multiline)
+        return read_csv(spark, path, **csv_options)
     return read_uploads(spark, path) if form == "uploads" else spark.read.parquet(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False
+    spark: SparkSession, path: str, schema: str | None = None, **options: object
 ) -> DataFrame:
-    """Read well-formed CSV with a header. Without a schema, one extra pass infers the types.
-
-    ``multiline`` allows line breaks in quoted fields, at the price of one task per file.
-    """
-    reader = spark.read.options(header=True, escape='"', multiLine=multiline, mode="FAILFAST")
-    return reader.csv(path, schema, inferSchema=schema is None)
+    """Read well-formed CSV with a header. Without a schema, one extra pass infers the types."""
+    defaults = {"header": True, "escape": '"', "mode": "FAILFAST", "inferSchema": schema is None}
+    return spark.read.options(**defaults | options).csv(path, schema)
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of files as ``(file_id, file_name, content)``, numbered in upload order.
+    """A folder of files as a table; see :func:`as_uploads`."""
+    uploads = as_uploads(spark.read.format("binaryFile").load(folder))
+    same_id = uploads.groupBy("file_id").agg(F.min("file_name"), F.count("*").alias("files"))
+    if clash := same_id.where(F.col("files") > 1).first():
+        raise ValueError(f"{clash[1]} gets the same id as another upload; rename it")
+    return uploads
+
+
+def as_uploads(files: DataFrame) -> DataFrame:
+    """``(file_id, file_name, content)`` from Spark's ``binaryFile`` rows.
 
-    Upload order is modification time, then path. Only the listing is sorted, not the contents.
+    An id is the second of the file's last change, followed by a hash of its name. So ids follow
+    upload order, and a file keeps its id whichever others come or go.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    order = ["modificationTime", "path"]
-    numbered = number_sorted(files.select(order), "file_id", order)
-    ids = folders.materialize(numbered.select("path", "file_id"))
-    file_name = F.substring_index("path", "/", -1).alias("file_name")
-    return files.join(ids, "path").select("file_id", file_name, "content")
+    name = F.substring_index("path", "/", -1)
+    second = F.unix_seconds("modificationTime")
+    file_id = second * _IDS_PER_SECOND + F.pmod(F.xxhash64(name), _IDS_PER_SECOND)
+    return files.select(file_id.alias("file_id"), name.alias("file_name"), "content")
 
 
 def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:

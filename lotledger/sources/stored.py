@@ -24,6 +24,7 @@ from lotledger.sources import folders
 MARKER = "_PUBLISHED"
 FULL = "full"
 CHANGES = "changes"
+COMPACT_AFTER = 32
 
 
 class Version(NamedTuple):
@@ -101,16 +102,6 @@ class StoredTable(VersionedFolder):
             rows.write.partitionBy(self.partition_by).parquet(draft)
             self.publish(draft)
 
-    def _current(self) -> tuple[list[Version], list[Version]]:
-        """The newest full version, if there is one, and the changes written after it."""
-        full, pending = [], []
-        for version in self.versions():
-            if version.kind == FULL:
-                full, pending = [version], []
-            else:
-                pending.append(version)
-        return full, pending
-
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if versions:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
@@ -121,23 +112,49 @@ class StoredTable(VersionedFolder):
 
 
 class AppendedTable(StoredTable):
-    """A table that grows by whole batches, each of which appears completely or not at all."""
+    """A table that grows by whole batches, each of which appears completely or not at all.
+
+    With ``compact_after``, that many batches are folded into a new full version.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        compact_after: int | None = None,
+    ):
+        super().__init__(spark, path, schema)
+        self.compact_after = compact_after
 
     def read(self) -> DataFrame:
-        """All rows appended since the table was last replaced, and those it was replaced with."""
+        """The newest full version with all rows appended since."""
         full, pending = self._current()
         return self._scan(full + pending)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a batch of rows."""
         self._write(rows, label, CHANGES)
+        if self.compact_after and len(self._current()[1]) >= self.compact_after:
+            draft = self.draft(label)
+            self.read().write.parquet(draft)
+            self.publish(draft)
 
+    def _current(self) -> tuple[list[Version], list[Version]]:
+        """The newest full version, if there is one, and the changes written after it."""
+        full, pending = [], []
+        for version in self.versions():
+            if version.kind == FULL:
+                full, pending = [version], []
+            else:
+                pending.append(version)
+        return full, pending
 
-class KeyedTable(StoredTable):
+
+class KeyedTable(AppendedTable):
     """A table with one row per key, in which the row with the highest ``revision`` stands.
 
-    Null is a key like any other, and the lowest revision. An upsert writes only the changed rows;
-    every ``compact_after`` upserts they are folded into a new full version.
+    Null is a key like any other, and the lowest revision. An upsert writes only the changed rows.
     """
 
     def __init__(
@@ -147,12 +164,11 @@ class KeyedTable(StoredTable):
         schema: StructType | str,
         keys: Sequence[str],
         revision: str,
-        compact_after: int = 32,
+        compact_after: int = COMPACT_AFTER,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_after)
         self.keys = list(keys)
         self.revision = revision
-        self.compact_after = compact_after
 
     def read(self) -> DataFrame:
         """The standing rows. Only the changes are ranked; the full version is just filtered."""
@@ -178,11 +194,7 @@ class KeyedTable(StoredTable):
 
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
         """Store rows that are known to be one per key and newer than the standing ones."""
-        self._write(changes.drop("previous"), label, CHANGES)
-        if len(self._current()[1]) >= self.compact_after:
-            draft = self.draft(label)
-            self.read().write.parquet(draft)
-            self.publish(draft)
+        self.append(changes.drop("previous"), label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert new keys and replace older rows. Late and repeated rows change nothing."""

@@ -87,18 +87,23 @@ def stream_fraud_scoring(
     data_dir: str,
     output_dir: str | None = None,
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score arriving payments with the newest stored logistic model, or else with a new one."""
-    root = folders.output_folder(spark, output_dir)
-    model = stored_model(spark, data_dir, root, "logistic_regression")
-    scores = f"{root}/live_scores/scores"
+    """Score arriving payments with a stored logistic model.
+
+    The stream fits a model of its own on its first run and stays with it. With ``model_dir``, such
+    as the output folder of ``refit_with_feed``, each run takes the newest model from there instead.
+    """
+    folder = f"{folders.output_folder(spark, output_dir)}/live_scores"
+    model = stored_model(spark, data_dir, model_dir or folder, "logistic_regression")
+    scores = f"{folder}/scores"
 
     def handle(batch: DataFrame, _label: str) -> None:
         scored = score_payments(model, unseen_payments(batch, scores))
         record_payments(scored.select(ID, *SCORE_COLUMNS, DAY), scores)
 
     payments = stream_payments(spark, data_dir, max_files_per_batch).select(ID, DAY, *FEATURES)
-    process_available(payments, f"{root}/live_scores", handle)
+    process_available(payments, folder, handle)
     if not folders.find(spark, scores):
         return empty_table(spark, SCORES_SCHEMA)
     return spark.read.schema(SCORES_SCHEMA).parquet(scores).drop(DAY)

@@ -26,11 +26,10 @@ from lotledger.plans.permits.star import (
     with_reject_reason,
     with_surrogate_keys,
 )
-from lotledger.plans.permits.updates import append_members
+from lotledger.plans.permits.updates import GrowingDimension
 from lotledger.session import concurrently
 from lotledger.sources.folders import materialize, output_folder
 from lotledger.sources.stored import KeyedTable, StoredTable
-from lotledger.sources.typed import TypedTable
 from lotledger.streaming.runner import MAX_FILES_PER_BATCH, process_available, read_stream
 
 MONTHLY_SCHEMA = "year_month string, permit_count bigint, new_units bigint"
@@ -41,7 +40,7 @@ class LiveWarehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.dimensions = [TypedTable(spark, folder, dimension) for dimension in DIMENSIONS]
+        self.dimensions = [GrowingDimension(spark, folder, dimension) for dimension in DIMENSIONS]
         self.dates = _per_permit(spark, f"{folder}/{DATES.name}", _revisable(DATES))
         # An incomplete update stays as a row with a reject reason, which hides the earlier fact.
         with_rejects = _revisable(FACTS).add("reject_reason", "string")
@@ -63,8 +62,8 @@ class LiveWarehouse:
         offered = numbered.select("update_id", *DATE_SOURCES, *attributes, *UNIT_COUNTS)
         changes = materialize(with_reject_reason(self.dates.changes(offered).drop("previous")))
 
-        def extend(table: TypedTable) -> None:
-            append_members(table, table.spec.typed(changes.select(table.spec.attributes)))
+        def extend(table: GrowingDimension) -> None:
+            table.extend(table.dimension.typed(changes.select(table.dimension.attributes)))
 
         concurrently(self.spark, *(partial(extend, table) for table in self.dimensions))
         keyed = with_surrogate_keys(changes, self._members())
@@ -72,7 +71,7 @@ class LiveWarehouse:
         self.dates.apply(date_rows(changes, "update_id"), label)
 
     def _members(self) -> Star:
-        return {table.spec: table.read() for table in self.dimensions}
+        return {table.dimension: table.read() for table in self.dimensions}
 
 
 def stream_updates(spark: SparkSession, data_dir: str, max_files_per_batch: int) -> DataFrame:

@@ -4,19 +4,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.sources.inputs import read_table
+from lotledger.session import tune_for_wide_tables
+from lotledger.sources.inputs import as_uploads, locate_table
 
 MAX_FILES_PER_BATCH = 10_000
+# By default, Spark ignores a new file that was written a week before the newest one it has seen.
+ANY_AGE = "36500d"
 
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet table ``name``, which is one file or a folder that files arrive in."""
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
-    # A plain path would have to be a folder. As a glob pattern, it may be either.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    """Stream an input table: ``name.parquet``, as a file or a folder, or a folder of uploads."""
+    tune_for_wide_tables(spark)
+    form, path = locate_table(spark, data_dir, name)
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=ANY_AGE)
+    if form == "uploads":
+        schema = spark.read.format("binaryFile").load(path).schema
+        return as_uploads(reader.format("binaryFile").schema(schema).load(path))
+    if form != "parquet":
+        raise ValueError(f"Only Parquet files and uploads can be streamed, not {path}")
+    # A plain path would have to be a folder. As a glob pattern, it may also be a file.
+    return reader.schema(spark.read.parquet(path).schema).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def process_available(

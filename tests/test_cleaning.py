@@ -1,3 +1,4 @@
+import csv
 from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
@@ -12,7 +13,7 @@ from lotledger.plans.permits.cleaning import (
     read_export,
     staging_replace,
 )
-from lotledger.plans.permits.export import STAGING_COLUMNS, STAGING_TABLE
+from lotledger.plans.permits.export import EXPORT_COLUMNS, STAGING_COLUMNS, STAGING_TABLE
 from lotledger.plans.permits.profiles import drop_sparse_columns
 from lotledger.sources.catalog import Database
 from lotledger.sources.stored import StoredTable
@@ -70,6 +71,20 @@ def test_a_csv_export_with_raw_headers_is_cleaned_like_a_parquet_one(spark, smal
     assert rows_of(from_csv) == rows_of(from_parquet.replace("", None))
 
 
+def test_a_csv_export_keeps_leading_zeros_and_has_no_fraction_cut_off(spark, tmp_path):
+    def clean_csv(**values):
+        with open(tmp_path / "permits_raw.csv", "w", newline="") as file:
+            writer = csv.DictWriter(file, EXPORT_COLUMNS)
+            writer.writeheader()
+            writer.writerow(permit(1, **values))
+        return clean_permits(spark, str(tmp_path))
+
+    cleaned = clean_csv(geoid10="060750101001", new_units_permitted="2.0")
+    assert rows_of(cleaned, "geoid10", "new_units_permitted") == [("060750101001", 2)]
+    with pytest.raises(Exception, match="new_units_permitted must be of type int, not 2.7"):
+        clean_csv(new_units_permitted=2.7)
+
+
 def test_staging_replaces_a_catalog_table_of_another_shape(spark, tmp_path, output_dir):
     spark.range(3).write.saveAsTable("old_staging")
     data_dir = add_file(tmp_path, "permits_raw", [permit(1, project_address=""), permit(2)])

@@ -20,9 +20,9 @@ def test_every_job_is_documented_and_needs_only_its_data():
 
 def test_a_job_runs_with_options_and_stores_its_result(spark, tmp_path, output_dir, capsys):
     data_dir = add_file(tmp_path, "permits_raw", [permit(1), permit(2)])
-    folders = ["--data", data_dir, "--output", output_dir]
+    folders = ["--data", data_dir, "--output", output_dir, "--result", f"{tmp_path}/counts"]
     cli.main(["monthly_permit_counts", *folders, "--set", "year=2023"])
-    result = StoredTable(spark, f"{output_dir}/results/monthly_permit_counts").read()
+    result = StoredTable(spark, f"{tmp_path}/counts").read()
     assert rows_of(result) == [("2023-05", 2)]
     assert "2023-05" in capsys.readouterr().out
 

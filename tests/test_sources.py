@@ -65,16 +65,19 @@ def test_the_highest_revision_stands_with_or_without_compaction(spark, output_di
     ]
 
 
-def test_a_folder_of_files_is_numbered_in_upload_order(spark, tmp_path):
-    (tmp_path / "uploads").mkdir()
-    for second, name in enumerate(["b.csv", "a.csv", "c.csv"]):
-        (tmp_path / "uploads" / name).write_text(name)
-        os.utime(tmp_path / "uploads" / name, (second + 1, second + 1))
-    assert rows_of(read_table(spark, str(tmp_path), "uploads")) == [
-        (1, "b.csv", b"b.csv"),
-        (2, "a.csv", b"a.csv"),
-        (3, "c.csv", b"c.csv"),
-    ]
+def test_uploads_get_ids_in_upload_order_and_keep_them(spark, tmp_path):
+    def upload(name, second):
+        path = tmp_path / "uploads" / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(name)
+        os.utime(path, (second, second))
+        return rows_of(read_table(spark, str(tmp_path), "uploads"))
+
+    upload("b.csv", 1_800_000_002)
+    before = upload("a.csv", 1_800_000_003)
+    after = upload("c.csv", 1_800_000_001)
+    assert [content for _, _, content in after] == [b"c.csv", b"b.csv", b"a.csv"]
+    assert after[1:] == before
     with pytest.raises(FileNotFoundError, match="No other.parquet"):
         read_table(spark, str(tmp_path), "other")
 
@@ -105,12 +108,9 @@ def test_lines_are_judged_by_an_exact_grammar(spark):
     assert {row[0]: row[1:] for row in parsed.collect()} == expected
 
 
-def test_a_large_file_among_many_is_parsed_by_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "has_few_files", lambda files: False)
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
-    contents = [(1, b"n\r\n1\r\n\r\n2"), (2, b"n\n" + b"7\n" * 500)]
+def test_a_large_file_is_parsed_by_several_tasks(spark):
+    contents = [(1, b"n\r\n1\r\n\r\n2"), (2, b"n\n" + b"7\n" * 20_000)]
     files = spark.createDataFrame(contents, "file_id long, content binary")
     lines = csv_files.numbered_lines(files)
-    assert rows_of(lines) == [(1, 2, "1"), (1, 4, "2"), *((2, n, "7") for n in range(2, 502))]
-    tasks = lines.select("file_id", F.spark_partition_id()).distinct().where("file_id = 2")
-    assert tasks.count() == spark.sparkContext.defaultParallelism
+    assert rows_of(lines) == [(1, 2, "1"), (1, 4, "2"), *((2, n, "7") for n in range(2, 20_002))]
+    assert max(size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()) < 10_000

@@ -1,5 +1,6 @@
 """Streams give the batch answer, whatever the arrival order, the batch sizes and the stops."""
 
+import os
 import random
 
 import pytest
@@ -20,7 +21,7 @@ from tests.helpers import (
     stopping_before,
     update,
 )
-from tests.sheets import read_slowly
+from tests.sheets import read_slowly, workbook
 
 
 def run_with_a_stop(spark, job, table, rows, folder, stop):
@@ -127,3 +128,19 @@ def test_each_workbook_lands_exactly_once(spark, sample_dir, tmp_path, stop_at):
     assert landed == rows_of(log.where("row_count > 0"), "file_id", "row_count")
     unreadable = AppendedTable(spark, f"{tmp_path}/output/live_uploads/unreadable_workbooks").read()
     assert rows_of(unreadable, "file_id") == rows_of(log.where("status != 'loaded'"), "file_id")
+
+
+def test_a_folder_of_uploads_is_streamed_however_late_a_file_is(spark, tmp_path, output_dir):
+    (tmp_path / "permit_workbooks").mkdir()
+    for units, second in [(5, 1_800_000_000), (7, 1_500_000_000)]:
+        path = tmp_path / "permit_workbooks" / f"{units}.xlsx"
+        path.write_bytes(workbook(["New Units Permitted"], [units]))
+        os.utime(path, (second, second))
+        log = stream_workbook_ingest(spark, str(tmp_path), output_dir)
+    assert rows_of(log, "file_name", "new_units") == [("5.xlsx", 5), ("7.xlsx", 7)]
+
+
+def test_an_input_that_cannot_be_streamed_is_refused(spark, tmp_path):
+    (tmp_path / "card_feed.csv").write_text("id\n1\n")
+    with pytest.raises(ValueError, match="can be streamed"):
+        payments.stream_daily_fraud_metrics(spark, str(tmp_path))

@@ -151,11 +151,12 @@ def test_the_monthly_counts_are_exported_in_order(spark, sample_dir, output_dir)
 
 
 def test_a_refresh_resumes_after_each_stop_and_redoes_nothing(spark, small_dir, output_dir):
-    for table in ("permit_staging", "/warehouse", "top_neighborhoods", "control_totals"):
+    for table in ("staging", "warehouse", "warehouse_loads", "top_neighborhoods", "control_totals"):
         with pytest.raises(Stop), stopping_before(table):
             permit_refresh_run(spark, small_dir, output_dir)
-    for _ in range(2):
-        totals = permit_refresh_run(spark, small_dir, output_dir)
+    for namespace in ("resumed", "shown_again"):
+        totals = permit_refresh_run(spark, small_dir, output_dir, namespace)
+        assert len(spark.catalog.listTables(namespace)) == len(TABLES)
         assert_matches_sql(totals, "permit_refresh_run", small_dir)
     tables = [marker.parents[1] for marker in published(output_dir)]
     assert len(tables) == len(set(tables)) == 10
