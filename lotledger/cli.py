@@ -39,6 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     options = dict(given.set)
     if given.output:
+        if "output_dir" not in signature.parameters:
+            parser.error(f"{given.job} writes no tables to --output; --result stores its rows")
         options["output_dir"] = given.output
     if given.jdbc_url:
         found = {key: os.environ.get(name) for key, name in CREDENTIAL_VARIABLES.items()}

@@ -38,10 +38,10 @@ def plain_digits(code: Column) -> Column:
 def respell_code(text: Column) -> Column:
     """A code that was printed as a double, like ``4005.0`` or ``9.9E14``, in plain digits.
 
-    Other text stays as it is, leading zeros included.
+    ``NaN`` and the infinities give null. Other text stays as it is, leading zeros included.
     """
-    printed_double = text.rlike(r"^[1-9](?:\d*\.0+|(?:\.\d+)?[eE]\+?\d+)\z")
-    return F.when(printed_double, plain_digits(text)).otherwise(text)
+    spellings = r"(?:0|[1-9]\d*)\.0+|[1-9](?:\.\d+)?e\+?\d+|nan|inf|infinity"
+    return F.when(text.rlike(rf"(?i)^-?(?:{spellings})\z"), plain_digits(text)).otherwise(text)
 
 
 def literal_array(values: Sequence, element_type: str) -> Column:

@@ -31,7 +31,7 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give columns the types that they should have, as those read from CSV may not.
 
-    A value that isn't of its type, such as 2.7 for an integer, fails the job.
+    NaN becomes null. A value that isn't of its type, such as 2.7 for an integer, fails the job.
     """
 
     def exactly(name: str, kind: str) -> Column:
@@ -40,7 +40,8 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         if kind.endswith("int"):
             cast = whole_number(value.try_cast("decimal(38,18)"), kind)
         refusal = F.raise_error(F.concat(F.lit(f"{name} must be of type {kind}, not "), value))
-        return F.when(value.isNotNull(), F.coalesce(cast, refusal))
+        present = value.isNotNull() & ~F.isnan(value.try_cast("double"))
+        return F.when(present, F.coalesce(cast, refusal))
 
     wrong = [name for name, kind in rows.dtypes if types.get(name, kind) != kind]
     return rows.withColumns({name: exactly(name, types[name]) for name in wrong}) if wrong else rows

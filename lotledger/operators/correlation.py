@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.functions.numbers import is_finite, literal_array
+from lotledger.functions.numbers import is_finite, literal_array, nan_to_null
 from lotledger.functions.text import quoted
 from lotledger.operators.columns import melt, name_columns
 from lotledger.session import ship_with_tasks
@@ -73,7 +73,10 @@ def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def pearson_r() -> Column:
     """``r`` from a row of moments; null if there are under two pairs or either side is constant."""
     varies = (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
-    r = F.when(varies, F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy"))))
+    sxx, syy = F.col("sxx"), F.col("syy")
+    # Separate roots can't overflow, and a column with itself comes out as exactly 1.
+    spread = F.when(sxx == syy, sxx).otherwise(F.sqrt(sxx) * F.sqrt(syy))
+    r = nan_to_null(F.when(varies, F.try_divide("sxy", spread)))
     return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r).alias("r")
 
 

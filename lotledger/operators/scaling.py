@@ -28,7 +28,7 @@ class Scale(NamedTuple):
         if self.mean is None:
             return "double(NULL)"
         value = quoted(self.feature)
-        scaled = f"({value} - {self.mean!r}D) / {self.divisor!r}D"
+        scaled = f"({value} - double('{self.mean!r}')) / double('{self.divisor!r}')"
         return f"CASE WHEN abs({value}) < double('infinity') THEN {scaled} END"
 
 

@@ -33,7 +33,8 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """New payments, each once. The class is null until it has been confirmed."""
-    return normalize_headers(read_table(spark, data_dir, FEED_TABLE)).dropDuplicates([ID])
+    payments = normalize_headers(read_table(spark, data_dir, FEED_TABLE))
+    return cast_columns(payments, CSV_COLUMNS).dropDuplicates([ID])
 
 
 def parse_transaction_files(files: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from lotledger.plans.permits.export import (
     STAGING_COLUMNS,
     STAGING_TABLE,
     UNIT_COUNTS,
+    UPDATE_COLUMNS,
     UPDATES_TABLE,
     WHOLE_NUMBERS,
 )
@@ -35,17 +36,22 @@ FIRST_YEAR = 2012
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export, under normalized column names and types. Codes may be numbers or text."""
-    raw = read_table(spark, data_dir, EXPORT_TABLE, multiLine=True, inferSchema=False)
-    export = normalize_headers(raw).withColumnsRenamed(HEADER_ALIASES)
-    text_codes = [name for name, kind in export.dtypes if name in CENSUS_CODES and kind == "string"]
-    typed = cast_columns(export, EXPORT_COLUMNS | dict.fromkeys(text_codes, "string"))
-    return typed.withColumns({name: respell_code(F.col(name)) for name in text_codes})
+    """The raw export, one row per exported record."""
+    return read_records(spark, data_dir, EXPORT_TABLE)
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later changes from the permit office: whole records, some delivered more than once."""
-    return read_table(spark, data_dir, UPDATES_TABLE)
+    return cast_columns(read_records(spark, data_dir, UPDATES_TABLE), UPDATE_COLUMNS)
+
+
+def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of permit records under the export's names and types. Codes may stay text."""
+    raw = read_table(spark, data_dir, name, multiLine=True, inferSchema=False)
+    records = normalize_headers(raw).withColumnsRenamed(HEADER_ALIASES)
+    text_codes = [code for code in CENSUS_CODES if (code, "string") in records.dtypes]
+    typed = cast_columns(records, EXPORT_COLUMNS | dict.fromkeys(text_codes, "string"))
+    return typed.withColumns({code: respell_code(F.col(code)) for code in text_codes})
 
 
 def unit_difference() -> Column:

@@ -69,6 +69,9 @@ EXPORT_COLUMNS = {
     "y": "double",
 }
 
+# What an update has in place of the objectid.
+UPDATE_COLUMNS = {"update_id": "bigint", "changed_at": "timestamp_ntz"}
+
 # What the header "Condo Parcel or Plat (Y/N)" normalizes to, and the column that it stands for.
 HEADER_ALIASES = {"condo_parcel_or_plat_ y_n ": "condo_parcel_or_plat_y_n"}
 

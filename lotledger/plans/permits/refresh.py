@@ -37,6 +37,7 @@ STAR_REPORTS = {
     "units_by_zoning_dwelling": reports.unit_distribution,
     "demolitions_by_zoning": reports.demolition_totals,
 }
+WITHHELD_SCHEMA = "path string, failures array<string>"
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,7 @@ def permit_refresh_run(
     """Refresh staging, the warehouse, the rejects and all five reports from the export.
 
     Returns the control totals, in which facts and rejects add up to staging. If a check withholds
-    the warehouse, ``warehouse_loads`` says why, and the reports and totals describe the draft.
+    the warehouse, ``withheld_warehouse`` says why, and the reports and totals describe the draft.
     """
     folder = output_folder(spark, output_dir)
     export = read_export(spark, data_dir)
@@ -76,24 +77,28 @@ def permit_refresh_run(
             table.replace(compute(), label)
         return table.read()
 
-    def load() -> DataFrame:
-        loaded = load_warehouse(with_reject_reason(staging), folder, label)
-        return small_table(spark, [loaded], "path string, failures array<string>")
+    def load() -> Load:
+        withheld = StoredTable(spark, f"{folder}/withheld_warehouse")
+        if withheld.is_at(label):
+            return Load(*withheld.read().first())
+        outcome = load_warehouse(with_reject_reason(staging), folder, label)
+        if outcome.failures:
+            withheld.replace(small_table(spark, [outcome], WITHHELD_SCHEMA), label)
+        return outcome
 
     def export_monthly_counts() -> None:
         counts = reports.permits_per_month(staging)
         write_workbooks(counts, f"{folder}/reports/monthly_permit_counts", label=label)
 
     staging = stage(STAGING_TABLE, partial(clean_export, export))
-    loads, rejects, _ = concurrently(
+    warehouse, rejects, _ = concurrently(
         spark,
-        partial(stage, "warehouse_loads", load),
+        load,
         partial(stage, "rejected_permits", partial(rejected_permits, staging)),
         export_monthly_counts,
     )
-    outcome = Load(*loads.first())
-    show_in_catalog(spark, outcome, namespace)
-    star = read_star(spark, outcome.path)
+    show_in_catalog(spark, warehouse, namespace)
+    star = read_star(spark, warehouse.path)
     concurrently(
         spark,
         *(

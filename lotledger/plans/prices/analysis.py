@@ -103,7 +103,8 @@ def supply_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(keys)
         .agg(F.sum("net_units").alias("net_units"))
     )
-    yearly_prices = prices.groupBy(keys).agg(F.avg("price").alias("price"))
+    # Rounded, or the noise of averaging would make a constant price seem to vary.
+    yearly_prices = prices.groupBy(keys).agg(F.round(F.avg("price"), 6).alias("price"))
     years = yearly_prices.join(yearly_supply, keys, "left")
     added = F.when(F.isnotnull("price"), F.zeroifnull("net_units"))
     regions = years.groupBy(REGION).agg(

@@ -7,7 +7,7 @@ from lotledger.session import tune_for_wide_tables
 from lotledger.sources import folders
 from lotledger.sources.stored import VersionedFolder
 
-_IDS_PER_SECOND = 2**30
+_IDS_PER_MILLISECOND = 2**21
 
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -45,7 +45,7 @@ def read_csv(
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of files as a table; see :func:`as_uploads`."""
+    """A folder's non-empty files as a table; see :func:`as_uploads`."""
     uploads = as_uploads(spark.read.format("binaryFile").load(folder))
     same_id = uploads.groupBy("file_id").agg(F.min("file_name"), F.count("*").alias("files"))
     if clash := same_id.where(F.col("files") > 1).first():
@@ -56,12 +56,14 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def as_uploads(files: DataFrame) -> DataFrame:
     """``(file_id, file_name, content)`` from Spark's ``binaryFile`` rows.
 
-    An id is the second of the file's last change, followed by a hash of its name. So ids follow
-    upload order, and a file keeps its id whichever others come or go.
+    An id is the millisecond of the file's last change, followed by a hash of its name. So ids
+    follow upload order, and a file keeps its id whichever others come or go.
     """
     name = F.substring_index("path", "/", -1)
-    second = F.unix_seconds("modificationTime")
-    file_id = second * _IDS_PER_SECOND + F.pmod(F.xxhash64(name), _IDS_PER_SECOND)
+    changed = F.unix_millis("modificationTime")
+    # Object stores keep whole seconds only, so their files share out a whole second's ids.
+    span = F.when(changed % 1000 == 0, 1000).otherwise(1) * _IDS_PER_MILLISECOND
+    file_id = changed * _IDS_PER_MILLISECOND + F.pmod(F.xxhash64(name), span)
     return files.select(file_id.alias("file_id"), name.alias("file_name"), "content")
 
 

@@ -15,7 +15,10 @@ ANY_AGE = "36500d"
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream an input table: ``name.parquet``, as a file or a folder, or a folder of uploads."""
+    """Stream an input table: ``name.parquet``, as a file or a folder, or a folder of uploads.
+
+    Spark remembers files by path, so each arrival needs a name of its own.
+    """
     tune_for_wide_tables(spark)
     form, path = locate_table(spark, data_dir, name)
     reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=ANY_AGE)

@@ -15,9 +15,10 @@ from lotledger.plans.permits.cleaning import (
 )
 from lotledger.plans.permits.export import EXPORT_COLUMNS, STAGING_COLUMNS, STAGING_TABLE
 from lotledger.plans.permits.profiles import drop_sparse_columns
+from lotledger.plans.permits.updates import staging_upsert
 from lotledger.sources.catalog import Database
 from lotledger.sources.stored import StoredTable
-from tests.helpers import add_file, assert_matches_sql, permit, rows_of
+from tests.helpers import add_file, assert_matches_sql, permit, rows_of, update
 
 # The address and credentials are made up for the tests, and nothing is connected to.
 DATABASE = Database("jdbc:mysql://db.invalid/city", {"user": "loader", "password": "made-up"})
@@ -81,10 +82,21 @@ def test_a_csv_export_keeps_leading_zeros_and_has_no_fraction_cut_off(spark, tmp
 
     cleaned = clean_csv(geoid10="060750101001", new_units_permitted="2.0")
     assert rows_of(cleaned, "geoid10", "new_units_permitted") == [("060750101001", 2)]
+    assert rows_of(clean_csv(new_units_permitted="NaN"), "new_units_permitted") == [(None,)]
     with pytest.raises(Exception, match="new_units_permitted must be of type int, not 2.7"):
         clean_csv(new_units_permitted=2.7)
 
 
+def test_updates_may_come_as_csv_too(spark, tmp_path):
+    record = update(5, 1, changed_at="2026-04-01 10:00:00", geoid10="0607", new_units_permitted=9)
+    with open(tmp_path / "permit_updates.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, ["update_id", "changed_at", *list(EXPORT_COLUMNS)[1:]])
+        writer.writeheader()
+        writer.writerow(record)
+    merged = staging_upsert(spark, add_file(tmp_path, "permits_raw", [permit(1), permit(2)]))
+    assert rows_of(merged, "action", "new_units_permitted") == [("kept", 2), ("updated", 9)]
+
+
 def test_staging_replaces_a_catalog_table_of_another_shape(spark, tmp_path, output_dir):
     spark.range(3).write.saveAsTable("old_staging")
     data_dir = add_file(tmp_path, "permits_raw", [permit(1, project_address=""), permit(2)])

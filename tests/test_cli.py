@@ -27,7 +27,11 @@ def test_a_job_runs_with_options_and_stores_its_result(spark, tmp_path, output_d
     assert "2023-05" in capsys.readouterr().out
 
 
-def test_an_unknown_option_is_refused(capsys):
+@pytest.mark.parametrize(
+    ("option", "complaint"),
+    [("--set=year=2023", "has no option year"), ("--output=somewhere", "writes no tables")],
+)
+def test_an_option_that_the_job_lacks_is_refused(capsys, option, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["preview_rows", "--data", "anywhere", "--set", "year=2023"])
-    assert "preview_rows has no option year" in capsys.readouterr().err
+        cli.main(["preview_rows", "--data", "anywhere", option])
+    assert f"preview_rows {complaint}" in capsys.readouterr().err

@@ -54,6 +54,12 @@ def test_whole_numbers_and_codes(spark):
     assert codes == ["530330001001000", "1" + "0" * 22, None]
 
 
+def test_codes_printed_as_doubles_are_respelled(spark):
+    spellings = {"4005.0": "4005", "9.9E3": "9900", "0.0": "0", "-1.0": "-1", "NaN": None}
+    spellings |= {"Inf": None, "0012": "0012", "0012.00": "0012.00", "12.5": "12.5", "n/a": "n/a"}
+    assert apply(spark, numbers.respell_code, spellings, "string") == list(spellings.values())
+
+
 def test_headers_normalize_alike_as_names_and_as_data(spark):
     headers = [" Condo Parcel or Plat (Y/N) ", "\tÉtat  Final\n", "x"]
     expected = ["condo_parcel_or_plat_ y_n ", "état__final", "x"]

@@ -143,6 +143,13 @@ def test_correlation_stays_accurate_far_from_zero_and_across_chunks(spark, monke
     assert [row.r for row in ranked] == pytest.approx(sorted(expected["c"])[::-1], abs=1e-6)
 
 
+def test_huge_values_break_neither_correlation_nor_scaling(spark):
+    table = spark.createDataFrame([(1e100, 1e200), (1.0, 1.0), (2.0, 3.0)], "a double, b double")
+    matrix = rows_of(correlation.pairwise_correlation(table, ["a", "b"]), "row_name", "r")
+    assert ("a", 1.0) in matrix and not any(r != r for _, r in matrix)
+    assert len(standardize(table, fit_scales(table, ["a", "b"])).collect()) == 3
+
+
 def test_scaling_uses_the_population_deviation(spark):
     schema = "a double, b double, c double"
     training = spark.createDataFrame([(1.0, 5.0, None), (3.0, 5.0, None)], schema)

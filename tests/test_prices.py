@@ -1,12 +1,24 @@
+import math
 from datetime import date, datetime
 
 import pytest
 
+from lotledger.functions.dates import MONTH_NAMES
+from lotledger.plans.prices.analysis import supply_price_correlation
 from lotledger.plans.prices.merging import PriceSeries, price_revisions, price_series_upsert
 from lotledger.plans.prices.series import price_workbooks_to_long
 from lotledger.sources.stored import KeyedTable, StoredTable
 from lotledger.sources.workbook_writer import read_workbooks
-from tests.helpers import Stop, add_file, assert_same_rows, read_rows, rows_of, stopping, uploads
+from tests.helpers import (
+    Stop,
+    add_file,
+    assert_same_rows,
+    permit,
+    read_rows,
+    rows_of,
+    stopping,
+    uploads,
+)
 from tests.sheets import as_date, readable_sheets, workbook
 
 
@@ -100,3 +112,15 @@ def test_merging_survives_any_order_repeats_and_a_failure(spark, output_dir):
     ]
     log = series.file_log()
     assert rows_of(log, "file_id", log.refusal.isNull()) == [(1, True), (2, True), (3, False)]
+
+
+def test_a_constant_price_has_no_correlation_with_supply(spark, tmp_path):
+    priced_months = {2012: 12, 2013: 7, 2014: 3}
+    prices = {
+        f"{month}_{year}": 415000.1 if index < count else math.nan
+        for year, count in priced_months.items()
+        for index, month in enumerate(MONTH_NAMES)
+    }
+    add_file(tmp_path, "median_prices", [{"region": "HARBOR ", **prices}])
+    data_dir = add_file(tmp_path, "permits_raw", [permit(1, issued_date="2013-02-03")])
+    assert rows_of(supply_price_correlation(spark, data_dir)) == [("harbor", 3, 1, None)]

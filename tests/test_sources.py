@@ -73,9 +73,9 @@ def test_uploads_get_ids_in_upload_order_and_keep_them(spark, tmp_path):
         os.utime(path, (second, second))
         return rows_of(read_table(spark, str(tmp_path), "uploads"))
 
-    upload("b.csv", 1_800_000_002)
-    before = upload("a.csv", 1_800_000_003)
-    after = upload("c.csv", 1_800_000_001)
+    upload("b.csv", 1_800_000_001.25)
+    before = upload("a.csv", 1_800_000_001.5)
+    after = upload("c.csv", 1_800_000_000)
     assert [content for _, _, content in after] == [b"c.csv", b"b.csv", b"a.csv"]
     assert after[1:] == before
     with pytest.raises(FileNotFoundError, match="No other.parquet"):

@@ -151,7 +151,7 @@ def test_the_monthly_counts_are_exported_in_order(spark, sample_dir, output_dir)
 
 
 def test_a_refresh_resumes_after_each_stop_and_redoes_nothing(spark, small_dir, output_dir):
-    for table in ("staging", "warehouse", "warehouse_loads", "top_neighborhoods", "control_totals"):
+    for table in ("staging", "warehouse", "top_neighborhoods", "control_totals"):
         with pytest.raises(Stop), stopping_before(table):
             permit_refresh_run(spark, small_dir, output_dir)
     for namespace in ("resumed", "shown_again"):
@@ -159,7 +159,7 @@ def test_a_refresh_resumes_after_each_stop_and_redoes_nothing(spark, small_dir,
         assert len(spark.catalog.listTables(namespace)) == len(TABLES)
         assert_matches_sql(totals, "permit_refresh_run", small_dir)
     tables = [marker.parents[1] for marker in published(output_dir)]
-    assert len(tables) == len(set(tables)) == 10
+    assert len(tables) == len(set(tables)) == 9
     for name in STAR_REPORTS:
         report = StoredTable(spark, f"{output_dir}/reports/{name}").read()
         assert_matches_sql(report, name, small_dir)
@@ -176,6 +176,16 @@ def test_a_refresh_takes_a_changed_export_from_the_start(spark, tmp_path, output
     ]
 
 
+def test_a_refresh_with_a_withheld_warehouse_says_why_and_is_not_redone(
+    spark, awkward_dir, output_dir
+):
+    for _ in range(2):
+        permit_refresh_run(spark, awkward_dir, output_dir)
+    assert StoredTable(spark, f"{output_dir}/withheld_warehouse").read().first().failures
+    assert len(list(Path(output_dir, "warehouse").iterdir())) == 1
+    assert not published(f"{output_dir}/warehouse")
+
+
 def test_a_strict_load_takes_all_rows_or_none(spark, tmp_path, output_dir):
     table = TypedTable(spark, output_dir, typed_loads.CHECKED_EXPORT)
     data_dir = export_dir(tmp_path, permit(1, longitude=-122.12345675))
