@@ -144,7 +144,7 @@ def model_threshold_sweep(
 @job
 def compare_fraud_models(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Fit all four classifiers on one split of the uploaded CSV files, and compare their scores."""
-    payments = materialize(usable_rows(uploaded_transactions(spark, data_dir), FEATURES, LABEL))
+    payments = usable_rows(materialize(uploaded_transactions(spark, data_dir)), FEATURES, LABEL)
     split = split_by_class(payments, LABEL, LINE_KEY, seed=seed)
     trainer = Trainer(_side(split, TRAIN), FEATURES, LABEL, LINE_KEY, seed)
     fitted = concurrently(spark, *(partial(fit, trainer) for fit in MODELS.values()))
