@@ -20,7 +20,10 @@ MAX_RECORD_BYTES = 2**30
 
 _START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/1.1\r\n")
-_FIELD = re.compile(r"([!#$%&'*+.^_`|~\w-]+):[ \t]*([^\x00-\x08\x0a-\x1f]*)", re.ASCII)
+# A blank line, or a control character that shows that the header broke off.
+_HEADER_END = re.compile(BLANK_LINE + rb"|[\x00-\x08\x0b\x0c\x0e-\x1f]")
+_FIELD = re.compile(r"([!#$%&'*+.^_`|~\w-]+):[ \t]*([^\r\n]*)", re.ASCII)
+_HTTP = "application/http"
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _FIRST_READ, _LONGEST_READ = 2**13, 2**20
@@ -142,9 +145,9 @@ def _read_record(source: _Source, at: int) -> Record:
     if not VERSION_LINE.match(source.read(at, _LONGEST_START)):
         raise Damage("no version line")
     limit = min(at + MAX_HEADER_BYTES, source.size)
-    header_end = source.search(re.compile(BLANK_LINE), at, limit)
-    if header_end == limit:
-        raise Damage("unfinished header")
+    header_end = source.search(_HEADER_END, at, limit)
+    if source.read(header_end, len(BLANK_LINE)) != BLANK_LINE:
+        raise Damage("malformed header")
     fields = _parse_fields(source.read(at + _LONGEST_START, header_end - at - _LONGEST_START))
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("wrong content length")
@@ -169,7 +172,8 @@ def _read_record(source: _Source, at: int) -> Record:
 
 def split_block(record: Record) -> tuple[bytes, bytes]:
     """The HTTP head of a record's block, if it has one, and the payload as it was transferred."""
-    if not record.fields.get("content-type", "").lower().startswith("application/http"):
+    assumed = _HTTP if record.block.startswith(b"HTTP/") else ""
+    if not record.fields.get("content-type", assumed).lower().startswith(_HTTP):
         return b"", record.block
     head, _, payload = record.block.partition(BLANK_LINE)
     return head, payload
