@@ -53,7 +53,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    support: float = 0.75
+    support: float = 0.6
     level: float = 0.999
 
 

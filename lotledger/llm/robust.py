@@ -31,12 +31,12 @@ _SHELLS_PER_LOG = 32
 
 
 def robust_distances(
-    rows: DataFrame, group: Column, features: Sequence[Column], support: float = 0.75
+    rows: DataFrame, group: Column, features: Sequence[Column], support: float = 0.6
 ) -> DataFrame:
     """Add ``distance``: the squared Mahalanobis distance of each row from the core of its group.
 
     ``support`` is the share of a group that makes its core. A row with a null feature takes no
-    part, and its distance is null. In a group of up to three, all rows are the core.
+    part, and its distance is null. In a group of one or two, all rows are the core.
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and less than 1")
@@ -47,8 +47,8 @@ def robust_distances(
 
     raw = _least_determinant(points, space, support)
     near = space.measure(points, materialize(space.factor(raw, _consistency(space.size, support))))
-    near = near.where(F.col("distance") <= chi_square_quantile(REWEIGHT_LEVEL, space.size))
-    reweighted = space.estimate(near.groupBy("group").agg(*space.sums()))
+    is_near = f"distance <= {chi_square_quantile(REWEIGHT_LEVEL, space.size)!r}D"
+    reweighted = space.estimate(near.groupBy("group").agg(*space.sums(f"double({is_near})")))
     final = space.factor(reweighted, _consistency(space.size, REWEIGHT_LEVEL))
     return space.measure(placed, materialize(final), "left").select(*rows.columns, "distance")
 
@@ -85,8 +85,8 @@ def _least_determinant(points: DataFrame, space: "_Space", support: float) -> Da
         found = stepped if found is None else found.unionByName(stepped)
         moving = stepped.where(f"previous IS NULL OR log_det < previous - {MIN_GAIN}")
         moving = moving.withColumn("previous", F.col("log_det"))
-    least = F.min(F.struct("log_det", *space.parameters))
-    return found.groupBy("group").agg(least.alias("least")).select("group", "least.*").drop("log_det")
+    least = F.min(F.struct("log_det", *space.parameters)).alias("least")
+    return found.groupBy("group").agg(least).select("group", "least.*").drop("log_det")
 
 
 def _starts(points: DataFrame, space: "_Space") -> DataFrame:
@@ -136,8 +136,8 @@ class _Space:
             **{f"s{i}_{j}": f"x{i} * x{j}" for i, j in self.cells},
         }
 
-    def sums(self) -> list[Column]:
-        return [F.expr(f"sum({term}) AS {name}") for name, term in self.moments.items()]
+    def sums(self, weight: str = "1D") -> list[Column]:
+        return [F.expr(f"sum({weight} * {term}) AS {name}") for name, term in self.moments.items()]
 
     def estimate(self, sums: DataFrame) -> DataFrame:
         means = (f"s{i} / n AS m{i}" for i in range(self.size))
@@ -162,5 +162,5 @@ class _Space:
             known = "".join(f" - l{i}_{k} * y{k}" for k in range(i))
             steps.append(f"(x{i} - m{i}{known}) / l{i}_{i} AS y{i}")
         squares = " + ".join(f"y{i} * y{i}" for i in range(self.size))
-        needed = estimates.drop(*self.parameters[self.size :])
-        return attach(points, needed, ["group"], how).selectExpr("*", *steps, f"{squares} AS distance")
+        paired = attach(points, estimates.drop(*self.parameters[self.size :]), ["group"], how)
+        return paired.selectExpr("*", *steps, f"{squares} AS distance")
