@@ -105,9 +105,8 @@ def near_duplicate_vectors(
 def _window_links(vectors: DataFrame, search: Search) -> DataFrame:
     """Links that span the verified pairs of all passes."""
     passes = search.passes(vectors.count())
-    keys = vectors.mapInArrow(
-        partial(_sort_keys, passes=passes, seed=search.seed), "id bigint, size int, pass int, key long"
-    )
+    project = partial(_sort_keys, passes=passes, seed=search.seed)
+    keys = vectors.mapInArrow(project, "id bigint, size int, pass int, key bigint")
     # Only keys are sorted. The vectors travel once to each block that needs them.
     ordered = number_sorted(keys, "place", ["size", "pass", "key", F.xxhash64("id", "pass")])
     places = ordered.groupBy("id").agg(F.collect_list("place").alias("places"))

@@ -134,9 +134,7 @@ def drop_near_duplicates(
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(id, digest, n_shingles, buckets)``, from the one pass that hashes all text."""
     coordinates = similarity.bands * similarity.band_rows
-    hasher = per_worker(
-        texts.sparkSession, partial(CirculantMinHash, coordinates, similarity.seed)
-    )
+    hasher = per_worker(texts.sparkSession, CirculantMinHash, coordinates, similarity.seed)
 
     def sign(batch: pa.Array) -> list:
         lowered = pc.ascii_lower(batch)
@@ -222,7 +220,8 @@ def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarra
     common = _overlaps(shingles, owners, is_probe)
     either = sizes[is_probe, None] + sizes - common
     bound = Fraction(similarity.threshold).limit_denominator(10**6)
-    probe, target = np.nonzero((common * bound.denominator >= either * bound.numerator) & (common > 0))
+    is_similar = (common * bound.denominator >= either * bound.numerator) & (common > 0)
+    probe, target = np.nonzero(is_similar)
     ids = tile["id"].to_numpy()
     return spanning_links(ids[is_probe][probe], ids[target])
 

@@ -133,8 +133,8 @@ def _allocate(sized: DataFrame, recipe: Recipe) -> DataFrame:
     leaves = sized.groupBy("leaf", "lang", "source").agg(
         F.count("*").alias("n_docs"), F.sum("n_tokens").alias("tokens")
     )
-    domain = _entry(recipe.domain_of_source, F.col("source"), "string")
-    leaves = materialize(leaves.withColumn("domain", F.coalesce(domain, F.lit(recipe.other_domain))))
+    listed = _entry(recipe.domain_of_source, F.col("source"), "string")
+    leaves = materialize(leaves.withColumn("domain", F.ifnull(listed, F.lit(recipe.other_domain))))
     budget = recipe.tokens
     if budget is None:
         budget = round(recipe.share * (leaves.agg(F.sum("tokens")).first()[0] or 0))
@@ -178,7 +178,8 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     part = F.try_divide("reached", F.max("reached").over(siblings))
     nodes = nodes.withColumn("so_far", F.round(F.col("rest") * part).cast("bigint"))
     share = F.col("so_far") - F.lag("so_far", 1, 0).over(in_order)
-    return nodes.select("node", F.when(dry, supply).otherwise(F.least(share, supply)).alias("quota"))
+    quota = F.when(dry, supply).otherwise(F.least(share, supply))
+    return nodes.select("node", quota.alias("quota"))
 
 
 def _prefixes(sized: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
@@ -193,8 +194,8 @@ def _prefixes(sized: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
         rows = attach(sized, search, ["leaf"]).withColumn("turn", _turn(seed))
         if known_shift:
             rows = rows.where(F.shiftright("turn", known_shift) == F.col("last_turn"))
-        slot = F.shiftright("turn", shift).alias("slot")
-        slots = rows.groupBy("leaf", "full_epochs", "wanted", slot).agg(F.sum("n_tokens").alias("n"))
+        slot, tokens = F.shiftright("turn", shift).alias("slot"), F.sum("n_tokens").alias("n")
+        slots = rows.groupBy("leaf", "full_epochs", "wanted", slot).agg(tokens)
         before = F.sum("n").over(Window.partitionBy("leaf").orderBy("slot")) - F.col("n")
         slots = slots.withColumn("wanted", F.col("wanted") - before).where("wanted BETWEEN 1 AND n")
         search = materialize(slots.selectExpr("leaf", "full_epochs", "wanted", "slot AS last_turn"))
