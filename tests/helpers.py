@@ -9,6 +9,8 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lotledger.expected import expected_sql
 from lotledger.plans.fraud.transactions import FEATURES
@@ -120,6 +122,28 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans():
+    """Collect the plan of everything that is written, checkpointed or searched for hot keys."""
+    plans = []
+
+    def recording(owner, name, table_of=lambda table: table):
+        original = getattr(owner, name)
+
+        def replacement(self, *arguments, **options):
+            plans.append(plan_of(table_of(self).select("*")))
+            return original(self, *arguments, **options)
+
+        return mock.patch.object(owner, name, replacement)
+
+    with (
+        recording(DataFrameWriter, "parquet", lambda writer: writer._df),
+        recording(DataFrame, "checkpoint"),
+        recording(DataFrame, "freqItems"),
+    ):
+        yield plans
+
+
 def _exact_values_first(row):
     doubles = [value for value in row if isinstance(value, float)]
     return [repr(value) for value in row if not isinstance(value, float)], doubles
