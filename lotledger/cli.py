@@ -7,6 +7,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,19 +20,20 @@ from lotledger.sources.stored import replace_table
 CREDENTIAL_VARIABLES = {"user": "LOTLEDGER_JDBC_USER", "password": "LOTLEDGER_JDBC_PASSWORD"}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function that is marked as a job, by name."""
-    jobs = {}
-    for package in (plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = vars(import_module(module.name))
-            jobs |= {name: job for name, job in members.items() if plans.is_job(job)}
-    return jobs
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """Every function that is marked as a job, by name: in these modules, or else in all plans."""
+    modules = modules or [
+        import_module(module.name)
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    members = (member for module in modules for member in vars(module).items())
+    return {name: job for name, job in members if plans.is_job(job)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run one job, and show the first rows of its result."""
-    jobs = find_jobs()
+    jobs = find_jobs(modules)
     parser = _parser(jobs)
     given = parser.parse_args(arguments)
     job = jobs[given.job]
@@ -60,7 +62,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     listing = (f"  {name}\n      {summary}" for name, summary in summaries.items())
     parser = argparse.ArgumentParser(
         prog="lotledger",
-        description="Run a permit, price or fraud job on Spark.",
+        description="Run a job on Spark.",
         epilog="jobs:\n" + "\n".join(listing),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )

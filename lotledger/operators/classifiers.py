@@ -4,10 +4,10 @@ Training rows must have a label of 0 or 1 and finite features; see :func:`usable
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -20,19 +20,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import quoted
-from lotledger.operators.partitions import core_count, has_few_files
+from lotledger.operators.partitions import has_few_splits
 from lotledger.operators.scaling import fit_scales, scaling_stage
-from lotledger.operators.splitting import SEED, balanced_weights, class_sizes
+from lotledger.operators.splitting import SEED
 from lotledger.session import concurrently
 from lotledger.sources.folders import checkpoint
 
-# A tree level is a job of its own. Tasks with fewer rows than this per tree cost more to start than
-# to run, and very large ones no longer cache comfortably.
+# A tree level is a job of its own. Tasks with fewer rows than this cost more to start than to run,
+# and very large ones no longer cache comfortably.
 MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 1_000_000
+TRAINING_TASKS = 8
 
 # Tells MLlib that there are two classes, even if the rows happen to show only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_VECTORS = {False: "_raw", True: "_scaled"}
 _COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "_weight"}
 
 
@@ -47,11 +49,19 @@ def usable_rows(rows: DataFrame, features: Sequence[str], label: str) -> DataFra
     return rows.where(F.col(label).isin(0, 1) & all_finite(features))
 
 
+def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
+    """Row weights that give every class with rows the same total, and average 1."""
+    present = {label: size for label, size in sizes.items() if size}
+    return {label: sum(sizes.values()) / (len(present) * size) for label, size in present.items()}
+
+
 class Trainer:
     """Fits models on one training set, whose class sizes and scales it measures only once.
 
     ``keys`` identify the rows. They fix the rows' partition and order, which the trees' seeded
-    sampling depends on, so the same rows give the same model however they are stored.
+    sampling depends on, so the same rows give the same model however they are stored. The rows are
+    cut into ``tasks`` partitions, or as many more or fewer as keep each within the limits above.
+    That number is part of the model like the seed, so it never follows the size of the cluster.
     """
 
     def __init__(
@@ -61,19 +71,27 @@ class Trainer:
         label: str,
         keys: Sequence[str],
         seed: int = SEED,
+        tasks: int = TRAINING_TASKS,
     ):
         self.training = training
         self.features = list(features)
         self.label = label
         self.keys = list(keys)
         self.seed = seed
+        self.tasks = tasks
+        counted = training.agg(*(F.count_if(F.col(label) == value) for value in (0, 1)))
         sizes, self.scales = concurrently(
-            training.sparkSession,
-            partial(class_sizes, training, label),
-            partial(fit_scales, training, features),
+            training.sparkSession, counted.first, partial(fit_scales, training, features)
         )
-        self.sizes = {0: 0, 1: 0} | sizes
-        self.row_count = sum(self.sizes.values())
+        self.sizes = dict(enumerate(sizes))
+        self.row_count = sum(sizes)
+        self.has_both_classes = all(sizes)
+        self._shared: DataFrame | None = None
+
+    def together(self, *fits: Callable[["Trainer"], PipelineModel]) -> list[PipelineModel]:
+        """Run several of the methods below side by side, on one stored copy of the examples."""
+        self._shared = self._examples(self._arranged(), False, True)
+        return concurrently(self.training.sparkSession, *(partial(fit, self) for fit in fits))
 
     def logistic_regression(self, max_iterations: int = 1000) -> PipelineModel:
         """Standardized and class-balanced, with an L2 penalty that spares the intercept.
@@ -89,7 +107,7 @@ class Trainer:
             **_COLUMNS,
         )
         # This fit doesn't depend on row order, so rows that fill the cores already stay put.
-        rows = self._arranged(10 * MIN_TASK_ROWS) if has_few_files(self.training) else self.training
+        rows = self._arranged(10) if has_few_splits(self.training) else self.training
         return self._fit(estimator, rows, balanced_weights(self.sizes), scaled=True)
 
     def decision_tree(self, max_bins: int = 64) -> PipelineModel:
@@ -97,8 +115,7 @@ class Trainer:
         estimator = DecisionTreeClassifier(
             impurity="gini", maxDepth=30, maxBins=max_bins, seed=self.seed, **_COLUMNS
         )
-        rows = self._arranged(MIN_TASK_ROWS)
-        return self._fit(estimator, rows, balanced_weights(self.sizes), scaled=True)
+        return self._fit(estimator, self._arranged(), balanced_weights(self.sizes), scaled=True)
 
     def random_forest(self, trees: int = 100, depth: int = 10) -> PipelineModel:
         """Unscaled, unweighted Gini trees on bootstrap samples. A split leaves two rows a side."""
@@ -111,7 +128,7 @@ class Trainer:
             seed=self.seed,
             **_COLUMNS,
         )
-        return self._fit(estimator, self._arranged(MIN_TASK_ROWS / trees), {}, scaled=False)
+        return self._fit(estimator, self._arranged(), {}, scaled=False)
 
     def boosted_trees(
         self, trees: int = 100, depth: int = 6, learning_rate: float = 0.3, leaf_rows: int = 10
@@ -129,29 +146,35 @@ class Trainer:
             **_COLUMNS,
         )
         weights = {1: self.sizes[0] / self.sizes[1]} if all(self.sizes.values()) else {}
-        return self._fit(estimator, self._arranged(MIN_TASK_ROWS), weights, scaled=True)
+        return self._fit(estimator, self._arranged(), weights, scaled=True)
 
     def _fit(
         self, estimator: Estimator, rows: DataFrame, weights: Mapping[int, float], scaled: bool
     ) -> PipelineModel:
+        examples = self._examples(rows, scaled) if self._shared is None else self._shared
+        weight = F.when(F.col("_label") == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
+        weighted = examples.select(
+            F.col(_VECTORS[scaled]).alias("_features"), "_label", weight.alias("_weight")
+        )
+        return PipelineModel([*self._stages(scaled, "_features"), estimator.fit(weighted)])
+
+    def _examples(self, rows: DataFrame, *scalings: bool) -> DataFrame:
+        """The label with the raw or the scaled feature vector, or both."""
         if not self.row_count:
             raise ValueError("There are no rows to train on")
-        inputs = [f"_scaled_{n}" for n in range(len(self.features))] if scaled else self.features
-        assembler = VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")
-        stages = [scaling_stage(self.scales, inputs), assembler] if scaled else [assembler]
-        label = F.col(self.label)
-        weight = F.when(label == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
-        prepared = PipelineModel(stages).transform(rows)
-        examples = prepared.select(
-            "_features",
-            label.cast("double").alias("_label", metadata=_BINARY_LABEL),
-            weight.alias("_weight"),
-        )
+        for scaled in scalings:
+            rows = PipelineModel(self._stages(scaled, _VECTORS[scaled])).transform(rows)
+        label = F.col(self.label).cast("double").alias("_label", metadata=_BINARY_LABEL)
         # MLlib reads its input several times, and sends the lineage with each of its many jobs.
-        return PipelineModel([*stages, estimator.fit(checkpoint(examples))])
+        return checkpoint(rows.select(*(_VECTORS[scaled] for scaled in scalings), label))
+
+    def _stages(self, scaled: bool, output: str) -> list[Transformer]:
+        inputs = [f"_scaled_{n}" for n in range(len(self.features))] if scaled else self.features
+        assembler = VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="keep")
+        return [scaling_stage(self.scales, inputs), assembler] if scaled else [assembler]
 
-    def _arranged(self, min_task_rows: float) -> DataFrame:
-        worthwhile = min(core_count(self.training), math.ceil(self.row_count / min_task_rows))
+    def _arranged(self, coarseness: int = 1) -> DataFrame:
+        worthwhile = min(self.tasks, math.ceil(self.row_count / (coarseness * MIN_TASK_ROWS)))
         tasks = max(worthwhile, math.ceil(self.row_count / MAX_TASK_ROWS), 1)
         return self.training.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)
 
@@ -170,6 +193,21 @@ def predict(model: PipelineModel, rows: DataFrame, features: Sequence[str]) -> D
     )
 
 
+def predict_each(
+    models: Mapping[str, PipelineModel], rows: DataFrame, features: Sequence[str]
+) -> DataFrame:
+    """Add each model's prediction under its name, all in one pass over the rows."""
+    for name, model in models.items():
+        predicted = predict(model, rows, features).drop("scored", "probability")
+        rows = predicted.withColumnRenamed("prediction", name)
+    return rows
+
+
+def feature_importances(trees: PipelineModel, features: Sequence[str]) -> dict[str, float]:
+    """Each feature's share of the impurity that a tree model's splits remove."""
+    return dict(zip(features, trees.stages[-1].featureImportances.toArray().tolist()))
+
+
 def odds_ratios(logistic: PipelineModel, features: Sequence[str]) -> dict[str, float]:
     """How one deviation more of each feature multiplies the odds, and the odds at the means."""
     fitted = logistic.stages[-1]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.text import case_blind
 from lotledger.operators.constraints import TableSpec
-from lotledger.operators.joins import lookup
+from lotledger.operators.joins import lookup, narrow_to
 from lotledger.operators.numbering import number_rows
 
 
@@ -60,21 +60,28 @@ def build_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def new_members(rows: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The members found in ``rows`` but not in ``stored``, numbered on from its highest id."""
+    """The members found in ``rows`` but not in ``stored``, numbered on from its gapless ids."""
     folded = zip(case_blind(rows, dimension.attributes), dimension.attributes)
     # Inside a struct, null equals null.
     identity = F.struct(*(value.alias(name) for value, name in folded)).alias("_identity")
     offered = distinct_members(rows, dimension).select("*", identity)
-    unseen = offered.join(stored.select(identity), "_identity", "left_anti").drop("_identity")
-    highest = stored.agg(F.max(dimension.primary_key)).first()[0] or 0
-    return number_rows(unseen, dimension.primary_key, first=highest + 1)
+    known = members_near(rows, stored, dimension).select(identity)
+    unseen = offered.join(known, "_identity", "left_anti").drop("_identity")
+    return number_rows(unseen, dimension.primary_key, first=stored.count() + 1)
 
 
-def attach_key(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+def members_near(batch: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """A part of a stored dimension that holds every member that the batch's rows can match."""
+    return narrow_to(stored, batch, dimension.match_on, ignore_case=True)
+
+
+def attach_key(
+    rows: DataFrame, members: DataFrame, dimension: Dimension, origin: DataFrame | None = None
+) -> DataFrame:
     """Add the dimension's surrogate key to each row; null where no member matches.
 
     The winner of each natural key is chosen before the join, so a row is never multiplied by the
-    members that share its key.
+    members that share its key. ``origin`` is as for :func:`lookup`.
     """
     natural = [f"_match_{place}" for place in range(len(dimension.match_on))]
     preference = F.struct(*case_blind(members, dimension.prefer), dimension.primary_key)
@@ -83,5 +90,6 @@ def attach_key(rows: DataFrame, members: DataFrame, dimension: Dimension) -> Dat
         .agg(F.min(preference)[dimension.primary_key])
         .toDF(*natural, dimension.primary_key)
     )
-    keyed = rows.withColumns(dict(zip(natural, case_blind(rows, dimension.match_on))))
-    return lookup(keyed, winners, natural).drop(*natural)
+    folded = dict(zip(natural, case_blind(rows, dimension.match_on)))
+    origin = (rows if origin is None else origin).withColumns(folded)
+    return lookup(rows.withColumns(folded), winners, natural, origin=origin).drop(*natural)

@@ -7,10 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import quoted
+from lotledger.functions.text import case_blind, quoted
 
 # A key is spread over many tasks once it may hold this share of the rows.
 HOT_SHARE = 0.001
+# A batch with up to this many keys filters a stored table where it lies, by 16 bytes for each key.
+BATCH_KEYS = 1_000_000
+# Up to this many are also listed for Parquet one by one, and more than that as a range.
+LISTED_KEYS = 1_000
 
 _SALT = "_salt"
 
@@ -21,6 +25,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
@@ -28,11 +33,12 @@ def lookup(
     pass over the keys finds the hot ones, at most ``1 / HOT_SHARE``. Their rows are salted and
     their table rows copied once per salt, so no task receives a whole hot key.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If ``rows`` come out of other
+    joins, name their ``origin``: hot keys are then looked for there, and no join is run twice.
     """
     keys = list(keys)
     if not within_broadcast_limit(table):
-        hot = _is_hot(rows, keys)
+        hot = _is_hot(rows if origin is None else origin, keys)
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # A retried task has the same partition id, so it salts its rows the same way again.
         rows = rows.withColumn(_SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
@@ -51,10 +57,40 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*theirs.values())
 
 
+def narrow_to(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], ignore_case: bool = False
+) -> DataFrame:
+    """Leave out rows of a stored table whose key is not in a batch, without shuffling the table.
+
+    This prepares a join and doesn't replace it: rows with other keys may stay. All of them do if
+    the table is small, or if the batch has over ``BATCH_KEYS`` keys.
+    """
+    if within_broadcast_limit(table):
+        return table
+    types = dict(table.dtypes)
+    values = case_blind(table, keys) if ignore_case else [F.col(quoted(key)) for key in keys]
+    digest = F.xxhash64(*(value.try_cast(types[key]) for value, key in zip(values, keys)))
+    number = values[0] if types[keys[0]].endswith("int") else F.lit(None).cast("int")
+    found = batch.select(digest.alias("_digest"), number).distinct().limit(BATCH_KEYS + 1).toArrow()
+    if len(found) > BATCH_KEYS:
+        return table
+    if numbers := found[1].drop_null().unique().to_pylist():
+        near = number.between(min(numbers), max(numbers))
+        if len(numbers) <= LISTED_KEYS:
+            near = F.expr(f"{quoted(keys[0])} IN ({', '.join(map(str, numbers))})")
+        table = table.where(near | number.isNull() if found[1].null_count else near)
+    digests = table.sparkSession.createDataFrame(found.select(["_digest"]))
+    return table.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size. For a plain scan it is that of the files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def within_broadcast_limit(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= max(table.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
 
 
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -8,11 +8,16 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def has_few_files(rows: DataFrame) -> bool:
-    """Whether the rows come from fewer files than there are cores."""
-    return len(rows.inputFiles()) < core_count(rows)
+def has_few_splits(rows: DataFrame) -> bool:
+    """Whether the rows come from too few files, and too small ones, to give each core a split."""
+    cores, split_bytes = core_count(rows), rows.sparkSession._jconf.filesMaxPartitionBytes()
+    if len(rows._jdf.inputFiles()) >= cores:
+        return False
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
+    return sum(sizes) < cores * split_bytes or not rows.inputFiles()
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows from a few files before costly per-row work. Large inputs aren't shuffled."""
-    return rows.repartition(core_count(rows)) if has_few_files(rows) else rows
+    """Deal out rows from a few splits before costly per-row work. Large inputs aren't shuffled."""
+    return rows.repartition(core_count(rows)) if has_few_splits(rows) else rows

@@ -57,12 +57,20 @@ def summarize_exactly(
     for low in range(0, len(edges), 2):
         snapped = snapped.when(value <= edge[low + 1], F.greatest(value, edge[low]))
     bracketed = values.dropna(subset="value").join(F.broadcast(summary), series)
-    histogram = bracketed.groupBy(series, snapped.otherwise(F.element_at(edge, -1)).alias("value"))
-    ranked = running_totals(histogram.count(), [series, "value"], ["count"])
+    snapped = snapped.otherwise(F.element_at(edge, -1))
+    moved = F.when(value < snapped, -1).when(value > snapped, 1).otherwise(0).alias("_moved")
+    histogram = bracketed.groupBy(series, snapped.alias("value"), moved).count()
+    ranked = running_totals(histogram, [series, "value", "_moved"], ["count"])
 
     running = F.col("running_count") - F.col("_start")
-    by_series = ranked.join(F.broadcast(summary), series).groupBy(series)
-    exact = by_series.agg(*_interpolated(quantiles, running, F.col("_size")))
+    checked = value
+    for share in quantiles.values():
+        position = (F.col("_size") - 1) * share
+        is_read = (running > F.floor(position)) & (running - F.col("count") <= F.ceil(position))
+        missed = F.raise_error("The sketch's bracket misses an exact quantile")
+        checked = F.when(is_read & (F.col("_moved") != 0), missed).otherwise(checked)
+    ranked = ranked.join(F.broadcast(summary), series).withColumn("value", checked)
+    exact = ranked.groupBy(series).agg(*_interpolated(quantiles, running, F.col("_size")))
     return summary.drop("_size", "_edges", "_start").join(exact, series, "left")
 
 

@@ -41,6 +41,17 @@ def tail(rows: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:
     return rows.orderBy(*map(F.desc, order_by)).limit(count).orderBy(*order_by)
 
 
+def both_ends(rows: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:
+    """The :func:`head` and the :func:`tail`, with each row's ``side`` and ``position`` there."""
+    # Numbered after the limit, so the window sees only the picked rows.
+    position = F.row_number().over(Window.orderBy(*order_by)).alias("position")
+    first, last = (
+        pick(rows, order_by, count).select(F.lit(side).alias("side"), position, "*")
+        for side, pick in (("head", head), ("tail", tail))
+    )
+    return first.unionByName(last)
+
+
 def _keep_one(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

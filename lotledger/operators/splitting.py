@@ -1,64 +1,55 @@
-"""A seeded train/test split with exact class proportions, and class weights.
+"""A seeded train/test split with exact class proportions.
 
 Every row draws a pseudo-random number from the seed and its key, and a class's test rows are those
 with the lowest draws. So the split comes down to one cut-off per class. Finding the cut-offs takes
-a few counting passes, after which labelling a row needs no sort, join or shuffle.
+a few counting passes, after which labelling a row needs no sort. Sizes, quotas and cut-offs are
+tables, so there may be any number of classes.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.text import quoted
+from lotledger.operators.cutoffs import find_cutoffs
+from lotledger.operators.joins import lookup
+from lotledger.operators.numbering import running_totals
+from lotledger.sources.folders import materialize
+
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.2
 SEED = 42
 
-# A label with more values than this is taken for a mistake. It bounds what a pass collects.
-MAX_CLASSES = 1_000
-# Each pass fixes this many more leading bits of a cut-off, until this few rows could still be it.
-BITS_PER_PASS = 10
-FINALISTS = 2_000
-
-_DRAW_BITS = 60
-
+BITS_PER_PASS = 16
 
-class _Search(NamedTuple):
-    """A cut-off is the ``rank``-th lowest of the ``size`` draws that begin with ``prefix``."""
 
-    prefix: int
-    rank: int
-    size: int
+def class_quotas(rows: DataFrame, label: str, test_share: float = TEST_SHARE) -> DataFrame:
+    """``(label, train_rows, test_rows)`` for each class.
 
-
-def held_out_quotas(sizes: Mapping[int, int], test_share: float = TEST_SHARE) -> dict[int, int]:
-    """Test rows per class: ``ceil(test_share * n)`` in all, shared by largest remainder.
-
-    Equal remainders favour the lower class.
+    There are ``ceil(test_share * n)`` test rows in all, shared by largest remainder. Equal
+    remainders favour the lower class.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
-    total = sum(sizes.values())
-    wanted = math.ceil(Fraction(str(test_share)) * total)
-    quotas = {label: wanted * size // total for label, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda label: (-(wanted * sizes[label] % total), label))
-    for label in by_remainder[: wanted - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
-
-
-def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
-    """Row weights that give every class with rows the same total, and average 1."""
-    present = {label: size for label, size in sizes.items() if size}
-    return {label: sum(sizes.values()) / (len(present) * size) for label, size in present.items()}
-
-
-def class_sizes(rows: DataFrame, label: str) -> dict[int, int]:
-    """The number of rows in each class."""
-    return dict(_collect_per_class(rows.groupBy(label).count(), 1))
+    sizes = materialize(rows.groupBy(F.col(label).alias("label")).agg(F.count("*").alias("size")))
+    total, unlabelled = sizes.agg(F.sum("size"), F.count_if(F.isnull("label"))).first()
+    if unlabelled:
+        raise ValueError("A class label must be filled")
+    wanted = math.ceil(Fraction(str(test_share)) * (total or 0))
+    exact = f"CAST(size AS decimal(19)) * {wanted}"
+    shares = sizes.selectExpr(
+        "*",
+        f"{exact} DIV {total or 1} AS whole",
+        f"-bigint({exact} % {total or 1}) AS claim",
+        "1 AS place",
+    )
+    ranked = running_totals(shares, ["claim", "label"], ["whole", "place"])
+    quota = f"whole + int(running_place <= {wanted} - total_whole)"
+    quotas = ranked.selectExpr("label", f"size - ({quota}) AS train_rows", f"{quota} AS test_rows")
+    return materialize(quotas)
 
 
 def split_by_class(
@@ -72,70 +63,16 @@ def split_by_class(
 
     The same rows and seed give the same split, however the rows are stored or partitioned.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 64 - _DRAW_BITS)
-    # The keys settle the order of rows that happen to draw the same number.
+    # With the top bit flipped, the hashes sort as unsigned numbers. The keys settle equal ones.
+    draw = F.xxhash64(F.lit(seed), *keys).bitwiseXOR(-(2**63))
     ticket = F.struct(draw.alias("draw"), *keys)
     tickets = rows.select(F.col(label).alias("label"), ticket.alias("ticket"))
-    ticket_type = tickets.schema["ticket"].dataType
-    is_test = F.lit(False)
-    for value, cutoff in _cutoffs(tickets, test_share).items():
-        last = F.struct(*map(F.lit, cutoff)).cast(ticket_type)
-        is_test = F.when(F.col(label) == value, ticket <= last).otherwise(is_test)
-    return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
-
-
-def _cutoffs(tickets: DataFrame, test_share: float) -> dict[int, tuple]:
-    """The last ticket of the test set, for each class that has test rows."""
-    bits = BITS_PER_PASS
-    histograms = _histograms(tickets, bits)
-    sizes = {label: sum(counts.values()) for label, counts in histograms.items()}
-    quotas = held_out_quotas(sizes, test_share)
-    searches = {label: _narrow(histograms[label], rank) for label, rank in quotas.items() if rank}
-    while bits < _DRAW_BITS and any(search.size > FINALISTS for search in searches.values()):
-        histograms = _histograms(_candidates(tickets, searches, bits), bits + BITS_PER_PASS)
-        searches = {label: _narrow(histograms[label], s.rank) for label, s in searches.items()}
-        bits += BITS_PER_PASS
-    if any(search.size > FINALISTS for search in searches.values()):
+    quotas = class_quotas(rows, label, test_share)
+    largest = quotas.agg(F.max(F.col("train_rows") + F.col("test_rows"))).first()[0] or 0
+    targets, each = quotas.selectExpr("label", "test_rows AS wanted"), F.lit(1)
+    found = find_cutoffs(tickets, targets, "label", F.col("ticket"), each, largest, BITS_PER_PASS)
+    if not found.where("weight > wanted").isEmpty():
         raise ValueError("The keys of a split must identify its rows")
-    finalists = _candidates(tickets, searches, bits).collect()
-    return {
-        label: sorted(row.ticket for row in finalists if row.label == label)[search.rank - 1]
-        for label, search in searches.items()
-    }
-
-
-def _prefix(bits: int) -> Column:
-    return F.shiftright("ticket.draw", _DRAW_BITS - bits)
-
-
-def _histograms(tickets: DataFrame, bits: int) -> dict[int, dict[int, int]]:
-    """Per class, how many draws begin with each pattern of ``bits`` bits."""
-    histograms = {}
-    counts = tickets.groupBy("label", _prefix(bits)).count()
-    for label, prefix, count in _collect_per_class(counts, 2**BITS_PER_PASS):
-        histograms.setdefault(label, {})[prefix] = count
-    return histograms
-
-
-def _narrow(histogram: Mapping[int, int], rank: int) -> _Search:
-    for prefix, size in sorted(histogram.items()):
-        if rank <= size:
-            return _Search(prefix, rank, size)
-        rank -= size
-    raise ValueError("The rows changed while they were being split")
-
-
-def _candidates(tickets: DataFrame, searches: Mapping[int, _Search], bits: int) -> DataFrame:
-    wanted = F.when(F.lit(False), None)
-    for label, search in searches.items():
-        wanted = wanted.when(F.col("label") == label, search.prefix)
-    return tickets.where(_prefix(bits) == wanted)
-
-
-def _collect_per_class(counts: DataFrame, rows_per_class: int) -> list:
-    """Collect an aggregate whose first column is the class, unless the classes make no sense."""
-    found = counts.limit(MAX_CLASSES * rows_per_class + 1).collect()
-    classes = {row[0] for row in found}
-    if None in classes or len(classes) > MAX_CLASSES:
-        raise ValueError(f"A class label must be filled and have at most {MAX_CLASSES} values")
-    return found
+    marked = lookup(rows, found.select("label", "cutoff").toDF(label, "_cutoff"), [label])
+    side = F.when(ticket <= F.col("_cutoff"), TEST).otherwise(TRAIN)
+    return marked.select(*map(quoted, rows.drop("split").columns), side.alias("split"))

@@ -19,7 +19,7 @@ from lotledger.plans.fraud.transactions import (
     LABEL,
     read_feed,
     read_transactions,
-    uploaded_transactions,
+    uploads_or_transactions,
 )
 from lotledger.sources.folders import output_folder
 from lotledger.sources.stored import replace_table
@@ -27,6 +27,12 @@ from lotledger.sources.stored import replace_table
 HEATMAP_SIZE = 15
 
 
+def store_heatmap(payments: DataFrame, output_dir: str, size: int = HEATMAP_SIZE) -> DataFrame:
+    """Store the cells of the columns that rise most with fraud, reading the payments once."""
+    cells = top_correlation_cells(pairwise_correlation(payments, [*FEATURES, LABEL]), LABEL, size)
+    return replace_table(cells, f"{output_dir}/fraud_correlation_heatmap")
+
+
 @job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of transaction columns, each over the rows that have both."""
@@ -47,11 +53,10 @@ def fraud_correlation_heatmap(
 ) -> DataFrame:
     """Store the heatmap cells of the uploads' columns that rise most with fraud.
 
-    The files are read once: both the ranking and the cells come from the full matrix.
+    Without uploads in the data folder, it reads the transactions, which may be one large CSV file.
     """
-    matrix = pairwise_correlation(uploaded_transactions(spark, data_dir), [*FEATURES, LABEL])
-    cells = top_correlation_cells(matrix, LABEL, size)
-    return replace_table(cells, f"{output_folder(spark, output_dir)}/fraud_correlation_heatmap")
+    payments, _ = uploads_or_transactions(spark, data_dir)
+    return store_heatmap(payments, output_folder(spark, output_dir), size)
 
 
 @job

@@ -3,14 +3,14 @@
 Scaling, class weights and the choice of features always come from training rows only.
 """
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators.classifiers import Trainer, odds_ratios, predict, usable_rows
+from lotledger.operators.classifiers import Trainer, odds_ratios, predict, predict_each, usable_rows
 from lotledger.operators.correlation import rank_by_correlation
 from lotledger.operators.evaluation import (
     confusion_cells,
@@ -26,11 +26,10 @@ from lotledger.plans.fraud.transactions import (
     FEATURES,
     ID,
     LABEL,
-    LINE_KEY,
     SCORE_PREFIX,
     read_feed,
     read_transactions,
-    uploaded_transactions,
+    uploads_or_transactions,
 )
 from lotledger.session import concurrently, small_table
 from lotledger.sources.folders import materialize, output_folder
@@ -44,6 +43,10 @@ MODELS = {
     "boosted_trees": Trainer.boosted_trees,
 }
 SCORE_COLUMNS = ("scored", "fraud_probability", "prediction")
+VERDICT_SCHEMA = """
+    model string, test_rows bigint, test_frauds bigint, tn bigint, fp bigint, fn bigint, tp bigint,
+    fraud_precision double, fraud_recall double, fraud_f1 double
+"""
 
 
 def usable_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +68,34 @@ def score_payments(
     return predict(model, payments, features).withColumnRenamed("probability", "fraud_probability")
 
 
-def judge_model(
-    model: PipelineModel, split: DataFrame, features: Sequence[str] = FEATURES
+def side_of(split: DataFrame, side: str) -> DataFrame:
+    """The training or the test rows of a split."""
+    return split.where(F.col("split") == side)
+
+
+def judge_models(
+    models: Mapping[str, PipelineModel], split: DataFrame, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """One row with the size of the test set, and the model's outcomes and scores on it."""
-    outcomes = score_payments(model, _side(split, TEST), features).agg(
-        F.count("*").alias("test_rows"),
-        F.count_if(F.col(LABEL) == 1).alias("test_frauds"),
-        *outcome_counts(F.col(LABEL), F.col("prediction") == 1),
+    """A row of ``VERDICT_SCHEMA`` for each model, from one pass over the test rows."""
+    label = F.col(LABEL)
+    sizes = F.count("*").alias("test_rows"), F.count_if(label == 1).alias("test_frauds")
+    verdicts = (
+        F.struct(F.lit(name).alias("model"), *sizes, *outcome_counts(label, F.col(name) == 1))
+        for name in models
     )
-    return with_scores(outcomes, SCORE_PREFIX)
+    counted = predict_each(models, side_of(split, TEST), features).agg(F.array(*verdicts))
+    return with_scores(counted.toDF("verdicts").select(F.inline("verdicts")), SCORE_PREFIX)
+
+
+def compare_models(trainer: Trainer, split: DataFrame) -> DataFrame:
+    """Fit all of ``MODELS``, and judge them on the split's test rows."""
+    return judge_models(dict(zip(MODELS, trainer.together(*MODELS.values()))), split)
 
 
 def label_payments(payments: DataFrame, model: str, seed: int = SEED) -> DataFrame:
     """Split usable payments, fit one of ``MODELS`` on the training side, and score both sides."""
     split = split_by_class(payments, LABEL, [ID], seed=seed)
-    fitted = MODELS[model](fraud_trainer(_side(split, TRAIN), seed=seed))
+    fitted = MODELS[model](fraud_trainer(side_of(split, TRAIN), seed=seed))
     scored = score_payments(fitted, spread(split))
     return scored.select(ID, LABEL, "split", "fraud_probability", "prediction")
 
@@ -127,7 +142,7 @@ def model_confusion_matrix(
     spark: SparkSession, data_dir: str, model: str = "logistic_regression", seed: int = SEED
 ) -> DataFrame:
     """The cells of a trained model's confusion heatmap on the held-out payments."""
-    held_out = _side(label_payments(usable_transactions(spark, data_dir), model, seed), TEST)
+    held_out = side_of(label_payments(usable_transactions(spark, data_dir), model, seed), TEST)
     return confusion_cells(held_out, F.col(LABEL), F.col("prediction"))
 
 
@@ -136,23 +151,21 @@ def model_threshold_sweep(
     spark: SparkSession, data_dir: str, model: str = "logistic_regression", seed: int = SEED
 ) -> DataFrame:
     """A model's held-out scores when it flags from each probability up, for choosing a cut-off."""
-    held_out = _side(label_payments(usable_transactions(spark, data_dir), model, seed), TEST)
+    held_out = side_of(label_payments(usable_transactions(spark, data_dir), model, seed), TEST)
     counts = sweep_thresholds(held_out, -F.col("fraud_probability"), F.col(LABEL))
     return with_scores(counts.withColumn("threshold", F.abs("threshold")), SCORE_PREFIX)
 
 
 @job
 def compare_fraud_models(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Fit all four classifiers on one split of the uploaded CSV files, and compare their scores."""
-    payments = usable_rows(materialize(uploaded_transactions(spark, data_dir)), FEATURES, LABEL)
-    split = split_by_class(payments, LABEL, LINE_KEY, seed=seed)
-    trainer = Trainer(_side(split, TRAIN), FEATURES, LABEL, LINE_KEY, seed)
-    fitted = concurrently(spark, *(partial(fit, trainer) for fit in MODELS.values()))
-    verdicts = (
-        judge_model(model, split).select(F.lit(name).alias("model"), "*")
-        for name, model in zip(MODELS, fitted)
-    )
-    return reduce(DataFrame.unionByName, verdicts)
+    """Fit all four classifiers on one split of the uploaded CSV files, and compare their scores.
+
+    Without uploads in the data folder, it reads the transactions, which may be one large CSV file.
+    """
+    payments, keys = uploads_or_transactions(spark, data_dir)
+    usable = usable_rows(materialize(payments), FEATURES, LABEL)
+    split = split_by_class(usable, LABEL, keys, seed=seed)
+    return compare_models(Trainer(side_of(split, TRAIN), FEATURES, LABEL, keys, seed), split)
 
 
 @job
@@ -164,15 +177,16 @@ def top_feature_model(
     The heatmap ranks by signed correlation, so it leaves out the features that fall with fraud.
     """
     split = split_by_class(usable_transactions(spark, data_dir), LABEL, [ID], seed=seed)
-    training = _side(split, TRAIN)
+    training = side_of(split, TRAIN)
 
     def verdict(name: str, features: Sequence[str]) -> DataFrame:
         model = fraud_trainer(training, features, seed).logistic_regression()
-        return judge_model(model, split, features).select(
-            F.lit(name).alias("model"),
+        judged = judge_models({name: model}, split, features)
+        return judged.select(
+            "model",
             F.lit(",".join(sorted(features))).alias("features"),
             F.lit(len(features)).alias("feature_count"),
-            "*",
+            *judged.columns[1:],
         )
 
     def on_top_features() -> DataFrame:
@@ -191,7 +205,7 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trainer = fraud_trainer(usable_transactions(spark, data_dir))
     terms = []
-    if all(trainer.sizes.values()):
+    if trainer.has_both_classes:
         ratios = odds_ratios(trainer.logistic_regression(), FEATURES)
         terms = [(name, ratios[name], mean, divisor) for name, mean, divisor in trainer.scales]
         terms.append(("intercept", ratios["intercept"], None, None))
@@ -212,7 +226,7 @@ def refit_with_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def fit(payments: DataFrame) -> tuple[PipelineModel | None, int]:
         trainer = fraud_trainer(payments)
-        model = trainer.logistic_regression() if all(trainer.sizes.values()) else None
+        model = trainer.logistic_regression() if trainer.has_both_classes else None
         return model, trainer.row_count
 
     fits = concurrently(spark, partial(fit, known), partial(fit, known.union(confirmed)))
@@ -236,7 +250,3 @@ def score_card_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
     model = stored_model(spark, data_dir, folder, "random_forest")
     scores = score_payments(model, read_feed(spark, data_dir)).select(ID, *SCORE_COLUMNS)
     return replace_table(scores, f"{folder}/card_feed_scores")
-
-
-def _side(split: DataFrame, side: str) -> DataFrame:
-    return split.where(F.col("split") == side)

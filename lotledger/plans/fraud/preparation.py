@@ -4,17 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators.scaling import fit_scales, standardize
-from lotledger.operators.splitting import (
-    SEED,
-    TEST_SHARE,
-    balanced_weights,
-    class_sizes,
-    held_out_quotas,
-    split_by_class,
-)
+from lotledger.operators.splitting import SEED, TEST_SHARE, class_quotas, split_by_class
 from lotledger.plans import job
 from lotledger.plans.fraud.transactions import FEATURES, ID, LABEL, read_feed, read_transactions
-from lotledger.session import small_table
 from lotledger.sources.folders import output_folder
 from lotledger.sources.stored import replace_table
 
@@ -43,16 +35,16 @@ def class_weights(spark: SparkSession, data_dir: str, test_share: float = TEST_S
     ``balanced_weight`` evens out all classes. ``boost_weight`` lifts only fraud, to the total of
     the honest payments. Both follow from the class sizes, whichever rows the split picks.
     """
-    sizes = class_sizes(read_transactions(spark, data_dir), LABEL)
-    test = held_out_quotas(sizes, test_share)
-    train = {label: size - test[label] for label, size in sizes.items()}
-    balanced = balanced_weights(train)
-    boost = {1: train.get(0, 0) / train[1] if train.get(1) else None}
-    return small_table(
-        spark,
-        [(c, train[c], test[c], balanced.get(c), boost.get(c, 1.0)) for c in sorted(sizes)],
-        f"{LABEL} int, train_rows bigint, test_rows bigint, balanced_weight double, "
-        "boost_weight double",
+    quotas = class_quotas(read_transactions(spark, data_dir), LABEL, test_share)
+    label, size = F.col("label"), F.col("train_rows")
+    totals = quotas.agg(F.sum(size), F.count_if(size > 0), F.sum(F.when(label == 0, size))).first()
+    everything, classes, honest = (F.lit(total or 0) for total in totals)
+    return quotas.select(
+        label.alias(LABEL),
+        "train_rows",
+        "test_rows",
+        F.try_divide(everything, classes * size).alias("balanced_weight"),
+        F.when(label == 1, F.try_divide(honest, size)).otherwise(1.0).alias("boost_weight"),
     )
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import finite, nan_to_null
-from lotledger.operators.columns import melt
+from lotledger.operators.columns import melt, name_columns
 from lotledger.operators.evaluation import (
+    OUTCOMES,
     confusion_cells,
     outcome_counts,
     sweep_thresholds,
@@ -18,14 +19,16 @@ from lotledger.plans.fraud.transactions import LABEL, MEASURES, SCORE_PREFIX, re
 @job
 def screening_rule_metrics(spark: SparkSession, data_dir: str, cutoff: float = 2.0) -> DataFrame:
     """Score two rules per measure: flag values above ``cutoff``, or below its negative."""
-    cells = melt(read_transactions(spark, data_dir), MEASURES, keep=[LABEL], name="feature")
+    cells = melt(read_transactions(spark, data_dir), MEASURES, keep=[LABEL])
     value = finite(F.col("value"))
-    rules = (
-        F.struct(F.lit(direction).alias("direction"), *outcome_counts(F.col(LABEL), flagged))
-        for direction, flagged in {"high": value > cutoff, "low": value < -cutoff}.items()
+    rules = {"high": value > cutoff, "low": value < -cutoff}
+    counted = cells.groupBy("column_index").agg(
+        *(F.struct(outcome_counts(F.col(LABEL), rule)).alias(name) for name, rule in rules.items())
     )
-    counted = cells.groupBy("feature").agg(F.array(*rules).alias("rules"))
-    return with_scores(counted.select("feature", F.inline("rules")), SCORE_PREFIX)
+    by_rule = name_columns(counted, MEASURES, {}).unpivot("column_name", [*rules], "direction", "n")
+    counts = (F.zeroifnull(F.col("n")[name]).alias(name) for name in OUTCOMES)
+    judged = by_rule.select(F.col("column_name").alias("feature"), "direction", *counts)
+    return with_scores(judged, SCORE_PREFIX)
 
 
 @job

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lotledger.operators.columns import cast_columns, normalize_headers
 from lotledger.plans import job
 from lotledger.sources.csv_files import OK, infer_types, numbered_lines, parse_lines
-from lotledger.sources.folders import output_folder
-from lotledger.sources.inputs import read_table
+from lotledger.sources.folders import find, materialize, output_folder
+from lotledger.sources.inputs import EMPTY_UPLOAD, HIDDEN_UPLOAD, has_table, read_csv, read_table
 from lotledger.sources.stored import replace_table
 
 TRANSACTIONS_TABLE = "card_transactions"
@@ -26,9 +26,19 @@ SCORE_PREFIX = "fraud_"
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled payments; class 1 is fraud."""
-    payments = normalize_headers(read_table(spark, data_dir, TRANSACTIONS_TABLE))
-    return cast_columns(payments, CSV_COLUMNS)
+    """Labelled payments; class 1 is fraud. ``data_dir`` may also be one CSV file of them."""
+    if data_dir.lower().endswith(".csv"):
+        payments = read_csv(spark, data_dir, inferSchema=False)
+    else:
+        payments = read_table(spark, data_dir, TRANSACTIONS_TABLE, inferSchema=False)
+    return cast_columns(normalize_headers(payments), CSV_COLUMNS)
+
+
+def reusable_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`read_transactions` for jobs with many passes. CSV is parsed only once."""
+    payments = read_transactions(spark, data_dir).select(*CSV_COLUMNS)
+    is_parquet = find(spark, f"{data_dir}/{TRANSACTIONS_TABLE}.parquet")
+    return payments if is_parquet else materialize(payments)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +59,13 @@ def uploaded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.where(F.col("status") == OK).select(*LINE_KEY, *CSV_COLUMNS)
 
 
+def uploads_or_transactions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The uploaded payments, or without uploads the transactions, and what identifies a row."""
+    if has_table(spark, data_dir, FILES_TABLE):
+        return uploaded_transactions(spark, data_dir), list(LINE_KEY)
+    return read_transactions(spark, data_dir), [ID]
+
+
 @job
 def transactions_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -56,16 +73,23 @@ def transactions_csv_ingest(
     """Load the uploaded CSV files into a typed table, and quarantine each bad line with its text.
 
     One pass writes both, partitioned by status: ``status=ok`` is the typed table, and the other
-    partitions are the quarantine, named for the reason. Returns every line's status and values.
+    partitions are the quarantine, named for the reason. Empty and hidden files are listed in
+    ``refused_transaction_files``. Returns every line's status and values.
     """
-    lines = parse_transaction_files(read_table(spark, data_dir, FILES_TABLE))
+    folder, files = output_folder(spark, output_dir), read_table(spark, data_dir, FILES_TABLE)
+    unopened = F.isnull("content")
+    refusal = F.when(unopened, HIDDEN_UPLOAD).otherwise(EMPTY_UPLOAD).alias("refusal")
+    nothing = F.lit("").cast(files.schema["content"].dataType)
+    refused = files.where(unopened | (F.col("content") == nothing)).select("*", refusal)
+    replace_table(refused.drop("content"), f"{folder}/refused_{FILES_TABLE}")
+
+    lines = parse_transaction_files(files)
     judged = lines.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
-    path = f"{output_folder(spark, output_dir)}/transactions"
-    stored = replace_table(judged, path, partition_by=["status"])
+    stored = replace_table(judged, f"{folder}/transactions", partition_by=["status"])
     return stored.select(*LINE_KEY, "status", *CSV_COLUMNS)
 
 
 @job
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the uploads' column types from all their lines, and show the evidence."""
-    return infer_types(read_table(spark, data_dir, FILES_TABLE), width=len(CSV_COLUMNS))
+    return infer_types(read_table(spark, data_dir, FILES_TABLE), len(CSV_COLUMNS), ID)

@@ -29,7 +29,7 @@ from lotledger.plans.permits.star import (
     DIMENSIONS,
     LOCATION,
     freeze_staging,
-    with_labels,
+    labels,
     with_surrogate_keys,
 )
 
@@ -155,15 +155,14 @@ def neighborhood_relabelling(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = freeze_staging(staged_permits(spark, data_dir), [places], dates=False)
     star = {LOCATION: build_members(staged, places)}
     facts = with_surrogate_keys(staged.where(F.isnull("reject_reason")), star)
-    own = facts.select(
-        "location_id", F.lower("neighborhood").alias("own_neighborhood"), "new_units_permitted"
+    # Summed by location first, so that no hot address reaches the second join.
+    own = facts.groupBy("location_id", F.lower("neighborhood").alias("own_neighborhood")).agg(
+        F.count("*").alias("permit_count"), F.sum("new_units_permitted").alias("new_units")
     )
-    labelled = with_labels(own, star, ["neighborhood"])
+    labelled = own.join(labels(star, LOCATION, ["neighborhood"]), "location_id")
     moved = labelled.where(~F.col("own_neighborhood").eqNullSafe(F.col("neighborhood")))
     pairs = moved.groupBy("own_neighborhood", F.col("neighborhood").alias("reported_neighborhood"))
-    return pairs.agg(
-        F.count("*").alias("permit_count"), F.sum("new_units_permitted").alias("new_units")
-    )
+    return pairs.agg(*(F.sum(name).alias(name) for name in ("permit_count", "new_units")))
 
 
 def _natural_keys(records: DataFrame, *keep: str, as_stored: bool = False) -> DataFrame:

@@ -88,6 +88,10 @@ RENAMES = {
     "development_site_square_feet": "development_site_sqft",
 }
 
+# The same nine renames for a workbook's normalized headers.
+_HEADERS = {column: header for header, column in HEADER_ALIASES.items()}
+HEADER_RENAMES = {_HEADERS.get(column, column): staged for column, staged in RENAMES.items()}
+
 # Export columns that cleaning converts: to timestamps, to text, and to integers.
 PERMIT_DATES = ("application_date", "issued_date", "final_date")
 CENSUS_CODES = (
@@ -145,3 +149,13 @@ STAGING_COLUMNS = (
     "source",
     "development_site_sqft",
 )
+
+_CLEANED_TYPES = {
+    **EXPORT_COLUMNS,
+    **dict.fromkeys(PERMIT_DATES, "timestamp_ntz"),
+    **dict.fromkeys(CENSUS_CODES, "string"),
+    **dict.fromkeys(WHOLE_NUMBERS, "bigint"),
+    "unit_mismatch": "boolean",
+}
+_STAGED_TYPES = {RENAMES.get(name, name): kind for name, kind in _CLEANED_TYPES.items()}
+STAGING_SCHEMA = ", ".join(f"{name} {_STAGED_TYPES[name]}" for name in STAGING_COLUMNS)

@@ -4,13 +4,13 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import parse_timestamp
 from lotledger.functions.text import case_blind, quoted
 from lotledger.operators import profiling
-from lotledger.operators.ranking import head, tail
+from lotledger.operators.ranking import both_ends
 from lotledger.plans import job
 from lotledger.plans.fraud.transactions import TRANSACTIONS_TABLE
 from lotledger.plans.permits.cleaning import read_export, recent_records
@@ -79,16 +79,18 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def preview_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The first and last rows of the export in file order."""
-    export = read_export(spark, data_dir).select(*PREVIEW_COLUMNS)
-    # Numbered after the limit, so the window sees only the picked rows.
-    position = F.row_number().over(Window.orderBy("objectid")).alias("position")
-    first, last = (
-        pick(export, ["objectid"], count).select(F.lit(side).alias("side"), position, "*")
-        for side, pick in (("head", head), ("tail", tail))
-    )
-    return first.unionByName(last)
+def preview_rows(
+    spark: SparkSession, data_dir: str, count: int = 5, table: str = EXPORT_TABLE
+) -> DataFrame:
+    """The first and last rows of a table, in the order of its first column.
+
+    The export shows only the columns that identify a permit.
+    """
+    if table == EXPORT_TABLE:
+        rows = read_export(spark, data_dir).select(*PREVIEW_COLUMNS)
+    else:
+        rows = read_table(spark, data_dir, table)
+    return both_ends(rows, [quoted(rows.columns[0])], count)
 
 
 @job

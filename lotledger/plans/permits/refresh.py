@@ -13,31 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.plans import job
-from lotledger.plans.permits import reports
 from lotledger.plans.permits.cleaning import clean_export, read_export
 from lotledger.plans.permits.export import EXPORT_TABLE, STAGING_TABLE
+from lotledger.plans.permits.reports import export_monthly_counts, write_star_reports
 from lotledger.plans.permits.star import FACTS, with_reject_reason
 from lotledger.plans.permits.warehouse import (
     NAMESPACE,
-    Load,
     load_warehouse,
     read_star,
     rejected_permits,
     show_in_catalog,
 )
-from lotledger.session import concurrently, small_table
+from lotledger.session import concurrently
 from lotledger.sources.folders import output_folder
 from lotledger.sources.inputs import fingerprint
 from lotledger.sources.stored import StoredTable
-from lotledger.sources.workbook_writer import write_workbooks
-
-STAR_REPORTS = {
-    "top_neighborhoods": reports.rank_neighborhoods,
-    "commercial_development": reports.development_in_zoning,
-    "units_by_zoning_dwelling": reports.unit_distribution,
-    "demolitions_by_zoning": reports.demolition_totals,
-}
-WITHHELD_SCHEMA = "path string, failures array<string>"
 
 log = logging.getLogger(__name__)
 
@@ -77,34 +67,15 @@ def permit_refresh_run(
             table.replace(compute(), label)
         return table.read()
 
-    def load() -> Load:
-        withheld = StoredTable(spark, f"{folder}/withheld_warehouse")
-        if withheld.is_at(label):
-            return Load(*withheld.read().first())
-        outcome = load_warehouse(with_reject_reason(staging), folder, label)
-        if outcome.failures:
-            withheld.replace(small_table(spark, [outcome], WITHHELD_SCHEMA), label)
-        return outcome
-
-    def export_monthly_counts() -> None:
-        counts = reports.permits_per_month(staging)
-        write_workbooks(counts, f"{folder}/reports/monthly_permit_counts", label=label)
-
     staging = stage(STAGING_TABLE, partial(clean_export, export))
     warehouse, rejects, _ = concurrently(
         spark,
-        load,
+        partial(load_warehouse, spark, folder, label, partial(with_reject_reason, staging)),
         partial(stage, "rejected_permits", partial(rejected_permits, staging)),
-        export_monthly_counts,
+        partial(export_monthly_counts, staging, folder, label),
     )
     show_in_catalog(spark, warehouse, namespace)
     star = read_star(spark, warehouse.path)
-    concurrently(
-        spark,
-        *(
-            partial(stage, f"reports/{name}", partial(report, star))
-            for name, report in STAR_REPORTS.items()
-        ),
-    )
+    write_star_reports(star, folder, label)
     stages = {"raw": export, "staging": staging, "facts": star[FACTS], "rejects": rejects}
     return stage("control_totals", partial(control_totals, **stages))

@@ -6,12 +6,14 @@ and so answers even when a failed check would withhold the warehouse.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import in_years, year_month
 from lotledger.operators.constraints import TableSpec
+from lotledger.operators.dimensions import attach_key
 from lotledger.operators.numbering import number_sorted
 from lotledger.operators.ranking import top_per_group
 from lotledger.plans import job
@@ -30,13 +32,15 @@ from lotledger.plans.permits.star import (
     with_labels,
 )
 from lotledger.plans.permits.warehouse import open_warehouse
-from lotledger.sources.folders import checkpoint, output_folder
-from lotledger.sources.stored import replace_table
+from lotledger.session import concurrently
+from lotledger.sources.folders import checkpoint, materialize, output_folder
+from lotledger.sources.stored import StoredTable, replace_table
 from lotledger.sources.workbook_writer import write_workbooks
 
 TOP_RANKS = 3
 COMMERCIAL_CLASS = "c"
 COMMERCIAL_YEARS = (2023, 2025)
+MONTHLY_REPORT = "monthly_permit_counts"
 MONTHLY_REPORT_YEAR = 2022
 
 
@@ -67,9 +71,8 @@ def development_in_zoning(
     star: Star, pattern: str = COMMERCIAL_CLASS, years: tuple[int, int] = COMMERCIAL_YEARS
 ) -> DataFrame:
     """New units and permits per neighborhood, for zoning classes LIKE ``pattern`` in any case."""
-    zones = star[ZONING].where(F.col("zoning_classification").ilike(pattern))
     issued = star[DATES].where(in_years(F.col("issued_date"), *years))
-    facts = star[FACTS].join(zones, "zoning_id", "left_semi")
+    facts = _in_zoning(star[FACTS], star, pattern)
     totals = totals_by(
         facts.join(issued, "permit_number", "left_semi"),
         star,
@@ -126,6 +129,34 @@ def flatten_star(star: Star) -> DataFrame:
     return number_sorted(flat, "position", [F.desc("issued_date"), "permit_number"])
 
 
+STAR_REPORTS = {
+    "top_neighborhoods": rank_neighborhoods,
+    "commercial_development": development_in_zoning,
+    "units_by_zoning_dwelling": unit_distribution,
+    "demolitions_by_zoning": demolition_totals,
+}
+
+
+def write_star_reports(star: Star, output_dir: str, label: str) -> dict[str, DataFrame]:
+    """Store each of ``STAR_REPORTS`` that doesn't carry the label yet, and return all as stored."""
+    spark = star[FACTS].sparkSession
+
+    def write(name: str) -> DataFrame:
+        report = STAR_REPORTS[name](star)
+        table = StoredTable(spark, f"{output_dir}/reports/{name}", report.schema)
+        table.replace(report, label)
+        return table.read()
+
+    return dict(zip(STAR_REPORTS, concurrently(spark, *(partial(write, n) for n in STAR_REPORTS))))
+
+
+def export_monthly_counts(staged: DataFrame, output_dir: str, label: str) -> DataFrame:
+    """Export the monthly counts beside the other reports, unless they carry the label already."""
+    counts = permits_per_month(staged)
+    write_workbooks(counts, f"{output_dir}/reports/{MONTHLY_REPORT}", label=label)
+    return counts
+
+
 @job
 def top_neighborhoods(
     spark: SparkSession, data_dir: str, published: bool = False, top: int = TOP_RANKS
@@ -143,7 +174,15 @@ def commercial_development(
     years: tuple[int, int] = COMMERCIAL_YEARS,
 ) -> DataFrame:
     """Report which neighborhoods have lately built the most in commercial zones."""
-    star = _star(spark, data_dir, published, [LOCATION, ZONING, DATES])
+    if published:
+        return development_in_zoning(open_warehouse(spark, data_dir), pattern, years)
+
+    def counted(permits: DataFrame, parents: Star) -> DataFrame:
+        recent = permits.where(in_years(F.col("permit_issued_date"), *years))
+        zoned = attach_key(recent, parents[ZONING], ZONING)
+        return materialize(_in_zoning(zoned, parents, pattern))
+
+    star = build_star(staged_permits(spark, data_dir), [LOCATION, ZONING, DATES], only=counted)
     return development_in_zoning(star, pattern, years)
 
 
@@ -170,7 +209,7 @@ def monthly_permit_counts(
 ) -> DataFrame:
     """Count the permits issued in each month of a year, and export the counts as a workbook."""
     counts = checkpoint(permits_per_month(staged_permits(spark, data_dir), year))
-    write_workbooks(counts, f"{output_folder(spark, output_dir)}/monthly_permit_counts")
+    write_workbooks(counts, f"{output_folder(spark, output_dir)}/{MONTHLY_REPORT}")
     return counts
 
 
@@ -179,11 +218,17 @@ def permit_star_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, published: bool = False
 ) -> DataFrame:
     """Store the star as one flat table for dashboards, newest permits first."""
-    extract = flatten_star(_star(spark, data_dir, published, FACTS.parents))
+    star = _star(spark, data_dir, published, FACTS.parents)
+    extract = flatten_star(star if published else star | {FACTS: materialize(star[FACTS])})
     replace_table(extract, f"{output_folder(spark, output_dir)}/permit_star_extract")
     return extract
 
 
+def _in_zoning(rows: DataFrame, star: Star, pattern: str) -> DataFrame:
+    zones = star[ZONING].where(F.col("zoning_classification").ilike(pattern))
+    return rows.join(zones, "zoning_id", "left_semi")
+
+
 def _star(
     spark: SparkSession, data_dir: str, published: bool, parents: Sequence[TableSpec]
 ) -> Star:

@@ -12,5 +12,8 @@ SELECT
   *,
   NOT EXISTS (FROM staged WHERE permit_number IS NULL)
   AND NOT EXISTS (FROM zoning WHERE has_conflict)
+  AND NOT EXISTS (
+    FROM staged WHERE council_district IS DISTINCT FROM try_cast(council_district AS INTEGER)
+  )
   AND NOT EXISTS (FROM staged JOIN ({{strict_load_violations}}) USING (objectid)) AS published
 FROM sizes

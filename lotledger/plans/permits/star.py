@@ -1,6 +1,6 @@
 """The permit star schema: four dimensions, a date table, and one fact per permit."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, Varc
 
 from lotledger.functions.narrowing import misfit
 from lotledger.operators.constraints import TableSpec
-from lotledger.operators.dimensions import Dimension, attach_key, build_members
+from lotledger.operators.dimensions import Dimension, attach_key, build_members, members_near
 from lotledger.operators.joins import lookup
 from lotledger.plans.permits.export import UNIT_COUNTS
 from lotledger.session import concurrently
@@ -148,10 +148,16 @@ def date_rows(staged: DataFrame, *extra: str) -> DataFrame:
 
 def with_surrogate_keys(rows: DataFrame, star: Star) -> DataFrame:
     """Add the key of each dimension that the star has; null where a row finds no member."""
+    keyed = rows
     for dimension in DIMENSIONS:
-        if dimension in star:
-            rows = attach_key(rows, star[dimension], dimension)
-    return rows
+        if dimension in star and dimension.primary_key not in rows.columns:
+            keyed = attach_key(keyed, star[dimension], dimension, origin=rows)
+    return keyed
+
+
+def dimensions_near(batch: DataFrame, star: Star) -> Star:
+    """The star's dimensions, cut down to what a small batch of permits can match."""
+    return {each: members_near(batch, star[each], each) for each in DIMENSIONS}
 
 
 def fact_rows(staged: DataFrame, star: Star) -> DataFrame:
@@ -161,11 +167,16 @@ def fact_rows(staged: DataFrame, star: Star) -> DataFrame:
     return keyed.select([name for name in FACTS.columns if name in present])
 
 
-def build_star(staged: DataFrame, parents: Sequence[TableSpec] = FACTS.parents) -> Star:
+def build_star(
+    staged: DataFrame,
+    parents: Sequence[TableSpec] = FACTS.parents,
+    only: Callable[[DataFrame, Star], DataFrame] = lambda permits, _: permits,
+) -> Star:
     """An unchecked star in scratch space: the facts, and only the parents that a question needs.
 
     The dimensions are shrunken. Neither that nor leaving one out changes which permits are facts,
-    or the labels that they get.
+    or the labels that they get. They are built from all permits, but ``only`` may pick the permits
+    that become facts before these meet the large location dimension.
     """
     dimensions, dates = [each for each in DIMENSIONS if each in parents], DATES in parents
     shrunken = [dimension.shrunken() for dimension in dimensions]
@@ -178,7 +189,7 @@ def build_star(staged: DataFrame, parents: Sequence[TableSpec] = FACTS.parents)
     star = dict(zip(dimensions, members))
     if dates:
         star[DATES] = date_rows(frozen)
-    return star | {FACTS: fact_rows(frozen, star)}
+    return star | {FACTS: fact_rows(only(frozen, star), star)}
 
 
 def labels(star: Star, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
@@ -193,8 +204,9 @@ def owners(attributes: Sequence[str]) -> list[Dimension]:
 
 
 def with_labels(facts: DataFrame, star: Star, attributes: Sequence[str]) -> DataFrame:
-    """Add text attributes to facts, read through their surrogate keys."""
+    """Add text attributes to stored facts, read through their surrogate keys."""
     labelled = facts
     for dimension in owners(attributes):
-        labelled = lookup(labelled, labels(star, dimension, attributes), [dimension.primary_key])
+        members = labels(star, dimension, attributes)
+        labelled = lookup(labelled, members, [dimension.primary_key], origin=facts)
     return labelled.select(*facts.columns, *attributes)

@@ -1,7 +1,8 @@
 """Bringing permit updates into stored tables, instead of reloading those in full.
 
-Each job loads its table from the export when ``output_dir`` doesn't hold it yet. Taking in the same
-updates a second time changes nothing.
+Each job first loads its table from the export, unless ``output_dir`` holds it for that export
+already. Taking in the same updates a second time changes nothing. The stored tables are cut down to
+the keys of the updates before any join, so a small batch shuffles and writes little.
 """
 
 from dataclasses import replace
@@ -11,19 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, VarcharType
 
 from lotledger.operators.dimensions import Dimension, new_members
+from lotledger.operators.joins import narrow_to
 from lotledger.operators.ranking import keep_first
 from lotledger.plans import job
 from lotledger.plans.permits.cleaning import (
-    clean_export,
-    read_export,
     read_updates,
     recent_records,
-    refuse_fractions,
     staged_permits,
-    staging_layout,
     type_records,
 )
 from lotledger.plans.permits.export import UNIT_COUNTS
+from lotledger.plans.permits.staging import Staging, label_with_updates, new_export
 from lotledger.plans.permits.star import (
     DATE_SOURCES,
     DATES,
@@ -31,13 +30,18 @@ from lotledger.plans.permits.star import (
     FACTS,
     LOCATION,
     date_rows,
+    dimensions_near,
     with_reject_reason,
     with_surrogate_keys,
 )
-from lotledger.plans.permits.warehouse import WORKING_STAR_FOLDER, read_star, store_working_star
+from lotledger.plans.permits.warehouse import (
+    appended_facts,
+    load_export,
+    open_load,
+    warehouse_versions,
+)
 from lotledger.sources.folders import materialize, output_folder
-from lotledger.sources.stored import COMPACT_AFTER, AppendedTable, KeyedTable, VersionedFolder
-from lotledger.sources.typed import TypedTable
+from lotledger.sources.stored import AppendedTable
 
 # A dimension that is appended to has to recognize its members, so it neither rounds nor cuts them.
 EXACT_LOCATION = replace(
@@ -55,12 +59,12 @@ class GrowingDimension(AppendedTable):
     """A stored dimension that takes in new members and never changes an id."""
 
     def __init__(self, spark: SparkSession, folder: str, dimension: Dimension):
-        super().__init__(spark, f"{folder}/{dimension.name}", dimension.schema, COMPACT_AFTER)
+        super().__init__(spark, f"{folder}/{dimension.name}", dimension.schema)
         self.dimension = dimension
 
-    def extend(self, rows: DataFrame) -> None:
+    def extend(self, rows: DataFrame, label: str | None = None) -> None:
         """Add the members in ``rows`` that aren't stored yet."""
-        self.append(new_members(rows, self.read(), self.dimension))
+        self.append(new_members(rows, self.read(), self.dimension), label)
 
 
 def append_facts(updates: DataFrame, star_path: str) -> DataFrame:
@@ -71,20 +75,24 @@ def append_facts(updates: DataFrame, star_path: str) -> DataFrame:
     and otherwise ``inserted``. Stored facts and the dimensions stay as they are.
     """
     spark = updates.sparkSession
-    star = read_star(spark, star_path)
+    star = open_load(spark, star_path)
     natural_keys = [name for dimension in DIMENSIONS for name in dimension.match_on]
     ids = [dimension.primary_key for dimension in DIMENSIONS]
     offered = updates.select("update_id", *DATE_SOURCES, *natural_keys, *UNIT_COUNTS).distinct()
     refusal = F.when(F.isnotnull("reject_reason"), "incomplete").when(
         F.size(F.array_compact(F.array(ids))) < len(ids), "no_parent"
     )
-    keyed = with_surrogate_keys(with_reject_reason(offered), star)
+    keyed = with_surrogate_keys(with_reject_reason(offered), dimensions_near(offered, star))
     judged = materialize(keyed.withColumn("refusal", refusal).drop(*natural_keys))
 
     earliest = keep_first(judged.where(F.isnull("refusal")), ["permit_number"], ["update_id"])
-    inserted = materialize(earliest.join(star[FACTS], "permit_number", "left_anti"))
-    TypedTable(spark, star_path, DATES).insert_new(date_rows(inserted))
-    TypedTable(spark, star_path, FACTS).append(inserted)
+    facts, dates = (narrow_to(star[spec], judged, ["permit_number"]) for spec in (FACTS, DATES))
+    dated = dates.select("permit_number", F.lit(True).alias("is_dated"))
+    unstored = earliest.join(facts, "permit_number", "left_anti")
+    inserted = materialize(unstored.join(dated, "permit_number", "left"))
+    new_dates = F.when(F.isnull("is_dated"), F.struct(*DATES.columns)).alias("dates")
+    rows = date_rows(inserted, *ids, *UNIT_COUNTS, "is_dated")
+    appended_facts(spark, star_path).append(rows.select(*FACTS.columns, new_dates))
 
     accepted = inserted.select("update_id", F.lit("inserted").alias("accepted"))
     outcome = F.coalesce("refusal", "accepted", F.lit("duplicate")).alias("outcome")
@@ -97,18 +105,12 @@ def staging_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns every permit with what last happened to it: ``kept``, ``updated`` or ``inserted``.
     """
-    updates = type_records(recent_records(refuse_fractions(read_updates(spark, data_dir))))
-    offered = staging_layout(updates, "update_id", F.lit("inserted").alias("action"))
-    path = f"{output_folder(spark, output_dir)}/merged_staging"
-    table = KeyedTable(spark, path, offered.schema, ["permit_number"], "update_id")
-    if not table.versions():
-        origin = {"update_id": F.lit(None).cast("bigint"), "action": F.lit("kept")}
-        table.replace(clean_export(read_export(spark, data_dir)).withColumns(origin))
-    action = F.when(F.isnull("previous"), "inserted").otherwise("updated")
-    table.apply(table.changes(offered).withColumn("action", action))
-    return table.read().select(
+    staging = Staging(spark, output_folder(spark, output_dir))
+    staging.load_export(data_dir)
+    staging.merge_updates(data_dir)
+    return staging.read().select(
         "permit_number",
-        "action",
+        F.coalesce("action", F.lit("kept")).alias("action"),
         "update_id",
         "permit_stage",
         "project_address",
@@ -127,10 +129,11 @@ def dim_location_append(
     Returns the whole dimension, in which ``is_new`` marks what this run added.
     """
     table = GrowingDimension(spark, output_folder(spark, output_dir), EXACT_LOCATION)
-    if not table.versions():
-        table.extend(staged_permits(spark, data_dir))
+    if label := new_export(table, data_dir):
+        table.extend(staged_permits(spark, data_dir), label)
     stored_before = table.read().count()
-    table.extend(type_records(recent_records(read_updates(spark, data_dir))))
+    updates = type_records(recent_records(read_updates(spark, data_dir)))
+    table.extend(updates, label_with_updates(table, data_dir))
     return table.read().select(
         "location_id",
         (F.col("location_id") > stored_before).alias("is_new"),
@@ -145,9 +148,12 @@ def dim_location_append(
 def fact_append_ignore(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the recent updates to the stored facts, and report why any were skipped."""
-    versions = VersionedFolder(spark, f"{output_folder(spark, output_dir)}/{WORKING_STAR_FOLDER}")
-    if not versions.versions():
-        store_working_star(staged_permits(spark, data_dir), versions)
-    updates = type_records(recent_records(read_updates(spark, data_dir)))
-    return append_facts(updates, versions.latest())
+    """Append the recent updates to the warehouse's facts, and report why any were skipped.
+
+    If a check withholds the export's warehouse, they go to its draft, which no report reads.
+    """
+    folder = output_folder(spark, output_dir)
+    loads = warehouse_versions(spark, folder)
+    is_loaded = not new_export(loads, data_dir)
+    path = loads.latest() if is_loaded else load_export(spark, data_dir, folder).path
+    return append_facts(type_records(recent_records(read_updates(spark, data_dir))), path)

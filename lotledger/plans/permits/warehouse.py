@@ -1,6 +1,7 @@
 """Loading the star schema: write a draft, check it, and only then publish it."""
 
 import logging
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from lotledger.operators.dimensions import Dimension, build_members
 from lotledger.operators.joins import lookup
 from lotledger.plans import job
 from lotledger.plans.permits.cleaning import staged_permits
+from lotledger.plans.permits.export import EXPORT_TABLE
+from lotledger.plans.permits.staging import Staging
 from lotledger.plans.permits.star import (
     DATES,
     DIMENSIONS,
@@ -28,16 +31,18 @@ from lotledger.plans.permits.star import (
     reject_reason,
     with_labels,
 )
-from lotledger.session import concurrently
+from lotledger.session import concurrently, small_table
 from lotledger.sources.catalog import drop_table
 from lotledger.sources.folders import output_folder
-from lotledger.sources.stored import VersionedFolder, replace_table
+from lotledger.sources.inputs import fingerprint
+from lotledger.sources.stored import AppendedTable, StoredTable, VersionedFolder, replace_table
 from lotledger.sources.typed import TypedTable
 
 NAMESPACE = "permit_warehouse"
 WAREHOUSE_FOLDER = "warehouse"
 WORKING_STAR_FOLDER = "working_star"
 REJECTS_TABLE = "fact_rejects"
+WITHHELD_TABLE = "withheld_warehouse"
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +59,43 @@ def read_star(spark: SparkSession, path: str) -> Star:
     return {spec: TypedTable(spark, path, spec).read() for spec in TABLES}
 
 
-def open_warehouse(spark: SparkSession, output_dir: str) -> Star:
-    """The star most recently published in ``output_dir``."""
-    return read_star(spark, VersionedFolder(spark, f"{output_dir}/{WAREHOUSE_FOLDER}").latest())
+def warehouse_versions(spark: SparkSession, output_dir: str) -> VersionedFolder:
+    """The loads of the warehouse in ``output_dir``."""
+    return VersionedFolder(spark, f"{output_dir}/{WAREHOUSE_FOLDER}")
+
+
+def appended_facts(spark: SparkSession, path: str) -> AppendedTable:
+    """The facts that were added to the load at ``path``, which itself never changes.
+
+    A fact brings its row of the date table along as ``dates``, unless the load has one. So both are
+    published in one step.
+    """
+    warehouse, _, load = path.rpartition("/")
+    schema = FACTS.schema.add("dates", DATES.schema)
+    return AppendedTable(spark, f"{warehouse}_appended/{load}", schema)
+
+
+def open_load(spark: SparkSession, path: str) -> Star:
+    """The six tables of a load, with the facts that were appended since."""
+    star, appended = read_star(spark, path), appended_facts(spark, path)
+    if not appended.newest():
+        return star
+    added = appended.read()
+    return star | {
+        FACTS: star[FACTS].unionByName(added.drop("dates")),
+        DATES: star[DATES].unionByName(added.dropna(subset="dates").select("dates.*")),
+    }
+
+
+def open_warehouse(spark: SparkSession, output_dir: str, number: int | None = None) -> Star:
+    """The star most recently published in ``output_dir``, or the load with this number."""
+    loads = warehouse_versions(spark, output_dir)
+    if number is None:
+        return open_load(spark, loads.latest())
+    for version in loads.versions():
+        if version.number == number:
+            return open_load(spark, version.path)
+    raise FileNotFoundError(f"No load {number} has been published in {loads.path}")
 
 
 def write_star(staged: DataFrame, path: str) -> dict[Dimension, DataFrame]:
@@ -89,24 +128,37 @@ def failed_checks(star: Star, members: dict[Dimension, DataFrame]) -> list[str]:
     return sorted(f"{table}: {count} violations of {rule}" for table, rule, count in failing)
 
 
-def load_warehouse(staged: DataFrame, output_dir: str, label: str | None = None) -> Load:
+def load_warehouse(
+    spark: SparkSession, output_dir: str, label: str | None, staged: Callable[[], DataFrame]
+) -> Load:
     """Load a new version of the warehouse from stored permits with reject reasons.
 
     If every check holds, all six tables are published together. Otherwise readers keep the earlier
-    version, and the draft stays behind for inspection.
+    version, the draft stays behind for inspection, and ``WITHHELD_TABLE`` says why. Repeating the
+    latest label gives that load's outcome without asking for the ``staged`` permits.
     """
-    spark = staged.sparkSession
-    versions = VersionedFolder(spark, f"{output_dir}/{WAREHOUSE_FOLDER}")
+    versions = warehouse_versions(spark, output_dir)
+    withheld = StoredTable(spark, f"{output_dir}/{WITHHELD_TABLE}")
     if versions.is_at(label):
         return Load(versions.latest(), [])
+    if withheld.is_at(label):
+        return Load(*withheld.read().first())
     draft = versions.draft(label)
-    members = write_star(staged, draft)
-    failures = failed_checks(read_star(spark, draft), members)
-    if failures:
-        log.warning("The warehouse in %s is withheld. %s", draft, "; ".join(failures))
+    members = write_star(staged(), draft)
+    load = Load(draft, failed_checks(read_star(spark, draft), members))
+    if load.failures:
+        log.warning("The warehouse in %s is withheld. %s", draft, "; ".join(load.failures))
+        withheld.replace(small_table(spark, [load], "path string, failures array<string>"), label)
     else:
         versions.publish(draft)
-    return Load(draft, failures)
+    return load
+
+
+def load_export(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
+    """:func:`load_warehouse` straight from the export, labelled with its fingerprint."""
+    label = fingerprint(spark, data_dir, EXPORT_TABLE)
+    staged = staged_permits(spark, data_dir)
+    return load_warehouse(spark, output_dir, label, partial(freeze_staging, staged))
 
 
 def show_in_catalog(spark: SparkSession, load: Load, namespace: str) -> None:
@@ -121,14 +173,6 @@ def show_in_catalog(spark: SparkSession, load: Load, namespace: str) -> None:
             TypedTable(spark, load.path, spec).declare(namespace)
 
 
-def store_working_star(staged: DataFrame, versions: VersionedFolder) -> str:
-    """Store the six tables as a new version without checking them, and return its path."""
-    draft = versions.draft()
-    write_star(freeze_staging(staged), draft)
-    versions.publish(draft)
-    return draft
-
-
 def rejected_permits(staged: DataFrame) -> DataFrame:
     """The staged permits that get no fact, with the ``reason``."""
     return staged.withColumn("reason", reject_reason()).dropna(subset="reason")
@@ -136,11 +180,22 @@ def rejected_permits(staged: DataFrame) -> DataFrame:
 
 @job
 def build_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = NAMESPACE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str = NAMESPACE,
+    from_staging: bool = False,
 ) -> DataFrame:
-    """Build, check and publish the star schema. Returns each table's size and the verdict."""
-    staged = freeze_staging(staged_permits(spark, data_dir))
-    load = load_warehouse(staged, output_folder(spark, output_dir))
+    """Build, check and publish the star schema. Returns each table's size and the verdict.
+
+    It starts from the export, or with ``from_staging`` from the staging table in the data folder.
+    """
+    folder = output_folder(spark, output_dir)
+    if from_staging:
+        staged = Staging(spark, data_dir).permits()
+        load = load_warehouse(spark, folder, None, partial(freeze_staging, staged))
+    else:
+        load = load_export(spark, data_dir, folder)
     show_in_catalog(spark, load, namespace)
     sizes = (
         rows.agg(F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count"))
@@ -210,7 +265,10 @@ def fact_permits(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Returns the facts with one attribute of each dimension, read through their surrogate keys.
     """
     versions = VersionedFolder(spark, f"{output_folder(spark, output_dir)}/{WORKING_STAR_FOLDER}")
-    star = read_star(spark, store_working_star(staged_permits(spark, data_dir), versions))
+    draft = versions.draft()
+    write_star(freeze_staging(staged_permits(spark, data_dir)), draft)
+    versions.publish(draft)
+    star = read_star(spark, draft)
     shown = ["neighborhood", "zoning_classification", "dwelling_unit_type", "permit_stage"]
     return with_labels(star[FACTS], star, shown)
 

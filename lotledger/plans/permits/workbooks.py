@@ -15,7 +15,7 @@ from lotledger.plans.permits.export import (
     EXPORT_COLUMNS,
     EXPORT_TABLE,
     HEADER_ALIASES,
-    RENAMES,
+    HEADER_RENAMES,
     STAGING_TABLE,
     WORKBOOKS_TABLE,
 )
@@ -78,6 +78,14 @@ def export_from_workbooks(files: DataFrame, refused_path: str) -> DataFrame:
     return sheet_columns(accepted, columns, header_names(export_name), keep=["file_id"])
 
 
+def stage_workbooks(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Replace the staging table with the cleaned permits of the uploaded workbooks."""
+    files = read_table(spark, data_dir, WORKBOOKS_TABLE)
+    export = export_from_workbooks(files, f"{output_dir}/{REFUSED_TABLE}")
+    cleaned = clean_export(export, order_by=["file_id", "sheet_row"])
+    return replace_table(cleaned, f"{output_dir}/{STAGING_TABLE}")
+
+
 @job
 def permit_workbooks_to_staging(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -87,10 +95,7 @@ def permit_workbooks_to_staging(
     Of a permit's rows, the last by upload and then by sheet row stands.
     """
     folder = output_folder(spark, output_dir)
-    files = read_table(spark, data_dir, WORKBOOKS_TABLE)
-    export = export_from_workbooks(files, f"{folder}/{REFUSED_TABLE}")
-    cleaned = clean_export(export, order_by=["file_id", "sheet_row"])
-    staged = replace_table(cleaned, f"{folder}/{STAGING_TABLE}")
+    staged = stage_workbooks(spark, data_dir, folder)
     write_workbooks(staged, f"{folder}/{CLEANED_WORKBOOKS}")
     return staged
 
@@ -135,8 +140,8 @@ def workbook_scan_dates(
 def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the staging name that each uploaded header gets, and which collide within a file."""
     entries = file_entries(scan_workbooks(read_table(spark, data_dir, WORKBOOKS_TABLE), only=()))
-    finals = header_names(lambda header: renamed(export_name(header), RENAMES)).alias("finals")
-    headers = entries.select("file_id", finals, "header").select(
+    finals = header_names(lambda header: renamed(normalize_header(header), HEADER_RENAMES))
+    headers = entries.select("file_id", finals.alias("finals"), "header").select(
         "file_id", "finals", F.posexplode(header_names()).alias("index", "raw_header")
     )
     final = F.get("finals", "index")

@@ -47,11 +47,10 @@ class PriceSeries:
 
     def file_log(self) -> DataFrame:
         """Every file taken in so far. ``refusal`` says why one was set aside."""
-        versions = self.table.versions()
-        if not versions:
+        if not (newest := self.table.newest()):
             return empty_table(self.spark, FILE_LOG_SCHEMA)
         reader = self.spark.read.schema(FILE_LOG_SCHEMA)
-        return reader.parquet(f"{self.log_folder}/{versions[-1].label}")
+        return reader.parquet(f"{self.log_folder}/{newest.label}")
 
     def merge(self, files: DataFrame) -> None:
         """Take in the files not seen before. Their order and grouping into loads don't matter."""

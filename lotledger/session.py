@@ -18,15 +18,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a method above 8000 bytes, which the fused code for a wide table
+    # exceeds. Told so, Spark generates smaller methods, and such stages run about twice as fast.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# The JVM never compiles a method above 8000 bytes, which the fused code for a wide table exceeds.
-# Told so, Spark generates smaller methods instead, and such stages run about twice as fast.
-METHOD_LIMIT_SETTING, COMPILED_METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,12 +35,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_for_wide_tables(spark: SparkSession) -> None:
-    """Limit the size of generated methods, unless the session's owner has chosen a limit."""
-    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(METHOD_LIMIT_SETTING, COMPILED_METHOD_BYTES)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a handful of Python rows into a DataFrame that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import quoted
+from lotledger.operators.partitions import has_few_splits
 from lotledger.session import small_table
 
 OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
 FIELD_KINDS = ["empty", "integer", "decimal", "text"]
+# One task would take too long over a file beyond this size.
+OVERSIZED_BYTES = 256 * 2**20
 
 INTEGER = r"[+-]?+\d++"
 NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
@@ -27,13 +30,23 @@ _BYTE_ORDER_MARK = r"\x{feff}"
 def numbered_lines(files: DataFrame) -> DataFrame:
     """``(file_id, line_no, line)`` for each non-empty line after the header, which is line 1.
 
-    The lines are dealt out evenly before the costly parsing, however uneven the files are.
+    Lines stay in the task that read their file. They are dealt out before the costly parsing only
+    if their file is oversized, or if there are too few splits to keep the cores busy.
     """
-    text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
-    lines = files.select("file_id", F.posexplode(F.split(text, "\n")).alias("index", "line"))
-    body = lines.where((F.col("index") > 0) & (F.col("line") != ""))
-    numbered = body.select("file_id", (F.col("index") + 1).alias("line_no"), "line")
-    return numbered.repartition("file_id", "line_no")
+
+    def lines_of(some: DataFrame) -> DataFrame:
+        text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
+        lines = some.select("file_id", F.posexplode(F.split(text, "\n")).alias("index", "line"))
+        body = lines.where((F.col("index") > 0) & (F.col("line") != ""))
+        return body.select("file_id", (F.col("index") + 1).alias("line_no"), "line")
+
+    if has_few_splits(files):
+        return lines_of(files).repartition("file_id", "line_no")
+    oversized = F.octet_length("content") > OVERSIZED_BYTES
+    if files.where(oversized).isEmpty():
+        return lines_of(files)
+    dealt = lines_of(files.where(oversized)).repartition("file_id", "line_no")
+    return lines_of(files.where(~oversized)).union(dealt)
 
 
 def split_fields(line: Column) -> Column:
@@ -92,17 +105,22 @@ def first_header(files: DataFrame) -> list[str]:
     return []
 
 
-def infer_types(files: DataFrame, width: int | None = None) -> DataFrame:
+def infer_types(
+    files: DataFrame, width: int | None = None, first_name: str | None = None
+) -> DataFrame:
     """Each column's type as all lines suggest it, with the counts of field kinds behind that.
 
-    Repeated headers are left out, as are lines without ``width`` fields, by default the header's.
+    Lines that start with the field ``first_name`` are repeated headers and left out, as are lines
+    without ``width`` fields. Both are by default those of the first file's header.
+
     A column is ``string`` if it has any text or only empty fields, else ``double`` if it has any
     decimal, else ``bigint``.
     """
     names = dict(enumerate(first_header(files)))
     width = width or len(names)
     split_once = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
-    is_record = (F.size("fields") == width) & ~F.get("fields", 0).eqNullSafe(names.get(0))
+    is_header = F.get("fields", 0).eqNullSafe(first_name or names.get(0))
+    is_record = (F.size("fields") == width) & ~is_header
     counts = (
         numbered_lines(files)
         .select(split_once)

@@ -6,11 +6,15 @@ executor's own disk, so they outlive the executor that made them.
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_PROPERTY = "lotledger.scratch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -36,16 +40,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch Parquet table, and return a scan of it.
 
     Later steps read only the columns they need, and Spark plans their joins from the table's real
-    size. The table is removed when the application ends.
+    size. The table is removed when the application or the enclosing :func:`scratch_scope` ends.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/lotledger-scratch-{uuid.uuid4().hex}"
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    path = f"{scope or shared_folder(spark)}/lotledger-scratch-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    file_system, written = _locate(spark, path)
-    file_system.deleteOnExit(written)
+    if not scope:
+        file_system, written = _locate(spark, path)
+        file_system.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized within, so that a long stream leaves none behind."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    scope = f"{shared_folder(spark)}/lotledger-scratch-{uuid.uuid4().hex}"
+    context.setLocalProperty(_SCRATCH_PROPERTY, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        file_system, made = _locate(spark, scope)
+        file_system.delete(made, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -64,11 +85,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def find(spark: SparkSession, pattern: str, min_bytes: int = 0) -> list[str]:
+class _Paths(Sequence[str]):
+    """The paths in a listing. Each is fetched from the JVM only when it is looked at."""
+
+    def __init__(self, entries):
+        self.entries, self.size = entries, len(entries)
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, place: int) -> str:
+        return self.entries[place].getPath().toString()
+
+
+def find(spark: SparkSession, pattern: str) -> Sequence[str]:
     """The files and folders that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
-    entries = file_system.globStatus(location) or ()
-    return sorted(entry.getPath().toString() for entry in entries if entry.getLen() >= min_bytes)
+    return _Paths(file_system.globStatus(location) or ())
+
+
+def describe_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, int]]:
+    """The name, size and millisecond of the last change of each file that matches a pattern."""
+    file_system, location = _locate(spark, pattern)
+    for entry in file_system.globStatus(location) or ():
+        if entry.isFile():
+            yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime()
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -77,13 +118,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file another name on the same file system."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"Could not rename {source} to {target}")
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -1,13 +1,18 @@
 """Finding a job's input tables in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.session import tune_for_wide_tables
+from lotledger.session import small_table
 from lotledger.sources import folders
 from lotledger.sources.stored import VersionedFolder
 
+HIDDEN_UPLOAD = "not opened: its name marks it as hidden or unfinished"
+EMPTY_UPLOAD = "unreadable: the file is empty"
+
 _IDS_PER_MILLISECOND = 2**21
+# The names that Spark's file source takes for hidden or unfinished files.
+_HIDDEN_FILES = "{_*,.*,*._COPYING_}"
 
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -20,16 +25,20 @@ def locate_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
     for form in ("parquet", "csv"):
         if folders.find(spark, f"{base}.{form}"):
             return form, f"{base}.{form}"
-    if versions := VersionedFolder(spark, base).versions():
-        return "stored", versions[-1].path
+    if newest := VersionedFolder(spark, base).newest():
+        return "stored", newest.path
     if folders.find(spark, base):
         return "uploads", base
     raise FileNotFoundError(f"No {name}.parquet, {name}.csv or {name}/ in {data_dir}")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder has an input table of this name, in any form."""
+    return bool(folders.find(spark, f"{data_dir.rstrip('/')}/{name}{{,.parquet,.csv}}"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, **csv_options: object) -> DataFrame:
     """Read an input table, in whichever form ``data_dir`` has it."""
-    tune_for_wide_tables(spark)
     form, path = locate_table(spark, data_dir, name)
     if form == "csv":
         return read_csv(spark, path, **csv_options)
@@ -45,12 +54,18 @@ def read_csv(
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's non-empty files as a table; see :func:`as_uploads`."""
+    """Every file of a folder as a row; see :func:`as_uploads` and :func:`skipped_uploads`."""
     uploads = as_uploads(spark.read.format("binaryFile").load(folder))
+    uploads = uploads.union(skipped_uploads(spark, folder))
+    refuse_equal_ids(uploads)
+    return uploads
+
+
+def refuse_equal_ids(uploads: DataFrame) -> None:
+    """Raise ``ValueError`` in the rare case that two files of one moment get the same id."""
     same_id = uploads.groupBy("file_id").agg(F.min("file_name"), F.count("*").alias("files"))
     if clash := same_id.where(F.col("files") > 1).first():
         raise ValueError(f"{clash[1]} gets the same id as another upload; rename it")
-    return uploads
 
 
 def as_uploads(files: DataFrame) -> DataFrame:
@@ -60,11 +75,24 @@ def as_uploads(files: DataFrame) -> DataFrame:
     follow upload order, and a file keeps its id whichever others come or go.
     """
     name = F.substring_index("path", "/", -1)
-    changed = F.unix_millis("modificationTime")
-    # Object stores keep whole seconds only, so their files share out a whole second's ids.
-    span = F.when(changed % 1000 == 0, 1000).otherwise(1) * _IDS_PER_MILLISECOND
-    file_id = changed * _IDS_PER_MILLISECOND + F.pmod(F.xxhash64(name), span)
-    return files.select(file_id.alias("file_id"), name.alias("file_name"), "content")
+    file_id = _file_id(name, F.unix_millis("modificationTime"))
+    return files.select(file_id, name.alias("file_name"), "content")
+
+
+def skipped_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's file source passes over in silence, so that jobs can refuse them.
+
+    Empty ones have empty content. Those with a hidden name aren't opened, and theirs is null.
+    """
+    seen = spark.read.format("binaryFile").load(folder)
+    hidden = folders.describe_files(spark, f"{folder}/{_HIDDEN_FILES}")
+    found = {name: (name, changed, None) for name, _, changed in hidden}
+    if len(seen._jdf.inputFiles()) > seen.count():
+        listed = folders.describe_files(spark, f"{folder}/*")
+        found = {name: (name, changed, b"") for name, size, changed in listed if not size} | found
+    files = small_table(spark, found.values(), "file_name string, changed bigint, content binary")
+    files = files.join(as_uploads(seen).select("file_name"), "file_name", "left_anti")
+    return files.select(_file_id(F.col("file_name"), F.col("changed")), "file_name", "content")
 
 
 def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -73,3 +101,9 @@ def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
+
+
+def _file_id(name: Column, changed: Column) -> Column:
+    # Object stores keep whole seconds only, so their files share out a whole second's ids.
+    span = F.when(changed % 1000 == 0, 1000).otherwise(1) * _IDS_PER_MILLISECOND
+    return (changed * _IDS_PER_MILLISECOND + F.pmod(F.xxhash64(name), span)).alias("file_id")

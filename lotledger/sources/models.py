@@ -16,7 +16,7 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 
 def has_model(spark: SparkSession, path: str) -> bool:
     """Whether any model has been stored at ``path``."""
-    return bool(VersionedFolder(spark, path).versions())
+    return bool(VersionedFolder(spark, path).newest())
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

@@ -9,14 +9,15 @@ which makes a restarted job or a replayed batch harmless. A table takes one writ
 """
 
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.operators.joins import join_null_safe
+from lotledger.operators.joins import estimated_bytes, join_null_safe, narrow_to
 from lotledger.operators.ranking import keep_last
 from lotledger.session import empty_table
 from lotledger.sources import folders
@@ -24,6 +25,8 @@ from lotledger.sources import folders
 MARKER = "_PUBLISHED"
 FULL = "full"
 CHANGES = "changes"
+# Followed by a number, the kind of a version that replaces all changes from that one on.
+SINCE = "since"
 COMPACT_AFTER = 32
 
 
@@ -35,6 +38,11 @@ class Version(NamedTuple):
     label: str
     path: str
 
+    @property
+    def since(self) -> int:
+        """The number of the oldest version of changes whose rows this one holds."""
+        return int(self.kind.removeprefix(SINCE)) if self.kind.startswith(SINCE) else self.number
+
 
 class VersionedFolder:
     """A folder of numbered versions of anything: a table, an export, a model, a warehouse."""
@@ -44,28 +52,27 @@ class VersionedFolder:
         self.path = path
 
     def versions(self) -> list[Version]:
-        """The published versions, oldest first."""
-        found = []
-        for marker in folders.find(self.spark, f"{self.path}/*/{MARKER}"):
-            path = marker.removesuffix(f"/{MARKER}")
-            number, kind, _attempt, *label = path.rpartition("/")[2].split("-", 3)
-            found.append(Version(int(number), kind, "".join(label), path))
-        return found
+        """All published versions, oldest first."""
+        markers = folders.find(self.spark, f"{self.path}/*/{MARKER}")
+        return [_version(marker.removesuffix(f"/{MARKER}")) for marker in markers]
+
+    def newest(self) -> Version | None:
+        """The newest published version, if there is one."""
+        return next(self._live(), None)
 
     def latest(self) -> str:
         """The path of the newest published version."""
-        versions = self.versions()
-        if not versions:
+        if not (newest := self.newest()):
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return versions[-1].path
+        return newest.path
 
     def is_at(self, label: str | None) -> bool:
         """Whether the newest published version carries this label."""
-        return bool(label) and any(version.label == label for version in self.versions()[-1:])
+        return bool(label and (newest := self.newest()) and newest.label == label)
 
     def draft(self, label: str | None = None, kind: str = FULL) -> str:
         """An unused path to write the next version to. Readers ignore it until it is published."""
-        number = max((version.number for version in self.versions()), default=0) + 1
+        number = newest.number + 1 if (newest := self.newest()) else 1
         name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         return f"{self.path}/{name}-{label}" if label else f"{self.path}/{name}"
 
@@ -73,6 +80,19 @@ class VersionedFolder:
         """Make a completely written draft the newest version."""
         folders.touch(self.spark, f"{draft}/{MARKER}")
 
+    def _live(self) -> Iterator[Version]:
+        """The versions that no later one replaces, newest first. The others aren't looked at."""
+        paths = folders.find(self.spark, f"{self.path}/[0-9]*-*-*")
+        place = len(paths)
+        while (place := place - 1) >= 0:
+            version = _version(paths[place])
+            if folders.find(self.spark, f"{version.path}/{MARKER}"):
+                yield version
+                if version.kind == FULL:
+                    return
+                if version.kind != CHANGES:
+                    place = bisect_left(paths, version.since, key=lambda p: _version(p).number)
+
 
 class StoredTable(VersionedFolder):
     """A table that is replaced as a whole. With a schema, it reads as empty until first written."""
@@ -90,17 +110,20 @@ class StoredTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
-        return self._scan(self.versions()[-1:])
+        newest = self.newest()
+        if newest and newest.kind != FULL:
+            raise ValueError(f"{self.path} has changes; read it as an appended or keyed table")
+        return self._scan([newest] if newest else [])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(rows, label, FULL)
+        if not self.is_at(label):
+            self._write(rows, label, FULL)
 
     def _write(self, rows: DataFrame, label: str | None, kind: str) -> None:
-        if not self.is_at(label):
-            draft = self.draft(label, kind)
-            rows.write.partitionBy(self.partition_by).parquet(draft)
-            self.publish(draft)
+        draft = self.draft(label, kind)
+        rows.write.partitionBy(self.partition_by).parquet(draft)
+        self.publish(draft)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if versions:
@@ -114,7 +137,9 @@ class StoredTable(VersionedFolder):
 class AppendedTable(StoredTable):
     """A table that grows by whole batches, each of which appears completely or not at all.
 
-    With ``compact_after``, that many batches are folded into a new full version.
+    Once it consists of ``compact_after`` versions, the newest are folded into one. An older version
+    joins them only if it is at most twice their size. So small batches never rewrite a large table,
+    and a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -122,39 +147,41 @@ class AppendedTable(StoredTable):
         spark: SparkSession,
         path: str,
         schema: StructType | str | None = None,
-        compact_after: int | None = None,
+        compact_after: int = COMPACT_AFTER,
     ):
         super().__init__(spark, path, schema)
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
-        """The newest full version with all rows appended since."""
-        full, pending = self._current()
-        return self._scan(full + pending)
+        """The table as it is now. Later writes don't change the returned DataFrame."""
+        return self._rows(list(self._live()))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a batch of rows."""
-        self._write(rows, label, CHANGES)
-        if self.compact_after and len(self._current()[1]) >= self.compact_after:
-            draft = self.draft(label)
-            self.read().write.parquet(draft)
-            self.publish(draft)
-
-    def _current(self) -> tuple[list[Version], list[Version]]:
-        """The newest full version, if there is one, and the changes written after it."""
-        full, pending = [], []
-        for version in self.versions():
-            if version.kind == FULL:
-                full, pending = [version], []
-            else:
-                pending.append(version)
-        return full, pending
+        if not self.is_at(label):
+            self._write(rows, label, CHANGES)
+        if len(live := list(self._live())) >= self.compact_after:
+            self._compact(live, label)
+
+    def _compact(self, live: Sequence[Version], label: str | None) -> None:
+        sizes = [estimated_bytes(self._scan([version])) for version in live]
+        count = 1
+        while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        if count > 1:
+            kind = FULL if count == len(live) else f"{SINCE}{live[count - 1].since}"
+            self._write(self._rows(live[:count]), label, kind)
+
+    def _rows(self, newest_first: Sequence[Version]) -> DataFrame:
+        return self._scan(newest_first)
 
 
 class KeyedTable(AppendedTable):
     """A table with one row per key, in which the row with the highest ``revision`` stands.
 
-    Null is a key like any other, and the lowest revision. An upsert writes only the changed rows.
+    Null is a key like any other, and the lowest revision. An upsert reads only keys and revisions,
+    shuffles only the stored rows of its own keys, and writes only the changed rows. Files are
+    sorted by key, so that Parquet can skip the pages that a batch doesn't touch.
     """
 
     def __init__(
@@ -170,23 +197,21 @@ class KeyedTable(AppendedTable):
         self.keys = list(keys)
         self.revision = revision
 
-    def read(self) -> DataFrame:
-        """The standing rows. Only the changes are ranked; the full version is just filtered."""
-        full, pending = self._current()
-        changed = self._scan(pending)
-        if len(pending) > 1:
-            changed = keep_last(changed, self.keys, [self.revision])
-        kept = join_null_safe(self._scan(full), changed.select(self.keys), self.keys, "left_anti")
-        return kept.unionByName(changed)
-
     def matching(self, rows: DataFrame) -> DataFrame:
         """The standing rows whose key occurs in ``rows``."""
-        keys = rows.select(self.keys).distinct()
-        return join_null_safe(self.read(), keys, self.keys, "left_semi")
-
-    def changes(self, rows: DataFrame) -> DataFrame:
-        """The rows that an upsert would apply, each with the row it displaces as ``previous``."""
-        standing = self.matching(rows).select(*self.keys, F.struct("*").alias("previous"))
+        live, keys = list(self._live()), rows.select(self.keys).distinct()
+        stored = narrow_to(self._scan(live), keys, self.keys)
+        found = join_null_safe(stored, keys, self.keys, "left_semi")
+        return keep_last(found, self.keys, [self.revision]) if len(live) > 1 else found
+
+    def changes(self, rows: DataFrame, previous: Sequence[str] = ()) -> DataFrame:
+        """The rows that an upsert would apply.
+
+        The struct ``previous`` has the revision and the named columns of the row that each one
+        displaces, and is null for a new key.
+        """
+        displaced = F.struct(self.revision, *previous).alias("previous")
+        standing = self.matching(rows).select(*self.keys, displaced)
         offered = keep_last(rows, self.keys, [self.revision])
         before = F.col("previous")[self.revision]
         paired = join_null_safe(offered, standing, self.keys, "left")
@@ -200,9 +225,28 @@ class KeyedTable(AppendedTable):
         """Insert new keys and replace older rows. Late and repeated rows change nothing."""
         self.apply(self.changes(rows), label)
 
+    def _rows(self, newest_first: Sequence[Version]) -> DataFrame:
+        """Only the changes are ranked. The oldest version is just filtered."""
+        oldest, later = self._scan(newest_first[-1:]), newest_first[:-1]
+        if not later:
+            return oldest
+        changed = self._scan(later)
+        kept = join_null_safe(oldest, changed.select(self.keys), self.keys, "left_anti")
+        if len(later) > 1:
+            changed = keep_last(changed, self.keys, [self.revision])
+        return kept.unionByName(changed)
+
+    def _write(self, rows: DataFrame, label: str | None, kind: str) -> None:
+        super()._write(rows.sortWithinPartitions(self.keys), label, kind)
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the stored table at ``path`` with ``rows``, and return it as stored."""
     table = StoredTable(rows.sparkSession, path, rows.schema, partition_by)
     table.replace(rows)
     return table.read()
+
+
+def _version(path: str) -> Version:
+    number, kind, _attempt, *label = path.rpartition("/")[2].split("-", 3)
+    return Version(int(number), kind, "".join(label), path)

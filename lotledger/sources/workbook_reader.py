@@ -18,6 +18,7 @@ from lotledger.operators.partitions import spread
 from lotledger.session import ship_with_tasks
 from lotledger.sources import xlsx
 from lotledger.sources.folders import checkpoint
+from lotledger.sources.inputs import EMPTY_UPLOAD, HIDDEN_UPLOAD
 from lotledger.sources.stored import replace_table
 
 CELL = "struct<text: string, number: double, date: timestamp_ntz, boolean: boolean>"
@@ -50,7 +51,7 @@ def scan_workbooks(files: DataFrame, only: Iterable[str] | None = None) -> DataF
         for batch in batches:
             passed_on = batch.drop_columns("content").to_pylist()
             for file, content in zip(passed_on, batch["content"]):
-                yield from _file_batches(file, content.as_py() or b"", headers, arrow_schema)
+                yield from _file_batches(file, content.as_py(), headers, arrow_schema)
 
     return spread(files).mapInArrow(unpack, schema)
 
@@ -143,7 +144,7 @@ def _cell_as(cell: str, data_type: str) -> Column:
 
 
 def _file_batches(
-    file: dict, content: bytes, headers: set[str] | None, schema: pa.Schema
+    file: dict, content: bytes | None, headers: set[str] | None, schema: pa.Schema
 ) -> Iterable[pa.RecordBatch]:
     """A file's blocks, or only its refusal.
 
@@ -155,14 +156,19 @@ def _file_batches(
         record = pa.array([(*file.values(), *block)], pa.struct(schema))
         return pa.RecordBatch.from_struct_array(record)
 
-    held = pa.BufferOutputStream()
+    if not content:
+        return [batch((HIDDEN_UPLOAD if content is None else EMPTY_UPLOAD, 0, [], []))]
+    held, blocks = pa.BufferOutputStream(), _cut_into_blocks(content, headers)
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    try:
-        with pa.ipc.new_stream(held, schema, options=options) as stream:
-            for block in _cut_into_blocks(content, headers):
-                stream.write_batch(batch(block))
-    except xlsx.DAMAGE as error:
-        return [batch((f"unreadable: {error}", 0, [], []))]
+    with pa.ipc.new_stream(held, schema, options=options) as stream:
+        while True:
+            try:
+                block = next(blocks)
+            except StopIteration:
+                break
+            except xlsx.DAMAGE as error:
+                return [batch((f"unreadable: {error}", 0, [], []))]
+            stream.write_batch(batch(block))
     return pa.ipc.open_stream(held.getvalue(), options=pa.ipc.IpcReadOptions(use_threads=False))
 
 

@@ -1,8 +1,7 @@
 """Exporting a table as a folder of workbooks, written in parallel.
 
-Spark renders the rows as sheet XML, and each task zips its own share. The finished files go out
-through Spark's text writer, one record per file. That way they reach any file system that the
-cluster can, and the output committer discards the files of failed and duplicate task attempts.
+Spark renders the rows as sheet XML, and each task zips and writes its own share. A file is named
+after its partition and its place there, so a task that is run again replaces its earlier files.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,6 +9,7 @@ from itertools import chain, islice
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,9 +23,10 @@ from pyspark.sql.types import (
 )
 
 from lotledger.functions.text import quoted
-from lotledger.session import ship_with_tasks, small_table
+from lotledger.session import ship_with_tasks
 from lotledger.sources import folders, xlsx
 from lotledger.sources.stored import VersionedFolder
+from lotledger.sources.task_files import create_file
 from lotledger.sources.workbook_reader import header_names, scan_workbooks, sheet_columns
 
 ROWS_PER_FILE = 250_000
@@ -37,8 +38,6 @@ _TEXT_START, _TEXT_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t><
 _MARKUP, _CONTROL = r"[&<>\r]", r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
 # A quick test for text that may hold any of those, or something that reads like such a spelling.
 _MAY_NEED_ESCAPES = r"[&<>_\p{Cntrl}\x{fffe}-\x{ffff}]"
-# The text writer ends each record with this. The archive declares it as its closing comment.
-_RECORD_END = "\n"
 
 ship_with_tasks(__name__)
 
@@ -59,18 +58,23 @@ def write_workbooks(
         return export.latest()
     headings = "".join(_TEXT_START + escape(name) + _TEXT_END for name in rows.columns)
     header = f"<row>{headings}</row>".encode()
+    draft = folders.qualified(spark, export.draft(label))
+
+    def write_file(partition: int, number: int, sheet: Iterable[bytes]) -> None:
+        with create_file(f"{draft}/part-{partition:06d}-{number:04d}.xlsx") as file:
+            file.write(xlsx.zip_rows(chain([header], sheet)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = chain.from_iterable(batch[0].to_numpy(zero_copy_only=False) for batch in batches)
-        for first in waiting:
-            sheet = chain([header, first], islice(waiting, rows_per_file - 1))
-            yield pa.record_batch({"content": [_workbook_record(sheet)]})
+        for number, first in enumerate(waiting):
+            sheet = chain([first], islice(waiting, rows_per_file - 1))
+            write_file(TaskContext.get().partitionId(), number, sheet)
+            yield pa.record_batch({"number": [number]})
 
     cells = (f"coalesce({_cell_sql(quoted(f.name), f.dataType)}, '<c/>')" for f in rows.schema)
     rendered = rows.selectExpr(f"binary(concat('<row>', {', '.join(cells)}, '</row>')) AS row")
-    draft = export.draft(label)
-    if not _write_files(rendered.mapInArrow(pack, "content binary"), draft):
-        _write_files(small_table(spark, [[_workbook_record([header])]], "content binary"), draft)
+    if not rendered.mapInArrow(pack, "number bigint").count():
+        write_file(0, 0, [])
     export.publish(draft)
     return draft
 
@@ -112,19 +116,3 @@ def _cell_sql(value: str, data_type: DataType) -> str:
             THEN concat('<c t="inlineStr"><is><t>', {text}, '{_TEXT_END}')
         ELSE concat('{_TEXT_START}', array_join({escaped}, ''), '{_TEXT_END}')
     END"""
-
-
-def _workbook_record(rows: Iterable[bytes]) -> bytes:
-    ending = _RECORD_END.encode()
-    return xlsx.zip_rows(rows, comment=ending).removesuffix(ending)
-
-
-def _write_files(workbooks: DataFrame, folder: str) -> int:
-    """Write each ``content`` as an .xlsx file of its own, and return how many there were."""
-    spark = workbooks.sparkSession
-    writer = workbooks.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.mode("append").text(f"{folder}/_written", compression="none", lineSep=_RECORD_END)
-    written = folders.find(spark, f"{folder}/_written/part-*", min_bytes=1)
-    for number, file in enumerate(written):
-        folders.rename(spark, file, f"{folder}/part-{number:06d}.xlsx")
-    return len(written)

@@ -105,11 +105,10 @@ def read_rows(
                 yield row_no, list(map(cells.get, range(max(cells, default=-1) + 1)))
 
 
-def zip_rows(rows: Iterable[bytes], comment: bytes = b"") -> bytes:
+def zip_rows(rows: Iterable[bytes]) -> bytes:
     """A one-sheet workbook from runs of ``<row>`` elements."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        archive.comment = comment
         for name, part in _FIXED_PARTS.items():
             archive.writestr(name, part)
         with io.BufferedWriter(archive.open(_SHEET_PART, "w"), _CHUNK_BYTES) as sheet:

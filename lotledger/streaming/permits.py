@@ -22,6 +22,7 @@ from lotledger.plans.permits.star import (
     FACTS,
     Star,
     date_rows,
+    dimensions_near,
     with_labels,
     with_reject_reason,
     with_surrogate_keys,
@@ -66,7 +67,7 @@ class LiveWarehouse:
             table.extend(table.dimension.typed(changes.select(table.dimension.attributes)))
 
         concurrently(self.spark, *(partial(extend, table) for table in self.dimensions))
-        keyed = with_surrogate_keys(changes, self._members())
+        keyed = with_surrogate_keys(changes, dimensions_near(changes, self._members()))
         self.facts.apply(keyed.select(self.facts.schema.names), label)
         self.dates.apply(date_rows(changes, "update_id"), label)
 
@@ -131,7 +132,7 @@ def stream_monthly_permit_counts(
     counts = StoredTable(spark, f"{folder}/monthly_permit_counts", MONTHLY_SCHEMA)
 
     def handle(batch: DataFrame, label: str) -> None:
-        changes = materialize(counted.changes(batch))
+        changes = materialize(counted.changes(batch, previous=["year_month", "new_units"]))
         entering = changes.select("year_month", F.lit(1), "new_units")
         displaced = changes.dropna(subset="previous").select("previous.*")
         leaving = displaced.select("year_month", F.lit(-1), -F.col("new_units"))

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.session import tune_for_wide_tables
-from lotledger.sources.inputs import as_uploads, locate_table
+from lotledger.sources.folders import scratch_scope
+from lotledger.sources.inputs import as_uploads, locate_table, refuse_equal_ids
 
 MAX_FILES_PER_BATCH = 10_000
 # By default, Spark ignores a new file that was written a week before the newest one it has seen.
@@ -19,12 +19,12 @@ def read_stream(
 
     Spark remembers files by path, so each arrival needs a name of its own.
     """
-    tune_for_wide_tables(spark)
     form, path = locate_table(spark, data_dir, name)
     reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=ANY_AGE)
     if form == "uploads":
-        schema = spark.read.format("binaryFile").load(path).schema
-        return as_uploads(reader.format("binaryFile").schema(schema).load(path))
+        present = spark.read.format("binaryFile").load(path)
+        refuse_equal_ids(as_uploads(present))
+        return as_uploads(reader.format("binaryFile").schema(present.schema).load(path))
     if form != "parquet":
         raise ValueError(f"Only Parquet files and uploads can be streamed, not {path}")
     # A plain path would have to be a folder. As a glob pattern, it may also be a file.
@@ -39,8 +39,13 @@ def process_available(
     After a stop, Spark offers the unfinished batch again with the same rows and label. So a
     handler takes in each row exactly once if it labels its writes or skips what is stored.
     """
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"batch{number}")
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch{number}"))
+        stream.writeStream.foreachBatch(handle_and_tidy)
         .option("checkpointLocation", f"{folder}/_progress")
         .trigger(availableNow=True)
         .start()

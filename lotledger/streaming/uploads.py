@@ -7,6 +7,7 @@ from lotledger.functions.text import name_key
 from lotledger.plans import job
 from lotledger.plans.permits.export import WORKBOOKS_TABLE
 from lotledger.sources.folders import checkpoint, output_folder
+from lotledger.sources.inputs import locate_table, skipped_uploads
 from lotledger.sources.stored import AppendedTable
 from lotledger.sources.workbook_reader import (
     CELL,
@@ -69,4 +70,11 @@ def stream_workbook_ingest(
 
     uploads = read_stream(spark, data_dir, WORKBOOKS_TABLE, max_files_per_batch)
     process_available(uploads, folder, handle)
+    form, path = locate_table(spark, data_dir, WORKBOOKS_TABLE)
+    if form == "uploads":
+        # The stream never offers empty and hidden files, so they make a batch of their own.
+        skipped = checkpoint(skipped_uploads(spark, path).join(file_log.read(), "file_id", "anti"))
+        if not skipped.isEmpty():
+            logged = file_log.newest()
+            handle(skipped, f"skipped{logged.number if logged else 0}")
     return file_log.read().drop("refusal", "header")

@@ -1,16 +1,18 @@
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from lotledger.operators import classifiers
 from lotledger.operators.classifiers import Trainer
-from lotledger.plans.fraud import models
+from lotledger.plans.fraud import exploration, models, study
 from lotledger.plans.fraud.transactions import FEATURES, read_feed
 from lotledger.sources.models import load_model
-from lotledger.sources.stored import VersionedFolder
+from lotledger.sources.stored import StoredTable, VersionedFolder
 from lotledger.streaming.payments import stream_fraud_scoring
-from tests.helpers import add_file, read_rows, rows_of, run_sql
+from tests.helpers import add_file, plan_of, read_rows, recorded_plans, rows_of, run_sql
 
 COLUMNS = list(FEATURES)
 
@@ -132,6 +134,9 @@ def test_without_both_classes_there_are_no_odds(spark, small_dir, tmp_path):
     moved = models.refit_with_feed(spark, data_dir).toPandas()
     assert moved.old_odds_ratio.isna().all() and moved.new_odds_ratio.notna().all()
     assert set(rows_of(models.fraud_decision_tree(spark, data_dir), "prediction")) == {(0,)}
+    assert study.fraud_study_run(spark, data_dir).where("section = 'models'").isEmpty()
+    ranked = rows_of(study.fraud_feature_importance(spark, data_dir).drop("r"))
+    assert ranked == [(name, 0, n, 0, n) for n, name in enumerate(sorted(COLUMNS), 1)]
 
 
 def test_the_stream_scores_with_the_exact_model(spark, data_dir):
@@ -160,13 +165,72 @@ def test_the_loaded_forest_scores_like_a_fitted_one(spark, sample_dir, output_di
 def test_all_four_models_are_compared_on_one_split(spark, sample_dir):
     _, lines = run_sql("transactions_csv_ingest", sample_dir)
     size = sum(None not in line for line in lines)
-    verdicts = models.compare_fraud_models(spark, sample_dir).toPandas()
+    with recorded_plans() as plans:
+        verdicts = models.compare_fraud_models(spark, sample_dir)
+    assert sum("_label" in plan for plan in plans) == 1
+    assert plan_of(verdicts).count("FileScan parquet [file_id") == 1
+    verdicts = verdicts.toPandas()
     assert list(verdicts.model) == list(models.MODELS)
     assert set(verdicts.test_rows) == {math.ceil(size / 5)} and verdicts.test_frauds.nunique() == 1
     assert (verdicts.eval("tn + fp + fn + tp == test_rows and tp + fn == test_frauds")).all()
     assert verdicts.fraud_f1.min() >= 0.4
 
 
+def test_a_seed_gives_one_model_however_many_cores_there_are(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(classifiers, "MIN_TASK_ROWS", 400)
+    known, outcomes = models.usable_transactions(spark, sample_dir), []
+    fits = [partial(fit, trees=3) for fit in (Trainer.random_forest, Trainer.boosted_trees)]
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        trainer = models.fraud_trainer(known.repartition(cores))
+        fitted = trainer.together(Trainer.decision_tree, *fits)
+        scored = (models.score_payments(model, known) for model in fitted)
+        outcomes.append(np.concatenate([by_id(rows).fraud_probability for rows in scored]))
+    assert outcomes[0] == pytest.approx(outcomes[1], abs=1e-9)
+
+
+def test_the_study_runs_from_one_plain_csv_file(spark, sample_dir, tmp_path, output_dir):
+    table = payments(sample_dir)
+    table.rename(columns=str.title).to_csv(tmp_path / "payments.csv")
+    cells = study.fraud_study_run(spark, f"{tmp_path}/payments.csv", output_dir).toPandas()
+
+    def section(name, values="value"):
+        rows = cells[cells.section == name]
+        return rows.pivot(index="row_name", columns="column_name", values=values)
+
+    for side, rows in (("head", table.head()), ("tail", table.tail())):
+        np.testing.assert_equal(section(side).loc[map(str, rows.index), rows.columns].values, rows)
+    top = table.corr()["class"].nlargest(15).index
+    np.testing.assert_allclose(section("heatmap").loc[top, top], table[top].corr())
+    held_out = math.ceil(len(usable(table)) / 5)
+    assert list(section("models").test_rows) == [held_out] * 4
+    assert section("models", "score").fraud_f1.min() >= 0.4
+    assert len(cells) == 2 * 5 * 30 + 15 * 15 + 4 * 9
+    assert (cells.value.isna() | cells.score.isna()).all()
+    matrices = StoredTable(spark, f"{output_dir}/fraud_study/confusion_matrices").read()
+    false_alarms = rows_of(matrices.where("predicted_label > true_label"), "model", "row_count")
+    assert dict(false_alarms) == section("models", "score").fp.to_dict()
+
+
+def test_without_uploads_the_heatmap_reads_the_transactions(spark, small_dir, tmp_path):
+    table = payments(small_dir)
+    table.to_csv(tmp_path / "card_transactions.csv")
+    cells = exploration.fraud_correlation_heatmap(spark, str(tmp_path)).where("row_rank = 1")
+    expected = table.corr()["class"].nlargest(15).to_dict()
+    assert dict(rows_of(cells, "column_name", "r")) == pytest.approx(expected)
+
+
+def test_the_trees_rely_on_the_features_that_go_with_fraud(spark, sample_dir):
+    found = study.fraud_feature_importance(spark, sample_dir).toPandas().set_index("feature")
+    correlations = payments(sample_dir).corr()["class"][found.index]
+    np.testing.assert_allclose(found.r, correlations)
+    for model in ("forest", "boosted"):
+        shares, ranks = found[f"{model}_importance"], found[f"{model}_rank"].sort_values()
+        assert list(ranks) == list(range(1, 30)) and shares[ranks.index].is_monotonic_decreasing
+        assert shares.sum() == pytest.approx(1) and shares["v28"] == 0 and ranks["v3"] <= 3
+        assert shares[correlations.abs().nlargest(10).index].sum() >= 0.4
+
+
 def test_top_features_are_chosen_by_signed_correlation_on_training_rows(spark, sample_dir):
     split = by_id(models.fraud_logistic_regression(spark, sample_dir)).split
     training = usable(payments(sample_dir))[split == "train"]

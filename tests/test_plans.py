@@ -1,6 +1,7 @@
 """What makes the jobs hold up on large data has to show in their plans."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import in_years
 from lotledger.operators.joins import lookup
 from lotledger.plans.fraud import screening, transactions
-from lotledger.plans.permits import audits, cleaning, profiles, reports, trends, warehouse
+from lotledger.plans.permits import audits, cleaning, profiles, reports, star, trends, warehouse
 from lotledger.plans.permits.star import DATES
 from lotledger.plans.prices import analysis
-from tests.helpers import plan_of
+from tests.helpers import plan_of, recorded_plans
 
 
 def test_cleaning_shuffles_once_and_thins_each_permit_first(spark, sample_dir):
@@ -41,6 +42,21 @@ def test_a_lookup_broadcasts_only_a_small_table(spark):
     assert "Broadcast" not in large and "_salt" in large
 
 
+@pytest.mark.parametrize("job", [reports.permit_star_extract, audits.neighborhood_relabelling])
+def test_the_join_on_addresses_runs_once(spark, small_dir, no_broadcast, job):
+    with recorded_plans() as plans:
+        plans.append(plan_of(job(spark, small_dir)))
+    assert len(re.findall(r"Join \[_match_0#\d+, _salt", "".join(plans))) == 1
+
+
+def test_only_the_permits_that_a_report_counts_meet_the_locations(spark, small_dir, no_broadcast):
+    with mock.patch.object(star, "attach_key", wraps=star.attach_key) as attaching:
+        report = reports.commercial_development(spark, small_dir).collect()
+    ((permits, _, dimension),) = (call.args for call in attaching.call_args_list)
+    assert dimension is star.LOCATION
+    assert permits.count() == sum(row.total_permits for row in report) > 0
+
+
 def test_a_csv_line_is_split_only_once(spark, sample_dir):
     uploaded = transactions.uploaded_transactions(spark, sample_dir).where("v1 > 0")
     assert plan_of(uploaded).count("regexp_extract_all") == 1
@@ -52,7 +68,9 @@ def test_a_csv_line_is_split_only_once(spark, sample_dir):
     [
         reports.top_neighborhoods,
         reports.commercial_development,
+        reports.permit_star_extract,
         warehouse.fact_permits,
+        audits.neighborhood_relabelling,
         audits.cleaning_row_audit,
         audits.check_foreign_keys,
         audits.join_fanout_audit,
@@ -64,5 +82,7 @@ def test_a_csv_line_is_split_only_once(spark, sample_dir):
     ],
 )
 def test_nothing_that_grows_is_gathered_broadcast_or_sent_to_python(spark, small_dir, job):
-    plan = plan_of(job(spark, small_dir))
+    with recorded_plans() as plans:
+        plans.append(plan_of(job(spark, small_dir)))
+    plan = "".join(plans)
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python|InArrow|collect_list", plan)

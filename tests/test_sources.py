@@ -1,13 +1,18 @@
 import os
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from lotledger.plans.fraud.transactions import transactions_csv_ingest
+from lotledger.plans.permits.workbooks import workbook_scan
 from lotledger.sources import csv_files, folders
-from lotledger.sources.inputs import read_table
+from lotledger.sources.inputs import EMPTY_UPLOAD, HIDDEN_UPLOAD, read_table
 from lotledger.sources.stored import AppendedTable, KeyedTable, StoredTable
-from tests.helpers import rows_of
+from lotledger.streaming.uploads import stream_workbook_ingest
+from tests.helpers import add_file, plan_of, recorded_plans, rows_of, uploads
+from tests.sheets import workbook
 
 KEYED_SCHEMA = "key int, revision int, value string"
 
@@ -17,6 +22,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in folders.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    outside = folders.materialize(spark.range(3))
+    with folders.scratch_scope(spark):
+        inside = folders.materialize(outside).inputFiles()[0]
+        assert folders.find(spark, inside)
+    assert not folders.find(spark, inside) and outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -65,6 +78,62 @@ def test_the_highest_revision_stands_with_or_without_compaction(spark, output_di
     ]
 
 
+def test_small_batches_neither_shuffle_nor_rewrite_a_large_table(spark, output_dir, no_broadcast):
+    table = KeyedTable(spark, output_dir, KEYED_SCHEMA, ["key"], "revision", compact_after=4)
+    table.replace(spark.range(100_000).selectExpr("int(id) key", "0 revision", "uuid() value"))
+    large = table.latest()
+    with recorded_plans() as plans:
+        for revision in range(1, 9):
+            batch = [(revision % 3, revision, "new"), (None, revision, "null key"), (5, 0, "late")]
+            table.upsert(spark.createDataFrame(batch, KEYED_SCHEMA))
+    *above, scan = plans[0].partition("FileScan")
+    assert "ReadSchema: struct<key:int,revision:int>" in scan and "In(key, [1,5])" in scan
+    assert re.findall(r"\w*(?:Exchange|Join)", above[0])[-1] == "BroadcastHashJoin"
+
+    assert [version.path for version in table.versions() if version.kind == "full"] == [large]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) < 4
+    assert rows_of(table.read().where("revision > 0"), "key", "revision") == [
+        (None, 8),
+        (0, 6),
+        (1, 7),
+        (2, 8),
+    ]
+    assert table.read().count() == 100_001
+    with pytest.raises(ValueError, match="has changes"):
+        StoredTable(spark, output_dir).read()
+
+
+def test_empty_and_hidden_uploads_are_accounted_for(spark, tmp_path, output_dir):
+    content = workbook(["New Units Permitted"], [5])
+    for table in ("permit_workbooks", "transaction_files"):
+        (tmp_path / table).mkdir()
+        for name, data in (("a.xlsx", content), ("_march.xlsx", content), ("empty.xlsx", b"")):
+            (tmp_path / table / name).write_bytes(data)
+    assert workbook_scan(spark, str(tmp_path), output_dir).count() == 1
+    transactions_csv_ingest(spark, str(tmp_path), output_dir)
+    for table in ("unreadable_workbooks", "refused_transaction_files"):
+        refused = rows_of(StoredTable(spark, f"{output_dir}/{table}").read().drop("file_id"))
+        assert refused == [("_march.xlsx", HIDDEN_UPLOAD), ("empty.xlsx", EMPTY_UPLOAD)]
+    for _ in range(2):
+        log = stream_workbook_ingest(spark, str(tmp_path), output_dir)
+        assert rows_of(log, "file_name", "status") == [
+            ("_march.xlsx", "unreadable"),
+            ("a.xlsx", "loaded"),
+            ("empty.xlsx", "unreadable"),
+        ]
+
+
+def test_uploads_with_the_same_id_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lotledger.sources.inputs._IDS_PER_MILLISECOND", 1)
+    (tmp_path / "permit_workbooks").mkdir()
+    for name in "ab":
+        (tmp_path / "permit_workbooks" / name).write_text(name)
+        os.utime(tmp_path / "permit_workbooks" / name, (1.5, 1.5))
+    for job in (workbook_scan, stream_workbook_ingest):
+        with pytest.raises(ValueError, match="same id"):
+            job(spark, str(tmp_path))
+
+
 def test_uploads_get_ids_in_upload_order_and_keep_them(spark, tmp_path):
     def upload(name, second):
         path = tmp_path / "uploads" / name
@@ -114,3 +183,15 @@ def test_a_large_file_is_parsed_by_several_tasks(spark):
     lines = csv_files.numbered_lines(files)
     assert rows_of(lines) == [(1, 2, "1"), (1, 4, "2"), *((2, n, "7") for n in range(2, 20_002))]
     assert max(size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()) < 10_000
+
+
+def test_of_many_files_only_the_oversized_ones_are_shuffled(spark, tmp_path, monkeypatch):
+    count = spark.sparkContext.defaultParallelism
+    for number in range(count):
+        add_file(tmp_path, "transaction_files", uploads("n" + "\n7" * number, first_id=number))
+    files = read_table(spark, str(tmp_path), "transaction_files")
+    in_place = csv_files.numbered_lines(files)
+    monkeypatch.setattr(csv_files, "OVERSIZED_BYTES", count)
+    partly_dealt = csv_files.numbered_lines(files)
+    assert [plan_of(lines).count("Exchange") for lines in (in_place, partly_dealt)] == [0, 1]
+    assert rows_of(in_place) == rows_of(partly_dealt)

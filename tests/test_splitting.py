@@ -1,16 +1,15 @@
 import math
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lotledger.operators import splitting
-from lotledger.operators.splitting import balanced_weights, held_out_quotas, split_by_class
+from lotledger.operators.classifiers import balanced_weights
+from lotledger.operators.splitting import split_by_class
 from lotledger.plans.fraud.preparation import class_weights, stratified_split
 from lotledger.sources.stored import VersionedFolder
-from tests.helpers import read_rows, rows_of
+from tests.helpers import add_file, assert_same_rows, read_rows, rows_of
 
 
 def labelled(spark, size):
@@ -21,24 +20,46 @@ def held_out(split):
     return rows_of(split.where("split = 'test'"), "id")
 
 
-def test_quotas_and_weights_of_a_known_case():
-    assert held_out_quotas({0: 90, 1: 10}) == {0: 18, 1: 2}
-    assert held_out_quotas({1: 1, 0: 1}) == {0: 1, 1: 0}
-    assert held_out_quotas({0: 15}) == {0: 3}
+def quotas_by_hand(sizes):
+    total = sum(sizes.values())
+    wanted = (total + 4) // 5
+    quotas = {label: wanted * size // total for label, size in sizes.items()}
+    by_remainder = sorted(sizes, key=lambda label: (-(wanted * sizes[label] % total), label))
+    for label in by_remainder[: wanted - sum(quotas.values())]:
+        quotas[label] += 1
+    return quotas
+
+
+def payments_of(folder, sizes):
+    labels = [label for label, size in sizes.items() for _ in range(size)]
+    rows = [{"id": number, "class": label} for number, label in enumerate(labels)]
+    return add_file(folder, "card_transactions", rows)
+
+
+@pytest.mark.parametrize(
+    ("sizes", "expected"),
+    [
+        ({0: 90, 1: 10}, [(0, 72, 18, 5 / 9, 1.0), (1, 8, 2, 5.0, 9.0)]),
+        ({1: 1, 0: 1}, [(0, 0, 1, None, 1.0), (1, 1, 0, 1.0, 0.0)]),
+        ({0: 15}, [(0, 12, 3, 1.0, 1.0)]),
+    ],
+)
+def test_quotas_and_weights_of_known_cases(spark, tmp_path, sizes, expected):
+    assert_same_rows(class_weights(spark, payments_of(tmp_path, sizes)).collect(), expected)
     assert balanced_weights({0: 72, 1: 8, 2: 0}) == pytest.approx({0: 5 / 9, 1: 5})
 
 
-@given(st.dictionaries(st.integers(-3, 9), st.integers(1, 10**15), min_size=1))
-def test_quotas_add_up_and_stay_proportional(sizes):
-    quotas, total = held_out_quotas(sizes), sum(sizes.values())
-    wanted = (total + 4) // 5
-    assert sum(quotas.values()) == wanted
-    assert all(abs(quotas[label] * total - wanted * size) < total for label, size in sizes.items())
+def test_thousands_of_classes_get_their_quotas(spark, tmp_path, no_broadcast):
+    sizes = {label: 1 + label * label % 13 for label in range(-1000, 4000)} | {7: 70_000}
+    data_dir, quotas = payments_of(tmp_path, sizes), quotas_by_hand(sizes)
+    assert dict(rows_of(class_weights(spark, data_dir), "class", "test_rows")) == quotas
+    by_class = stratified_split(spark, data_dir).groupBy("class")
+    assert dict(by_class.agg(F.count_if(F.col("split") == "test")).collect()) == quotas
 
 
-@pytest.mark.parametrize("finalists", [1, splitting.FINALISTS])
-def test_the_split_equals_ranking_each_class_by_its_draws(spark, monkeypatch, finalists):
-    monkeypatch.setattr(splitting, "FINALISTS", finalists)
+@pytest.mark.parametrize("bits_per_pass", [4, splitting.BITS_PER_PASS])
+def test_the_split_equals_ranking_each_class_by_its_draws(spark, monkeypatch, bits_per_pass):
+    monkeypatch.setattr(splitting, "BITS_PER_PASS", bits_per_pass)
     rows = labelled(spark, 20_000)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(42), "id"), 4)
     by_draw = Window.partitionBy("label").orderBy(draw)
@@ -62,8 +83,8 @@ def test_tiny_tables_are_split_too(spark, size):
 
 def test_senseless_labels_and_keys_are_refused(spark):
     rows = labelled(spark, 5000)
-    with pytest.raises(ValueError, match="at most"):
-        split_by_class(rows, "id", ["id"])
+    with pytest.raises(ValueError, match="must be filled"):
+        split_by_class(rows.replace(1, None, "label"), "label", ["id"])
     with pytest.raises(ValueError, match="must identify"):
         split_by_class(rows.withColumn("id", F.lit(1)), "label", ["id"])
 

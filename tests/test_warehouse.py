@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.constraints import key_violation_counts
 from lotledger.plans.permits import reports, typed_loads, updates, warehouse
-from lotledger.plans.permits.refresh import STAR_REPORTS, permit_refresh_run
+from lotledger.plans.permits.refresh import permit_refresh_run
+from lotledger.plans.permits.reports import STAR_REPORTS
 from lotledger.plans.permits.star import DATES, FACTS, LOCATION, TABLES
-from lotledger.sources.stored import StoredTable, VersionedFolder
+from lotledger.sources.stored import AppendedTable, StoredTable
 from lotledger.sources.typed import TypedTable
 from lotledger.sources.workbook_writer import read_workbooks
 from tests.helpers import (
@@ -19,6 +20,7 @@ from tests.helpers import (
     assert_matches_sql,
     permit,
     rows_of,
+    stopping,
     stopping_before,
     update,
 )
@@ -52,6 +54,7 @@ def test_the_published_warehouse_is_typed_and_answers_the_reports(spark, sample_
         ({"zoning_category": "other"}, "zoning_dim: 1 violations of unique key"),
         ({"source": "s" * 51}, "permit_type_dim: 1 violations of column types"),
         ({"latitude": 999.99999995}, "location_dim: 1 violations of column types"),
+        ({"council_district": 3e9}, "location_dim: 1 violations of column types"),
     ],
 )
 def test_a_failed_check_leaves_the_earlier_warehouse_in_place(
@@ -222,6 +225,11 @@ def test_appended_facts_get_keys_and_dates_and_displace_nothing(spark, tmp_path,
         update(6, None),
     ]
     add_file(data_dir, "permit_updates", offered * 2)
+    with pytest.raises(Stop), stopping(AppendedTable, "publish"):
+        updates.fact_append_ignore(spark, data_dir, output_dir)
+    before = warehouse.open_warehouse(spark, output_dir)
+    assert (before[FACTS].count(), before[DATES].count()) == (1, 2)
+
     outcomes = rows_of(updates.fact_append_ignore(spark, data_dir, output_dir))
     assert [outcome for _, _, outcome in outcomes] == (
         "duplicate inserted no_parent inserted duplicate incomplete".split()
@@ -229,8 +237,9 @@ def test_appended_facts_get_keys_and_dates_and_displace_nothing(spark, tmp_path,
     again = updates.fact_append_ignore(spark, data_dir, output_dir)
     assert again.where("outcome = 'inserted'").isEmpty()
 
-    path = VersionedFolder(spark, f"{output_dir}/{warehouse.WORKING_STAR_FOLDER}").latest()
-    star = warehouse.read_star(spark, path)
+    report = reports.top_neighborhoods(spark, output_dir, published=True)
+    assert rows_of(report) == [("harbor", "townhouse", 62, 1)]
+    star = warehouse.open_warehouse(spark, output_dir)
     units = rows_of(star[FACTS], "permit_number", "new_units_permitted")
     assert units == [(1, 2), (2, 20), (3, 40)]
     assert rows_of(star[DATES], F.year("issued_date")) == [(2023,)] * 3
