@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import bytes_of, offsets_of, owners_of, row_sums, value_counts
 from lotledger.llm.samples import sample_by_label
-from lotledger.llm.tasks import map_column, parallel, slices, text_of
+from lotledger.llm.tasks import map_column, slices, text_of
+from lotledger.operators.partitions import spread
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -193,7 +194,7 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
             found[features] += len(batch)
         yield pa.record_batch([np.flatnonzero(found), found[found > 0]], ["feature", "n"])
 
-    counted = parallel(labelled.select("text")).mapInArrow(count, "feature bigint, n bigint")
+    counted = spread(labelled.select("text")).mapInArrow(count, "feature bigint, n bigint")
     totals = counted.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(features + 1)
     found[totals["feature"].to_numpy()] = totals["n"].to_numpy()

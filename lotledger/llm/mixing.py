@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm.joins import attach, group_key
-from lotledger.llm.tasks import by_position, id_of, parallel, text_of
+from lotledger.llm.tasks import by_position, id_of, text_of
 from lotledger.llm.words import words_of
+from lotledger.operators.cutoffs import find_cutoffs
+from lotledger.operators.partitions import spread
 from lotledger.sources.folders import materialize
 
 LEVELS = ("domain", "lang", "source")
@@ -91,7 +93,7 @@ class Mixture:
             text_of(source_col).alias("source"),
             size.cast("bigint").alias("n_tokens"),
         ]
-        sized = materialize(parallel(docs).select(self._inputs))
+        sized = materialize(spread(docs).select(self._inputs))
         self._sized = _with_leaf(sized.where("n_tokens > 0"))
         self._leaves = materialize(_allocate(self._sized, recipe))
         self._prefixes = materialize(_prefixes(self._sized, self._leaves, recipe.seed))
@@ -188,19 +190,10 @@ def _prefixes(sized: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     leaves = leaves.selectExpr(
         "leaf", "domain", "int(quota DIV tokens) AS full_epochs", "quota % tokens AS wanted"
     )
-    search, known_shift = leaves.where("wanted > 0").drop("domain"), None
-    passes = max(largest.bit_length() - 1, 0) // _BITS_PER_PASS
-    for shift in [*(64 - _BITS_PER_PASS * (step + 1) for step in range(passes)), 0]:
-        rows = attach(sized, search, ["leaf"]).withColumn("turn", _turn(seed))
-        if known_shift:
-            rows = rows.where(F.shiftright("turn", known_shift) == F.col("last_turn"))
-        slot, tokens = F.shiftright("turn", shift).alias("slot"), F.sum("n_tokens").alias("n")
-        slots = rows.groupBy("leaf", "full_epochs", "wanted", slot).agg(tokens)
-        before = F.sum("n").over(Window.partitionBy("leaf").orderBy("slot")) - F.col("n")
-        slots = slots.withColumn("wanted", F.col("wanted") - before).where("wanted BETWEEN 1 AND n")
-        search = materialize(slots.selectExpr("leaf", "full_epochs", "wanted", "slot AS last_turn"))
-        known_shift = shift
-    return leaves.drop("wanted").join(search.drop("full_epochs"), "leaf", "left")
+    ticket, weight = F.struct(_turn(seed).alias("draw")), F.col("n_tokens")
+    found = find_cutoffs(sized, leaves, "leaf", ticket, weight, largest, _BITS_PER_PASS)
+    last = found.selectExpr("leaf", "wanted", "cutoff.draw AS last_turn")
+    return leaves.drop("wanted").join(last, "leaf", "left")
 
 
 def _turn(seed: int) -> Column:

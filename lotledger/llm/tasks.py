@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from lotledger.functions.text import quoted
 from lotledger.llm.arrays import portions, run_starts
-from lotledger.operators.partitions import core_count
+from lotledger.operators.partitions import spread
 
 # The text that a task works on at once. Its working arrays are some tens of times as large.
 SLICE_BYTES = 2**20
@@ -39,15 +39,6 @@ def names_of(schema: str) -> list[str]:
     return StructType.fromDDL(schema).names
 
 
-def parallel(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to give each core a file. Others aren't shuffled."""
-    cores = core_count(rows)
-    split_bytes = rows.sparkSession._jconf.filesMaxPartitionBytes()
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    is_small = len(rows.inputFiles()) < cores and size < cores * split_bytes
-    return rows.repartition(cores) if is_small else rows
-
-
 def slices(
     batches: Iterable[pa.RecordBatch], column: int | str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -82,7 +73,7 @@ def map_column(
         for batch in slices(batches, 0, limit):
             yield pa.record_batch([*batch.columns[1:], *compute(batch[0])], names)
 
-    return parallel(by_position(rows.select(column, *kept))).mapInArrow(run, schema)
+    return spread(by_position(rows.select(column, *kept))).mapInArrow(run, schema)
 
 
 def by_position(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotledger.llm.joins import attach
-from lotledger.llm.tasks import ROW_BYTES, SLICE_BYTES, id_of, parallel, slices, text_of
+from lotledger.llm.tasks import ROW_BYTES, SLICE_BYTES, id_of, slices, text_of
 from lotledger.llm.warc_records import (
     Gap,
     Record,
@@ -30,6 +30,7 @@ from lotledger.llm.warc_records import (
     sha1_base32,
     split_block,
 )
+from lotledger.operators.partitions import spread
 from lotledger.sources import folders
 from lotledger.sources.stored import VersionedFolder, replace_table
 from lotledger.sources.task_files import create_file, open_file
@@ -83,7 +84,7 @@ def write_archives(
     rows = rows.toDF("page_id", "url", "payload", "content")
     equal = rows.groupBy("content").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
     copied = folders.materialize(equal.where("n > 1").drop("n").dropna())
-    rows = attach(parallel(rows), copied, ["content"], "left").drop("content")
+    rows = attach(spread(rows), copied, ["content"], "left").drop("content")
 
     stored = VersionedFolder(pages.sparkSession, path)
     folder = stored.draft()
