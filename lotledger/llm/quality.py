@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.joins import attach, group_key
 from lotledger.llm.robust import chi_square_quantile, robust_distances
-from lotledger.llm.tasks import by_position, id_of, parallel, text_of
+from lotledger.llm.tasks import by_position, id_of, text_of
 from lotledger.llm.words import WORD, words_of
+from lotledger.operators.partitions import spread
 from lotledger.sources.folders import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -32,12 +33,12 @@ STATISTICS = (
 
 # Each feature, and the least difference in it that matters. Roots and logs even out the spread of
 # the ratios. Where all usual documents have none, these steps allow about a tenth of a symbol per
-# word, and a third each of repeated lines and repeated words.
+# word, or a quarter of repeated lines and words, as when a short page repeats its heading.
 FEATURE_STEPS = {
     "ln(word_chars / n_words)": 0.06,
     "sqrt(n_symbols / n_words)": 0.07,
-    "sqrt(n_dup_lines / n_lines)": 0.12,
-    "sqrt(n_repeat_words / n_words)": 0.12,
+    "sqrt(n_dup_lines / n_lines)": 0.16,
+    "sqrt(n_repeat_words / n_words)": 0.15,
     "sqrt(n_capitals / word_chars)": 0.08,
 }
 
@@ -121,7 +122,7 @@ def _judge(
     kind = group_key(*map(text_of, groups))
     texts = docs.select(label.alias("label"), kind.alias("kind"), text_of(text_col).alias("text"))
     counts = F.inline(F.array(text_statistics(F.col("text"))))
-    counted = materialize(parallel(texts).select("label", "kind", counts))
+    counted = materialize(spread(texts).select("label", "kind", counts))
     too_short = F.col("n_words") < max(rules.min_words, 1)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     counted = counted.withColumn("base_failed", too_short | too_repetitive)

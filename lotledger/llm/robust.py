@@ -2,7 +2,7 @@
 
 The centre and scatter of a group are its minimum covariance determinant estimates: the mean and
 covariance of the share of its points that lie closest together. They are found by concentration
-steps (Rousseeuw and Van Driessen, 1999) from two fixed starts, and then reweighted.
+steps (Rousseeuw and Van Driessen, 1999) from two fixed and several random starts, and reweighted.
 
 A step is one aggregation over all points of all groups. Tasks sum up the moments of thin shells of
 distance, and the nearest shells make the next estimate. So no group is sorted or gathered, and the
@@ -14,6 +14,7 @@ feature, and means that each feature must come in units of the least difference
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from lotledger.sources.folders import materialize
 # An estimate has settled once a step lowers the log of its determinant by less than this.
 MIN_GAIN = 0.005
 REWEIGHT_LEVEL = 0.975
+RANDOM_STARTS = 10
+# All starts take this many steps. After that, only the best of a group goes on.
+TRIAL_STEPS = 2
 
 # Features are rounded to this many parts of a unit. Their sums are then exact in any order.
 _GRID = 64
@@ -77,33 +81,43 @@ def _consistency(size: int, share: float) -> float:
 
 
 def _least_determinant(points: DataFrame, space: "_Space", support: float) -> DataFrame:
-    """For each group, the estimate of the least determinant that either start leads to."""
-    moving, found = materialize(space.factor(_starts(points, space))), None
+    """For each group, the estimate of the least determinant that any start leads to."""
+    starts = _fixed_starts(points, space).unionByName(_random_starts(points, space))
+    moving, found = materialize(space.factor(starts.withColumn("previous", F.lit(math.inf)))), None
     # The ridge bounds the determinant from below, so the gains must come to an end.
-    while found is None or not moving.isEmpty():
+    for step in count(1):
         stepped = materialize(_concentrate(points, moving, space, support))
         found = stepped if found is None else found.unionByName(stepped)
-        moving = stepped.where(f"previous IS NULL OR log_det < previous - {MIN_GAIN}")
+        moving = stepped.where(F.col("log_det") < F.col("previous") - MIN_GAIN)
         moving = moving.withColumn("previous", F.col("log_det"))
+        if step >= TRIAL_STEPS and (moving := moving.where("is_best")).isEmpty():
+            break
     least = F.min(F.struct("log_det", *space.parameters)).alias("least")
     return found.groupBy("group").agg(least).select("group", "least.*").drop("log_det")
 
 
-def _starts(points: DataFrame, space: "_Space") -> DataFrame:
-    """The plain mean and covariance, and a ball around the coordinatewise median."""
+def _fixed_starts(points: DataFrame, space: "_Space") -> DataFrame:
+    """The plain mean and covariance as start -1, and a ball around the medians as start 0."""
     # Rounded to whole units, a feature has few distinct values for the median to hold.
     medians = [F.median(F.rint(f"x{i}")).alias(f"median{i}") for i in range(space.size)]
     plain = space.estimate(points.groupBy("group").agg(*space.sums(), *medians))
-    both = plain.withColumn("start", F.explode(F.lit(["plain", "ball"])))
-    return both.selectExpr(
+    return plain.withColumn("start", F.explode(F.lit([-1, 0]))).selectExpr(
         "group",
         "start",
-        "double(NULL) AS previous",
-        *(f"IF(start = 'ball', median{i}, m{i}) AS m{i}" for i in range(space.size)),
-        *(f"IF(start = 'ball', 0, c{i}_{j}) AS c{i}_{j}" for i, j in space.cells),
+        *(f"IF(start = 0, median{i}, m{i}) AS m{i}" for i in range(space.size)),
+        *(f"IF(start = 0, 0, c{i}_{j}) AS c{i}_{j}" for i, j in space.cells),
     )
 
 
+def _random_starts(points: DataFrame, space: "_Space") -> DataFrame:
+    """Estimates from as few points as can span the space, which are often free of outliers."""
+    tried = points.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(RANDOM_STARTS))))
+    drawn = Window.partitionBy("group", "start").orderBy(F.xxhash64(*tried.columns))
+    ranked = tried.withColumn("place", F.row_number().over(drawn))
+    picked = ranked.where(F.col("place") <= space.size + 1)
+    return space.estimate(picked.groupBy("group", "start").agg(*space.sums()))
+
+
 def _concentrate(
     points: DataFrame, estimates: DataFrame, space: "_Space", support: float
 ) -> DataFrame:
@@ -111,13 +125,15 @@ def _concentrate(
     keys = ["group", "start", "previous"]
     shell = F.floor(F.log1p("distance") * _SHELLS_PER_LOG).alias("shell")
     shells = space.measure(points, estimates).groupBy(*keys, shell).agg(*space.sums())
+    shells = shells.repartition("group")
     whole = Window.partitionBy("group", "start")
     nearer = F.sum("n").over(whole.orderBy("shell")) - F.col("n")
     room = F.ceil(F.sum("n").over(whole) * support) - nearer
     shells = shells.withColumn("share", F.least(room / F.col("n"), F.lit(1.0))).where("share > 0")
     totals = (F.expr(f"sum(share * {name}) AS {name}") for name in space.moments)
     core = space.estimate(shells.groupBy(*keys).agg(*totals))
-    return space.factor(core.select(*keys, *space.parameters))
+    is_best = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start")) == 1
+    return space.factor(core).withColumn("is_best", is_best)
 
 
 class _Space:
