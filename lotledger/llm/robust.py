@@ -1,12 +1,13 @@
 """Robust Mahalanobis distances within groups, in Spark SQL alone.
 
 The centre and scatter of a group are its minimum covariance determinant estimates: the mean and
-covariance of the share of its points that lie closest together. They are found by concentration
-steps (Rousseeuw and Van Driessen, 1999) from two fixed and several random starts, and reweighted.
+covariance of the share of its points that lie closest together. They are found as in FAST-MCD
+(Rousseeuw and Van Driessen, 1999): many starts are tried on a small pool of each group, the best
+is concentrated on all points until it settles, and the result is reweighted.
 
-A step is one aggregation over all points of all groups. Tasks sum up the moments of thin shells of
-distance, and the nearest shells make the next estimate. So no group is sorted or gathered, and the
-estimates stay in a table, however many groups there are.
+A concentration step is one aggregation over all groups. Tasks sum up the moments of thin shells of
+distance, and the nearest shells make the next estimate. So no group is gathered, and the estimates
+stay in a table, however many groups there are.
 
 The identity is added to every covariance. That keeps it invertible when most points agree in a
 feature, and means that each feature must come in units of the least difference that matters.
@@ -14,20 +15,21 @@ feature, and means that each feature must come in units of the least difference
 
 import math
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm.joins import attach
+from lotledger.operators.ranking import keep_first
 from lotledger.sources.folders import materialize
 
 # An estimate has settled once a step lowers the log of its determinant by less than this.
 MIN_GAIN = 0.005
 REWEIGHT_LEVEL = 0.975
-RANDOM_STARTS = 10
-# All starts take this many steps. After that, only the best of a group goes on.
+# The starts compete for this many steps on this many points of their group.
+RANDOM_STARTS = 30
 TRIAL_STEPS = 2
+POOL_POINTS = 100
 
 # Features are rounded to this many parts of a unit. Their sums are then exact in any order.
 _GRID = 64
@@ -50,11 +52,12 @@ def robust_distances(
     points = placed.select("group", *rounded).dropna()
 
     raw = _least_determinant(points, space, support)
-    near = space.measure(points, materialize(space.factor(raw, _consistency(space.size, support))))
+    raw = materialize(space.factor(raw, _consistency(space.size, support)))
+    near = space.measure(attach(points, raw, ["group"]))
     is_near = f"distance <= {chi_square_quantile(REWEIGHT_LEVEL, space.size)!r}D"
     reweighted = space.estimate(near.groupBy("group").agg(*space.sums(f"double({is_near})")))
-    final = space.factor(reweighted, _consistency(space.size, REWEIGHT_LEVEL))
-    return space.measure(placed, materialize(final), "left").select(*rows.columns, "distance")
+    final = materialize(space.factor(reweighted, _consistency(space.size, REWEIGHT_LEVEL)))
+    return space.measure(attach(placed, final, ["group"], "left")).select(*rows.columns, "distance")
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -81,59 +84,46 @@ def _consistency(size: int, share: float) -> float:
 
 
 def _least_determinant(points: DataFrame, space: "_Space", support: float) -> DataFrame:
-    """For each group, the estimate of the least determinant that any start leads to."""
-    starts = _fixed_starts(points, space).unionByName(_random_starts(points, space))
-    moving, found = materialize(space.factor(starts.withColumn("previous", F.lit(math.inf)))), None
+    """For each group, the estimate on which concentrating its best start settles."""
+    moving, found = _best_starts(points, space, support), None
     # The ridge bounds the determinant from below, so the gains must come to an end.
-    for step in count(1):
-        stepped = materialize(_concentrate(points, moving, space, support))
+    while found is None or not moving.isEmpty():
+        stepped = materialize(_concentrate(attach(points, moving, ["group"]), space, support))
         found = stepped if found is None else found.unionByName(stepped)
         moving = stepped.where(F.col("log_det") < F.col("previous") - MIN_GAIN)
         moving = moving.withColumn("previous", F.col("log_det"))
-        if step >= TRIAL_STEPS and (moving := moving.where("is_best")).isEmpty():
-            break
-    least = F.min(F.struct("log_det", *space.parameters)).alias("least")
-    return found.groupBy("group").agg(least).select("group", "least.*").drop("log_det")
-
-
-def _fixed_starts(points: DataFrame, space: "_Space") -> DataFrame:
-    """The plain mean and covariance as start -1, and a ball around the medians as start 0."""
-    # Rounded to whole units, a feature has few distinct values for the median to hold.
-    medians = [F.median(F.rint(f"x{i}")).alias(f"median{i}") for i in range(space.size)]
-    plain = space.estimate(points.groupBy("group").agg(*space.sums(), *medians))
-    return plain.withColumn("start", F.explode(F.lit([-1, 0]))).selectExpr(
-        "group",
-        "start",
-        *(f"IF(start = 0, median{i}, m{i}) AS m{i}" for i in range(space.size)),
-        *(f"IF(start = 0, 0, c{i}_{j}) AS c{i}_{j}" for i, j in space.cells),
-    )
-
-
-def _random_starts(points: DataFrame, space: "_Space") -> DataFrame:
-    """Estimates from as few points as can span the space, which are often free of outliers."""
-    tried = points.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(RANDOM_STARTS))))
-    drawn = Window.partitionBy("group", "start").orderBy(F.xxhash64(*tried.columns))
-    ranked = tried.withColumn("place", F.row_number().over(drawn))
-    picked = ranked.where(F.col("place") <= space.size + 1)
-    return space.estimate(picked.groupBy("group", "start").agg(*space.sums()))
-
-
-def _concentrate(
-    points: DataFrame, estimates: DataFrame, space: "_Space", support: float
-) -> DataFrame:
+    return keep_first(found, ["group"], ["log_det"]).select("group", *space.parameters)
+
+
+def _best_starts(points: DataFrame, space: "_Space", support: float) -> DataFrame:
+    """Start 0 is the whole pool. The others have so few points that some are free of outliers."""
+    pool = materialize(_numbered_at_random(points, "group").where(f"place <= {POOL_POINTS}"))
+    tried = pool.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(RANDOM_STARTS))))
+    tried = _numbered_at_random(tried, "group", "start")
+    subsets = tried.where(f"start = 0 OR place <= {space.size + 1}").groupBy("group", "start")
+    estimates = space.factor(space.estimate(subsets.agg(*space.sums())))
+    estimates = estimates.withColumn("previous", F.lit(math.inf))
+    for _ in range(TRIAL_STEPS):
+        estimates = _concentrate(pool.join(materialize(estimates), "group"), space, support)
+    return materialize(keep_first(estimates, ["group"], ["log_det", "start"]))
+
+
+def _numbered_at_random(points: DataFrame, *keys: str) -> DataFrame:
+    shuffled = Window.partitionBy(*keys).orderBy(F.xxhash64(*points.columns))
+    return points.withColumn("place", F.row_number().over(shuffled))
+
+
+def _concentrate(paired: DataFrame, space: "_Space", support: float) -> DataFrame:
     """Estimate again from the points nearest to each estimate. The last shell counts in part."""
     keys = ["group", "start", "previous"]
     shell = F.floor(F.log1p("distance") * _SHELLS_PER_LOG).alias("shell")
-    shells = space.measure(points, estimates).groupBy(*keys, shell).agg(*space.sums())
-    shells = shells.repartition("group")
+    shells = space.measure(paired).groupBy(*keys, shell).agg(*space.sums())
     whole = Window.partitionBy("group", "start")
     nearer = F.sum("n").over(whole.orderBy("shell")) - F.col("n")
     room = F.ceil(F.sum("n").over(whole) * support) - nearer
     shells = shells.withColumn("share", F.least(room / F.col("n"), F.lit(1.0))).where("share > 0")
     totals = (F.expr(f"sum(share * {name}) AS {name}") for name in space.moments)
-    core = space.estimate(shells.groupBy(*keys).agg(*totals))
-    is_best = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start")) == 1
-    return space.factor(core).withColumn("is_best", is_best)
+    return space.factor(space.estimate(shells.groupBy(*keys).agg(*totals)))
 
 
 class _Space:
@@ -171,12 +161,11 @@ class _Space:
         diagonal = " * ".join(f"l{i}_{i}" for i in range(self.size))
         return estimates.selectExpr("*", *entries, f"2 * ln({diagonal}) AS log_det")
 
-    def measure(self, points: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
-        """Add each point's squared ``distance`` from each estimate for its group."""
+    def measure(self, paired: DataFrame) -> DataFrame:
+        """Add the squared ``distance`` to rows that hold a point and a factored estimate."""
         steps = []
         for i in range(self.size):
             known = "".join(f" - l{i}_{k} * y{k}" for k in range(i))
             steps.append(f"(x{i} - m{i}{known}) / l{i}_{i} AS y{i}")
         squares = " + ".join(f"y{i} * y{i}" for i in range(self.size))
-        paired = attach(points, estimates.drop(*self.parameters[self.size :]), ["group"], how)
         return paired.selectExpr("*", *steps, f"{squares} AS distance")
