@@ -41,6 +41,9 @@ class Training:
 
     Each class gives at most ``sample_documents`` whole texts and ``sample_bytes`` to learn from.
     A window has ``window`` words, and the next starts ``stride`` words later.
+
+    The loss allows that a text is labelled toxic with probability ``unexplained`` whatever it says.
+    So the network gives up on such texts rather than blame their harmless words.
     """
 
     sample_documents: int = 3000
@@ -53,6 +56,7 @@ class Training:
     batch_documents: int = 16
     learning_rate: float = 0.02
     embedding_rate: float = 1.0
+    unexplained: float = 0.3
     seed: int = 0
 
     def __post_init__(self):
@@ -75,6 +79,12 @@ class Reading(NamedTuple):
         counts = self.ngram_counts[words]
         return self.ngram_slots[ranges(offsets_of(self.ngram_counts)[words], counts)], counts
 
+    def embed(self, embeddings: np.ndarray) -> np.ndarray:
+        """The input vector of each distinct word, and one of zeros for no word."""
+        ngrams = row_sums(embeddings[1].take(self.ngram_slots, 0), self.ngram_counts)
+        parts = [embeddings[0].take(self.word_slots, 0), ngrams * _pooling(self.ngram_counts)]
+        return np.pad(np.hstack(parts), [(0, 1), (0, 0)])
+
     def windows(self, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """The words of all windows by step, with -1 past a text's end, and each text's windows."""
         sizes = self.word_counts
@@ -90,20 +100,15 @@ class Reading(NamedTuple):
 class ToxicityModel:
     """A fitted network, of a fixed size of some megabytes."""
 
-    word_vectors: np.ndarray
-    ngram_vectors: np.ndarray
+    # One table for words and one for n-grams.
+    embeddings: np.ndarray
     weights: Weights
     window: int
     stride: int
 
-    def embed(self, reading: Reading) -> np.ndarray:
-        """The input vector of each distinct word, and one of zeros for no word."""
-        ngrams = row_sums(self.ngram_vectors.take(reading.ngram_slots, 0), reading.ngram_counts)
-        ngrams *= _pooling(reading.ngram_counts)
-        vectors = np.hstack([self.word_vectors.take(reading.word_slots, 0), ngrams])
-        return np.pad(vectors, [(0, 1), (0, 0)])
-
-    def worst_windows(self, vectors: np.ndarray, windows: np.ndarray, counts: np.ndarray):
+    def worst_windows(
+        self, vectors: np.ndarray, windows: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each text that has windows, the place and the logit of its worst one."""
         logits = np.empty(windows.shape[1])
         for at in range(0, len(logits), _WINDOWS_AT_ONCE):
@@ -143,7 +148,7 @@ def score_toxicity(
     def score(texts: pa.Array) -> list:
         reading = read_texts(texts)
         windows, counts = reading.windows(model.window, model.stride)
-        worst, logits = model.worst_windows(model.embed(reading), windows, counts)
+        worst, logits = model.worst_windows(reading.embed(model.embeddings), windows, counts)
         scores, firsts = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         scores[counts > 0], firsts[counts > 0] = sigmoid(logits), ranges(0, counts)[worst]
         return [scores, counts, pa.array(firsts * model.stride, mask=counts == 0)]
@@ -173,39 +178,58 @@ def train(sample: pa.Table, training: Training) -> ToxicityModel:
     texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
     tables = np.zeros((2, 2**SLOT_BITS, training.embedding_size), np.float32)
     weights = initial_weights(2 * training.embedding_size, training.units, random)
-    model = ToxicityModel(*tables, weights, training.window, training.stride)
+    model = ToxicityModel(tables, weights, training.window, training.stride)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
         weights["offset"] += math.log(1000) * (1 if len(classes[1]) else -1)
         return model
 
-    tables[:, :, 0] = _evidence(sample)
-    optimizer = Adam(weights)
-    for step in range(training.steps):
-        batch = np.concatenate([random.choice(c, training.batch_documents // 2) for c in classes])
+    # Embeddings start from counted evidence, and the score starts out rising with that, so the
+    # worst windows are telling from the first step on. A training text is read as if it hadn't been
+    # counted, since new texts haven't been either.
+    found = _count_texts(sample)
+    tables[:, :, 0] = _evidence(found)
+    of_evidence = weights["input"][..., :: training.embedding_size]
+    for rising in (of_evidence, weights["attention"], weights["output"]):
+        np.abs(rising, out=rising)
+    own_share = [_evidence(found) - _evidence(found, label) for label in (0, 1)]
+
+    def worst_of_class(label: int) -> tuple[Reading, np.ndarray, np.ndarray]:
+        batch = random.choice(classes[label], training.batch_documents // 2)
         reading = read_texts(texts.take(batch))
-        vectors = model.embed(reading)
+        vectors = reading.embed(tables)
+        vectors[:, :: training.embedding_size] -= reading.embed(own_share[label][:, :, None])
         windows, counts = reading.windows(training.window, training.stride)
         windows = windows[:, model.worst_windows(vectors, windows, counts)[0]]
-        tape = []
-        errors = sigmoid(forward(weights, vectors[windows], tape)) - labels[batch]
-        gradients, d_inputs = backward(weights, tape, (errors / len(batch)).astype(np.float32))
+        return reading, windows, vectors[windows]
 
-        fading = 1 - step / training.steps
+    optimizer, targets = Adam(weights), np.repeat([0, 1], training.batch_documents // 2)
+    for step in range(training.steps):
+        readings, windows, inputs = zip(*map(worst_of_class, (0, 1)))
+        tape, fading = [], 1 - step / training.steps
+        scores = sigmoid(forward(weights, np.concatenate(inputs, axis=1), tape))
+        explained = (1 - training.unexplained) * scores
+        trust = np.where(targets, explained / (explained + training.unexplained), 1)
+        errors = trust * (scores - targets) / len(targets)
+        gradients, d_inputs = backward(weights, tape, errors.astype(np.float32))
         optimizer.step(gradients, training.learning_rate * fading)
-        words, moves = windows[windows >= 0], -training.embedding_rate * d_inputs[windows >= 0]
-        of_words, of_ngrams = np.hsplit(moves * fading, 2)
-        slots, sizes = reading.ngrams_of(words)
-        np.add.at(model.word_vectors, reading.word_slots[words], of_words)
-        np.add.at(model.ngram_vectors, slots, np.repeat(of_ngrams * _pooling(sizes), sizes, 0))
+        moves = np.split(-training.embedding_rate * fading * d_inputs, 2, axis=1)
+        for reading, words, move in zip(readings, windows, moves):
+            _move_embeddings(tables, reading, words[words >= 0], move[words >= 0])
     return model
 
 
-def _evidence(sample: pa.Table) -> np.ndarray:
-    """For each word and n-gram, how surely it is found in toxic texts only, from 0 up.
+def _move_embeddings(
+    tables: np.ndarray, reading: Reading, words: np.ndarray, moves: np.ndarray
+) -> None:
+    of_words, of_ngrams = np.hsplit(moves, 2)
+    slots, sizes = reading.ngrams_of(words)
+    np.add.at(tables[0], reading.word_slots[words], of_words)
+    np.add.at(tables[1], slots, np.repeat(of_ngrams * _pooling(sizes), sizes, axis=0))
 
-    Embeddings start from this, so the worst windows are telling from the first step on.
-    """
+
+def _count_texts(sample: pa.Table) -> np.ndarray:
+    """For words and for n-grams, how many texts of either label have each slot."""
     found = np.zeros((2, 2, 2**SLOT_BITS))
     for batch in slices(sample.to_batches(), "text"):
         reading, labels = read_texts(batch["text"]), batch["label"].to_numpy()
@@ -217,13 +241,18 @@ def _evidence(sample: pa.Table) -> np.ndarray:
             held, _ = value_counts(owners << SLOT_BITS | slots)
             cells = labels[held >> SLOT_BITS].astype(np.intp) << SLOT_BITS | held % 2**SLOT_BITS
             table += np.bincount(cells, minlength=table.size).reshape(table.shape)
-    clean, toxic = found[:, 0], found[:, 1]
-    usual = (toxic.sum(axis=1, keepdims=True) + 1) / (found.sum(axis=(1, 2))[:, None] + 2)
+    return found
+
+
+def _evidence(found: np.ndarray, left_out: int | None = None) -> np.ndarray:
+    """How surely each slot is found in toxic texts only, without one text of a label if given."""
+    usual = (found[:, 1].sum(axis=1, keepdims=True) + 1) / (found.sum(axis=(1, 2))[:, None] + 2)
+    clean, toxic = (np.maximum(found[:, label] - (label == left_out), 0) for label in (0, 1))
     # The lower end of a wide Wilson interval for the toxic share discounts what is seen rarely.
     seen, spread = clean + toxic, 3.0
     doubt = spread * np.sqrt(toxic * clean / np.maximum(seen, 1) + spread**2 / 4)
     least_share = (toxic + spread**2 / 2 - doubt) / (seen + spread**2)
-    return 4 * np.maximum(least_share - usual, 0) / (1 - usual)
+    return (4 * np.maximum(least_share - usual, 0) / (1 - usual)).astype(np.float32)
 
 
 def _pooling(ngram_counts: np.ndarray) -> np.ndarray:
