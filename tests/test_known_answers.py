@@ -86,10 +86,11 @@ ANSWERS = {
     "profile_dates where column_name = 'application_date'": [
         ("application_date", 7, 2, 1, *[NEW_YEAR] * 6)
     ],
+    # Of the 60 columns, 17 have two values or more, so 43 lack more than eight.
     "profile_nulls where missing_count BETWEEN 2 AND 8": [
-        ("application_date", 8, 0.8, 43),
-        ("condo_parcel_or_plat_y_n", 8, 0.8, 43),
-        ("issued_date", 2, 0.2, 45),
+        ("application_date", 8, 0.8, 44),
+        ("condo_parcel_or_plat_y_n", 8, 0.8, 44),
+        ("issued_date", 2, 0.2, 46),
     ],
     "key_uniqueness where column_name RLIKE 'objectid|^permit_|longitude'": [
         ("objectid", True, 10, 0, 1),
