@@ -3,39 +3,78 @@
 They are opened with PyArrow, which reaches mounted folders, HDFS and the common object stores.
 """
 
-import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lotledger.session import ship_with_tasks
+from lotledger.sources.folders import materialize, qualified
+
+# A file's content in pieces, and further values to list it with.
+NewFile = tuple[Iterable[bytes], dict[str, object]]
 
 ship_with_tasks(__name__)
 
 
-@contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears under its name only once it is whole.
+def write_from_tasks(
+    rows: DataFrame,
+    folder: str,
+    suffix: str,
+    files_of: Callable[[Iterator[pa.RecordBatch]], Iterator[NewFile]],
+    listing: str = "file string",
+) -> DataFrame:
+    """Write the files that each task makes of its rows into a new folder, and list them.
+
+    The names sort by partition, and then in the order in which the files were made.
 
-    A task that is run again replaces the files of its earlier attempt, if it names them alike.
+    An attempt that Spark has given up on may still be writing. So every attempt writes under names
+    of its own in a hidden subfolder, and a second job moves only the files of those that counted.
     """
+    folder = qualified(rows.sparkSession, folder)
+    attempts = f"_attempts-{uuid.uuid4().hex}"
+    schema = StructType.fromDDL(f"draft string, {listing}")
+    layout = to_arrow_schema(schema)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (pieces, details) in enumerate(files_of(batches)):
+            draft = f"{attempts}/{uuid.uuid4().hex}"
+            write_file(f"{folder}/{draft}", pieces)
+            name = f"part-{TaskContext.get().partitionId():07d}-{number:06d}{suffix}"
+            yield pa.RecordBatch.from_pylist([{"draft": draft, "file": name, **details}], layout)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = _resolve(folder)
+        for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
+            target = f"{root}/{listed['file']}"
+            if files.get_file_info(target).type == FileType.NotFound:
+                files.move(f"{root}/{listed['draft']}", target)
+        return iter(())
+
+    file_system, hidden = _resolve(f"{folder}/{attempts}")
+    file_system.create_dir(hidden)
+    written = materialize(rows.mapInArrow(write, schema))
+    written.mapInArrow(move, "file string").write.format("noop").mode("append").save()
+    with suppress(OSError):
+        file_system.delete_dir(hidden)
+    return written.drop("draft")
+
+
+def write_file(path: str, pieces: Iterable[bytes]) -> None:
+    """Write one file in a folder that exists."""
     file_system, target = _resolve(path)
-    folder, name = posixpath.split(target)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    try:
-        with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
-            yield file
-    except BaseException:
-        with suppress(OSError):
-            file_system.delete_file(draft)
-        raise
-    file_system.move(draft, target)
+    with file_system.open_output_stream(target, compression=None, buffer_size=2**20) as file:
+        for piece in pieces:
+            file.write(piece)
 
 
 def open_file(path: str) -> pa.NativeFile:

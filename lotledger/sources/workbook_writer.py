@@ -1,7 +1,6 @@
 """Exporting a table as a folder of workbooks, written in parallel.
 
-Spark renders the rows as sheet XML, and each task zips and writes its own share. A file is named
-after its partition and its place there, so a task that is run again replaces its earlier files.
+Spark renders the rows as sheet XML, and each task zips and writes its own share.
 """
 
 from collections.abc import Iterable, Iterator
@@ -9,7 +8,6 @@ from itertools import chain, islice
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,7 +24,7 @@ from lotledger.functions.text import quoted
 from lotledger.session import ship_with_tasks
 from lotledger.sources import folders, xlsx
 from lotledger.sources.stored import VersionedFolder
-from lotledger.sources.task_files import create_file
+from lotledger.sources.task_files import NewFile, write_file, write_from_tasks
 from lotledger.sources.workbook_reader import header_names, scan_workbooks, sheet_columns
 
 ROWS_PER_FILE = 250_000
@@ -58,23 +56,18 @@ def write_workbooks(
         return export.latest()
     headings = "".join(_TEXT_START + escape(name) + _TEXT_END for name in rows.columns)
     header = f"<row>{headings}</row>".encode()
-    draft = folders.qualified(spark, export.draft(label))
 
-    def write_file(partition: int, number: int, sheet: Iterable[bytes]) -> None:
-        with create_file(f"{draft}/part-{partition:06d}-{number:04d}.xlsx") as file:
-            file.write(xlsx.zip_rows(chain([header], sheet)))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[NewFile]:
         waiting = chain.from_iterable(batch[0].to_numpy(zero_copy_only=False) for batch in batches)
-        for number, first in enumerate(waiting):
-            sheet = chain([first], islice(waiting, rows_per_file - 1))
-            write_file(TaskContext.get().partitionId(), number, sheet)
-            yield pa.record_batch({"number": [number]})
+        for first in waiting:
+            yield [xlsx.zip_rows(chain([header, first], islice(waiting, rows_per_file - 1)))], {}
 
     cells = (f"coalesce({_cell_sql(quoted(f.name), f.dataType)}, '<c/>')" for f in rows.schema)
     rendered = rows.selectExpr(f"binary(concat('<row>', {', '.join(cells)}, '</row>')) AS row")
-    if not rendered.mapInArrow(pack, "number bigint").count():
-        write_file(0, 0, [])
+    draft = export.draft(label)
+    write_from_tasks(rendered, draft, ".xlsx", workbooks)
+    if not folders.find(spark, f"{draft}/*.xlsx"):
+        write_file(f"{folders.qualified(spark, draft)}/header.xlsx", [xlsx.zip_rows([header])])
     export.publish(draft)
     return draft
 
