@@ -24,7 +24,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,9 +34,8 @@ from lotledger.llm.tasks import Memo, id_of, names_of, per_worker, slices, text_
 from lotledger.llm.words import split_words
 from lotledger.operators.numbering import running_totals
 from lotledger.operators.partitions import core_count
-from lotledger.sources.folders import materialize
 from lotledger.sources.stored import VersionedFolder
-from lotledger.sources.task_files import create_file, open_file
+from lotledger.sources.task_files import NewFile, open_file, write_from_tasks
 
 MAGIC = b"REPAIR01"
 # The magic, then the numbers of documents, unnamed documents, terminals, rules and symbols.
@@ -81,7 +79,7 @@ def write_token_shards(
         raise ValueError("This tokenizer encodes white space, so it can't be applied by word")
     encoder = per_worker(spark, partial(_Encoder, by_word=by_word), definition)
     stored = VersionedFolder(spark, path)
-    folder, names = stored.draft(), names_of(_SHARDS)
+    folder = stored.draft()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         held, count = [], 0
@@ -95,20 +93,18 @@ def write_token_shards(
         if held:
             yield held
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, held in enumerate(shards(batches)):
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[NewFile]:
+        for held in shards(batches):
             doc_ids, sizes, ids = zip(*held)
             doc_ids, ids = pa.concat_arrays(doc_ids), np.concatenate(ids)
-            name = f"shard-{TaskContext.get().partitionId():07d}-{number:06d}.repair"
-            with create_file(f"{folder}/{name}") as file:
-                file.write(shard_bytes(doc_ids, np.concatenate(sizes), ids))
-            summary = [[name], doc_ids[:1], doc_ids[-1:], [len(doc_ids)], [len(ids)]]
-            yield pa.record_batch(summary, names)
+            ends = {"first_doc_id": doc_ids[0].as_py(), "last_doc_id": doc_ids[-1].as_py()}
+            counts = {"n_docs": len(doc_ids), "n_tokens": len(ids)}
+            yield [shard_bytes(doc_ids, np.concatenate(sizes), ids)], ends | counts
 
     rows = docs.select(id_of(id_col).alias("id"), text_of(text_col).alias("text"))
     order = ["id", F.xxhash64("text")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = materialize(ordered.mapInArrow(write, _SHARDS))
+    written = write_from_tasks(ordered, folder, ".repair", files, _SHARDS)
     placed = running_totals(written, ["file"], ["n_tokens"])
     start = F.col("running_n_tokens") - F.col("n_tokens")
     placed.select(*written.columns, start.alias("start")).write.parquet(f"{folder}/{MANIFEST}")

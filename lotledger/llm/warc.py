@@ -13,7 +13,6 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,9 +30,9 @@ from lotledger.llm.warc_records import (
     split_block,
 )
 from lotledger.operators.partitions import spread
-from lotledger.sources import folders
+from lotledger.sources.folders import materialize
 from lotledger.sources.stored import VersionedFolder, replace_table
-from lotledger.sources.task_files import create_file, open_file
+from lotledger.sources.task_files import NewFile, open_file, write_from_tasks
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Extension fields that tie a record to its row, and a revisit to the row of its response.
@@ -83,24 +82,20 @@ def write_archives(
     rows = pages.select(id_of(id_col), text_of(url_col), payload, content)
     rows = rows.toDF("page_id", "url", "payload", "content")
     equal = rows.groupBy("content").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
-    copied = folders.materialize(equal.where("n > 1").drop("n").dropna())
+    copied = materialize(equal.where("n > 1").drop("n").dropna())
     rows = attach(spread(rows), copied, ["content"], "left").drop("content")
 
-    stored = VersionedFolder(pages.sparkSession, path)
-    folder = stored.draft()
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[NewFile]:
         waiting = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "payload"))
-        if first := next(waiting, None):
-            name = f"part-{TaskContext.get().partitionId():07d}.warc.gz"
-            with create_file(f"{folder}/{name}") as file:
-                for page in chain([first], waiting):
-                    file.write(gzip_member(page_record(date=date, **page), level))
-            yield pa.record_batch({"file": [name]})
-
-    folders.make_folder(pages.sparkSession, folder)
-    rows.mapInArrow(write, "file string").write.format("noop").mode("append").save()
+        members = (gzip_member(page_record(date=date, **page), level) for page in waiting)
+        if first := next(members, None):
+            yield chain([first], members), {}
+
+    stored = VersionedFolder(pages.sparkSession, path)
+    folder = stored.draft()
+    write_from_tasks(rows, folder, ".warc.gz", archives)
     stored.publish(folder)
     return folder
 
@@ -134,7 +129,7 @@ def salvage_archives(
     spark: SparkSession, path: str, gap_log: str, payloads: bool = True
 ) -> Salvaged:
     """Read the archives once, and replace the table at ``gap_log`` with their quarantined gaps."""
-    scanned = folders.materialize(scan_archives(spark, path, payloads))
+    scanned = materialize(scan_archives(spark, path, payloads))
     gaps = scanned.where(F.isnotnull("damage")).select("path", "offset", "length", "damage")
     return Salvaged(scanned.where(F.isnull("damage")).drop("damage"), replace_table(gaps, gap_log))
 

@@ -97,7 +97,7 @@ def test_pages_come_back_and_copies_revisit_the_first(spark, output_dir, shuffle
     rows += [(n, "u", "<p>é😀") for n in range(300, 3, -1)]
     pages = failing_once(small_table(spark, rows, PAGES).repartition(3))
     folder = write_archives(with_clashing_columns(pages), output_dir, min_bytes)
-    assert not list(Path(folder).glob(".part*"))
+    assert not list(Path(folder).glob("_attempts*"))
     unpacked = b"".join(gzip.decompress(file.read_bytes()) for file in Path(folder).glob("*.gz"))
     scanned = scan_archives(spark, folder).collect()
     assert unpacked.count(b"WARC/1.1\r\n") == len(scanned) == len(rows)
