@@ -25,8 +25,8 @@ Built = TypeVar("Built")
 
 
 def text_of(name: str) -> Column:
-    """A column as text, even if it is all null and so has no type."""
-    return F.col(quoted(name)).cast("string")
+    """A column as text, even if it is all null and has no type. Broken UTF-8 reads as U+FFFD."""
+    return F.make_valid_utf8(F.col(quoted(name)).cast("string"))
 
 
 def id_of(name: str) -> Column:

@@ -64,6 +64,9 @@ def test_odd_rows(spark, model):
     rows = identify_languages(table, model, keep=["two words", "score"]).collect()
     assert rows == [rows[0]] * 2 and rows[0][:2] == ("two words", "en")
     assert identified(spark, model, []) == []
+    # Broken UTF-8, made up for the test.
+    broken = spark.range(1).selectExpr("id AS doc_id", "string(X'746865FF') AS text")
+    assert identify_languages(broken, model).first().nearest_lang == "en"
 
 
 def test_without_training_rows_no_language_is_known(spark):
