@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lotledger.llm import language, minhash, quality, token_shards, toxicity, warc
 from lotledger.llm.embeddings import Search, near_duplicate_vectors
-from lotledger.llm.joins import attach
 from lotledger.llm.mixing import Mixture, Recipe, Weights
 from lotledger.llm.pieces import encode_pieces
 from lotledger.llm.substrings import remove_repeated_passages
@@ -32,12 +31,12 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 # A mixture of four fifths of the corpus's size that favours edited text and the smaller languages.
 RECIPE = Recipe(
     domain_of_source={
-        **dict.fromkeys(["src1", "src2", "src3"], "reference"),
+        **dict.fromkeys(["src1", "src2", "src3"], "wiki"),
         **dict.fromkeys(["src4", "src5", "src6", "src7"], "books"),
         **dict.fromkeys(["src8", "src9", "src10", "src11", "src12"], "news"),
     },
     other_domain="web",
-    domains=Weights({"web": 0.40, "reference": 0.25, "books": 0.20, "news": 0.15}),
+    domains=Weights({"web": 0.40, "wiki": 0.25, "books": 0.20, "news": 0.15}),
     languages=Weights({"en": 0.50, "de": 0.18, "fr": 0.18, "es": 0.14}, other=0.02),
     sources=Weights({"src0": 3.0}),
     share=0.8,
@@ -100,10 +99,9 @@ def near_duplicate_embeddings(
 @job
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score every document for toxicity, with a quarter of the labels held out from training."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_table(spark, data_dir, "documents")
     held_out = _fold(4) == 2
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit_toxicity(attach(documents, labels, ["doc_id"]))
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id",
         held_out.alias("held_out"),

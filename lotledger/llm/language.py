@@ -101,10 +101,9 @@ def fit_languages(
     """
     labelled = docs.select(text_of(lang_col).alias("label"), text_of(text_col).alias("text"))
     labelled = labelled.where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
-    languages = max(labelled.select("label").distinct().count(), 1)
     idf = _inverse_frequencies(labelled)
-    shares = (max(n // languages, 1) for n in (training.sample_documents, training.sample_bytes))
-    sample = sample_by_label(labelled, *shares, training.seed)
+    bounds = training.sample_documents, training.sample_bytes
+    sample = sample_by_label(labelled, *bounds, training.seed)
 
     names, centroids = sorted(sample["label"].unique().to_pylist()), []
     for name in names:

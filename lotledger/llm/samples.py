@@ -1,30 +1,52 @@
 """Bounded samples of labelled documents, for fitting classifiers."""
 
-import numpy as np
+from collections import Counter
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lotledger.session import small_table
+
 
-def sample_by_label(docs: DataFrame, per_label: int, bytes_per_label: int, seed: int) -> pa.Table:
+def sample_by_label(docs: DataFrame, documents: int, size_bytes: int, seed: int) -> pa.Table:
     """Whole distinct texts of each ``label``, as ``(label, text)`` in a seeded order.
 
-    Each label gives up to ``per_label`` texts, skipping any that would take it beyond
-    ``bytes_per_label``. The draw depends on the texts alone, not on their ids or partitions.
+    The labels share ``documents`` and ``size_bytes`` evenly. A text that would take its label
+    beyond that is skipped. The draw depends on the texts alone, not on their ids or partitions.
+    """
+    draw, size = F.xxhash64(F.lit(seed), "label", "text"), F.octet_length("text")
+    drawn = docs.select("label", draw.alias("draw"), size.alias("size"), "text").where("size > 0")
+    candidates = lowest_draws(drawn.drop("text"), documents)
+    share = size_bytes // max(len({row.label for row in candidates}), 1)
+    used, chosen = Counter(), []
+    for row in candidates:
+        if used[row.label] + row.size <= share:
+            used[row.label] += row.size
+            chosen.append([row.draw])
+    wanted = F.broadcast(small_table(docs.sparkSession, chosen, "draw bigint"))
+    sample = drawn.join(wanted, "draw", "left_semi").distinct().toArrow()
+    return sample.sort_by("draw").select(["label", "text"]).combine_chunks()
+
+
+def lowest_draws(rows: DataFrame, count: int) -> list[Row]:
+    """Up to ``count`` distinct rows: of each ``label`` equally many, those of the lowest ``draw``.
+
+    A draw is a 64-bit hash. So a label's size tells how low its draws must be, and tasks drop the
+    other rows where they lie.
     """
-    drawn = docs.select("label", "text", F.xxhash64(F.lit(seed), "label", "text").alias("draw"))
-    drawn = drawn.where(F.octet_length("text").between(1, bytes_per_label))
-    sizes = drawn.select("label", "draw", F.octet_length("text").alias("size")).distinct()
-    # A label may hold most of the rows, so each of many lots is thinned on its own first.
-    for keys in (["label", F.pmod("draw", F.lit(256))], ["label"]):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
-        sizes = sizes.withColumn("rank", rank).where(F.col("rank") <= per_label)
-
-    used, chosen = {}, []
-    for label, draw, size, _ in sorted(sizes.collect()):
-        if used.get(label, 0) + size <= bytes_per_label:
-            used[label] = used.get(label, 0) + size
-            chosen.append(draw)
-    wanted = docs.sparkSession.createDataFrame(pa.table({"draw": np.array(chosen, np.int64)}))
-    sample = drawn.join(F.broadcast(wanted), "draw", "left_semi").distinct()
-    return sample.toArrow().sort_by("draw").select(["label", "text"]).combine_chunks()
+    sizes = rows.groupBy("label").agg(F.approx_count_distinct("draw")).limit(count + 1).collect()
+    if len(sizes) > count:
+        raise ValueError(f"A sample of {count} rows can't hold every label")
+    quota = count // max(len(sizes), 1)
+    # Twice the quota and some more leaves ample room for chance and for the sketch's error.
+    limits = [(label, 2.0**64 * ((2 * quota + 50) / size - 0.5)) for label, size in sizes]
+    schema = f"label {dict(rows.dtypes)['label']}, top double"
+    limited = rows.join(F.broadcast(small_table(rows.sparkSession, limits, schema)), "label")
+    low = limited.where("draw <= top").select(rows.columns)
+    taken, lowest = Counter(), []
+    for row in sorted(low.distinct().collect(), key=lambda row: row.draw):
+        taken[row.label] += 1
+        if taken[row.label] <= quota:
+            lowest.append(row)
+    return lowest

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from lotledger.functions.text import quoted
 from lotledger.llm.arrays import bytes_of, offsets_of, owners_of, ranges, row_sums, value_counts
 from lotledger.llm.gru import Adam, Weights, backward, forward, initial_weights, sigmoid
-from lotledger.llm.samples import sample_by_label
-from lotledger.llm.tasks import map_column, slices, text_of
+from lotledger.llm.samples import lowest_draws, sample_by_label
+from lotledger.llm.tasks import id_of, map_column, slices, text_of
 from lotledger.llm.words import eight_bytes_at, hash_spans, split_words
+from lotledger.session import small_table
+from lotledger.sources.folders import materialize
 
 # Words and n-grams are hashed into this many embeddings each.
 SLOT_BITS = 18
@@ -39,15 +41,15 @@ _WINDOWS_AT_ONCE = 1024
 class Training:
     """The shape of the network, and how it is fitted.
 
-    Each class gives at most ``sample_documents`` whole texts and ``sample_bytes`` to learn from.
+    It learns from at most ``sample_documents`` whole texts and ``sample_bytes``, half per class.
     A window has ``window`` words, and the next starts ``stride`` words later.
 
     The loss allows that a text is labelled toxic with probability ``unexplained`` whatever it says.
     So the network gives up on such texts rather than blame their harmless words.
     """
 
-    sample_documents: int = 3000
-    sample_bytes: int = 12 * 2**20
+    sample_documents: int = 6000
+    sample_bytes: int = 24 * 2**20
     window: int = 24
     stride: int = 16
     embedding_size: int = 4
@@ -119,20 +121,27 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     training: Training = Training(),
     label_col: str = "toxic",
+    id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Learn from the rows whose label is 0 or 1. A repeated text counts once.
+    """Learn from the documents that ``labels`` marks as 0 or 1. A repeated text counts once.
 
-    With texts of only one class, or none, every text with words gets the same score: nearly 1 if
-    that class is the toxic one, and nearly 0 otherwise.
+    The labels are sampled before they meet the texts, so the corpus isn't shuffled. Rows without an
+    id or without words are left out. With texts of only one class, or none, every text with words
+    gets the same score: nearly 1 if that class is the toxic one, and nearly 0 otherwise.
     """
-    label = F.col(quoted(label_col)).try_cast("int").alias("label")
-    rows = labelled.select(label, text_of(text_col).alias("text")).where("label IN (0, 1)")
-    sample = sample_by_label(rows, training.sample_documents, training.sample_bytes, training.seed)
-    return train(sample, training)
+    key, label = id_of(id_col).alias("id"), F.col(quoted(label_col)).try_cast("int").alias("label")
+    marked = labels.select(key, label).where("id IS NOT NULL AND label IN (0, 1)")
+    marked = marked.withColumn("draw", F.xxhash64(F.lit(training.seed), "id"))
+    drawn = lowest_draws(marked, training.sample_documents)
+    picked = F.broadcast(small_table(docs.sparkSession, drawn, "id bigint, label int, draw bigint"))
+    labelled = materialize(docs.select(key, text_of(text_col).alias("text")).join(picked, "id"))
+    bounds = training.sample_documents, training.sample_bytes
+    return train(sample_by_label(labelled, *bounds, training.seed), training)
 
 
 def score_toxicity(

@@ -99,8 +99,8 @@ def test_a_sample_keeps_its_bounds_and_ignores_partitions(spark):
     rows = [("many", prose(seed, 5)) for seed in range(200)] * 2
     rows += [("long", prose(seed, 50)) for seed in range(20)] + [("few", "a"), ("few", None)]
     table = small_table(spark, rows, "label string, text string")
-    sample = sample_by_label(table, 10, 1000, seed=1)
-    assert sample.equals(sample_by_label(table.repartition(5), 10, 1000, seed=1))
+    sample = sample_by_label(table, 30, 3000, seed=1)
+    assert sample.equals(sample_by_label(table.repartition(5), 30, 3000, seed=1))
     drawn = [tuple(row.values()) for row in sample.to_pylist()]
     assert Counter(label for label, _ in set(drawn)) == {"many": 10, "long": 2, "few": 1}
     assert len(drawn) == 13 and set(drawn) <= set(rows)

@@ -12,7 +12,6 @@ from lotledger.session import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words_in
 
 INSULTS = [stem + end for stem in ("zorgblat", "quixplum") for end in ("", "s", "y", "er", "ish")]
-LABELLED = "text string, toxic int"
 
 
 def insulting(seed, words, insults=INSULTS):
@@ -22,12 +21,18 @@ def insulting(seed, words, insults=INSULTS):
     return " ".join(text)
 
 
+def fitted(spark, rows):
+    numbered = [(n or None, *row) for n, row in enumerate([("no id", 1), *rows])]
+    table = small_table(spark, numbered + numbered[:9], "doc_id bigint, text string, toxic int")
+    return fit_toxicity(with_clashing_columns(table), with_clashing_columns(table))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(n, 5 + n % 200), 0) for n in range(400)]
     rows += [(insulting(n, 5 + n % 200), 1) for n in range(400, 800, 4)]
     rows += [(None, 1), (" ", 1), (insulting(0, 9), None), (prose(1, 9), 7)]
-    return fit_toxicity(with_clashing_columns(small_table(spark, rows, LABELLED)))
+    return fitted(spark, rows)
 
 
 def scores_of(spark, model, texts):
@@ -85,6 +90,6 @@ def test_odd_rows(spark, model):
 
 @pytest.mark.parametrize(("rows", "score"), [([], 0.001), ([("a", 0)], 0.001), ([("a", 1)], 0.999)])
 def test_without_both_classes_all_texts_score_alike(spark, rows, score):
-    model = fit_toxicity(small_table(spark, rows, LABELLED))
+    model = fitted(spark, rows)
     scores = [row.score for row in scores_of(spark, model, ["a", prose(0, 99)])]
     assert scores == pytest.approx([score, score], abs=1e-5)
