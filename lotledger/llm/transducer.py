@@ -146,8 +146,12 @@ class PieceTransducer:
                 ids[at] += known
                 if bare or (spaced and not self.normalise.squeezes):
                     break
-        joined = pc.binary_join(as_lists(self.surfaces.take(ids), counts), b"")
-        return pa.array(map(_as_text, joined.to_pylist()), pa.string())
+        # A control id reads as nothing, but the bytes on its two sides make no character.
+        offsets = offsets_of(counts)
+        cuts = np.union1d(offsets, np.flatnonzero(lengths[ids] == 0))
+        runs = pc.binary_join(as_lists(self.surfaces.take(ids), np.diff(cuts)), b"")
+        texts = pa.array(map(_as_text, runs.to_pylist()), pa.string())
+        return pc.binary_join(as_lists(texts, np.diff(np.searchsorted(cuts, offsets))), "")
 
     def shortest_path(self, text: str) -> list[str]:
         """The input labels on the best path for a normalised text.

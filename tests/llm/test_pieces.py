@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -61,6 +61,7 @@ def test_encoding_and_decoding_equal_the_library(kind, texts):
 
 @given(st.lists(st.integers(0, 300) | st.sampled_from([1, 28705]) | st.integers(0, 31_999)))
 @settings(deadline=None, max_examples=300)
+@example([197, 1, 131])
 def test_any_ids_decode_as_in_the_library(ids):
     ours, library = both("bpe")
     assert ours.decode(pa.array([ids], pa.list_(pa.int32())))[0].as_py() == library.decode(ids)
