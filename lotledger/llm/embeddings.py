@@ -4,6 +4,10 @@ In each pass, the signs of random projections are concatenated into a key, the v
 it, and each is compared with a window of its predecessors. Close vectors tend to share a long
 prefix of the key. The pairs that reach the threshold in any pass are unioned into components.
 
+The passes move no vectors. Windows are compared by sketches of 32 bytes, which rule out the pairs
+that are far apart. Only the sets of suspects that remain get their vectors, for exact cosines, and
+a set that many passes find is verified once.
+
 A window can't hold a large group of near copies, but it chains them together. So the links of each
 vector are then counted exactly within its component, without listing pairs: vectors within half the
 threshold's angle of the component's mean are all linked with each other, and only the others are
@@ -14,6 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import is_finite
 from lotledger.functions.text import quoted
-from lotledger.llm.arrays import list_sizes
+from lotledger.llm.arrays import as_strings, bytes_of, list_sizes, scramble
 from lotledger.llm.components import LINKS, connected_components, spanning_links, union_pairs
 from lotledger.llm.joins import attach
 from lotledger.llm.tasks import id_of, map_groups
@@ -31,6 +36,7 @@ from lotledger.operators.numbering import number_sorted
 from lotledger.sources.folders import materialize
 
 KEY_BITS = 64
+SKETCH_BITS = 256
 # A task compares this many windows' worth of the sorted order at once.
 WINDOWS_PER_BLOCK = 8
 TILE_VECTORS = 1024
@@ -45,7 +51,8 @@ class Search:
 
     Two vectors are linked at a cosine of ``threshold`` or more. Each pass compares a vector with
     the ``window`` before it. There are as many passes as it takes to miss a pair right at the
-    threshold with probability ``miss_rate``, if the other vectors are spread evenly.
+    threshold with probability ``miss_rate``, if the other vectors are spread evenly. The sketches
+    rule out such a pair a hundred times less often than that.
     """
 
     threshold: float = 0.95
@@ -60,10 +67,21 @@ class Search:
     def passes(self, vectors: int) -> int:
         if vectors <= self.window + 1:
             return 1
-        same_bit = 1 - math.acos(self.threshold) / math.pi
-        found = same_bit ** max(math.log2(vectors / self.window), 1)
+        found = self.same_bit ** max(math.log2(vectors / self.window), 1)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-found))
 
+    @property
+    def same_bit(self) -> float:
+        """How often a random projection gives a pair at the threshold the same sign."""
+        return 1 - math.acos(self.threshold) / math.pi
+
+    @property
+    def least_same_bits(self) -> int:
+        """In how many bits the sketches of two vectors must agree for them to be suspects."""
+        same, bits = self.same_bit, SKETCH_BITS
+        chances = (math.comb(bits, n) * same**n * (1 - same) ** (bits - n) for n in range(bits))
+        return sum(missed <= self.miss_rate / 100 for missed in accumulate(chances))
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -104,51 +122,102 @@ def near_duplicate_vectors(
 
 def _window_links(vectors: DataFrame, search: Search) -> DataFrame:
     """Links that span the verified pairs of all passes."""
+    suspects = attach(vectors, materialize(_suspect_sets(vectors, search)), ["id"])
+    suspects = suspects.selectExpr("id", "vector", "size(vector) AS size", "explode(sets) AS group")
+    verify = partial(_verified_links, search=search)
+    return map_groups(suspects, ["group", "size"], LINKS, verify)
+
+
+def _suspect_sets(vectors: DataFrame, search: Search) -> DataFrame:
+    """``(id, sets)``: the names of the sets of suspects that a vector is in, if there are any."""
     passes = search.passes(vectors.count())
     project = partial(_sort_keys, passes=passes, seed=search.seed)
     keys = vectors.mapInArrow(project, "id bigint, size int, pass int, key bigint")
-    # Only keys are sorted. The vectors travel once to each block that needs them.
+    # Only keys are sorted. The sketches travel once to each block that needs them.
     ordered = number_sorted(keys, "place", ["size", "pass", "key", F.xxhash64("id", "pass")])
     places = ordered.groupBy("id").agg(F.collect_list("place").alias("places"))
+    sketches = vectors.mapInArrow(partial(_sketches, seed=search.seed), "id bigint, sketch binary")
     span = WINDOWS_PER_BLOCK * search.window
     blocks = f"sequence(place DIV {span}, (place + {search.window}) DIV {span})"
-    placed = vectors.join(places, "id").selectExpr("id", "vector", "explode(places) AS place")
-    placed = placed.selectExpr("*", "size(vector) AS size", f"explode({blocks}) AS block")
-    compare = partial(_block_links, search=search)
-    return map_groups(placed, ["block", "size"], LINKS, compare, order_by=["place"])
+    placed = sketches.join(places, "id").selectExpr("id", "sketch", "explode(places) AS place")
+    placed = placed.selectExpr("*", f"explode({blocks}) AS block")
+    compare = partial(_block_suspects, window=search.window, least=search.least_same_bits)
+    found = map_groups(placed, ["block"], "id bigint, name bigint", compare, order_by=["place"])
+    return found.groupBy("id").agg(F.collect_set("name").alias("sets"))
 
 
 def _sort_keys(
     batches: Iterator[pa.RecordBatch], passes: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
+    for ids, matrix in _by_length(batches):
+        for number in range(passes):
+            keys = _signs(matrix, KEY_BITS, [seed, number]).view(">i8").ravel()
+            labels = [np.full(len(ids), label, np.int32) for label in (matrix.shape[1], number)]
+            columns = [ids, *labels, keys.astype(np.int64)]
+            yield pa.record_batch(columns, ["id", "size", "pass", "key"])
+
+
+def _sketches(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    for ids, matrix in _by_length(batches):
+        signs = _signs(matrix, SKETCH_BITS, [seed, 0, SKETCH_BITS])
+        offsets = np.arange(len(ids) + 1) * signs.shape[1]
+        yield pa.record_batch([ids, as_strings(signs.ravel(), offsets, "binary")], ["id", "sketch"])
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The ids and the matrix of each batch's vectors of one length."""
     for batch in batches:
         sizes = list_sizes(batch["vector"])
         for size in np.unique(sizes):
             alike = batch.filter(sizes == size)
-            matrix, _ = _matrix(alike["vector"])
-            for number in range(passes):
-                planes = np.random.default_rng([seed, number]).standard_normal((size, KEY_BITS))
-                keys = np.packbits(matrix @ planes > 0, axis=1).view(">i8").ravel()
-                labels = [np.full(len(alike), label, np.int32) for label in (size, number)]
-                columns = [alike["id"], *labels, keys.astype(np.int64)]
-                yield pa.record_batch(columns, ["id", "size", "pass", "key"])
-
-
-def _block_links(block: pa.RecordBatch, search: Search) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each vector of a sorted block with the window before it, and union the pairs."""
-    matrix, norms = _matrix(block["vector"])
+            yield alike["id"], _matrix(alike["vector"])[0]
+
+
+def _signs(matrix: np.ndarray, bits: int, seed: list[int]) -> np.ndarray:
+    """The signs of so many random projections of each row, packed into bytes."""
+    planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], bits))
+    return np.packbits(matrix @ planes > 0, axis=1)
+
+
+def _block_suspects(
+    block: pa.RecordBatch, window: int, least: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Compare each sketch of a sorted block with the window before it, and union the close pairs.
+
+    A set is named after its members, so it has the same name in every pass that finds it.
+    """
+    bits = np.unpackbits(bytes_of(block["sketch"])[0]).reshape(len(block), SKETCH_BITS)
+    signs = 2 * bits.astype(np.float32) - 1
     later, earlier = [], []
-    for first in range(0, len(block), search.window):
-        reach, stop = max(first - search.window, 0), first + search.window
-        cosines = _cosines(matrix, norms, slice(first, stop), slice(reach, stop))
-        row, column = np.nonzero(cosines >= search.threshold)
+    for first in range(0, len(block), window):
+        reach, stop = max(first - window, 0), first + window
+        same_less_different = signs[first:stop] @ signs[reach:stop].T
+        row, column = np.nonzero(same_less_different >= 2 * least - SKETCH_BITS)
         back = row + first - (column + reach)
-        within = (back > 0) & (back <= search.window)
+        within = (back > 0) & (back <= window)
         later.append(row[within] + first)
         earlier.append(column[within] + reach)
-    ids = block["id"].to_numpy()
-    roots = union_pairs(len(block), np.concatenate(later), np.concatenate(earlier))
-    return spanning_links(ids, ids[roots])
+    # Where one pass ends and the next begins, a block may hold a vector twice.
+    ids, numbers = np.unique(block["id"].to_numpy(), return_inverse=True)
+    roots = union_pairs(len(ids), numbers[np.concatenate(later)], numbers[np.concatenate(earlier)])
+    names = np.zeros(len(ids), np.uint64)
+    np.add.at(names, roots, scramble(ids.astype(np.uint64)))
+    is_suspect = np.bincount(roots)[roots] > 1
+    return ids[is_suspect], names.view(np.int64)[roots[is_suspect]]
+
+
+def _verified_links(suspects: pa.RecordBatch, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """Links that span the pairs within the threshold. A set is never larger than its block."""
+    matrix, norms = _matrix(suspects["vector"])
+    size, ids = len(suspects), suspects["id"].to_numpy()
+    strips = (slice(first, first + search.window) for first in range(0, size, search.window))
+    cosines = (_cosines(matrix, norms, rows, slice(None)) for rows in strips)
+    near = np.vstack([strip >= search.threshold for strip in cosines])
+    np.fill_diagonal(near, True)
+    # One link for each vector settles most of a dense set, so few of its pairs are ever listed.
+    roots = union_pairs(size, np.arange(size), near.argmax(axis=1))
+    left, right = np.nonzero(near & (roots[:, None] < roots))
+    return spanning_links(ids, ids[union_pairs(size, roots[left], roots[right])[roots]])
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:

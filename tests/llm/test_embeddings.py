@@ -42,6 +42,29 @@ def test_pairs_at_the_threshold_and_groups_far_beyond_the_window(
     assert rows_of(near_duplicate_vectors(table, Search(window=16))) == by_all_pairs(matrix)
 
 
+def test_only_suspects_are_verified_and_once_for_all_passes(spark):
+    random = np.random.default_rng(1)
+    spread = random.normal(size=(600, 128))
+    matrix = np.vstack([spread, turned(spread[:100], 0.9501, random)])
+    table = small_table(spark, enumerate(matrix.tolist()), "id bigint, vector array<double>")
+    sets = dict(embeddings._suspect_sets(table, Search(window=16)).collect())
+    assert sorted(sets) == [*range(100), *range(600, 700)]
+    assert all(len(sets[n]) == 1 and sets[n] == sets[600 + n] for n in range(100))
+    assert len({names[0] for names in sets.values()}) == 100
+
+
+def test_sketches_let_pairs_at_the_threshold_through():
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(20_000, 64))
+    ours, theirs = (
+        embeddings._signs(matrix, embeddings.SKETCH_BITS, [0])
+        for matrix in (vectors, turned(vectors, 0.95, random))
+    )
+    least = Search().least_same_bits
+    assert np.unpackbits(~(ours ^ theirs), axis=1).sum(axis=1).min() >= least
+    assert np.unpackbits(~(ours ^ theirs[::-1]), axis=1).sum(axis=1).max() < least
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(20, [1e300, 0.0]), (21, [1e-300, -0.0]), (22, [1.0, 0.0, 0.0]), (23, [-1.0, 0.0])]
