@@ -9,7 +9,9 @@ No bucket is capped, and none is expanded into its pairs:
 1. Equal texts are reduced to one representative.
 2. Every member of a bucket is compared with the bucket's first. That settles groups of near copies
    at a cost in proportion to their size.
-3. Where a bucket still holds several components, those outside its largest are compared with all
+3. A bucket may still be crowded, as when many pages share a template. Members with too much text of
+   their own to reach the threshold leave it, and the rest meet the member with the least.
+4. Where a bucket still holds several components, those outside its largest are compared with all
    its members, in tiles of bounded size.
 
 The components are thus exactly those of all similar pairs that share a bucket.
@@ -28,7 +30,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.arrays import bytes_of, offsets_of, owners_of, ranges, scramble, value_counts
+from lotledger.llm.arrays import (
+    as_lists,
+    bytes_of,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    scramble,
+    value_counts,
+)
 from lotledger.llm.components import LINKS, connected_components, spanning_links
 from lotledger.llm.joins import attach
 from lotledger.llm.tasks import by_position, id_of, map_column, map_groups, per_worker, text_of
@@ -39,6 +50,8 @@ from lotledger.sources.folders import materialize
 UNIVERSE_BITS = 22
 # Each side of a tile holds about this many shingles. A document counts as at least 1/256 of it.
 TILE_SHINGLES = 2**18
+# Thinning a bucket pays once its probes would fill more rows of tiles than this.
+CROWDED_ROWS = 2
 
 _SHINGLES_AT_ONCE = 1024
 _MATRIX_CELLS = 2**22
@@ -69,6 +82,11 @@ class Similarity:
     def bands(self) -> int:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-(self.threshold**self.band_rows)))
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as numerator and denominator, for comparing without rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
 
 class CirculantMinHash:
     """The two permutations, and the signatures that they give."""
@@ -138,17 +156,10 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sign(batch: pa.Array) -> list:
         lowered = pc.ascii_lower(batch)
-        words = locate_words(lowered)
-        hashes = hash_spans(words.data, words.starts, words.ends, similarity.seed)
-        padded, counts = _pad_short_texts(hashes, words.counts, similarity.shingle_words)
-        shingles = hash_runs(padded, similarity.shingle_words)
+        sets, sizes = _hash_shingles(lowered, similarity)
         signatures = np.zeros((len(batch), coordinates), np.uint64)
-        sizes = np.zeros(len(batch), np.int64)
-        offsets = offsets_of(counts)
-        for row in np.flatnonzero(counts):
-            last = offsets[row + 1] - similarity.shingle_words
-            distinct, _ = value_counts(shingles[offsets[row] : last + 1])
-            signatures[row], sizes[row] = hasher().signature(distinct), len(distinct)
+        for row in np.flatnonzero(sizes):
+            signatures[row] = hasher().signature(sets[row])
         buckets = np.arange(similarity.bands, dtype=np.uint64) << 32
         for coordinate in range(similarity.band_rows):
             buckets = scramble(buckets + signatures[:, coordinate :: similarity.band_rows])
@@ -158,6 +169,18 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(map_column(texts, F.col("text"), ["id"], added, sign))
 
 
+def _hash_shingles(lowered: pa.Array, similarity: Similarity) -> tuple[list, np.ndarray]:
+    """The distinct shingle hashes of each text, and how many they are."""
+    words, width = locate_words(lowered), similarity.shingle_words
+    hashes = hash_spans(words.data, words.starts, words.ends, similarity.seed)
+    padded, counts = _pad_short_texts(hashes, words.counts, width)
+    shingles = hash_runs(padded, width)
+    spans = zip(offsets_of(counts).tolist(), np.maximum(counts - width + 1, 0).tolist())
+    ordered = (np.sort(shingles[start : start + count]) for start, count in spans)
+    sets = [found[run_starts(found)] for found in ordered]
+    return sets, np.array([len(found) for found in sets], np.int64)
+
+
 def _classes(texts: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
     """``(id, n_shingles, component_id)`` for every signed row."""
     usable = signed.where("id IS NOT NULL AND n_shingles > 0")
@@ -182,19 +205,30 @@ def _link_buckets(entries: DataFrame, texts: DataFrame, similarity: Similarity)
     texts = materialize(attach(texts, candidates, ["id"], "left_semi").distinct())
 
     def compare(groups: DataFrame) -> DataFrame:
-        groups = materialize(groups.select("group", "id", "n_shingles", "is_probe").distinct())
-        weight = F.greatest("n_shingles", F.lit(TILE_SHINGLES // 256))
-        tiles = deal_tiles(groups.join(texts, "id"), tile_grid(groups, weight, TILE_SHINGLES))
+        tiles = deal_tiles(groups.join(texts, "id"), _grid(groups))
         return map_groups(tiles, TILE_KEYS, LINKS, partial(_tile_links, similarity=similarity))
 
-    stars = members.selectExpr("*", "first AS group", "id = first AS is_probe")
-    components = connected_components(compare(stars))
-    unsettled = materialize(_unsettled(members.where("id != first"), components))
+    stars = members.selectExpr("first AS group", "id", "n_shingles", "id = first AS is_probe")
+    components = connected_components(compare(materialize(stars.distinct())))
+    unsettled = _unsettled(members.where("id != first"), components)
     if unsettled.isEmpty():
         return components
+
+    crowded = _grid(unsettled).where(f"probe_parts > {CROWDED_ROWS}").select("group")
+    if not crowded.isEmpty():
+        stars = _thin(attach(unsettled, crowded, ["group"]), texts, components, similarity)
+        components = connected_components(components.union(compare(stars)))
+        rest = stars.where("NOT is_probe").selectExpr("group AS bucket", "id", "n_shingles")
+        roomy = attach(unsettled, crowded, ["group"], "left_anti")
+        unsettled = roomy.union(_unsettled(rest, components))
     return connected_components(components.union(compare(unsettled)))
 
 
+def _grid(groups: DataFrame) -> DataFrame:
+    weight = F.greatest("n_shingles", F.lit(TILE_SHINGLES // 256))
+    return tile_grid(groups, weight, TILE_SHINGLES)
+
+
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets with several components. Those outside the largest are probes."""
     members = attach(members, components, ["id"], "left")
@@ -209,7 +243,51 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
         F.bit_xor("group").alias("group"),
     )
     mixed = attach(members, materialize(buckets.where("parts > 1").drop("parts")), ["bucket"])
-    return mixed.selectExpr("group", "id", "n_shingles", "parent != largest AS is_probe")
+    mixed = mixed.selectExpr("group", "id", "n_shingles", "parent != largest AS is_probe")
+    return materialize(mixed.distinct())
+
+
+def _thin(
+    members: DataFrame, texts: DataFrame, components: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members that may yet link two components. The likeliest of each group is its probe.
+
+    Two documents of different components overlap at most in their shared shingles. To reach a
+    threshold t, the overlap must be t times the size of either, and t / (1 + t) times that of both.
+    A document's ``slack`` is what it shares beyond its half of that, so the slacks of a similar
+    pair add up to zero or more.
+    """
+    top, bottom = similarity.ratio
+    texts = attach(texts, materialize(members.select("id").distinct()), ["id"], "left_semi")
+    counted = _count_shared(texts, components, similarity)
+    slack = F.col("shared") * (top + bottom) - F.col("size") * (2 * top)
+    slacks = counted.where(f"shared * {bottom} >= size * {top}").groupBy("id")
+    slacks = materialize(slacks.agg(F.max(slack).alias("slack")))
+    members = materialize(attach(members, slacks, ["id"]))
+    best = members.groupBy("group").agg(F.max(F.struct("slack", "id")).alias("best"))
+    best = materialize(best.selectExpr("group", "best.slack AS most", "best.id AS probe"))
+    hopeful = attach(members, best, ["group"]).where("slack + most >= 0")
+    return materialize(hopeful.selectExpr("group", "id", "n_shingles", "id = probe AS is_probe"))
+
+
+def _count_shared(texts: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(id, size, shared)``: a text's shingles, and how many a text of another component has too.
+
+    Texts that share none are left out.
+    """
+
+    def hashed(batch: pa.Array) -> list:
+        sets, sizes = _hash_shingles(pc.ascii_lower(batch), similarity)
+        return [sizes, as_lists(np.concatenate(sets).view(np.int64), sizes)]
+
+    texts = attach(texts, components, ["id"], "left").withColumn("parent", F.ifnull("parent", "id"))
+    added = "size bigint, shingles array<bigint>"
+    sets = materialize(map_column(texts, F.col("text"), ["id", "parent"], added, hashed))
+    shingles = sets.selectExpr("id", "parent", "size", "explode(shingles) AS shingle")
+    held = shingles.groupBy("shingle").agg((F.min("parent") != F.max("parent")).alias("is_shared"))
+    shared = materialize(held.where("is_shared").select("shingle"))
+    found = attach(shingles, shared, ["shingle"], "left_semi")
+    return found.groupBy("id", "size").agg(F.count("*").alias("shared"))
 
 
 def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -219,8 +297,8 @@ def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarra
     sizes = np.bincount(owners, minlength=len(tile))
     common = _overlaps(shingles, owners, is_probe)
     either = sizes[is_probe, None] + sizes - common
-    bound = Fraction(similarity.threshold).limit_denominator(10**6)
-    is_similar = (common * bound.denominator >= either * bound.numerator) & (common > 0)
+    top, bottom = similarity.ratio
+    is_similar = (common * bottom >= either * top) & (common > 0)
     probe, target = np.nonzero(is_similar)
     ids = tile["id"].to_numpy()
     return spanning_links(ids[is_probe][probe], ids[target])

@@ -13,6 +13,7 @@ from lotledger.llm.minhash import (
     drop_near_duplicates,
     near_duplicates,
 )
+from lotledger.llm.tiles import deal_tiles
 from lotledger.session import small_table
 from tests.helpers import rows_of
 from tests.llm.corpus import (
@@ -86,6 +87,26 @@ def test_a_large_group_with_outsiders_is_compared_in_tiles(spark, shuffled_joins
     assert rows_of(near_duplicates(documents(spark, texts))) == expected
 
 
+def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "TILE_SHINGLES", 2000)
+    template = " ".join(f"w{n}" for n in range(172))
+    # 170 shared shingles and 30 others make exactly 0.85, so 25 own words link with 5 and 26 don't.
+    own_words = [40 + n % 20 for n in range(300)] + [26, 25, 18, 5]
+    texts = [f"{template} {prose(seed, words)}" for seed, words in enumerate(own_words)]
+    texts += [edited(texts[n], n, 1) for n in range(10)]
+    rows_of_tiles = []
+
+    def recording(members, grid):
+        rows_of_tiles.extend(row.probe_parts for row in grid.collect())
+        return deal_tiles(members, grid)
+
+    monkeypatch.setattr(minhash, "deal_tiles", recording)
+    found = rows_of(near_duplicates(documents(spark, texts), Similarity(3, 0.85)))
+    assert found == by_all_pairs(texts, 3, 85)
+    assert [row[2] for row in found[300:304]] == [300, 301, 301, 301]
+    assert max(rows_of_tiles) <= minhash.CROWDED_ROWS
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(4, 300)
     stay = [(None, text, None, None), (3, text, "en", "a"), (9, None, "en", "a")]
