@@ -87,7 +87,7 @@ def test_a_large_group_with_outsiders_is_compared_in_tiles(spark, shuffled_joins
     assert rows_of(near_duplicates(documents(spark, texts))) == expected
 
 
-def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+def test_pages_that_only_share_a_template_are_not_all_compared(spark, shuffled_joins, monkeypatch):
     monkeypatch.setattr(minhash, "TILE_SHINGLES", 2000)
     template = " ".join(f"w{n}" for n in range(172))
     # 170 shared shingles and 30 others make exactly 0.85, so 25 own words link with 5 and 26 don't.
