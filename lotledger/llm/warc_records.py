@@ -4,7 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 MAX_HEADER_BYTES = 2**24
 # A record must fit into one cell of a table.
 MAX_RECORD_BYTES = 2**30
+# A gzipped archive may have been gzipped again on its way.
+GZIP_LAYERS = 2
 
 _START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/1.1\r\n")
@@ -27,10 +30,15 @@ _HTTP = "application/http"
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _FIRST_READ, _LONGEST_READ = 2**13, 2**20
+# What a failing step has unpacked is lost, so a damaged member is unpacked in small ones.
+_RESCUE_STEP = 64
 
 
 class Record(NamedTuple):
-    """A record that passed all checks. Its place is that of its gzip member, if it is in one."""
+    """A record that passed all checks. Its place is that of its gzip member, if it is in one.
+
+    The bytes of a damaged member belong to a gap, so a record rescued from it has length 0.
+    """
 
     offset: int
     length: int
@@ -48,7 +56,11 @@ class Gap(NamedTuple):
 
 
 class Damage(Exception):
-    """A check failed."""
+    """A check failed. ``rescued`` are the sound records within the damaged bytes."""
+
+    def __init__(self, reason: str, rescued: Sequence[Record] = ()):
+        super().__init__(reason)
+        self.rescued = rescued
 
 
 def sha1_base32(data: bytes) -> str:
@@ -66,19 +78,25 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return zlib.compress(record, level, _GZIP_FORMAT)
 
 
-def salvage(file: pa.NativeFile) -> Iterator[Record | Gap]:
+def salvage(file: pa.NativeFile, layers: int = GZIP_LAYERS) -> Iterator[Record | Gap]:
     """The sound records of a file, plain or gzipped, and the gaps between them, in file order.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all
-    checks. The damaged record's own length is not trusted for that. One record is held at a time.
+    checks. The damaged record's own length is not trusted for that. One record or member is held
+    at a time. Records rescued from a damaged member come before the gap that holds it.
     """
     source = _Source(file)
-    at, gap_start, reason = 0, None, ""
+    at, gap_start, reason, rescued = 0, None, "", set()
     while at < source.size:
         try:
-            is_member = source.read(at, len(GZIP_MAGIC)) == GZIP_MAGIC
-            found = _read_member(source, at) if is_member else [_read_record(source, at)]
+            is_member = layers > 0 and source.read(at, len(GZIP_MAGIC)) == GZIP_MAGIC
+            found = _read_member(source, at, layers) if is_member else [_read_record(source, at)]
+            # The search meets a rescued record again if its member stored it uncompressed.
+            if not is_member and found[0].fields["warc-record-id"] in rescued:
+                raise Damage("repeat of a rescued record")
         except Damage as damage:
+            yield from damage.rescued
+            rescued.update(record.fields["warc-record-id"] for record in damage.rescued)
             if gap_start is None:
                 gap_start, reason = at, str(damage)
             at = source.search(_START, at + 1, source.size)
@@ -122,23 +140,44 @@ class _Source:
         return stop
 
 
-def _read_member(source: _Source, at: int) -> list[Record | Gap]:
+def _read_member(source: _Source, at: int, layers: int) -> list[Record | Gap]:
     """What a gzip member holds. Damage beside a sound record is logged for the whole member."""
     inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
     for start, piece in source.pieces(at, source.size):
         try:
             content += inflater.decompress(piece, MAX_RECORD_BYTES + 1 - len(content))
         except zlib.error as error:
-            raise Damage("corrupt gzip member") from error
+            raise Damage("corrupt gzip member", _rescue(source, at, layers)) from error
         if len(content) > MAX_RECORD_BYTES:
             raise Damage("oversized gzip member")
         if inflater.eof:
             length = start + len(piece) - len(inflater.unused_data) - at
-            found = list(salvage(pa.BufferReader(content)))
+            found = list(salvage(pa.BufferReader(content), layers - 1))
             if not any(isinstance(item, Record) for item in found):
                 raise Damage(found[0].reason if found else "empty gzip member")
             return [item._replace(offset=at, length=length) for item in found]
-    raise Damage("truncated gzip member")
+    raise Damage("truncated gzip member", _rescue(source, at, layers))
+
+
+def _rescue(source: _Source, at: int, layers: int) -> list[Record]:
+    """The records that can still be unpacked from a damaged member, such as a whole gzipped file.
+
+    The member's checksum no longer vouches for them, so each must have a block digest of its own
+    and be followed by a version line.
+    """
+    inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
+    with suppress(zlib.error):
+        for start in range(at, source.size, _RESCUE_STEP):
+            content += inflater.decompress(source.read(start, _RESCUE_STEP))
+            if inflater.eof or len(content) > MAX_RECORD_BYTES:
+                break
+    return [
+        found._replace(offset=at, length=0)
+        for found in salvage(pa.BufferReader(content), layers - 1)
+        if isinstance(found, Record)
+        and "warc-block-digest" in found.fields
+        and VERSION_LINE.match(content, found.offset + found.length)
+    ]
 
 
 def _read_record(source: _Source, at: int) -> Record:

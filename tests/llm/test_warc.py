@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import zlib
 from itertools import accumulate
 from pathlib import Path
 
@@ -90,6 +91,25 @@ def test_other_writers_forms():
     assert [(item.fields["warc-date"], item.block) for item in found] == [("2026 01", b"plain")] * 2
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("after", [b"", b"\xff" * 2**16 + MEMBERS[0]], ids=["cut", "overwritten"])
+def test_a_file_gzipped_as_a_whole_keeps_the_records_before_its_damage(level, after):
+    packer = zlib.compressobj(level, wbits=16 + zlib.MAX_WBITS)
+    broken = packer.compress(b"".join(PLAIN[1:])[:-100]) + packer.flush(zlib.Z_SYNC_FLUSH)
+    payloads, gaps = salvaged(broken + after)
+    assert payloads == PAYLOADS[1:4] + (PAYLOADS[:1] if after else [])
+    assert [gap.offset for gap in gaps] == [0]
+
+
+def test_endless_layers_of_gzip_cost_no_other_record():
+    assert salvaged(gzip_member(MEMBERS[0], 6)) == (PAYLOADS[:1], [])
+    layered = PLAIN[0]
+    for _ in range(600):
+        layered = gzip_member(layered, 0)
+    found = salvage(pa.BufferReader(layered + MEMBERS[1]))
+    assert [split_block(item)[1] for item in found if isinstance(item, Record)] == PAYLOADS[:2]
+
+
 @pytest.mark.parametrize("min_bytes", [0, 5])
 def test_pages_come_back_and_copies_revisit_the_first(spark, output_dir, shuffled_joins, min_bytes):
     long = prose(0, 300_000)
