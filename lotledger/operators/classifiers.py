@@ -31,6 +31,8 @@ from lotledger.sources.folders import checkpoint
 MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 1_000_000
 TRAINING_TASKS = 8
+# The most node ids, one per row and tree, that a task of a forest may cache.
+MAX_TASK_NODE_IDS = 10_000_000
 
 # Tells MLlib that there are two classes, even if the rows happen to show only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -118,13 +120,18 @@ class Trainer:
         return self._fit(estimator, self._arranged(), balanced_weights(self.sizes), scaled=True)
 
     def random_forest(self, trees: int = 100, depth: int = 10) -> PipelineModel:
-        """Unscaled, unweighted Gini trees on bootstrap samples. A split leaves two rows a side."""
+        """Unscaled, unweighted Gini trees on bootstrap samples. A split leaves two rows a side.
+
+        Caching each row's node in every tree saves time, but nearly triples what a task reads at
+        each level. So large tasks walk the trees to find the nodes, which gives the same forest.
+        """
+        task_rows = self.row_count / self._task_count()
         estimator = RandomForestClassifier(
             numTrees=trees,
             maxDepth=depth,
             minInstancesPerNode=2,
             featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
+            cacheNodeIds=task_rows * trees <= MAX_TASK_NODE_IDS,
             seed=self.seed,
             **_COLUMNS,
         )
@@ -173,9 +180,12 @@ class Trainer:
         assembler = VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="keep")
         return [scaling_stage(self.scales, inputs), assembler] if scaled else [assembler]
 
-    def _arranged(self, coarseness: int = 1) -> DataFrame:
+    def _task_count(self, coarseness: int = 1) -> int:
         worthwhile = min(self.tasks, math.ceil(self.row_count / (coarseness * MIN_TASK_ROWS)))
-        tasks = max(worthwhile, math.ceil(self.row_count / MAX_TASK_ROWS), 1)
+        return max(worthwhile, math.ceil(self.row_count / MAX_TASK_ROWS), 1)
+
+    def _arranged(self, coarseness: int = 1) -> DataFrame:
+        tasks = self._task_count(coarseness)
         return self.training.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)
 
 
