@@ -4,7 +4,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from lotledger.operators import classifiers
 from lotledger.operators.classifiers import Trainer
-from lotledger.plans.fraud import models
+from lotledger.plans.fraud import models, study
 from lotledger.plans.fraud.transactions import FEATURES
 from tests.helpers import add_file, assert_same_rows
 
@@ -39,6 +39,7 @@ def test_only_tasks_with_few_rows_or_trees_cache_their_nodes(spark, tasks, trees
     [
         models.score_card_feed,
         models.fraud_random_forest,
+        study.fraud_study_run,
     ],
 )
 def test_large_tasks_give_the_same_results_without_the_cache(spark, payments_dir, monkeypatch, job):
