@@ -40,6 +40,7 @@ def test_only_tasks_with_few_rows_or_trees_cache_their_nodes(spark, tasks, trees
         models.score_card_feed,
         models.fraud_random_forest,
         study.fraud_study_run,
+        study.fraud_feature_importance,
     ],
 )
 def test_large_tasks_give_the_same_results_without_the_cache(spark, payments_dir, monkeypatch, job):
